@@ -1,7 +1,8 @@
 """Comparing results, and running SQL on the same tables in DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
@@ -23,6 +24,21 @@ def instant(epoch_millis: int) -> datetime:
     return EPOCH + timedelta(milliseconds=epoch_millis)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -74,7 +90,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert all(map(_is_same, got_row, wanted_row)), f"{names}: {got_row} != {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, least_rows: int = 0) -> None:
     expected = run_sql(data_dir, sql)
+    assert len(expected) >= least_rows
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())

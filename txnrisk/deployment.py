@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schemas import ALERT, SEQUENCED_ALERT, SEQUENCED_PROFILE
+from txnrisk.functions.times import now
+from txnrisk.schemas import ALERT, ALERT_LOG, SEQUENCED_PROFILE
 from txnrisk.session import work_folder
 from txnrisk.sources.json_lines import ALERT_EVENT
 from txnrisk.sources.outputs import Journal, KeyedTable
@@ -42,7 +43,7 @@ class Deployment:
     @property
     def alert_log(self) -> Journal:
         """Every alert raised."""
-        return Journal(self.spark, self.path("alert_log"), SEQUENCED_ALERT)
+        return Journal(self.spark, self.path("alert_log"), ALERT_LOG)
 
     @property
     def alert_table(self) -> KeyedTable:
@@ -59,6 +60,11 @@ class Deployment:
         """The folder of saved fraud models."""
         return self.path("models")
 
+    def log_alerts(self, alerts: DataFrame, label: str) -> None:
+        """Append alerts to the alert log, stamped with the time of their publication. Extra columns are kept."""
+        stamped = alerts.withColumn("record_ts", now())
+        Journal(self.spark, self.alert_log.path, stamped.schema).append(stamped, label)
+
     def quarantine(self, job: str, rejected: DataFrame, label: str) -> None:
         """Append the rows that a job could not use to that job's quarantine."""
         Journal(self.spark, self.path(f"quarantine/{job}"), rejected.schema).append(rejected, label)

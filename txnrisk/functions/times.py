@@ -9,6 +9,11 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
+def now() -> Column:
+    """The time at which the query started, in whole milliseconds like every other time."""
+    return F.timestamp_millis(F.unix_millis(F.current_timestamp()))
+
+
 def period_start_ms(time: Column | str, length_ms: int) -> Column:
     """Start of the epoch-aligned period that holds `time`; the start is included and the end is not."""
     millis = F.unix_millis(time)

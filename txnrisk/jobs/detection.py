@@ -55,7 +55,7 @@ def detect_load(load: DataFrame, load_id: str, deployment: Deployment, settings:
         alerts = raise_alerts(with_signals(history, settings.window_minutes), settings)
         run_together(
             deployment.spark,
-            lambda: deployment.alert_log.append(alerts, load_id),
+            lambda: deployment.log_alerts(alerts, load_id),
             lambda: deployment.quarantine("loads", rejected_transactions(load), load_id),
         )
         state.upsert(latest_by_key(closing_state(history, folds), ["account_id"]), load_id)

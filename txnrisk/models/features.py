@@ -9,6 +9,7 @@ from txnrisk.config import DEFAULT_RULES, IMPOSSIBLE_GEO
 from txnrisk.functions import rules
 from txnrisk.functions.moments import MOMENTS
 from txnrisk.functions.times import SECOND_MS, millis_between, utc_hour
+from txnrisk.operators.columns import with_computed
 from txnrisk.operators.detection import with_signals
 from txnrisk.operators.folds import Fold, Greatest, Moments
 from txnrisk.operators.history import ACCOUNT_STATE, account_folds, arrival_order, previous_row
@@ -47,28 +48,28 @@ def with_facts(history: DataFrame) -> DataFrame:
     """Turn the summaries of `behaviour_folds` into the rules' signals and further facts that a person can read."""
     prior_count = F.coalesce(F.col("spending.count"), F.lit(0))
     active_seconds = F.abs(millis_between("opening.ts", "ts")) / SECOND_MS
-    return with_signals(history, BURST_MINUTES).withColumns(
-        {
-            "prior_count": prior_count,
-            "times_usual_amount": F.exp(_log_amount() - F.col("log_spending.mean")),
-            "seconds_since_previous": F.abs(millis_between("previous.ts", "ts")) / SECOND_MS,
-            "usual_gap_seconds": F.try_divide(active_seconds, prior_count),
-            "is_abroad": F.col("country") != F.col("opening.country"),
-            "is_same_merchant": F.col("merchant") == F.col("previous.merchant"),
-            "utc_hour": utc_hour("ts"),
-        }
-    )
+    facts = {
+        "prior_count": prior_count,
+        "times_usual_amount": F.exp(_log_amount() - F.col("log_spending.mean")),
+        "seconds_since_previous": F.abs(millis_between("previous.ts", "ts")) / SECOND_MS,
+        "usual_gap_seconds": F.try_divide(active_seconds, prior_count),
+        "is_abroad": F.col("country") != F.col("opening.country"),
+        "is_same_merchant": F.col("merchant") == F.col("previous.merchant"),
+        "utc_hour": utc_hour("ts"),
+    }
+    return with_computed(with_signals(history, BURST_MINUTES), facts)
 
 
 def transaction_facts(log: DataFrame) -> DataFrame:
     """The facts of the first valid row of each transaction. Resends are no part of anyone's history here."""
-    return with_facts(with_preceding(first_occurrences(log), arrival_order(log), behaviour_folds()))
+    firsts = first_occurrences(log, "account_id", "amount", "merchant", "country", "ts")
+    return with_facts(with_preceding(firsts, arrival_order(log), behaviour_folds()))
 
 
 def features() -> dict[str, Column]:
     """The model inputs by name, as finite numbers over the facts. Where a fact is unknown, its feature is 0."""
     zero = F.lit(0.0)
-    amount_shift = _log_amount() - F.col("log_spending.mean")
+    amount_shift = F.log("times_usual_amount")
     day_angle = F.col("utc_hour") * (2 * math.pi / 24)
     raw = {
         "amount_size": _log_amount(),

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from txnrisk.functions.times import now
 from txnrisk.models.features import features, transaction_facts
+from txnrisk.operators.columns import with_computed
 from txnrisk.operators.verdicts import verdicts
 from txnrisk.schemas import DOUBLE, STRING, record
-from txnrisk.session import cached
+from txnrisk.session import checkpointed
 from txnrisk.sources.outputs import Snapshot
 
 SAVED_SCORECARD = record(intercept=DOUBLE, weights=MapType(STRING, DOUBLE), means=MapType(STRING, DOUBLE))
@@ -44,22 +46,20 @@ class Scorecard:
         """Fit on the transactions and verdicts from `before` a time. Without both outcomes the model is constant."""
         inputs = features()
         known = verdicts(labels.where(F.col("labelled_at") < F.lit(before)))
-        examples = (
+        examples = checkpointed(
             transaction_facts(log.where(F.col("ts") < F.lit(before)))
             .select("transaction_id", F.array(*inputs.values()).alias("values"))
             .join(known, "transaction_id")
             .select("values", F.col("is_fraud").cast("double").alias("label"))
         )
-        with cached(examples):
-            averages = (F.expr(f"coalesce(avg(values[{position}]), 0)") for position in range(len(inputs)))
-            count, frauds, *means = examples.agg(F.count("*"), F.count_if(F.col("label") > 0), *averages).first()
-            if 0 < frauds < count:
-                fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(
-                    examples.withColumn("features", array_to_vector("values"))
-                )
-                intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-            else:
-                intercept, weights = math.log((frauds + 1) / (count - frauds + 1)), [0.0] * len(inputs)
+        averages = (F.expr(f"coalesce(avg(values[{position}]), 0)") for position in range(len(inputs)))
+        count, frauds, *means = examples.agg(F.count("*"), F.count_if(F.col("label") > 0), *averages).first()
+        if 0 < frauds < count:
+            vectors = examples.withColumn("features", array_to_vector("values"))
+            fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(vectors)
+            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+        else:
+            intercept, weights = math.log((frauds + 1) / (count - frauds + 1)), [0.0] * len(inputs)
         return cls(version, intercept, dict(zip(inputs, weights, strict=True)), dict(zip(inputs, means, strict=True)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -80,7 +80,7 @@ class Scorecard:
 
     def _with_score(self, facts: DataFrame) -> DataFrame:
         log_odds = sum((F.col(name) * self.weights[name] for name in sorted(self.weights)), F.lit(self.intercept))
-        return facts.withColumns(features()).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return with_computed(facts, features()).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     def score(self, facts: DataFrame) -> DataFrame:
         """One `FRAUD_SCORE` per row of facts."""
@@ -88,7 +88,7 @@ class Scorecard:
             "transaction_id",
             "score",
             F.lit(self.version).alias("model_version"),
-            F.date_trunc("millisecond", F.current_timestamp()).alias("scored_at"),
+            now().alias("scored_at"),
         )
 
     def explain(

@@ -130,8 +130,15 @@ class OpenWindow(Fold):
         return F.when(left["start"] == right["start"], combined).otherwise(F.greatest(left, right))
 
     def before(self, lane: Lane) -> Column:
-        number_in_window = F.row_number().over(lane.ordered(self.value))
-        return F.max(self._summary(self.value, number_in_window)).over(lane.earlier())
+        """The rows in the open window are those that were on time, less those on time before it opened."""
+        earlier = lane.earlier()
+        newest = F.max(self.value).over(earlier)
+        on_time = F.count_if(F.coalesce(self.value >= newest, F.lit(True))).over(earlier)
+        on_time_at_opening = F.max(F.when(self.value > newest, on_time).otherwise(0)).over(earlier)
+        return self._summary(newest, on_time - on_time_at_opening)
+
+    def finish(self, windowed: Column) -> Column:
+        return F.when(windowed["start"].isNotNull(), windowed)
 
     def after(self, before: Column) -> Column:
         return self.merge(before, self._summary(self.value, F.lit(1)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_INJECTION, DEFAULT_RULES, InjectionSettings, RuleSettings
+from txnrisk.operators.columns import aggregate_lines
 from txnrisk.operators.detection import flag_transactions
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import SEQUENCED_TRANSACTION
@@ -64,13 +65,13 @@ def backtest(
 def catch_counts(backtested: DataFrame) -> DataFrame:
     """Per kind of anomaly, the rows planted, and those that its own rule caught and missed."""
 
-    def counts(kind: str) -> Column:
+    def line(kind: str) -> dict[str, Column]:
         planted, fired = F.col(f"{kind}_injected"), F.col(f"{kind}_alert")
-        return F.struct(
-            F.lit(kind).alias("anomaly"),
-            F.count_if(planted).alias("planted"),
-            F.count_if(planted & fired).alias("caught"),
-            F.count_if(planted & ~fired).alias("missed"),
-        )
+        return {
+            "anomaly": F.lit(kind),
+            "planted": F.count_if(planted),
+            "caught": F.count_if(planted & fired),
+            "missed": F.count_if(planted & ~fired),
+        }
 
-    return backtested.agg(F.array(counts("amount"), counts("geo")).alias("kinds")).select(F.inline("kinds"))
+    return aggregate_lines(backtested, [line("amount"), line("geo")])

@@ -62,7 +62,7 @@ def merchant_alert_rates(log: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per merchant, whatever its case and padding, the share of its transactions that drew an alert."""
     alerted = alerts.select("transaction_id").distinct().withColumn("is_alerted", F.lit(True))
     return (
-        first_occurrences(log)
+        first_occurrences(log, "account_id", "amount", "merchant")
         .join(alerted, "transaction_id", "left")
         .groupBy(F.lower(F.trim("merchant")).alias("merchant_key"))
         .agg(

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 
 def first_by_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -16,6 +17,13 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> D
     return _pick(rows, keys, order, F.max_by)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: str, choose: Callable[[str, str], Column]) -> DataFrame:
-    values = [choose(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(rows.columns)
+def _pick(rows: DataFrame, keys: Sequence[str], order: str, choose: Callable[..., Column]) -> DataFrame:
+    """Fixed-width values are picked one by one, which allows a hash aggregate; others are cheaper as one struct."""
+    values = [field for field in rows.schema if field.name not in keys]
+    groups = rows.groupBy(*keys)
+    if all(isinstance(field.dataType, NumericType | BooleanType | TimestampType) for field in values):
+        picked = groups.agg(*(choose(field.name, order).alias(field.name) for field in values))
+    else:
+        row = F.struct(*(field.name for field in values))
+        picked = groups.agg(choose(row, order).alias("_row")).select(*keys, "_row.*")
+    return picked.select(rows.columns)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.columns import with_computed
 from txnrisk.operators.folds import Fold, Lane, Sum
 from txnrisk.operators.segments import SEGMENT, Segments
 
@@ -38,8 +39,7 @@ def with_preceding(
     numbered = rows.withColumn(SEGMENT, segments.number())
     seeds = _seeds(numbered, segments, folds, start)
     spread_by = segments.spread_by() or [SEGMENT]
-    # Sorting on a hash first spares the sorter from comparing ids that share a long prefix.
-    lane = Lane([F.xxhash64(*spread_by), *spread_by], [key.column() for key in segments.order], exclude_ties)
+    lane = Lane(spread_by, [key.column() for key in segments.order], exclude_ties)
 
     lanes = numbered.withColumn(_IS_SEED, F.lit(False))
     windowed = {name: fold.before(lane) for name, fold in folds.items()}
@@ -47,7 +47,7 @@ def with_preceding(
         windowed[last_marker] = F.lead(_IS_SEED, default=True).over(lane.ordered())
     finished = {name: fold.finish(F.col(name)) for name, fold in folds.items()}
     if seeds is None:
-        return lanes.repartition(*spread_by).withColumns(windowed).withColumns(finished).drop(SEGMENT, _IS_SEED)
+        return with_computed(lanes.repartition(*spread_by).withColumns(windowed), finished).drop(SEGMENT, _IS_SEED)
 
     # A seed has no sort values, so it comes last in its lane and stays out of the real rows' frames.
     seeds = seeds.withColumnsRenamed({name: _past(name) for name in folds}).withColumn(_IS_SEED, F.lit(True))
@@ -69,7 +69,7 @@ def _past(name: str) -> str:
 
 def _merge_past(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     merged = {name: fold.merge(F.col(_past(name)), F.col(name)) for name, fold in folds.items()}
-    return rows.withColumns(merged).drop(*map(_past, folds))
+    return with_computed(rows, merged).drop(*map(_past, folds))
 
 
 def _seeds(

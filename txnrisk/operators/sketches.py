@@ -46,7 +46,7 @@ def amount_quantiles(log: DataFrame) -> DataFrame:
 def alert_latency(alert_log: DataFrame, log: DataFrame) -> DataFrame:
     """Per reason, the milliseconds from a payment to the first publication of its alerts."""
     published = first_by_key(alert_log, ["alert_id"])
-    paid = first_occurrences(log).select("transaction_id", "ts")
+    paid = first_occurrences(log, "ts").drop("seq")
     matched = lookup(published, paid, Segments.plan(alert_log, ["transaction_id"], ["seq"]))
     latencies = matched.select("reason", millis_between("ts", "record_ts").alias("latency_ms"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_RULES, MAX_WINDOW_MINUTES, REASONS, RULE_NAMES, RuleSettings
 from txnrisk.functions import rules
 from txnrisk.operators import detection
+from txnrisk.operators.columns import aggregate_lines, with_computed
 from txnrisk.operators.folds import Moments
 from txnrisk.operators.history import account_folds, previous_row, velocity_window, with_history
 from txnrisk.operators.running import with_preceding
@@ -27,23 +28,12 @@ MAX_CANDIDATE_SETTINGS = 1024
 SETTINGS_PER_PASS = 16
 
 
-def _report(rows: DataFrame, lines: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """One output row per mapping of aggregates, all from a single pass, and also if there are no `rows`."""
-    structs = (F.struct(*(column.alias(name) for name, column in line.items())) for line in lines)
-    return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
-
-
 def _signals_for(log: DataFrame, candidates: Sequence[RuleSettings]) -> DataFrame:
     """The signals of several settings from one shuffle. Only the window count depends on a setting."""
     windows = {_count_column(settings): velocity_window(settings.window_minutes) for settings in candidates}
     history = with_history(log, {"spending": Moments("amount"), "previous": previous_row("ts", "country"), **windows})
-    return history.withColumns(
-        {
-            "z_score": detection.z_score_against("spending"),
-            "travel_minutes": detection.travel_since_previous(),
-            **{name: window.count(F.col(name)) for name, window in windows.items()},
-        }
-    )
+    signals = {"z_score": detection.z_score_against("spending"), "travel_minutes": detection.travel_since_previous()}
+    return with_computed(history, signals | {name: window.count(F.col(name)) for name, window in windows.items()})
 
 
 def _count_column(settings: RuleSettings) -> str:
@@ -71,19 +61,26 @@ def settings_sweep(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> Da
 
 
 def _alert_loads(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> DataFrame:
+    """Each pair of a setting and a rule is one bit, so a transaction's whole outcome is a single number."""
     cells = [(setting_id, reason) for setting_id in candidates for reason in REASONS]
-    counts = F.array(*(F.count_if(_fires(reason, candidates[setting_id])) for setting_id, reason in cells))
-    accounts = _signals_for(log, list(candidates.values())).groupBy("account_id").agg(counts.alias("counts"))
+    bits = (
+        F.when(_fires(reason, candidates[setting_id]), 1 << bit).otherwise(0).cast("long")
+        for bit, (setting_id, reason) in enumerate(cells)
+    )
+    outcomes = with_computed(_signals_for(log, list(candidates.values())), {"fired": sum(bits)})
+    tallies = outcomes.where(F.col("fired") != 0).groupBy("account_id", "fired").count()
+    per_cell = ", ".join(f"sum(count * getbit(fired, {bit}))" for bit in range(len(cells)))
+    accounts = tallies.groupBy("account_id").agg(F.expr(f"array({per_cell})").alias("counts"))
     lines = [
         {
             "setting_id": F.lit(setting_id).cast("long"),
             "reason": F.lit(reason),
-            "alert_count": F.expr(f"coalesce(sum(counts[{cell}]), 0)"),
-            "account_count": F.expr(f"count_if(counts[{cell}] > 0)"),
+            "alert_count": F.expr(f"coalesce(sum(counts[{bit}]), 0)"),
+            "account_count": F.expr(f"count_if(counts[{bit}] > 0)"),
         }
-        for cell, (setting_id, reason) in enumerate(cells)
+        for bit, (setting_id, reason) in enumerate(cells)
     ]
-    return _report(accounts, lines)
+    return aggregate_lines(accounts, lines)
 
 
 def change_impact(log: DataFrame, current: RuleSettings, candidate: RuleSettings) -> DataFrame:
@@ -128,7 +125,7 @@ def rule_quality(log: DataFrame, labels: DataFrame, settings: RuleSettings = DEF
         }
         for reason, fired in {**flags, "ANY": F.greatest(*flags.values())}.items()
     ]
-    return _report(outcomes, lines)
+    return aggregate_lines(outcomes, lines)
 
 
 def threshold_curve(log: DataFrame, labels: DataFrame, thresholds: Sequence[float] = Z_THRESHOLDS) -> DataFrame:
@@ -144,7 +141,7 @@ def threshold_curve(log: DataFrame, labels: DataFrame, thresholds: Sequence[floa
             **_rates(fired),
         }
 
-    return _report(outcomes, [line(threshold) for threshold in thresholds])
+    return aggregate_lines(outcomes, [line(threshold) for threshold in thresholds])
 
 
 def _rates(fired: Column) -> dict[str, Column]:
@@ -159,7 +156,8 @@ def event_time_replay(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) ->
     """The alerts of the log as it arrived beside those of an ideal log, in time order and without resends."""
     time_order = ["ts", "seq"]
     segments = Segments.plan(log, ["account_id"], time_order)
-    history = with_preceding(first_occurrences(log), segments, account_folds(settings.window_minutes, time_order))
+    firsts = first_occurrences(log, "account_id", "amount", "country", "ts")
+    history = with_preceding(firsts, segments, account_folds(settings.window_minutes, time_order))
     replay = detection.raise_alerts(detection.with_signals(history, settings.window_minutes), settings)
     arrival = detection.detect(log, settings)
 

@@ -35,6 +35,6 @@ def rejected_transactions(log: DataFrame) -> DataFrame:
     return log.where(~is_valid()).withColumn("bad_fields", bad_fields)
 
 
-def first_occurrences(log: DataFrame) -> DataFrame:
-    """The first valid row of each transaction id, without its resends."""
-    return first_by_key(valid_transactions(log), ["transaction_id"])
+def first_occurrences(log: DataFrame, *columns: str) -> DataFrame:
+    """The `seq` and some other columns of the first valid row of each `transaction_id`, without its resends."""
+    return first_by_key(valid_transactions(log).select("transaction_id", "seq", *columns), ["transaction_id"])

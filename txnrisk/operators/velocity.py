@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_RULES, VELOCITY, RuleSettings
 from txnrisk.functions.times import MINUTE_MS, SECOND_MS, millis_between, window_end, window_start
+from txnrisk.operators.columns import aggregate_lines
 from txnrisk.operators.detection import raise_alerts
 from txnrisk.operators.folds import Greatest, Sum
 from txnrisk.operators.history import velocity_window, with_history
@@ -79,16 +80,16 @@ def grace_report(
     dropped = {grace: f"dropped_{position}" for position, grace in enumerate(grace_seconds)}
     counts = (F.count_if(F.col("late_by_ms") >= grace * SECOND_MS).alias(name) for grace, name in dropped.items())
     accounts = _with_lateness(log, minutes).groupBy("account_id").agg(F.count("*").alias("txn_count"), *counts)
-    report = (
-        F.struct(
-            F.lit(grace).cast("long").alias("grace_seconds"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("dropped_rows"),
-            F.count_if(F.col(name) > 0).alias("dropped_accounts"),
-            (F.sum(name) / F.sum("txn_count")).alias("dropped_share"),
-        )
+    lines = [
+        {
+            "grace_seconds": F.lit(grace).cast("long"),
+            "dropped_rows": F.coalesce(F.sum(name), F.lit(0)),
+            "dropped_accounts": F.count_if(F.col(name) > 0),
+            "dropped_share": F.sum(name) / F.sum("txn_count"),
+        }
         for grace, name in dropped.items()
-    )
-    return accounts.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    ]
+    return aggregate_lines(accounts, lines)
 
 
 def partition_clock_alerts(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:

@@ -13,8 +13,7 @@ from txnrisk.sources.tables import read_table
 
 
 def _in_hex(written: DataFrame) -> DataFrame:
-    payload_hex = F.translate(F.hex("payload"), "ABCDEF", "abcdef").alias("payload_hex")
-    return written.select("seq", "record_key", "log_partition", payload_hex)
+    return written.select("seq", "record_key", "log_partition", F.lower(F.hex("payload")).alias("payload_hex"))
 
 
 def transactions_validate(spark: SparkSession, data_dir: str) -> DataFrame:

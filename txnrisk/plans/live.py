@@ -37,7 +37,7 @@ def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile per account and raise alerts as payments arrive; returns the written alerts."""
     deployment, replay = _rehearsal(spark, data_dir, "detector", "txn_log")
     replay.feed(detector.detector(*replay.streams, deployment))
-    return deployment.alert_log.read()
+    return deployment.alert_log.read().drop("record_ts")
 
 
 def detect_fraud_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def detect_fraud_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     detect_load(older, "backfill", deployment)
     replay = Replay(deployment.path("replay"), [newer])
     replay.feed(detector.detector(*replay.streams, deployment, initial_state=account_state(deployment).read()))
-    return deployment.alert_log.read()
+    return deployment.alert_log.read().drop("record_ts")
 
 
 def records_to_dashboard_stream(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:

@@ -51,7 +51,7 @@ def detector(
             alerts = raise_alerts(with_signals(history, settings.window_minutes), settings)
             run_together(
                 history.sparkSession,
-                lambda: deployment.alert_log.append(alerts, batch.label),
+                lambda: deployment.log_alerts(alerts, batch.label),
                 lambda: deployment.profile_changelog.append(profile_updates(history), batch.label),
                 lambda: deployment.quarantine("detector", rejected_transactions(batch.rows), batch.label),
                 lambda: batch.save(closing_state(history, folds)),

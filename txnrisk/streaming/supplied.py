@@ -8,13 +8,13 @@ from txnrisk.config import DEFAULT_RULES, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.operators import supplied
 from txnrisk.operators.keyed import latest_by_key
-from txnrisk.schemas import LONG, PROFILE_LOG, SEQUENCED_ALERT, SEQUENCED_TRANSACTION, STRING, fields_of, record
+from txnrisk.schemas import ALERT_LOG, LONG, PROFILE_LOG, SEQUENCED_TRANSACTION, STRING, fields_of, record
 from txnrisk.session import run_together
 from txnrisk.sources.outputs import Journal, KeyedTable
 from txnrisk.streaming.batches import StatefulBatch, for_each_batch, with_keyed_state
 
 BASELINE_STATE = record(account_id=STRING, seq=LONG, profile=supplied.BASELINE)
-TRACED_ALERT = record(**fields_of(SEQUENCED_ALERT), profile_seq=LONG)
+TRACED_ALERT = record(**fields_of(ALERT_LOG), profile_seq=LONG)
 
 
 def profile_table(deployment: Deployment) -> KeyedTable:
@@ -37,7 +37,7 @@ def snapshot_scorer(
     """Append the amount and travel alerts of live transactions against a fixed table of profiles."""
 
     def step(rows: DataFrame, label: str) -> None:
-        deployment.alert_log.append(supplied.score_with_snapshot(rows, profiles, settings), label)
+        deployment.log_alerts(supplied.score_with_snapshot(rows, profiles, settings), label)
 
     return for_each_batch(transactions, deployment.progress("snapshot_scorer"), step)
 
@@ -60,7 +60,7 @@ def history_scorer(
         alerts = supplied.score_with_history(payments, records, settings, batch.state)
         run_together(
             alerts.sparkSession,
-            lambda: traced_alert_log(deployment).append(alerts, batch.label),
+            lambda: deployment.log_alerts(alerts, batch.label),
             lambda: batch.save(supplied.baselines(records)),
         )
 
