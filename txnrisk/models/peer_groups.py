@@ -38,7 +38,8 @@ def peer_groups(profiles: DataFrame, groups: int = GROUPS, seed: int = 0) -> Dat
         return (value - spread.mean) / deviation if deviation else F.lit(0.0)
 
     points = accounts.withColumn("point", F.array(*map(standardised, logs, spreads)))
-    k_means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # The block solver fails if there are fewer distinct points than groups.
+    k_means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     model = k_means.fit(points.select(array_to_vector("point").alias("features")))
     sizes = model.summary.clusterSizes
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes, strict=False) if size]

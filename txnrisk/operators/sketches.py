@@ -73,8 +73,8 @@ def active_accounts(log: DataFrame) -> DataFrame:
 
     def accounts_since(days_back: int) -> Column:
         merged = F.hll_union_agg("sketch").over(calendar.rangeBetween(days_back, Window.currentRow))
-        # A sketch that was never merged estimates from the order of its updates; a merged one from its registers.
-        return F.hll_sketch_estimate(F.hll_union(merged, "sketch"))
+        # An estimate depends on the order of the sketch's updates, unless it is a union of two full sketches.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     return days.select(
         "txn_date",
