@@ -107,7 +107,8 @@ def _profiles(rng: random.Random, payments: list[dict]) -> list[dict]:
     flaws += [{"txn_count": 0}, {"txn_count": 1}, {"total_amount": 1000.0001}, {"sum_squared_diff": 1000.01}]
     flaws += [{"is_deleted": True}] * 3
     return [
-        profile(row["seq"] + 1, **{"account_id": _account(rng), "last_transaction_ts": row["ts"]} | rng.choice(flaws))
+        profile(row["seq"] + rng.choice([0, 1]), account_id=_account(rng), last_transaction_ts=row["ts"])
+        | rng.choice(flaws)
         for row in rng.sample(payments[:-2], 200)
     ] + [profile(2, account_id="no payments")]
 

@@ -1,5 +1,9 @@
 """Searching, labelling and maintaining stored alerts."""
 
+import random
+from collections import Counter
+from datetime import timedelta
+
 import pytest
 
 from tests.samples import DAY, START, alert
@@ -123,3 +127,19 @@ def test_suppressed_alerts_do_not_extend_the_pause(spark):
     records = frame(spark, [alert(n, seconds) for n, seconds in enumerate([0, 1799.999, -9000, 1800, 3600])], ALERT_LOG)
     notifications, _ = cooldown.throttle(records)
     assert {row["seq"]: row["suppressed_before"] for row in rows_of(notifications)} == {0: 0, 3: 2, 4: 0}
+
+
+def test_a_hot_key_is_throttled_segment_by_segment(spark, fine_grained):
+    rng = random.Random(3)
+    records = [alert(n, 60 * n + rng.randrange(-900, 900), account_id=rng.choice("aaaab")) for n in range(200)]
+    expected, last_passed, suppressed = [], {}, Counter()
+    for row in records:
+        account = row["account_id"]
+        if account in last_passed and row["detected_at"] - last_passed[account] < timedelta(minutes=30):
+            suppressed[account] += 1
+        else:
+            expected.append({"seq": row["seq"], "suppressed_before": suppressed.pop(account, 0)})
+            last_passed[account] = row["detected_at"]
+    earlier, state = cooldown.throttle(frame(spark, records[:110], ALERT_LOG))
+    later, _ = cooldown.throttle(frame(spark, records[110:], ALERT_LOG), state)
+    assert_same_rows(earlier.union(later), expected)

@@ -120,7 +120,7 @@ def test_window_state_holds_one_row_per_account(spark, deployment, tmp_path):
 def test_an_alert_reaches_the_feed_only_after_it_is_saved(spark, deployment, tmp_path, monkeypatch):
     sent = [alert(1, risk_score=0.87), alert(2, alert_id="a1", risk_score=0.5)]
     land(tmp_path / "inbox", sent, ALERT_LOG)
-    job = alerts.consumer(stream_files(spark, str(tmp_path / "inbox"), ALERT_LOG), deployment)
+    job = alerts.consumer(stream_files(spark, str(tmp_path / "inbox"), ALERT_LOG), deployment.alert_table, deployment)
     fail_once(monkeypatch, KeyedTable, "upsert", "alert_table", after_writing=False)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         drain(job)
@@ -155,7 +155,7 @@ def test_the_join_matches_across_batches_and_forgets_what_can_no_longer_match(sp
     land(tmp_path / "payments", [payment(99, 90_000)], TXN_LOG)
     query = enrichment.enricher(*streams, deployment).trigger(availableNow=True).start()
     query.awaitTermination()
-    matches = {row["alert_seq"]: row["txn_seq"] for row in rows_of(enrichment.enriched_alerts(deployment))}
+    matches = {row["alert_seq"]: row["txn_seq"] for row in rows_of(enrichment.enriched_log(deployment).read())}
     assert matches == {1: None, 2: 2, 3: None, 99: 99}
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 

@@ -108,7 +108,8 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
     """Save a stream of alerts into the alert table and pass them on to the feed."""
-    _run_streams(spark, args, consumer(_stream(spark, args, ALERT_LOG), Deployment(spark, args.root), args.name))
+    deployment = Deployment(spark, args.root)
+    _run_streams(spark, args, consumer(_stream(spark, args, ALERT_LOG), deployment.alert_table, deployment, args.name))
 
 
 def _subscribe(spark: SparkSession, args: Arguments) -> None:

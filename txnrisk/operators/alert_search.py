@@ -18,7 +18,7 @@ PAGE_SIZE = 20
 FEED_LENGTH = 50
 
 # A page that ends within this many rows is found by a top-k; a deeper one by a distributed ranking.
-TOP_K_ROWS = 10_000
+TOP_K_ROWS = 1_000
 
 
 def _passes_filters(reason: Column, min_risk_pct: Column) -> Column:

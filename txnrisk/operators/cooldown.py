@@ -19,6 +19,9 @@ from txnrisk.session import checkpointed
 PAUSE_MINUTES = 30
 KEYS = ["account_id", "reason"]
 
+# Segments are walked in turn, so they only bound a task's memory and may be larger than usual.
+SEGMENT_COARSENESS = 10
+
 # `position` numbers the records of a key from 0, passed or not.
 _PASSED = record(position=LONG, seq=LONG, alert_id=STRING, detected_at=TIMESTAMP, suppressed_before=LONG)
 COOLDOWN_STATE = record(account_id=STRING, reason=STRING, seq=LONG, position=LONG, last_passed=_PASSED)
@@ -36,7 +39,7 @@ def throttle(
     Suppressed records do not extend the pause.
     """
     pause_ms = pause_minutes * MINUTE_MS
-    segments = Segments.plan(alerts, KEYS, ["seq"])
+    segments = Segments.plan(alerts, KEYS, ["seq"], coarseness=SEGMENT_COARSENESS)
     folds = {"position": Sum(F.lit(1)), "last_passed": Greatest(F.lit(None).cast(_PASSED))}
     numbered = with_preceding(alerts.select(*KEYS, "seq", "alert_id", "detected_at"), segments, folds, start=state)
     numbered = checkpointed(numbered.fillna({"position": 0}))

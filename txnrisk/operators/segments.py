@@ -8,10 +8,9 @@ they fall, so they may be planned on any cheaper table with a similar distributi
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -60,35 +59,44 @@ class Segments:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str | SortKey],
+        row_count: int | None = None,
+        coarseness: int = 1,
     ) -> "Segments":
         """Sample `rows` and cut every key that exceeds a fraction of one shuffle partition.
 
-        `order` must tell the rows of a key apart, because rows that tie cannot be separated. The sample holds
-        about `SAMPLES_PER_SEGMENT * MAX_SEGMENTS` rows at most, whatever the size of the table.
+        Only the cuts are collected, about `MAX_SEGMENTS` at most, whatever the size of the table.
+
+        Args:
+            rows: a table with the key and sort columns.
+            keys: the grouping. Without any, the whole table is one key.
+            order: must tell the rows of a key apart, because rows that tie cannot be separated.
+            row_count: the size of `rows`, if it is known. An estimate will do.
+            coarseness: multiplies the least size of a segment, for work in which each segment costs extra.
         """
         keys = tuple(keys)
         order = tuple(SortKey(key) if isinstance(key, str) else key for key in order)
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
-        least_rows = int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
+        least_rows = coarseness * int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
         shares = min(row_count // least_rows, SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
         if shares < 2:
             return cls(keys, order)
 
         sample_size = min(row_count, shares * SAMPLES_PER_SEGMENT)
+        stride = math.ceil(sample_size / shares)
         points = rows.select(_key_hash(keys).alias("key_hash"), *(key.name for key in order))
-        sample = (
+        rank = F.row_number().over(Window.partitionBy("key_hash").orderBy(*(key.column() for key in order))) - 1
+        cuts = (
             points.sample(sample_size / row_count, seed=0)
-            .orderBy("key_hash", *(key.column() for key in order))
-            .limit(2 * sample_size)
-            .select("key_hash", F.to_json(F.struct("*")))
+            .select("key_hash", rank.alias("rank"), F.to_json(F.struct("*")).alias("point"))
+            .where((F.col("rank") > 0) & (F.col("rank") % stride == 0))
             .collect()
         )
-        stride = math.ceil(sample_size / shares)
-        by_key = groupby(sample, key=lambda point: point.key_hash)
-        cuts = tuple(Cut(*point) for _, of_key in by_key for point in list(of_key)[stride::stride])
-        return cls(keys, order, cuts, points.schema)
+        return cls(keys, order, tuple(Cut(cut.key_hash, cut.point) for cut in sorted(cuts)), points.schema)
 
     def is_split(self) -> Column:
         """Whether the row's key has several segments."""

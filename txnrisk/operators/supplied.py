@@ -33,17 +33,10 @@ BASELINE = record(
 # Relative difference up to which a profile's figures count as agreeing with each other.
 FIGURE_TOLERANCE = 1e-6
 
-_SCORED_COLUMNS = ("seq", "transaction_id", "account_id", "amount", "country", "ts")
-
-
-def without_deletes(records: DataFrame) -> DataFrame:
-    """The profiles among changelog records."""
-    return records.where(~F.col("is_deleted")).select(SEQUENCED_PROFILE.names)
-
 
 def current_profiles(changelog: DataFrame) -> DataFrame:
     """Each account's last record, unless that is a delete: earlier values never come back."""
-    return without_deletes(latest_by_key(changelog, ["account_id"]))
+    return latest_by_key(changelog, ["account_id"]).where(~F.col("is_deleted")).select(SEQUENCED_PROFILE.names)
 
 
 def baselines(changelog: DataFrame) -> DataFrame:
@@ -65,11 +58,13 @@ def score_with_history(
     This as-of join merges both logs into one sequence per account and carries the last profile forward. `state`
     may hold the `baselines` that were current before both logs began.
     """
-    records = baselines(changelog)
-    segments = arrival_order(log.select("account_id", "seq").unionByName(records.drop("profile")))
-    merged = valid_transactions(log).select(*_SCORED_COLUMNS).unionByName(records, allowMissingColumns=True)
+    # On equal `seq` the transaction sorts first, so it does not see that record yet.
+    order = ["seq", "is_record"]
+    payments, records = log.withColumn("is_record", F.lit(False)), baselines(changelog).withColumn("is_record", F.lit(True))
+    segments = Segments.plan(payments.unionByName(records, allowMissingColumns=True), ["account_id"], order)
+    merged = valid_transactions(payments).unionByName(records, allowMissingColumns=True)
     carried = with_preceding(merged, segments, {"profile": LatestPresent("profile")}, start=state)
-    transactions = carried.where(F.isnotnull("transaction_id")).withColumn("profile_seq", F.col("profile.seq"))
+    transactions = carried.where(~F.col("is_record")).withColumn("profile_seq", F.col("profile.seq"))
     return _alerts(transactions, settings, keep=["profile_seq"])
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from txnrisk.deployment import Deployment
 from txnrisk.jobs.detection import account_state, detect_load
 from txnrisk.operators.alert_stats import reason_summary
-from txnrisk.operators.supplied import current_profiles, without_deletes
+from txnrisk.operators.supplied import current_profiles
 from txnrisk.plans.alerts import FEED_COLUMNS
 from txnrisk.plans.detection import FINDING
+from txnrisk.schemas import SEQUENCED_PROFILE
 from txnrisk.session import run_together
 from txnrisk.sources.outputs import publish
 from txnrisk.sources.records import TRANSACTIONS_TOPIC, of_topic
@@ -109,7 +110,7 @@ def profile_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current profile table from the live changelog; returns the final table."""
     deployment, replay = _rehearsal(spark, data_dir, "profile-table", "profile_log")
     replay.feed(supplied.profile_table_keeper(*replay.streams, deployment))
-    return without_deletes(supplied.profile_table(deployment).read())
+    return supplied.profile_table(deployment).read().select(SEQUENCED_PROFILE.names)
 
 
 def score_with_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +131,11 @@ def score_with_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the alert stream into a copy of the alert table and on to the feed; returns the final table."""
     deployment, replay = _rehearsal(spark, data_dir, "consumer", "alert_log")
-    deployment.alert_table.rewrite(read_table(spark, data_dir, "stored_alerts"))
-    replay.feed(alerts.consumer(*replay.streams, deployment), up_to=0.5)
-    replay.feed(alerts.consumer(*replay.streams, deployment))
-    return deployment.alert_table.read()
+    table = deployment.alert_table
+    table.rewrite(read_table(spark, data_dir, "stored_alerts"))
+    replay.feed(alerts.consumer(*replay.streams, table, deployment), up_to=0.5)
+    replay.feed(alerts.consumer(*replay.streams, table, deployment))
+    return table.read()
 
 
 def alert_feed_stream(spark: SparkSession, data_dir: str, connected_at: datetime = CONNECTED_AT) -> DataFrame:
@@ -170,4 +172,5 @@ def alert_transaction_join_stream(spark: SparkSession, data_dir: str) -> DataFra
     alert_log, log = read_table(spark, data_dir, "alert_log"), read_table(spark, data_dir, "txn_log")
     replay = Replay(deployment.path("replay"), [alert_log, log], order=F.unix_millis("record_ts"))
     replay.feed(enrichment.enricher(*replay.streams, deployment))
-    return enrichment.settled(deployment, alert_log)
+    enrichment.close_log(deployment, alert_log)
+    return enrichment.enriched_log(deployment).read()

@@ -113,13 +113,19 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 
 class KeyedTable(_Commits):
-    """A table with one row per key. An upsert writes only its own rows; reading lays them over the last full copy."""
+    """A table with one row per key. An upsert writes only its own rows; reading lays them over the last full copy.
+
+    If `tombstone` names a boolean column, an upserted row on which it is true deletes its key.
+    """
 
     _FULL = "~full"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], tombstone: str | None = None
+    ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.tombstone = tombstone
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or wholly replace `rows`, which hold each key once, unless their label has been applied before."""
@@ -150,6 +156,7 @@ class KeyedTable(_Commits):
         if len(upserts) > 1:
             commit = F.substring(F.substring_index(F.col("_metadata.file_path"), _PREFIX, -1), 1, _DIGITS).cast("long")
             changes = latest_by_key(changes.withColumn("_commit", commit), self.keys, "_commit").drop("_commit")
+        present = changes.where(~F.col(self.tombstone)) if self.tombstone else changes
         if not full:
-            return changes
-        return self._read(full).join(changes, self.keys, "left_anti").unionByName(changes).select(self.schema.names)
+            return present
+        return self._read(full).join(changes, self.keys, "left_anti").unionByName(present).select(self.schema.names)

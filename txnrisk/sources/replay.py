@@ -14,7 +14,10 @@ from txnrisk.sources.tables import stream_files
 
 MIN_DELIVERIES_SETTING = "spark.txnrisk.replay.minDeliveries"
 MIN_DELIVERIES = 2
-DELIVERY_ROWS_PER_PARTITION = 1_000_000
+
+# A delivery is about one file per shuffle partition, each within these sizes.
+MIN_FILE_ROWS = 20_000
+MAX_FILE_ROWS = 1_000_000
 
 
 def drain(*jobs: DataStreamWriter) -> None:
@@ -37,12 +40,18 @@ class Replay:
         self._folders = [f"{folder}/log-{number}" for number in range(len(logs))]
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        cuts = _range_cuts([log.select(order) for log in logs], _deliveries_for(logs))
-        self._deliveries = len(cuts) + 1
+        row_count, partitions = sum(log.count() for log in logs), shuffle_partitions(spark)
+        self._deliveries = max(
+            math.ceil(row_count / (MAX_FILE_ROWS * partitions)),
+            int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES))),
+        )
         self._delivered = 0
+        delivery = _range_number(order, _range_cuts([log.select(order) for log in logs], self._deliveries))
+        file_rows = max(MIN_FILE_ROWS, row_count // (self._deliveries * partitions))
 
         def stage(log: DataFrame, target: str) -> None:
-            log.withColumn("delivery", _range_number(order, cuts)).write.partitionBy("delivery").parquet(f"{target}/staged")
+            writer = log.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
+            writer.partitionBy("delivery").parquet(f"{target}/staged")
             self._files.mkdirs(self._hadoop_path(f"{target}/inbox"))
 
         run_together(spark, *(partial(stage, log, target) for log, target in zip(logs, self._folders, strict=True)))
@@ -69,12 +78,6 @@ def consecutive_ranges(log: DataFrame, ranges: int) -> list[DataFrame]:
     return [log.where(~earlier & own) for earlier, own in pairwise(is_up_to)]
 
 
-def _deliveries_for(logs: Sequence[DataFrame]) -> int:
-    spark = logs[0].sparkSession
-    needed = sum(log.count() for log in logs) / (DELIVERY_ROWS_PER_PARTITION * shuffle_partitions(spark))
-    return max(math.ceil(needed), int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES))))
-
-
 def _range_cuts(columns: Sequence[DataFrame], ranges: int) -> list[int]:
     """Values that cut single-column tables, taken together, into about equal `ranges`. Each ends its range."""
     values = reduce(lambda left, right: left.union(right), columns).toDF("value")

@@ -13,7 +13,7 @@ from txnrisk.operators.keyed import latest_by_key
 from txnrisk.schemas import DOUBLE, LONG, SEQUENCED_ALERT, STRING, fields_of, record
 from txnrisk.session import cached, run_together
 from txnrisk.sources.json_lines import ALERT_EVENT, to_events
-from txnrisk.sources.outputs import Journal, Snapshot
+from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 from txnrisk.sources.tables import read_files
 from txnrisk.streaming.batches import StatefulBatch, for_each_batch, with_keyed_state
 
@@ -22,15 +22,15 @@ COUNTED_STATE = record(alert_id=STRING, seq=LONG, reason=STRING, severity=STRING
 LIVE_COUNT = record(reason=STRING, severity=STRING, alert_count=LONG, share=DOUBLE)
 
 
-def consumer(alerts: DataFrame, deployment: Deployment, name: str = "consumer") -> DataStreamWriter:
-    """Save each alert into the deployment's alert table by its id, and only then pass it on to the feed.
+def consumer(alerts: DataFrame, table: KeyedTable, deployment: Deployment, name: str = "consumer") -> DataStreamWriter:
+    """Save each alert into an alert table by its id, and only then pass it on to the deployment's feed.
 
     Progress belongs to the consumer's `name`; a new name starts from the earliest record.
     """
 
     def step(records: DataFrame, label: str) -> None:
         with cached(records):
-            deployment.alert_table.upsert(latest_versions(records), label)
+            table.upsert(latest_versions(records), label)
             deployment.feed.append(to_events(records), label)
 
     return for_each_batch(alerts, deployment.progress(f"consumers/{name}"), step)

@@ -7,7 +7,8 @@ query reads back into Spark's state store in its next micro-batch. The cost of a
 not the size of the state.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,17 @@ def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame,
     return _writer(stream, progress, lambda batch, batch_id: step(batch, _label(batch, batch_id)))
 
 
+@contextmanager
+def consumed(batch: DataFrame) -> Iterator[None]:
+    """Read the micro-batch of a stateful query into the cache.
+
+    The state store commits only once the batch has been read, which a retry that finds its outputs written skips.
+    """
+    with cached(batch):
+        batch.count()
+        yield
+
+
 @dataclass(frozen=True)
 class StatefulBatch:
     """A micro-batch with the state that it starts from.

@@ -8,8 +8,8 @@ from txnrisk.deployment import Deployment
 from txnrisk.functions.times import MINUTE_MS, period_start_ms
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import DOUBLE, LONG, STRING, record
-from txnrisk.sources.tables import read_files
-from txnrisk.streaming.batches import keep_state_off_heap
+from txnrisk.sources.outputs import Journal
+from txnrisk.streaming.batches import consumed, for_each_batch, keep_state_off_heap
 
 MATCH_MINUTES = 60
 DISORDER_MINUTES = 1
@@ -27,7 +27,11 @@ ENRICHED_ALERT = record(
     merchant=STRING,
     country=STRING,
 )
-_OUTPUT = "enriched_alerts"
+
+
+def enriched_log(deployment: Deployment) -> Journal:
+    """The output of `enricher`."""
+    return Journal(deployment.spark, deployment.path("enriched_alerts"), ENRICHED_ALERT)
 
 
 def _alert_side(alerts: DataFrame) -> DataFrame:
@@ -68,19 +72,17 @@ def enricher(
         & (F.col("alert_period") == F.col("period"))
         & F.col("alerted_at").between(paid_at, paid_at + span)
     )
-    enriched = raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
-    return enriched.writeStream.format("parquet").options(
-        path=deployment.path(_OUTPUT), checkpointLocation=deployment.progress("enricher")
-    )
 
+    def step(enriched: DataFrame, label: str) -> None:
+        with consumed(enriched):
+            enriched_log(deployment).append(enriched, label)
 
-def enriched_alerts(deployment: Deployment) -> DataFrame:
-    """All that `enricher` has written."""
-    return read_files(deployment.spark, deployment.path(_OUTPUT), ENRICHED_ALERT)
+    joined = raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
+    return for_each_batch(joined, deployment.progress("enricher"), step)
 
 
-def settled(deployment: Deployment, alert_log: DataFrame) -> DataFrame:
-    """The result once both streams have ended: alerts that were still waiting for a match will get none."""
-    written = enriched_alerts(deployment)
-    waiting = _alert_side(alert_log).join(written.select("alert_seq").distinct(), "alert_seq", "left_anti")
-    return written.unionByName(waiting.drop("alerted_at"), allowMissingColumns=True)
+def close_log(deployment: Deployment, alert_log: DataFrame) -> None:
+    """Once both streams have ended for good, append the alerts still waiting for a match: no watermark will come."""
+    log = enriched_log(deployment)
+    waiting = _alert_side(alert_log).join(log.read().select("alert_seq").distinct(), "alert_seq", "left_anti")
+    log.append(waiting.to(ENRICHED_ALERT), "end")

@@ -25,7 +25,8 @@ def monitor(
 ) -> list[DataStreamWriter]:
     """An environment's detector, and the consumer that stores its alerts. Each keeps its own progress."""
     own = deployment.environment(environment)
-    return [record_detector(records, deployment, environment, settings), consumer(own.alert_log.stream(), own)]
+    storing = consumer(own.alert_log.stream(), own.alert_table, own)
+    return [record_detector(records, deployment, environment, settings), storing]
 
 
 def account_status(deployment: Deployment) -> DataFrame:

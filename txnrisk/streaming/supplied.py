@@ -18,8 +18,8 @@ TRACED_ALERT = record(**fields_of(ALERT_LOG), profile_seq=LONG)
 
 
 def profile_table(deployment: Deployment) -> KeyedTable:
-    """The output of `profile_table_keeper`: each account's last record. Read it through `without_deletes`."""
-    return KeyedTable(deployment.spark, deployment.path("supplied_profiles"), PROFILE_LOG, ["account_id"])
+    """The output of `profile_table_keeper`: each account's last record, unless that is a delete."""
+    return KeyedTable(deployment.spark, deployment.path("supplied_profiles"), PROFILE_LOG, ["account_id"], "is_deleted")
 
 
 def profile_table_keeper(changelog: DataFrame, deployment: Deployment) -> DataStreamWriter:
