@@ -43,8 +43,7 @@ def _label(batch: DataFrame, batch_id: int) -> str:
 
 
 def _writer(stream: DataFrame, progress: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    writer = stream.writeStream.outputMode("update").foreachBatch(process)
-    return writer.option("checkpointLocation", f"{progress}/checkpoint")
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{progress}/checkpoint")
 
 
 def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame, str], None]) -> DataStreamWriter:
@@ -127,4 +126,4 @@ def with_keyed_state(
         .unionByName(states, allowMissingColumns=True)
         .unionByName(saved.agg(F.max("batch_id").alias("_stored_through")), allowMissingColumns=True)
     )
-    return _writer(combined, progress, process)
+    return _writer(combined, progress, process).outputMode("update")

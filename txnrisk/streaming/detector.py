@@ -134,4 +134,4 @@ def deduplicator(transactions: DataFrame, deployment: Deployment) -> DataStreamW
             )
 
     combined = transactions.unionByName(claims.select("_first_seq"), allowMissingColumns=True)
-    return for_each_batch(combined, deployment.progress("deduplicator"), step)
+    return for_each_batch(combined, deployment.progress("deduplicator"), step).outputMode("update")
