@@ -15,7 +15,7 @@ from txnrisk.config import RuleSettings
 from txnrisk.operators.detection import detect
 from txnrisk.operators.folds import Sum
 from txnrisk.operators.running import with_position, with_preceding
-from txnrisk.operators.segments import SEGMENTS_PER_PARTITION, Segments, SortKey, lookup
+from txnrisk.operators.segments import SHARES_PER_PARTITION, Segments, SortKey, lookup
 from txnrisk.schemas import LONG, STRING, TXN_LOG, record
 from txnrisk.session import shuffle_partitions
 
@@ -32,7 +32,7 @@ def test_a_hot_key_is_cut_into_fair_shares_even_if_its_rows_come_in_bursts(spark
     rows = spark.range(row_count).select(key.alias("key"), F.exp(F.col("id") / 1e5).alias("position"))
     segments = Segments.plan(rows, ["key"], ["position"])
     sizes = rows.groupBy("key", segments.number().alias("segment")).count()
-    fair_share = row_count / (SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
+    fair_share = row_count / (SHARES_PER_PARTITION * shuffle_partitions(spark))
     assert sizes.agg(F.max("count")).first()[0] < 2.5 * fair_share
     assert sizes.where("key <> -1 AND segment <> 0").isEmpty()
 

@@ -28,12 +28,15 @@ def measures(value: Column, frame: WindowSpec | None = None) -> Column:
     return F.struct(*((part(value).over(frame) if frame else part(value)).alias(name) for name, part in parts.items()))
 
 
-def of_measures(measured: Column) -> Column:
-    """Moments from the result of `measures`."""
-    count, total, least, greatest = (measured[name] for name in ("count", "total", "least", "greatest"))
-    constant = _moments(count, total, least, F.lit(0.0))
-    varying = _moments(count, total, total / count, measured["variance"] * count)
-    return F.when(least == greatest, constant).when(least < greatest, varying)
+def of_measures(measured: Column, others: Column | None = None) -> Column:
+    """Moments from the result of `measures`, merged with the moments `others` if those are given."""
+    count, total, least = measured["count"], measured["total"], measured["least"]
+    is_constant = least == measured["greatest"]
+    mean = F.when(is_constant, least).otherwise(F.try_divide(total, count))
+    own = _moments(count, total, mean, F.when(is_constant, 0.0).otherwise(measured["variance"] * count))
+    if others is None:
+        return F.when(count > 0, own)
+    return F.when(count == 0, others).when(others.isNull(), own).otherwise(_combine(others, own))
 
 
 def of_group(value: Column) -> Column:
@@ -43,12 +46,15 @@ def of_group(value: Column) -> Column:
 
 def merge(left: Column, right: Column) -> Column:
     """Moments of the union of two sets."""
-    count = left["count"] + right["count"]
-    gap = right["mean"] - left["mean"]
-    shift = gap * (right["count"] / count)
-    squared_diff = left["squared_diff"] + right["squared_diff"] + gap * shift * left["count"]
-    both = _moments(count, left["total"] + right["total"], left["mean"] + shift, squared_diff)
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
+    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(_combine(left, right))
+
+
+def _combine(left: Column, right: Column) -> Column:
+    left_count, right_count, left_mean = left["count"], right["count"], left["mean"]
+    count, gap = left_count + right_count, right["mean"] - left_mean
+    shift = gap * (right_count / count)
+    squared_diff = left["squared_diff"] + right["squared_diff"] + gap * shift * left_count
+    return _moments(count, left["total"] + right["total"], left_mean + shift, squared_diff)
 
 
 def stddev(moments: Column) -> Column:

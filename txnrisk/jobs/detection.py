@@ -7,7 +7,6 @@ from txnrisk.deployment import Deployment
 from txnrisk.operators import profiles
 from txnrisk.operators.detection import detect, raise_alerts, with_signals
 from txnrisk.operators.history import ACCOUNT_STATE, account_folds, closing_state, continue_history
-from txnrisk.operators.keyed import latest_by_key
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.schemas import PROFILE, SEQUENCED_ALERT, SEQUENCED_TRANSACTION
 from txnrisk.session import cached, run_together
@@ -58,7 +57,7 @@ def detect_load(load: DataFrame, load_id: str, deployment: Deployment, settings:
             lambda: deployment.log_alerts(alerts, load_id),
             lambda: deployment.quarantine("loads", rejected_transactions(load), load_id),
         )
-        state.upsert(latest_by_key(closing_state(history, folds), ["account_id"]), load_id)
+        state.upsert(closing_state(history, folds), load_id)
 
 
 def profile_summaries(deployment: Deployment) -> KeyedTable:

@@ -11,8 +11,8 @@ from txnrisk.functions.moments import MOMENTS
 from txnrisk.functions.times import SECOND_MS, millis_between, utc_hour
 from txnrisk.operators.columns import with_computed
 from txnrisk.operators.detection import with_signals
-from txnrisk.operators.folds import Fold, Greatest, Moments
-from txnrisk.operators.history import ACCOUNT_STATE, account_folds, arrival_order, previous_row
+from txnrisk.operators.folds import Fold, Greatest, Moments, PreviousRow
+from txnrisk.operators.history import ACCOUNT_STATE, account_folds, arrival_order
 from txnrisk.operators.running import with_preceding
 from txnrisk.operators.validation import first_occurrences
 from txnrisk.schemas import LONG, STRING, TIMESTAMP, fields_of, record
@@ -38,7 +38,7 @@ def behaviour_folds() -> dict[str, Fold]:
     """The folds behind `BEHAVIOUR_STATE`: the rules' own, spending on a log scale and the account's first row."""
     return {
         **account_folds(BURST_MINUTES),
-        "previous": previous_row("ts", "country", "merchant"),
+        "previous": PreviousRow("ts", "country", "merchant"),
         "log_spending": Moments(_log_amount()),
         "opening": Greatest(F.struct(F.bitwise_not("seq").alias("seniority"), "ts", "country")),
     }
@@ -63,7 +63,7 @@ def with_facts(history: DataFrame) -> DataFrame:
 def transaction_facts(log: DataFrame) -> DataFrame:
     """The facts of the first valid row of each transaction. Resends are no part of anyone's history here."""
     firsts = first_occurrences(log, "account_id", "amount", "merchant", "country", "ts")
-    return with_facts(with_preceding(firsts, arrival_order(log), behaviour_folds()))
+    return with_facts(with_preceding(firsts, arrival_order(log), behaviour_folds(), costly_rows=True))
 
 
 def features() -> dict[str, Column]:

@@ -53,6 +53,7 @@ def rolling_zscores(log: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame:
         Segments.plan(placed(log), keys, ["offset"], row_count),
         {"head": Moments("amount")},
         exclude_ties=True,
+        costly_rows=True,
     )
     baseline = F.col("baseline")
     return heads.withColumn("baseline", moments.merge(F.col("tail"), F.col("head"))).select(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from txnrisk.config import AMOUNT_ANOMALY, DEFAULT_RULES, IMPOSSIBLE_GEO, REASONS, RULE_NAMES, RuleSettings
 from txnrisk.functions import moments, rules
 from txnrisk.functions.times import whole_minutes_between
-from txnrisk.operators.folds import Moments
-from txnrisk.operators.history import account_folds, previous_row, velocity_window, with_history
+from txnrisk.operators.folds import Moments, PreviousRow
+from txnrisk.operators.history import account_folds, velocity_window, with_history
 from txnrisk.schemas import SEQUENCED_ALERT
 
 
@@ -103,7 +103,7 @@ def amount_alerts(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> Dat
 def geo_transitions(log: DataFrame) -> DataFrame:
     """Each transaction but an account's first, with the account's previous place and the minutes since."""
     previous = F.col("previous")
-    history = with_history(log, {"previous": previous_row("ts", "city", "country")})
+    history = with_history(log, {"previous": PreviousRow("ts", "city", "country")})
     return history.where(previous.isNotNull()).select(
         "seq",
         "account_id",
@@ -119,7 +119,7 @@ def geo_transitions(log: DataFrame) -> DataFrame:
 
 def country_moves(log: DataFrame) -> DataFrame:
     """The transactions made in another country than their account's `previous` one, with their `travel_minutes`."""
-    history = with_history(log, {"previous": previous_row("ts", "country")})
+    history = with_history(log, {"previous": PreviousRow("ts", "country")})
     return history.withColumn("travel_minutes", travel_since_previous()).where(F.isnotnull("travel_minutes"))
 
 

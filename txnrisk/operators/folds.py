@@ -1,10 +1,10 @@
-"""Summaries of a run of rows that can be merged, which is what lets a hot key's history be cut into segments."""
+"""Running aggregates whose results can be merged, which is what lets a hot key's history be cut into segments."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.functions import moments
@@ -12,20 +12,22 @@ from txnrisk.functions import moments
 
 @dataclass(frozen=True)
 class Lane:
-    """The rows that one task walks through in order: one segment of one key."""
+    """The rows that one task walks through in order: one segment of one key.
 
-    partition: Sequence[Column | str]
-    order: Sequence[Column]
-    exclude_ties: bool = False
+    Attributes:
+        ordered: the lane as a window.
+        earlier: that window's frame of all rows before the current one.
+        is_seed: true on a lane's leading row if that stands for all that came before the lane; None if no lane
+            has such a row.
+    """
 
-    def ordered(self, *within: Column) -> WindowSpec:
-        """The lane as a window, optionally narrowed to the rows that agree on `within`."""
-        return Window.partitionBy(*self.partition, *within).orderBy(*self.order)
+    ordered: WindowSpec
+    earlier: WindowSpec
+    is_seed: Column | None = None
 
-    def earlier(self) -> WindowSpec:
-        """The frame of all rows before the current one."""
-        between = self.ordered().rangeBetween if self.exclude_ties else self.ordered().rowsBetween
-        return between(Window.unboundedPreceding, -1)
+    def seeded(self, value: Column, seed: Column | None) -> Column:
+        """`value` on an ordinary row and `seed` on a seed row."""
+        return value if self.is_seed is None else F.when(self.is_seed, seed).otherwise(value)
 
 
 class Fold(ABC):
@@ -42,18 +44,18 @@ class Fold(ABC):
     def merge(self, left: Column, right: Column) -> Column:
         """The summary of two sets of rows, given in either order."""
 
+    @abstractmethod
+    def before(self, lane: Lane, seed: Column) -> Column:
+        """Window expression over the lane's earlier rows and the summary `seed` of its seed row, for `finish`."""
+
+    def finish(self, lane: Lane, windowed: Column) -> Column:
+        """The result of `before` as a summary. A step of its own, since Spark evaluates a repeated window anew."""
+        return windowed
+
     def grain(self) -> list[Column]:
         """Extra grouping columns that `total` needs."""
         return []
 
-    def before(self, lane: Lane) -> Column:
-        """Window expression over the lane's earlier rows, which `finish` turns into their summary."""
-        return self.total().over(lane.earlier())
-
-    def finish(self, windowed: Column) -> Column:
-        """A step of its own, because Spark evaluates a window function anew wherever an expression repeats it."""
-        return windowed
-
     def after(self, before: Column) -> Column:
         """The summary `before`, with the current row added."""
         return self.merge(before, self.value)
@@ -68,6 +70,9 @@ class Sum(Fold):
     def merge(self, left: Column, right: Column) -> Column:
         return F.coalesce(left + right, left, right)
 
+    def before(self, lane: Lane, seed: Column) -> Column:
+        return F.sum(lane.seeded(self.value, seed)).over(lane.earlier)
+
 
 class Greatest(Fold):
     """The greatest value."""
@@ -78,19 +83,30 @@ class Greatest(Fold):
     def merge(self, left: Column, right: Column) -> Column:
         return F.greatest(left, right)
 
+    def before(self, lane: Lane, seed: Column) -> Column:
+        return F.max(lane.seeded(self.value, seed)).over(lane.earlier)
+
 
 class Latest(Greatest):
     """The last value. It must be a struct whose leading fields are the sort order, so that last is greatest."""
 
-    def before(self, lane: Lane) -> Column:
-        return F.lag(self.value).over(lane.ordered())
+    def before(self, lane: Lane, seed: Column) -> Column:
+        return F.last(lane.seeded(self.value, seed), ignorenulls=True).over(lane.earlier)
+
+
+class PreviousRow(Greatest):
+    """Some columns of the last row, as a struct that starts with those of the sort order, which are never null."""
 
+    def __init__(self, *columns: str, order: Sequence[str] = ("seq",)) -> None:
+        self._names = list(dict.fromkeys([*order, *columns]))
+        super().__init__(F.struct(*self._names))
 
-class LatestPresent(Greatest):
-    """Like `Latest`, for a column that is null on some rows."""
+    def before(self, lane: Lane, seed: Column) -> Column:
+        values = {name: lane.seeded(F.col(name), seed[name]) for name in self._names}
+        return F.struct(*(F.lag(value).over(lane.ordered).alias(name) for name, value in values.items()))
 
-    def before(self, lane: Lane) -> Column:
-        return F.last(self.value, ignorenulls=True).over(lane.earlier())
+    def finish(self, lane: Lane, windowed: Column) -> Column:
+        return F.when(windowed[self._names[0]].isNotNull(), windowed)
 
 
 class Moments(Fold):
@@ -102,11 +118,13 @@ class Moments(Fold):
     def merge(self, left: Column, right: Column) -> Column:
         return moments.merge(left, right)
 
-    def before(self, lane: Lane) -> Column:
-        return moments.measures(self.value, lane.earlier())
+    def before(self, lane: Lane, seed: Column) -> Column:
+        """Spark's variance cannot start from a seed, so the seed travels along and is merged in afterwards."""
+        measured = moments.measures(lane.seeded(self.value, None), lane.earlier)
+        return measured if lane.is_seed is None else measured.withField("seed", F.first(seed).over(lane.earlier))
 
-    def finish(self, windowed: Column) -> Column:
-        return moments.of_measures(windowed)
+    def finish(self, lane: Lane, windowed: Column) -> Column:
+        return moments.of_measures(windowed, None if lane.is_seed is None else windowed["seed"])
 
     def after(self, before: Column) -> Column:
         return moments.merge(before, moments.of_value(self.value))
@@ -129,15 +147,15 @@ class OpenWindow(Fold):
         combined = self._summary(left["start"], left["count"] + right["count"])
         return F.when(left["start"] == right["start"], combined).otherwise(F.greatest(left, right))
 
-    def before(self, lane: Lane) -> Column:
+    def before(self, lane: Lane, seed: Column) -> Column:
         """The rows in the open window are those that were on time, less those on time before it opened."""
-        earlier = lane.earlier()
-        newest = F.max(self.value).over(earlier)
-        on_time = F.count_if(F.coalesce(self.value >= newest, F.lit(True))).over(earlier)
-        on_time_at_opening = F.max(F.when(self.value > newest, on_time).otherwise(0)).over(earlier)
+        start, rows = lane.seeded(self.value, seed["start"]), lane.seeded(F.lit(1), seed["count"])
+        newest = F.max(start).over(lane.earlier)
+        on_time = F.sum(F.when(start < newest, 0).otherwise(rows)).over(lane.earlier)
+        on_time_at_opening = F.max(F.when(start > newest, on_time).otherwise(0)).over(lane.earlier)
         return self._summary(newest, on_time - on_time_at_opening)
 
-    def finish(self, windowed: Column) -> Column:
+    def finish(self, lane: Lane, windowed: Column) -> Column:
         return F.when(windowed["start"].isNotNull(), windowed)
 
     def after(self, before: Column) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.moments import MOMENTS
 from txnrisk.functions.times import window_start
-from txnrisk.operators.folds import Fold, Latest, Moments, OpenWindow
+from txnrisk.operators.folds import Fold, Moments, OpenWindow, PreviousRow
+from txnrisk.operators.keyed import latest_by_key
 from txnrisk.operators.running import with_preceding
 from txnrisk.operators.segments import Segments
 from txnrisk.operators.validation import valid_transactions
@@ -27,11 +28,6 @@ ACCOUNT_STATE = record(
 CLOSES_SEGMENT = "closes_segment"
 
 
-def previous_row(*columns: str, order: Sequence[str] = ("seq",)) -> Latest:
-    """The fold that remembers some columns of the previous row, after those of the sort order."""
-    return Latest(F.struct(*dict.fromkeys([*order, *columns])))
-
-
 def velocity_window(minutes: int) -> OpenWindow:
     """The fold that counts an account's transactions in its newest window."""
     return OpenWindow(window_start("ts", minutes))
@@ -41,7 +37,7 @@ def account_folds(window_minutes: int, order: Sequence[str] = ("seq",)) -> dict[
     """The folds behind `ACCOUNT_STATE`."""
     return {
         "spending": Moments("amount"),
-        "previous": previous_row("ts", "country", order=order),
+        "previous": PreviousRow("ts", "country", order=order),
         "open_window": velocity_window(window_minutes),
     }
 
@@ -65,6 +61,6 @@ def continue_history(
 
 
 def closing_state(history: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """The state of each account in `history` after its rows. A split account has several; the highest `seq` holds."""
+    """The state of each account in `history` after its last row."""
     summaries = (fold.after(F.col(name)).alias(name) for name, fold in folds.items())
-    return history.where(CLOSES_SEGMENT).select("account_id", "seq", *summaries)
+    return latest_by_key(history.where(CLOSES_SEGMENT).select("account_id", "seq", *summaries), ["account_id"])

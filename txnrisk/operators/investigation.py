@@ -7,8 +7,8 @@ from txnrisk.config import DEFAULT_RULES, IMPOSSIBLE_GEO, RuleSettings
 from txnrisk.functions import rules
 from txnrisk.functions.times import MINUTE_MS, SECOND_MS, millis_between
 from txnrisk.operators.detection import country_moves
-from txnrisk.operators.folds import Greatest
-from txnrisk.operators.history import previous_row, with_history
+from txnrisk.operators.folds import Greatest, PreviousRow
+from txnrisk.operators.history import with_history
 from txnrisk.operators.keyed import first_by_key
 from txnrisk.operators.running import with_position, with_preceding
 from txnrisk.operators.segments import Segments, lookup
@@ -26,7 +26,7 @@ def cases(alerts: DataFrame, gap_minutes: int = CASE_GAP_MINUTES) -> DataFrame:
     is_after_gap = millis_between("previous_at", "detected_at") >= gap_minutes * MINUTE_MS
     opening = Greatest(F.when(F.isnull("previous_at") | is_after_gap, F.col("detected_at")))
     return (
-        with_preceding(spaced, segments, {"last_opening": opening})
+        with_preceding(spaced, segments, {"last_opening": opening}, costly_rows=True)
         .groupBy("account_id", opening.after(F.col("last_opening")).alias("opened_at"))
         .agg(
             F.max("detected_at").alias("last_alert_at"),
@@ -40,7 +40,7 @@ def cases(alerts: DataFrame, gap_minutes: int = CASE_GAP_MINUTES) -> DataFrame:
 
 def evidence(alerts: DataFrame, log: DataFrame) -> DataFrame:
     """Each alert with the first valid record of its transaction and that account's previous payment, if any."""
-    history = with_history(log, {"previous": previous_row("amount", "country", "ts")})
+    history = with_history(log, {"previous": PreviousRow("amount", "country", "ts")})
     payments = history.select(
         "transaction_id",
         F.col("seq").alias("txn_seq"),

@@ -1,8 +1,12 @@
 """Running aggregates per key that stay parallel when one key holds a large share of the rows.
 
-This is a two-level prefix scan. The segments of hot keys are summarised by a map-side aggregate, and the summaries
-are chained into one seed row per segment that stands for everything before it. Seeds join the rows in their only
-shuffle, after which each segment is an ordinary window. State saved by an earlier run is just one more seed.
+Without hot keys this is one plain window. With them it is a two-level prefix scan:
+
+1. a map-side aggregate summarises each segment of a hot key;
+2. those few summaries are chained into one seed row per segment, which stands for everything before it;
+3. the seeds join the rows in their only shuffle, and each segment is an ordinary window that starts at its seed.
+
+State saved by an earlier run is just one more seed.
 """
 
 from collections.abc import Mapping
@@ -13,8 +17,10 @@ from pyspark.sql import functions as F
 from txnrisk.operators.columns import with_computed
 from txnrisk.operators.folds import Fold, Lane, Sum
 from txnrisk.operators.segments import SEGMENT, Segments
+from txnrisk.session import checkpointed
 
 _IS_SEED = "_is_seed"
+_LANE_HASH = "_lane_hash"
 
 
 def with_preceding(
@@ -25,6 +31,7 @@ def with_preceding(
     start: DataFrame | None = None,
     exclude_ties: bool = False,
     last_marker: str | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Add one column per fold, holding its summary of all earlier rows of the same key.
 
@@ -33,76 +40,90 @@ def with_preceding(
         segments: their keys and sort order.
         folds: the summaries to compute, by name of the new column.
         start: at most one row per key, with the fold columns summarising what came before all of `rows`.
-        exclude_ties: hide rows that tie in the sort order from each other. It must be a single integer column.
+        exclude_ties: hide rows that tie in the sort order from each other. The order must then be one ascending
+            integer column without nulls.
         last_marker: name of a boolean column to add, true on the last row of each segment.
+        costly_rows: checkpoint `rows` if they have to be read twice, which is the case when a key is split.
     """
-    numbered = rows.withColumn(SEGMENT, segments.number())
-    seeds = _seeds(numbered, segments, folds, start)
+    if costly_rows and segments.cuts:
+        rows = checkpointed(rows)
+    lanes = rows.withColumns({SEGMENT: segments.number(), _IS_SEED: F.lit(False)})
+    seeds = _seeds(lanes, segments, folds, start)
+    if seeds is not None:
+        lanes = lanes.unionByName(seeds.withColumn(_IS_SEED, F.lit(True)), allowMissingColumns=True)
+
+    # Ids tend to share their first bytes. Sorting by a hash first lets Spark settle most comparisons on one number.
     spread_by = segments.spread_by() or [SEGMENT]
-    lane = Lane(spread_by, [key.column() for key in segments.order], exclude_ties)
+    lanes = lanes.repartition(*spread_by).withColumn(_LANE_HASH, F.xxhash64(*spread_by))
+    lane = _lane([_LANE_HASH, *spread_by], segments, seeds is not None, exclude_ties)
 
-    lanes = numbered.withColumn(_IS_SEED, F.lit(False))
-    windowed = {name: fold.before(lane) for name, fold in folds.items()}
+    windowed = {name: fold.before(lane, F.col(name)) for name, fold in folds.items()}
     if last_marker:
-        windowed[last_marker] = F.lead(_IS_SEED, default=True).over(lane.ordered())
-    finished = {name: fold.finish(F.col(name)) for name, fold in folds.items()}
-    if seeds is None:
-        return with_computed(lanes.repartition(*spread_by).withColumns(windowed), finished).drop(SEGMENT, _IS_SEED)
-
-    # A seed has no sort values, so it comes last in its lane and stays out of the real rows' frames.
-    seeds = seeds.withColumnsRenamed({name: _past(name) for name in folds}).withColumn(_IS_SEED, F.lit(True))
-    whole_lane = lane.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    windowed |= {_past(name): F.last(_past(name)).over(whole_lane) for name in folds}
-    lanes = lanes.unionByName(seeds, allowMissingColumns=True).repartition(*spread_by).withColumns(windowed)
-    return _merge_past(lanes.where(~F.col(_IS_SEED)).withColumns(finished), folds).drop(SEGMENT, _IS_SEED)
+        windowed[last_marker] = F.lead(_IS_SEED, default=True).over(lane.ordered)
+    summarised = lanes.withColumns(windowed).where(~F.col(_IS_SEED)).drop(SEGMENT, _IS_SEED, _LANE_HASH)
+    return with_computed(summarised, {name: fold.finish(lane, F.col(name)) for name, fold in folds.items()})
 
 
-def with_position(rows: DataFrame, segments: Segments, name: str) -> DataFrame:
+def with_position(rows: DataFrame, segments: Segments, name: str, *, costly_rows: bool = False) -> DataFrame:
     """Number the rows of each key from 1 in sort order."""
     counter = Sum(F.lit(1))
-    return with_preceding(rows, segments, {name: counter}).withColumn(name, counter.after(F.col(name)))
-
-
-def _past(name: str) -> str:
-    return f"_past_{name}"
+    counted = with_preceding(rows, segments, {name: counter}, costly_rows=costly_rows)
+    return counted.withColumn(name, counter.after(F.col(name)))
 
 
-def _merge_past(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    merged = {name: fold.merge(F.col(_past(name)), F.col(name)) for name, fold in folds.items()}
-    return with_computed(rows, merged).drop(*map(_past, folds))
+def _lane(partition: list[str], segments: Segments, has_seeds: bool, exclude_ties: bool) -> Lane:
+    """A lane in which the seed comes first. A seed has no sort values, which in a range frame puts it there."""
+    window, is_seed = Window.partitionBy(*partition), F.col(_IS_SEED)
+    if exclude_ties:
+        ordered = window.orderBy(*(F.asc_nulls_first(key.name) for key in segments.order))
+        earlier = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        seed_first = [is_seed.desc()] if has_seeds else []
+        ordered = window.orderBy(*seed_first, *(key.column() for key in segments.order))
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return Lane(ordered, earlier, is_seed if has_seeds else None)
 
 
-def _seeds(
-    numbered: DataFrame, segments: Segments, folds: Mapping[str, Fold], start: DataFrame | None
-) -> DataFrame | None:
+def _seeds(rows: DataFrame, segments: Segments, folds: Mapping[str, Fold], start: DataFrame | None) -> DataFrame | None:
     """One row per segment that has a past, holding the summaries of that past."""
     saved = None if start is None else start.select(*segments.keys, F.lit(0).alias(SEGMENT), *folds)
     if not segments.cuts:
         return saved
     is_split = segments.is_split()
-    totals = _segment_totals(numbered.where(is_split), [*segments.keys, SEGMENT], folds)
+    totals = _segment_totals(rows.where(is_split), [SEGMENT, *segments.keys], folds)
     if saved is None:
         return _chain(totals, segments, folds)
     return _chain(totals.unionByName(saved.where(is_split)), segments, folds).unionByName(saved.where(~is_split))
 
 
+def _merge(folds: Mapping[str, Fold], left: Column, right: Column) -> Column:
+    """Merge two structs that hold one summary per fold."""
+    return F.struct(*(fold.merge(left[name], right[name]).alias(name) for name, fold in folds.items()))
+
+
 def _segment_totals(rows: DataFrame, group: list[str], folds: Mapping[str, Fold]) -> DataFrame:
     grain = [column for fold in folds.values() for column in fold.grain()]
     totals = rows.groupBy(*group, *grain).agg(*(fold.total().alias(name) for name, fold in folds.items()))
     if not grain:
         return totals
-
-    def merged(name: str) -> Column:
-        parts = F.collect_list(name)
-        return F.aggregate(F.slice(parts, 2, F.size(parts)), F.get(parts, 0), folds[name].merge).alias(name)
-
-    return totals.groupBy(*group).agg(*map(merged, folds))
+    parts = F.collect_list(F.struct(*folds))
+    merged = F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0], lambda left, right: _merge(folds, left, right))
+    return totals.groupBy(*group).agg(merged.alias("total")).select(*group, "total.*")
 
 
 def _chain(totals: DataFrame, segments: Segments, folds: Mapping[str, Fold]) -> DataFrame:
-    """Replace each segment's own totals by those of all earlier segments, doubling the reach at every step."""
-    by_segment = Window.partitionBy(*(segments.keys or [F.col(SEGMENT) >= 0])).orderBy(SEGMENT)
-    for bit in range(len(segments.cuts).bit_length()):
-        behind = {_past(name): F.lag(name, 1 << bit).over(by_segment) for name in folds}
-        totals = _merge_past(totals.withColumns(behind), folds)
-    return totals.withColumns({name: F.lag(name).over(by_segment) for name in folds})
+    """Give every segment but a key's first the merged totals of those before it. `Segments` bounds their number."""
+
+    def extend(running: Column, total: Column) -> Column:
+        return F.array_append(running, _merge(folds, F.element_at(running, -1), total))
+
+    parts = F.sort_array(F.collect_list(F.struct(SEGMENT, F.struct(*folds).alias("total"))))
+    later = F.slice("parts", 2, F.size("parts"))
+    running = F.aggregate(later["total"], F.slice("parts.total", 1, 1), extend)
+    return (
+        totals.groupBy(*segments.keys)
+        .agg(parts.alias("parts"))
+        .select(*segments.keys, F.inline(F.arrays_zip(later[SEGMENT], running)).alias(SEGMENT, "past"))
+        .where(F.isnotnull(SEGMENT))
+        .select(*segments.keys, SEGMENT, "past.*")
+    )

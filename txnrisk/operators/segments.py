@@ -5,7 +5,6 @@ segments; all other keys stay whole, as segment 0. The cuts only balance the wor
 they fall, so they may be planned on any cheaper table with a similar distribution, such as an unfiltered log.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,11 +17,15 @@ from txnrisk.session import shuffle_partitions
 
 SEGMENT = "_segment"
 
-MIN_SEGMENT_ROWS_SETTING = "spark.txnrisk.minSegmentRows"
-MIN_SEGMENT_ROWS = 25_000
-SEGMENTS_PER_PARTITION = 8
-MAX_SEGMENTS = 32_768
-SAMPLES_PER_SEGMENT = 16
+# A key is hot if it exceeds both this many rows and one of these shares of a shuffle partition.
+MIN_HOT_ROWS_SETTING = "spark.txnrisk.minHotKeyRows"
+MIN_HOT_ROWS = 65_536
+SHARES_PER_PARTITION = 8
+MAX_SHARES = 8_192
+
+# Segments are smaller than a share, so that hashing them onto the partitions evens out.
+SAMPLES_PER_SHARE = 32
+SEGMENTS_PER_SHARE = 4
 
 
 class SortKey(NamedTuple):
@@ -35,10 +38,10 @@ class SortKey(NamedTuple):
         """The sort expression."""
         return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
 
-    def is_after(self, bound: Column) -> Column:
-        """Whether the row's value sorts strictly after `bound`."""
+    def reaches(self, bound: Column) -> Column:
+        """Whether the row's value sorts at or after `bound`."""
         value = F.col(self.name)
-        return F.coalesce(value < bound if self.descending else value > bound, bound.isNotNull())
+        return F.coalesce(value <= bound if self.descending else value >= bound, value.isNull())
 
 
 class Cut(NamedTuple):
@@ -68,32 +71,37 @@ class Segments:
     ) -> "Segments":
         """Sample `rows` and cut every key that exceeds a fraction of one shuffle partition.
 
-        Only the cuts are collected, about `MAX_SEGMENTS` at most, whatever the size of the table.
+        Only the cuts are collected, about `MAX_SHARES * SEGMENTS_PER_SHARE` at most, however large the table is.
 
         Args:
             rows: a table with the key and sort columns.
             keys: the grouping. Without any, the whole table is one key.
             order: must tell the rows of a key apart, because rows that tie cannot be separated.
             row_count: the size of `rows`, if it is known. An estimate will do.
-            coarseness: multiplies the least size of a segment, for work in which each segment costs extra.
+            coarseness: multiplies the least size of a hot key, for work in which each segment costs extra.
         """
         keys = tuple(keys)
         order = tuple(SortKey(key) if isinstance(key, str) else key for key in order)
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
-        least_rows = coarseness * int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
-        shares = min(row_count // least_rows, SEGMENTS_PER_PARTITION * shuffle_partitions(spark), MAX_SEGMENTS)
+        least_rows = coarseness * int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        shares = min(row_count // least_rows, SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
         if shares < 2:
             return cls(keys, order)
 
-        sample_size = min(row_count, shares * SAMPLES_PER_SEGMENT)
-        stride = math.ceil(sample_size / shares)
+        sample_size = min(row_count, shares * SAMPLES_PER_SHARE)
+        stride = min(sample_size // shares, SAMPLES_PER_SHARE // SEGMENTS_PER_SHARE)
         points = rows.select(_key_hash(keys).alias("key_hash"), *(key.name for key in order))
-        rank = F.row_number().over(Window.partitionBy("key_hash").orderBy(*(key.column() for key in order))) - 1
+        by_key = Window.partitionBy("key_hash")
         cuts = (
             points.sample(sample_size / row_count, seed=0)
-            .select("key_hash", rank.alias("rank"), F.to_json(F.struct("*")).alias("point"))
-            .where((F.col("rank") > 0) & (F.col("rank") % stride == 0))
+            .select(
+                "key_hash",
+                (F.row_number().over(by_key.orderBy(*(key.column() for key in order))) - 1).alias("rank"),
+                F.count("*").over(by_key).alias("samples"),
+                F.to_json(F.struct("*")).alias("point"),
+            )
+            .where(f"samples > {sample_size // shares} AND rank > 0 AND rank % {stride} = 0")
             .collect()
         )
         return cls(keys, order, tuple(Cut(cut.key_hash, cut.point) for cut in sorted(cuts)), points.schema)
@@ -106,13 +114,13 @@ class Segments:
         """The row's segment: 0 for a whole key, else a positive number that never falls along the sort order."""
         if not self.cuts:
             return F.lit(0)
-        key_hash = _key_hash(self.keys)
 
         def is_reached(cut: Column) -> Column:
-            reached = F.lit(True)
-            for key in reversed(self.order):
-                reached = key.is_after(cut[key.name]) | (F.col(key.name).eqNullSafe(cut[key.name]) & reached)
-            return (cut["key_hash"] < key_hash) | ((cut["key_hash"] == key_hash) & reached)
+            *leading, last = self.order
+            reached = last.reaches(cut[last.name])
+            for key in reversed(leading):
+                reached = F.when(cut[key.name].eqNullSafe(F.col(key.name)), reached).otherwise(key.reaches(cut[key.name]))
+            return reached
 
         return F.when(self.is_split(), self._segment_after(is_reached)).otherwise(0)
 
@@ -128,22 +136,26 @@ class Segments:
         """Copy each row into every segment of its key."""
         if not self.cuts:
             return table
-        key_hash = _key_hash(self.keys)
-        first = self._segment_after(lambda cut: cut["key_hash"] < key_hash)
-        last = self._segment_after(lambda cut: cut["key_hash"] <= key_hash)
+        first, last = self._segment_after(lambda _: F.lit(False)), self._segment_after(lambda _: F.lit(True))
         numbers = F.when(self.is_split(), F.sequence(first, last)).otherwise(F.lit([0]))
         return table.withColumn(SEGMENT, F.explode(numbers))
 
     def _segment_after(self, is_reached: Callable[[Column], Column]) -> Column:
-        """Binary search for the segment that follows the last cut that is reached."""
+        """Binary search for the segment that follows the last cut of the row's key that is reached."""
         points = F.from_json(F.lit(f"[{','.join(cut.point for cut in self.cuts)}]"), ArrayType(self.point_type))
-        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def search(key_hash: Column) -> Column:
+            def advance(last_passed: Column, step: Column) -> Column:
+                probe = last_passed + step
+                cut = F.get(points, probe)
+                is_passed = F.when(cut["key_hash"] == key_hash, is_reached(cut)).otherwise(cut["key_hash"] < key_hash)
+                return F.when(is_passed, probe).otherwise(last_passed)
 
-        def advance(passed: Column, step: Column) -> Column:
-            probe = F.array(F.get(points, passed + step - 1))
-            return F.when(F.exists(probe, is_reached), passed + step).otherwise(passed)
+            return F.aggregate(steps, F.lit(-1), advance) + 2
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance) + 1
+        # As the argument of a lambda, the hash is computed once per row instead of once per step.
+        return F.transform(F.array(_key_hash(self.keys)), search)[0]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from txnrisk.config import AMOUNT_ANOMALY, DEFAULT_RULES, IMPOSSIBLE_GEO, RuleSettings
 from txnrisk.functions import rules
 from txnrisk.operators.detection import raise_alerts
-from txnrisk.operators.folds import LatestPresent
-from txnrisk.operators.history import arrival_order, previous_row
+from txnrisk.operators.folds import Latest, PreviousRow
+from txnrisk.operators.history import arrival_order
 from txnrisk.operators.keyed import latest_by_key
 from txnrisk.operators.running import with_preceding
 from txnrisk.operators.segments import Segments, lookup
@@ -63,7 +63,7 @@ def score_with_history(
     payments, records = log.withColumn("is_record", F.lit(False)), baselines(changelog).withColumn("is_record", F.lit(True))
     segments = Segments.plan(payments.unionByName(records, allowMissingColumns=True), ["account_id"], order)
     merged = valid_transactions(payments).unionByName(records, allowMissingColumns=True)
-    carried = with_preceding(merged, segments, {"profile": LatestPresent("profile")}, start=state)
+    carried = with_preceding(merged, segments, {"profile": Latest("profile")}, start=state)
     transactions = carried.where(~F.col("is_record")).withColumn("profile_seq", F.col("profile.seq"))
     return _alerts(transactions, settings, keep=["profile_seq"])
 
@@ -98,7 +98,7 @@ def audit_changelog(changelog: DataFrame) -> DataFrame:
     )
     is_update = ~F.col("is_deleted")
     lacks_place = F.isnull("last_city") | F.isnull("last_country") | F.isnull("last_transaction_ts")
-    folds = {"previous": previous_row("is_deleted", "txn_count")}
+    folds = {"previous": PreviousRow("is_deleted", "txn_count")}
     return (
         with_preceding(changelog, arrival_order(changelog), folds)
         .groupBy("account_id")

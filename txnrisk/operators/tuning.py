@@ -11,8 +11,8 @@ from txnrisk.config import DEFAULT_RULES, MAX_WINDOW_MINUTES, REASONS, RULE_NAME
 from txnrisk.functions import rules
 from txnrisk.operators import detection
 from txnrisk.operators.columns import aggregate_lines, with_computed
-from txnrisk.operators.folds import Moments
-from txnrisk.operators.history import account_folds, previous_row, velocity_window, with_history
+from txnrisk.operators.folds import Moments, PreviousRow
+from txnrisk.operators.history import account_folds, velocity_window, with_history
 from txnrisk.operators.running import with_preceding
 from txnrisk.operators.segments import Segments
 from txnrisk.operators.validation import first_occurrences
@@ -31,7 +31,7 @@ SETTINGS_PER_PASS = 16
 def _signals_for(log: DataFrame, candidates: Sequence[RuleSettings]) -> DataFrame:
     """The signals of several settings from one shuffle. Only the window count depends on a setting."""
     windows = {_count_column(settings): velocity_window(settings.window_minutes) for settings in candidates}
-    history = with_history(log, {"spending": Moments("amount"), "previous": previous_row("ts", "country"), **windows})
+    history = with_history(log, {"spending": Moments("amount"), "previous": PreviousRow("ts", "country"), **windows})
     signals = {"z_score": detection.z_score_against("spending"), "travel_minutes": detection.travel_since_previous()}
     return with_computed(history, signals | {name: window.count(F.col(name)) for name, window in windows.items()})
 
@@ -157,7 +157,7 @@ def event_time_replay(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) ->
     time_order = ["ts", "seq"]
     segments = Segments.plan(log, ["account_id"], time_order)
     firsts = first_occurrences(log, "account_id", "amount", "country", "ts")
-    history = with_preceding(firsts, segments, account_folds(settings.window_minutes, time_order))
+    history = with_preceding(firsts, segments, account_folds(settings.window_minutes, time_order), costly_rows=True)
     replay = detection.raise_alerts(detection.with_signals(history, settings.window_minutes), settings)
     arrival = detection.detect(log, settings)
 

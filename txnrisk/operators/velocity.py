@@ -110,7 +110,8 @@ def partition_clock_alerts(log: DataFrame, settings: RuleSettings = DEFAULT_RULE
     clocked = with_preceding(arrivals, by_partition, {"newest_window": Greatest("window_start")})
     on_time = clocked.where(F.greatest("newest_window", "window_start") == F.col("window_start")).drop("newest_window")
     by_window = Segments.plan(arrivals, ["log_partition", "account_id", "window_start"], ["seq"], row_count)
-    return with_position(on_time, by_window, "txn_count").where(F.col("txn_count") >= settings.velocity_threshold)
+    counted = with_position(on_time, by_window, "txn_count", costly_rows=True)
+    return counted.where(F.col("txn_count") >= settings.velocity_threshold)
 
 
 def sliding_alerts(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:

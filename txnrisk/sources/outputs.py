@@ -1,4 +1,4 @@
-"""Outputs on plain files that survive failures and retries.
+"""Parquet outputs that survive failures and retries, for clusters without a transactional table format.
 
 Every write goes to a hidden folder and becomes visible by one rename, as the next numbered commit. A commit can
 carry a label, and a write whose label is already there is skipped, so a retried batch or load counts once. Nothing
@@ -7,17 +7,23 @@ is ever overwritten or deleted. An output takes one writer at a time, on a file
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import dropwhile, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.operators.keyed import latest_by_key
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import no_rows, stream_files
 
+# A keyed table folds its upserts into a full copy once there are this many.
+MAX_PENDING_UPSERTS = 64
+
 _PREFIX = "commit="
 _DIGITS = 10
+_FULL_COPY = "~full"
 
 
 class _Commits:
@@ -25,51 +31,45 @@ class _Commits:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
         self.file_format = file_format
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label exists."""
-        return bool(self._labelled(label))
+        return self._labelled(label) is not None
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._names(last=1)
+        return self._last_number() == 0
+
+    def _newest_first(self, pattern: str = "*") -> Iterator[str]:
+        return self._folder.last_first(_PREFIX + pattern)
 
-    def _labelled(self, label: str) -> list[str]:
+    def _labelled(self, label: str) -> str | None:
         if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        return self._names(f"{'?' * _DIGITS}-{label}")
-
-    def _names(self, pattern: str = "*", last: int | None = None) -> list[str]:
-        """Names of the matching commits from old to new, or of the `last` few."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{_PREFIX}{pattern}"))
-        count = len(found)
-        first = 0 if last is None else max(0, count - last)
-        return [found[position].getPath().getName() for position in range(first, count)]
+        return next(self._newest_first(f"{'?' * _DIGITS}-{label}"), None)
 
     def _last_number(self) -> int:
-        return max(map(_number, self._names(last=1)), default=0)
+        return next(map(_number, self._newest_first()), 0)
 
     def _add(self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> None:
         if label is None or not self.has(label):
             self._commit(rows, self._last_number() + 1, f"-{label}" if label else "", partition_by)
 
     def _commit(self, rows: DataFrame, number: int, suffix: str, partition_by: Sequence[str] = ()) -> None:
-        pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
-        rows.select(self.schema.names).write.format(self.file_format).partitionBy(*partition_by).save(pending)
-        target = self._hadoop_path(f"{self.path}/{_PREFIX}{number:0{_DIGITS}d}{suffix}")
-        if self._files.exists(target) or not self._files.rename(self._hadoop_path(pending), target):
-            raise OSError(f"could not commit {pending} as {target}")
+        pending = f"_pending/{uuid.uuid4().hex}"
+        writer = rows.select(self.schema.names).write.format(self.file_format).partitionBy(*partition_by)
+        writer.save(self._folder / pending)
+        self._folder.rename(pending, f"{_PREFIX}{number:0{_DIGITS}d}{suffix}")
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).format(self.file_format).option("mode", "FAILFAST")
-        return reader.load([f"{self.path}/{name}" for name in names])
+        return reader.load([self._folder / name for name in names])
 
 
 def _number(name: str) -> int:
@@ -85,12 +85,12 @@ class Journal(_Commits):
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those appended under the given labels."""
-        return self._read(self._names() if labels is None else [n for label in labels for n in self._labelled(label)])
+        names = self._newest_first() if labels is None else filter(None, map(self._labelled, labels))
+        return self._read(list(names))
 
     def stream(self) -> DataFrame:
         """The log as a stream, from its earliest commit."""
-        self._files.mkdirs(self._hadoop_path(self.path))
-        return stream_files(self.spark, self.path, self.schema, self.file_format)
+        return stream_files(self.spark, self._folder.create(), self.schema, self.file_format)
 
 
 class Snapshot(_Commits):
@@ -102,7 +102,7 @@ class Snapshot(_Commits):
 
     def read(self) -> DataFrame:
         """The current version; empty if there is none."""
-        return self._read(self._names(last=1))
+        return self._read(list(islice(self._newest_first(), 1)))
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -118,8 +118,6 @@ class KeyedTable(_Commits):
     If `tombstone` names a boolean column, an upserted row on which it is true deletes its key.
     """
 
-    _FULL = "~full"
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], tombstone: str | None = None
     ) -> None:
@@ -130,33 +128,50 @@ class KeyedTable(_Commits):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or wholly replace `rows`, which hold each key once, unless their label has been applied before."""
         self._add(rows, label)
+        self.compact(MAX_PENDING_UPSERTS)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit(rows, self._last_number() + 1, self._FULL)
+        self._commit(rows, self._last_number() + 1, _FULL_COPY)
 
-    def compact(self) -> None:
-        """Fold the upserts so far into a full copy, which makes reads cheap again. A writer may keep running."""
-        full, upserts = self._current()
-        if upserts:
-            self._commit(self._overlay(full, upserts), _number(upserts[-1]), self._FULL)
+    def compact(self, min_upserts: int = 1) -> None:
+        """Fold the upserts so far into a full copy, which makes reads cheap again."""
+        full, upserts = self._commits()
+        if len(upserts) >= min_upserts:
+            self._commit(self._overlay(full, upserts), _number(max(upserts)), _FULL_COPY)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._overlay(*self._current())
+    def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """The current rows.
+
+        Args:
+            keys: a table of keys. Rows of other keys are then dropped right after the scan.
+            before: a label. If it has been applied, the table is read as it stood just before.
+        """
+        return self._overlay(*self._commits(before), keys)
 
-    def _current(self) -> tuple[list[str], list[str]]:
+    def _commits(self, before: str | None = None) -> tuple[list[str], list[str]]:
         """The last full copy, if any, and the upserts after it."""
-        names = self._names()
-        full = [name for name in names if name.endswith(self._FULL)][-1:]
-        return full, [name for name in names if not full or name > full[0]]
+        names = self._newest_first()
+        if before is not None and (limit := self._labelled(before)):
+            names = dropwhile(lambda name: name >= limit, names)
+        upserts = []
+        for name in names:
+            if name.endswith(_FULL_COPY):
+                return [name], upserts
+            upserts.append(name)
+        return [], upserts
+
+    def _overlay(self, full: list[str], upserts: list[str], keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.keys, "left_semi")
 
-    def _overlay(self, full: list[str], upserts: list[str]) -> DataFrame:
-        changes = self._read(upserts)
         if len(upserts) > 1:
-            commit = F.substring(F.substring_index(F.col("_metadata.file_path"), _PREFIX, -1), 1, _DIGITS).cast("long")
-            changes = latest_by_key(changes.withColumn("_commit", commit), self.keys, "_commit").drop("_commit")
-        present = changes.where(~F.col(self.tombstone)) if self.tombstone else changes
-        if not full:
-            return present
-        return self._read(full).join(changes, self.keys, "left_anti").unionByName(present).select(self.schema.names)
+            commit = F.substring(F.substring_index("_metadata.file_path", _PREFIX, -1), 1, _DIGITS).cast("long")
+            versions = wanted(self._read(upserts).withColumn("_commit", commit))
+            changes = latest_by_key(versions, self.keys, "_commit").drop("_commit")
+        else:
+            changes = wanted(self._read(upserts))
+        rows = changes.where(~F.col(self.tombstone)) if self.tombstone else changes
+        if full:
+            rows = wanted(self._read(full)).join(changes, self.keys, "left_anti").unionByName(rows)
+        return rows.select(self.schema.names)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.session import run_together, shuffle_partitions
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import stream_files
 
 MIN_DELIVERIES_SETTING = "spark.txnrisk.replay.minDeliveries"
@@ -37,9 +38,7 @@ class Replay:
         """Stage `logs` under `folder`. `order` is an integer; all logs are cut at the same values of it."""
         spark = logs[0].sparkSession
         order = F.col(order) if isinstance(order, str) else order
-        self._folders = [f"{folder}/log-{number}" for number in range(len(logs))]
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folders = [Folder(spark, f"{folder}/log-{number}") for number in range(len(logs))]
         row_count, partitions = sum(log.count() for log in logs), shuffle_partitions(spark)
         self._deliveries = max(
             math.ceil(row_count / (MAX_FILE_ROWS * partitions)),
@@ -49,24 +48,20 @@ class Replay:
         delivery = _range_number(order, _range_cuts([log.select(order) for log in logs], self._deliveries))
         file_rows = max(MIN_FILE_ROWS, row_count // (self._deliveries * partitions))
 
-        def stage(log: DataFrame, target: str) -> None:
+        def stage(log: DataFrame, target: Folder) -> DataFrame:
             writer = log.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
-            writer.partitionBy("delivery").parquet(f"{target}/staged")
-            self._files.mkdirs(self._hadoop_path(f"{target}/inbox"))
+            writer.partitionBy("delivery").parquet(target / "staged")
+            return stream_files(spark, target.create("inbox"), log.schema)
 
-        run_together(spark, *(partial(stage, log, target) for log, target in zip(logs, self._folders, strict=True)))
-        self.streams = [
-            stream_files(spark, f"{target}/inbox", log.schema) for log, target in zip(logs, self._folders, strict=True)
-        ]
+        self.streams = run_together(spark, *(partial(stage, *pair) for pair in zip(logs, self._folders, strict=True)))
 
     def feed(self, *jobs: DataStreamWriter, up_to: float = 1.0) -> None:
         """Deliver ranges until the share `up_to` of them is out, and drain the jobs after each."""
         while self._delivered < math.floor(up_to * self._deliveries):
+            staged = f"staged/delivery={self._delivered}"
             for folder in self._folders:
-                staged = self._hadoop_path(f"{folder}/staged/delivery={self._delivered}")
-                inbox = self._hadoop_path(f"{folder}/inbox/{self._delivered}")
-                if self._files.exists(staged) and not self._files.rename(staged, inbox):
-                    raise OSError(f"could not deliver {staged}")
+                if folder.contains(staged):
+                    folder.rename(staged, f"inbox/{self._delivered}")
             self._delivered += 1
             drain(*jobs)
 

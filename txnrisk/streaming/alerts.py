@@ -79,9 +79,7 @@ def counter(alerts: DataFrame, deployment: Deployment) -> DataStreamWriter:
 
     def step(batch: StatefulBatch) -> None:
         published = live_counts(deployment)
-        versions = alert_stats.with_severity(batch.rows).select(COUNTED_STATE.names)
-        entering = latest_by_key(versions, ["alert_id"])
-        leaving = batch.state.join(entering, "alert_id", "left_semi")
+        entering, leaving = latest_by_key(batch.rows, ["alert_id"]), batch.state
         counts = (
             entering.select(*group, F.lit(1).alias("alert_count"))
             .unionByName(leaving.select(*group, F.lit(-1).alias("alert_count")))
@@ -93,10 +91,11 @@ def counter(alerts: DataFrame, deployment: Deployment) -> DataStreamWriter:
         run_together(
             counts.sparkSession,
             lambda: published.replace(alert_stats.with_share(counts), batch.label),
-            lambda: batch.save(versions),
+            lambda: batch.save(entering),
         )
 
-    return with_keyed_state(alerts, ["alert_id"], COUNTED_STATE, deployment.progress("counter"), step)
+    versions = alert_stats.with_severity(alerts).select(COUNTED_STATE.names)
+    return with_keyed_state(versions, ["alert_id"], COUNTED_STATE, deployment.progress("counter"), step)
 
 
 def notification_log(deployment: Deployment) -> Journal:

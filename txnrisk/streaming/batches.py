@@ -1,14 +1,12 @@
-"""Running batch operators on a stream, one micro-batch at a time, with or without keyed state.
+"""Running the batch operators on a stream, one micro-batch at a time, with or without keyed state.
 
-A per-key state function would pull all rows of a hot key through one task. Here the rows bypass the stateful
-operator: only their keys go to it, combined on the map side, and it answers with each key's saved state. The step
-then runs the same segment-parallel operators as a batch job and writes the new states to a changelog, which the
-query reads back into Spark's state store in its next micro-batch. The cost of a micro-batch follows its own size,
-not the size of the state.
+A per-key state function such as `applyInPandasWithState` would pull all rows of a hot account through one task.
+So a job whose results depend on the order of a key's rows treats each micro-batch as a small load instead: it
+looks up the state of the batch's keys in a table, runs the same segment-parallel operators as a batch job, and
+upserts only the states that changed. Jobs that Spark's own stateful operators can express use those.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from txnrisk.schemas import LONG, fields_of, record
 from txnrisk.session import cached
-from txnrisk.sources.outputs import Journal
+from txnrisk.sources.outputs import KeyedTable
+
+# Up to this many rows, a micro-batch's keys are broadcast, so that the rest of the state is never shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
 
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,8 +27,6 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_BEFORE_FIRST_BATCH = -1
-
 
 def keep_state_off_heap(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the session has chosen one. State that never expires outgrows a heap."""
@@ -37,29 +35,19 @@ def keep_state_off_heap(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def _label(batch: DataFrame, batch_id: int) -> str:
-    """A label that a retry of this micro-batch shares, and no other micro-batch of any query does."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-
-
-def _writer(stream: DataFrame, progress: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{progress}/checkpoint")
-
-
 def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call `step` with the rows of each micro-batch and a label for its outputs. Progress is kept in a folder."""
-    return _writer(stream, progress, lambda batch, batch_id: step(batch, _label(batch, batch_id)))
+    """Call `step` with the rows of each micro-batch and a label for its outputs. Progress is kept in a folder.
 
+    A retry of a micro-batch gets the same label, and no other micro-batch of any query does.
+    """
 
-@contextmanager
-def consumed(batch: DataFrame) -> Iterator[None]:
-    """Read the micro-batch of a stateful query into the cache.
+    def process(rows: DataFrame, batch_id: int) -> None:
+        # The query has a session of its own. Its caches last for one micro-batch, too short to repay compression.
+        session = rows.sparkSession
+        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        step(rows, f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
-    The state store commits only once the batch has been read, which a retry that finds its outputs written skips.
-    """
-    with cached(batch):
-        batch.count()
-        yield
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{progress}/checkpoint")
 
 
 @dataclass(frozen=True)
@@ -69,9 +57,9 @@ class StatefulBatch:
     Attributes:
         rows: the new rows.
         row_count: how many they are.
-        state: at most one row per key, covering every key of `rows` that has a state.
+        state: one row for each key of `rows` that has a state.
         label: to write outputs under, so that a retry adds nothing.
-        save: to call once with the new states. Of several for one key, the highest `seq` holds.
+        save: to call once with the new states, one per key.
     """
 
     rows: DataFrame
@@ -81,6 +69,11 @@ class StatefulBatch:
     save: Callable[[DataFrame], None]
 
 
+def state_table(spark: SparkSession, progress: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    """The state that `with_keyed_state` keeps beside a job's progress."""
+    return KeyedTable(spark, f"{progress}/state", schema, keys)
+
+
 def with_keyed_state(
     stream: DataFrame,
     keys: Sequence[str],
@@ -89,41 +82,19 @@ def with_keyed_state(
     step: Callable[[StatefulBatch], None],
     initial_state: DataFrame | None = None,
 ) -> DataStreamWriter:
-    """Call `step` for each micro-batch that has rows. State never expires, and is kept with the progress.
+    """Call `step` for each micro-batch that has rows. State never expires, and a retry starts from the same state.
 
-    `state_schema` must include the keys and a `seq`. `initial_state` only counts before the query's first rows.
+    `initial_state` only counts before the query's first rows.
     """
-    spark = stream.sparkSession
-    keep_state_off_heap(spark)
-    changelog = Journal(spark, f"{progress}/changelog", record(batch_id=LONG, **fields_of(state_schema)))
-    entry = F.struct(*dict.fromkeys(["batch_id", "seq", *state_schema.names])).alias("_entry")
-
-    def newest(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*keys).agg(F.max("_entry").alias("_entry")).select("_entry")
-
-    def saver(batch_id: int) -> Callable[[DataFrame], None]:
-        return lambda states: changelog.append(states.withColumn("batch_id", F.lit(batch_id).cast(LONG)), str(batch_id))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            row_count, stored_through = batch.agg(F.count("_is_row"), F.max("_stored_through")).first()
-            if not row_count:
-                return
-            state = batch.where(F.isnotnull("_entry")).select("_entry.*")
-            # A trigger that fixes its input when it starts does not see the changelog written since.
-            first_unstored = _BEFORE_FIRST_BATCH if stored_through is None else stored_through + 1
-            if unstored := [str(number) for number in range(first_unstored, batch_id) if changelog.has(str(number))]:
-                state = newest(state.unionByName(changelog.read(unstored)).select(*keys, entry)).select("_entry.*")
-            rows = batch.where("_is_row").select(stream.columns)
-            step(StatefulBatch(rows, row_count, state.drop("batch_id"), _label(batch, batch_id), saver(batch_id)))
-
-    if initial_state is not None and changelog.is_empty():
-        saver(_BEFORE_FIRST_BATCH)(initial_state)
-    saved = changelog.stream()
-    states = newest(stream.select(*keys).unionByName(saved.select(*keys, entry), allowMissingColumns=True))
-    combined = (
-        stream.withColumn("_is_row", F.lit(True))
-        .unionByName(states, allowMissingColumns=True)
-        .unionByName(saved.agg(F.max("batch_id").alias("_stored_through")), allowMissingColumns=True)
-    )
-    return _writer(combined, progress, process).outputMode("update")
+    table = state_table(stream.sparkSession, progress, state_schema, keys)
+    if initial_state is not None and table.is_empty():
+        table.rewrite(initial_state)
+
+    def process(rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            if row_count := rows.count():
+                touched = rows.select(*keys).distinct()
+                state = table.read(F.broadcast(touched) if row_count <= MAX_BROADCAST_KEYS else touched, before=label)
+                step(StatefulBatch(rows, row_count, state, label, lambda states: table.upsert(states, label)))
+
+    return for_each_batch(stream, progress, process)

@@ -23,7 +23,7 @@ from txnrisk.operators.velocity import count_windows
 from txnrisk.schemas import LONG, SEQUENCED_TRANSACTION, STRING, TIMESTAMP, record
 from txnrisk.session import cached, run_together
 from txnrisk.sources.outputs import Journal, KeyedTable
-from txnrisk.streaming.batches import StatefulBatch, consumed, for_each_batch, keep_state_off_heap, with_keyed_state
+from txnrisk.streaming.batches import StatefulBatch, for_each_batch, keep_state_off_heap, with_keyed_state
 
 SPENDING_STATE = record(account_id=STRING, seq=LONG, spending=MOMENTS)
 WINDOW_STATE = record(account_id=STRING, seq=LONG, open_window=OPEN_WINDOW)
@@ -45,18 +45,23 @@ def detector(
     """
     folds = account_folds(settings.window_minutes)
 
-    def step(batch: StatefulBatch) -> None:
-        rows = batch.rows.select(SEQUENCED_TRANSACTION.names)
-        with cached(continue_history(rows, folds, batch.state, batch.row_count).drop("currency", "merchant")) as history:
-            alerts = raise_alerts(with_signals(history, settings.window_minutes), settings)
+    def detect(batch: StatefulBatch) -> None:
+        history = continue_history(batch.rows.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)
+        with cached(with_signals(history, settings.window_minutes).drop("currency", "merchant")) as scored:
             run_together(
-                history.sparkSession,
-                lambda: deployment.log_alerts(alerts, batch.label),
-                lambda: deployment.profile_changelog.append(profile_updates(history), batch.label),
-                lambda: deployment.quarantine("detector", rejected_transactions(batch.rows), batch.label),
-                lambda: batch.save(closing_state(history, folds)),
+                scored.sparkSession,
+                lambda: deployment.log_alerts(raise_alerts(scored, settings), batch.label),
+                lambda: deployment.profile_changelog.append(profile_updates(scored), batch.label),
+                lambda: batch.save(closing_state(scored, folds)),
             )
 
+    def step(batch: StatefulBatch) -> None:
+        run_together(
+            batch.rows.sparkSession,
+            lambda: detect(batch),
+            lambda: deployment.quarantine("detector", rejected_transactions(batch.rows), batch.label),
+        )
+
     progress = deployment.progress("detector")
     return with_keyed_state(transactions, ["account_id"], ACCOUNT_STATE, progress, step, initial_state)
 
@@ -124,7 +129,8 @@ def deduplicator(transactions: DataFrame, deployment: Deployment) -> DataStreamW
     claims = valid_transactions(transactions).groupBy("transaction_id").agg(F.min("seq").alias("_first_seq"))
 
     def step(batch: DataFrame, label: str) -> None:
-        with consumed(batch):
+        with cached(batch):
+            batch.count()
             rows = batch.where(F.isnull("_first_seq")).drop("_first_seq")
             firsts = rows.join(batch.select(F.col("_first_seq").alias("seq")), "seq", "left_semi")
             run_together(

@@ -9,7 +9,7 @@ from txnrisk.functions.times import MINUTE_MS, period_start_ms
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import DOUBLE, LONG, STRING, record
 from txnrisk.sources.outputs import Journal
-from txnrisk.streaming.batches import consumed, for_each_batch, keep_state_off_heap
+from txnrisk.streaming.batches import for_each_batch, keep_state_off_heap
 
 MATCH_MINUTES = 60
 DISORDER_MINUTES = 1
@@ -74,8 +74,12 @@ def enricher(
     )
 
     def step(enriched: DataFrame, label: str) -> None:
-        with consumed(enriched):
-            enriched_log(deployment).append(enriched, label)
+        log = enriched_log(deployment)
+        if log.has(label):
+            # The join's state commits only once the batch has been read, also on a retry with nothing to write.
+            enriched.count()
+        else:
+            log.append(enriched, label)
 
     joined = raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
     return for_each_batch(joined, deployment.progress("enricher"), step)

@@ -61,7 +61,7 @@ def history_scorer(
         run_together(
             alerts.sparkSession,
             lambda: deployment.log_alerts(alerts, batch.label),
-            lambda: batch.save(supplied.baselines(records)),
+            lambda: batch.save(latest_by_key(supplied.baselines(records), ["account_id"])),
         )
 
     return with_keyed_state(both, ["account_id"], BASELINE_STATE, deployment.progress("history_scorer"), step)
