@@ -5,12 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tests.support import settings
+from tests.support import FINE_GRAINED, settings
 from txnrisk.deployment import Deployment
-from txnrisk.operators.segments import MIN_HOT_ROWS_SETTING
 from txnrisk.schemas import TABLES
 from txnrisk.session import build_session
-from txnrisk.sources.replay import MIN_DELIVERIES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +32,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def fine_grained(spark: SparkSession) -> Iterator[None]:
-    """Treat even tiny keys as hot, and replay in more deliveries, so that small inputs take the paths of large ones."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "2", MIN_DELIVERIES_SETTING: "3"}):
+    with settings(spark, FINE_GRAINED):
         yield
 
 

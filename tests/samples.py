@@ -121,7 +121,9 @@ def _alerts(rng: random.Random, payments: list[dict]) -> list[dict]:
             alert(
                 row["seq"] + 2,
                 seconds // 900 * 900 + rng.choice([0, 0, 0, -0.001, -DAY]),
-                alert_id=rng.choice(["repeated", "\uff5e", "\U0001f600", *(f"id{rng.randrange(600)}" for _ in range(9))]),
+                alert_id=rng.choice(
+                    ["repeated", "\uff5e", "\U0001f600", *(f"id{rng.randrange(600)}" for _ in range(9))]
+                ),
                 transaction_id=rng.choice([row["transaction_id"] or "unknown"] * 9 + ["unknown"]),
                 account_id=_account(rng),
                 reason=rng.choice([*REASONS, "AMOUNT_ANOMALY"]),
@@ -139,7 +141,7 @@ def _records(rng: random.Random, payments: list[dict], profiles: list[dict], ale
     sources = [("transactions", 1, row) for row in payments] + [("alerts", 4, row) for row in alerts]
     sources += [("account-profiles", rng.choice([2, 3, 3]), row) for row in profiles]
     records = []
-    for kind, schema_id, row in sources:
+    for kind, schema_id, row in sorted(sources, key=lambda source: source[2]["seq"]):
         if is_complete(row, schema_id):
             good = sequential.encode(schema_id, row)
             spot = rng.randrange(len(good))

@@ -93,7 +93,8 @@ def encode_value(kind: str, value) -> bytes:
 
 
 def encode(schema_id: int, row: dict) -> bytes:
-    return struct.pack(">bi", 0, schema_id) + b"".join(encode_value(kind, row[name]) for name, kind in LAYOUTS[schema_id])
+    values = (encode_value(kind, row[name]) for name, kind in LAYOUTS[schema_id])
+    return struct.pack(">bi", 0, schema_id) + b"".join(values)
 
 
 def _take(source: io.BytesIO, length: int) -> bytes:

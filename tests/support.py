@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txnrisk.operators.segments import MIN_HOT_ROWS_SETTING
 from txnrisk.schemas import TABLES
+from txnrisk.sources.replay import MIN_DELIVERIES_SETTING
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# Treat even tiny keys as hot, and replay in more deliveries, so that small inputs take the paths of large ones.
+FINE_GRAINED = {MIN_HOT_ROWS_SETTING: "2", MIN_DELIVERIES_SETTING: "3"}
+
 
 def millis(time: datetime) -> int:
     return (time - EPOCH) // timedelta(milliseconds=1)
@@ -85,13 +90,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
     assert len(actual) == len(expected)
     names = list(expected[0]) if expected else []
-    got, wanted = (sorted(([row[name] for name in names] for row in rows), key=_sort_key) for rows in (actual, expected))
+    got, wanted = (
+        sorted(([row[name] for name in names] for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got_row, wanted_row in zip(got, wanted, strict=True):
         assert all(map(_is_same, got_row, wanted_row)), f"{names}: {got_row} != {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, least_rows: int = 0) -> None:
-    expected = run_sql(data_dir, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str, least_rows: int = 0) -> None:
+    actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(data_dir, sql)
     assert len(expected) >= least_rows
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())

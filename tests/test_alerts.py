@@ -43,7 +43,8 @@ def test_filters_by_reason_and_risk(spark, reason, minimum, expected):
 
 
 def test_a_search_counts_its_account_before_filtering_and_shows_the_newest_first(spark):
-    searches = [{}, {"min_risk_pct": 70.0}, {"sort_column": "risk_score"}, {"sort_column": "reason", "sort_order": "asc"}]
+    searches = [{}, {"min_risk_pct": 70.0}, {"sort_column": "risk_score"}]
+    searches += [{"sort_column": "reason", "sort_order": "asc"}]
     lookups = frame(spark, [{"lookup_id": n, "account_id": "a"} | row for n, row in enumerate(searches)], ALERT_LOOKUP)
     answers = alert_search.drilldown(frame(spark, THREE_ALERTS, ALERT), lookups).orderBy("lookup_id", "list_position")
     assert column(answers, "alert_id") == "a3 a2 a1  a2  a2 a1 a3  a2 a3 a1".split()
@@ -83,7 +84,8 @@ def test_bands_percents_and_ages(spark):
         (0.0, -89.5, "risk-caution", "0%", "-90s ago"),
     ]
     alerts = frame(spark, [alert(0, -age, risk_score=risk) for risk, age, *_ in expected], ALERT)
-    shown = [(row["severity"], row["risk_label"], row["age_label"]) for row in rows_of(alert_stats.report(alerts, START))]
+    report = rows_of(alert_stats.report(alerts, START))
+    shown = [(row["severity"], row["risk_label"], row["age_label"]) for row in report]
     assert shown == [row[2:] for row in expected]
 
 

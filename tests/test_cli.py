@@ -5,14 +5,17 @@ import shutil
 import pytest
 
 from tests import sequential
+from tests.samples import HOT_ACCOUNT
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
 from txnrisk.cli import main
 from txnrisk.config import RuleSettings
+from txnrisk.deployment import Deployment
 from txnrisk.jobs.detection import backfilled_alerts, profile_summaries
 from txnrisk.plans import detection_sql
 from txnrisk.sources.replay import consecutive_ranges
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming.alerts import sent_events
+from txnrisk.streaming.monitor import topic_log
 from txnrisk.streaming.serving import score_log
 
 
@@ -56,10 +59,35 @@ def test_from_a_first_load_to_a_live_dashboard(spark, run, odd_dir, deployment,
     assert_same_rows(spark.read.parquet(deployment.path("dashboard/total")), [{"total_alerts": len(expected)}])
 
 
-def test_monitor_stores_the_alerts_of_its_environment(run, odd_dir, deployment, tmp_path):
+def test_a_monitor_stores_its_alerts_and_relays_its_results_as_records(spark, run, odd_dir, deployment, tmp_path):
     run(f"monitor --input {inbox_with(odd_dir, 'topic_records', tmp_path)} --environment staging")
     log = sequential.decoded_log(table_rows(odd_dir, "topic_records"), "transactions-staging")
-    assert_same_rows(deployment.environment("staging").alert_table.read(), as_stored(sequential.alerts(log)))
+    staging = deployment.environment("staging")
+    assert_same_rows(staging.alert_table.read(), as_stored(sequential.alerts(log)))
+
+    run("relay --environment staging")
+    updates = rows_of(topic_log(deployment, "account-profiles", "staging").read())
+    assert_same_rows([row | sequential.decode(row["payload"], 3) for row in updates], staging.profile_changelog.read())
+
+    elsewhere, topic = Deployment(spark, f"{tmp_path}/elsewhere"), topic_log(deployment, "alerts", "staging")
+    main(["consume-topic", "--input", topic.path, "--environment", "staging", "--root", elsewhere.root])
+    assert_same_rows(elsewhere.environment("staging").alert_table.read(), staging.alert_table.read())
+
+
+def test_the_alert_table_can_be_searched_page_by_page(spark, run, odd_dir, deployment, tmp_path):
+    deployment.alert_table.rewrite(read_table(spark, odd_dir, "stored_alerts"))
+    search = f"--account {HOT_ACCOUNT} --reason AMOUNT_ANOMALY --min-risk 60 --sort risk_score,desc"
+    run(f"alerts {search} --page 1 --size 7 --output {tmp_path}/page")
+    found = sorted(
+        (-row["risk_score"], row["alert_id"])
+        for row in table_rows(odd_dir, "stored_alerts")
+        if (row["account_id"], row["reason"]) == (HOT_ACCOUNT, "AMOUNT_ANOMALY") and row["risk_score"] * 100 >= 60
+    )
+    listing = [
+        {"list_position": position, "alert_id": alert_id, "total_elements": len(found)}
+        for position, (_, alert_id) in enumerate(found, 1)
+    ]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/page"), listing[7:14])
 
 
 def test_a_trained_model_is_served_by_its_version(run, odd_dir, deployment, tmp_path):

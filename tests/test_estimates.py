@@ -38,7 +38,9 @@ def test_alert_latency(spark, data_dir):
         if payment := payments.get(row["transaction_id"]):
             latencies[row["reason"]].append(millis(row["record_ts"]) - millis(payment["ts"]))
     result = rows_of(estimates.alert_latency_approx(spark, data_dir))
-    exact = [{"reason": reason, "alert_count": len(values), "max_ms": max(values)} for reason, values in latencies.items()]
+    exact = [
+        {"reason": reason, "alert_count": len(values), "max_ms": max(values)} for reason, values in latencies.items()
+    ]
     assert_same_rows(result, exact)
     for row in result:
         for percent in (50, 95, 99):

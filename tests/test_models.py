@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests import sequential
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 from txnrisk.jobs import evaluation
-from txnrisk.models import anomaly, calibration
-from txnrisk.models.features import transaction_facts
+from txnrisk.models import anomaly, calibration, drift
+from txnrisk.models.features import features, transaction_facts
 from txnrisk.models.peer_groups import FIGURES, peer_groups
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.profiles import account_profiles
@@ -67,7 +67,8 @@ def test_served_scores_equal_offline_ones(spark, data_dir):
 def test_training_ignores_everything_from_the_cutoff_on(log, labels, model):
     amount = F.when(F.col("ts") >= TRAINING_CUTOFF, 1e6).otherwise(F.col("amount"))
     verdict = F.col("is_fraud") != (F.col("labelled_at") >= TRAINING_CUTOFF)
-    other = Scorecard.train(log.withColumn("amount", amount), labels.withColumn("is_fraud", verdict), TRAINING_CUTOFF, "")
+    altered = log.withColumn("amount", amount), labels.withColumn("is_fraud", verdict)
+    other = Scorecard.train(*altered, TRAINING_CUTOFF, "other")
     assert other.weights == pytest.approx(model.weights)
 
 
@@ -104,6 +105,23 @@ def test_explanations_name_the_strongest_signals_of_every_high_score(spark, medi
     assert all(len(parts) <= 3 and parts == sorted(parts, reverse=True) and parts[-1] > 0 for parts in signals.values())
 
 
+def test_feature_drift_is_the_stability_index_of_the_binned_inputs(spark, data_dir):
+    inputs = features()
+    facts = transaction_facts(read_table(spark, data_dir, "txn_log"))
+    rows = rows_of(facts.select("ts", *(column.alias(name) for name, column in inputs.items())))
+    is_later = np.array([row["ts"] >= TRAINING_CUTOFF for row in rows])
+    expected = []
+    for name in inputs:
+        values = np.array([row[name] for row in rows])
+        bins = np.unique(np.floor(values / drift.BIN_WIDTH), return_inverse=True)[1]
+        counts = (np.bincount(bins, weights=period) + drift.SMOOTHING for period in (~is_later, is_later))
+        earlier, later = (count / count.sum() for count in counts)
+        means = {"earlier_mean": float(values[~is_later].mean()), "later_mean": float(values[is_later].mean())}
+        index = float(np.sum((later - earlier) * np.log(later / earlier)))
+        expected.append({"feature": name, "stability_index": index} | means)
+    assert_same_rows(learning.model_feature_drift(spark, data_dir), expected)
+
+
 def test_anomaly_scores_find_frauds_without_seeing_verdicts(spark, medium_dir, outcomes):
     scores = scores_of(learning.anomaly_scores_unlabelled(spark, medium_dir), "anomaly_score")
     assert sequential.area_under_roc(scores, outcomes) >= 0.85
@@ -154,7 +172,8 @@ def test_calibration_is_the_exact_isotonic_fit(spark, data_dir, monkeypatch):
         risks = sorted(by_risk)
         alerts, frauds = (np.cumsum([0, *(total(by_risk[risk]) for risk in risks)]) for total in (len, sum))
         for n, risk in enumerate(risks):
-            fit = max(min((frauds[n + 1 :] - frauds[start]) / (alerts[n + 1 :] - alerts[start])) for start in range(n + 1))
+            rates = ((frauds[n + 1 :] - frauds[start]) / (alerts[n + 1 :] - alerts[start]) for start in range(n + 1))
+            fit = max(map(min, rates))
             counts = {"alert_count": len(by_risk[risk]), "fraud_count": sum(by_risk[risk])}
             expected.append({"reason": reason, "risk_score": risk, "fraud_probability": float(fit)} | counts)
     assert_same_rows(learning.risk_score_calibration(spark, data_dir), expected)
@@ -178,7 +197,10 @@ def test_peer_groups_are_tight_and_their_centres_are_written(spark, data_dir, tm
     assert np.allclose([row["centre"] for row in written], centres)
 
 
-@pytest.mark.parametrize(("counts", "segments"), [([3], 1), ([3] * 50, 1), ([1, 2, 3] * 9, 3), ([1] * 500 + [2, 3, 4, 10**9], 5)])
+@pytest.mark.parametrize(
+    ("counts", "segments"), [([3], 1), ([3] * 50, 1), ([1, 2, 3] * 9, 3), ([1] * 500 + [2, 3, 4, 10**9], 5)]
+)
 def test_there_are_fewer_peer_groups_only_for_fewer_distinct_accounts(spark, counts, segments):
-    rows = [{"account_id": str(n), "txn_count": count, "avg_amount": 0.1, "stddev": 0.0} for n, count in enumerate(counts)]
+    spending = {"avg_amount": 0.1, "stddev": 0.0}
+    rows = [{"account_id": str(n), "txn_count": count} | spending for n, count in enumerate(counts)]
     assert {row["segment"] for row in rows_of(peer_groups(frame(spark, rows, PROFILE)))} == set(range(segments))

@@ -1,8 +1,10 @@
 """Every named query that SQL can state gives what its SQL gives, and every one copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, rows_of
+from tests.support import FINE_GRAINED, assert_matches_sql
 from txnrisk.cli import named_queries
 from txnrisk.plans import (
     alerts,
@@ -22,6 +24,8 @@ from txnrisk.plans import (
     tuning_sql,
 )
 
+QUERIES_AT_A_TIME = 6
+
 SQL = {
     detection.detect_fraud_batch: detection_sql.FRAUD_ALERTS,
     detection.detect_fraud_incremental: detection_sql.FRAUD_FINDINGS,
@@ -46,6 +50,7 @@ SQL = {
     profiles.profile_drift: profiles_sql.PROFILE_DRIFT,
     ingest.transactions_validate: ingest_sql.VALIDATION_VERDICTS,
     ingest.transaction_json_roundtrip: ingest_sql.VALID_TRANSACTIONS,
+    ingest.resent_transactions: ingest_sql.RESENT_TRANSACTIONS,
     alerts.alerts_by_account: alerts_sql.ALERTS_OF_ACCOUNT,
     alerts.alerts_by_reason_and_risk: alerts_sql.ALERTS_OF_REASON_AND_RISK,
     alerts.alerts_page: alerts_sql.ALERTS_PAGE,
@@ -58,6 +63,7 @@ SQL = {
     alerts.alert_review_sample: alerts_sql.REVIEW_SAMPLE,
     alerts.alert_cases: alerts_sql.ALERT_CASES,
     alerts.alert_evidence: alerts_sql.ALERT_EVIDENCE,
+    alerts.alert_review_queue: alerts_sql.REVIEW_QUEUE,
     alerts.merchant_alert_rates: alerts_sql.MERCHANT_ALERT_RATES,
     alerts.alerts_upsert: alerts_sql.MERGED_ALERTS,
     alerts.alert_store_dedup: alerts_sql.DEDUPLICATED_ALERTS,
@@ -89,17 +95,41 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, medium_dir, odd_dir, empty_dir):
+    """The rows of a query on some tables, and their folder.
+
+    On inputs this small a query mostly waits for its planning, so the selected cases run several at a time.
+    """
+    folders = {"stored": medium_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def run(query, tables):
+        session = spark.newSession()
+        for name, value in FINE_GRAINED.items() if tables == "odd" else ():
+            session.conf.set(name, value)
+        return query(session, folders[tables]).toArrow(), folders[tables]
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(QUERIES_AT_A_TIME)
+    running = {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield lambda query, tables: running[query, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["stored", "odd"])
 @pytest.mark.parametrize("query", SQL)
-def test_agrees_with_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query], least_rows=1)
+def test_agrees_with_sql(result_of, query, tables):
+    assert_matches_sql(*result_of(query, tables), SQL[query], least_rows=1)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("query", named_queries().values())
-def test_copes_with_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
+def test_copes_with_empty_tables(result_of, query, tables):
+    result, folder = result_of(query, tables)
+    rows = result.to_pylist()
     if query in SQL:
-        assert_matches_sql(result, empty_dir, SQL[query])
+        assert_matches_sql(result, folder, SQL[query])
     elif query is estimates.z_threshold_for_budget:
-        assert [(row["scored_count"], row["z_threshold"]) for row in rows_of(result)] == [(0, None)] * 5
+        assert [(row["scored_count"], row["z_threshold"]) for row in rows] == [(0, None)] * 5
     else:
-        assert rows_of(result) == []
+        assert rows == []

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from txnrisk.schemas import LONG, STRING, record
+from txnrisk.schemas import BOOLEAN, LONG, STRING, record
+from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 
 PAIR = record(key=STRING, value=LONG)
@@ -73,3 +74,33 @@ def test_upserts_replace_whole_rows_and_survive_compaction(spark, tmp_path):
     table.upsert(pairs(spark, a=2, d=2), "z")
     table.upsert(pairs(spark, d=4))
     assert content(table.read()) == [*expected[:3], ("d", 4)]
+
+
+def test_a_table_can_be_read_for_some_keys_and_as_it_stood_before_a_label(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PENDING_UPSERTS", 3)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    table.rewrite(pairs(spark, a=0, b=0, c=0))
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, a=value, d=value), f"batch-{value}")
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
+
+    wanted = pairs(spark, a=None, b=None, unknown=None).select("key")
+    assert content(table.read(wanted)) == content(table.read(wanted, before="batch-4")) == [("a", 3), ("b", 0)]
+    assert content(table.read(wanted, before="batch-3")) == [("a", 2), ("b", 0)]
+    assert content(table.read(before="batch-1")) == [("a", 0), ("b", 0), ("c", 0)]
+
+
+def test_a_deleted_key_stays_away_until_it_is_upserted_again(spark, tmp_path):
+    layout = record(key=STRING, value=LONG, is_deleted=BOOLEAN)
+    table = KeyedTable(spark, str(tmp_path), layout, ["key"], tombstone="is_deleted")
+
+    def apply(**values):
+        table.upsert(pairs(spark, **values).withColumn("is_deleted", F.isnull("value")))
+        before_compaction = content(table.read())
+        table.compact()
+        assert content(table.read()) == before_compaction
+        return before_compaction
+
+    assert apply(a=1, b=1, c=None) == [("a", 1), ("b", 1)]
+    assert apply(a=None) == [("b", 1)]
+    assert apply(a=2) == [("a", 2), ("b", 1)]

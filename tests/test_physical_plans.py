@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import settings
+from txnrisk.models.features import transaction_facts
 from txnrisk.operators import alert_stats, detection, supplied, tuning
 from txnrisk.plans import alerts
 from txnrisk.sources.tables import read_table
@@ -45,7 +46,8 @@ def test_the_as_of_join_never_pairs_rows(spark, small_dir, plan_of):
 def test_generated_code_stays_short_enough_to_be_compiled(spark, odd_dir, small_dir, fine_grained, plan_of):
     log = read_table(spark, odd_dir, "txn_log")
     candidates = tuning.candidate_settings(read_table(spark, small_dir, "rule_settings"))
-    for result in (detection.detect(log), detection.amount_zscores(log), tuning.settings_sweep(log, candidates)):
+    sweep = tuning.settings_sweep(log, candidates)
+    for result in (detection.detect(log), detection.amount_zscores(log), sweep, transaction_facts(log)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
         assert max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
 

@@ -103,7 +103,8 @@ def test_published_transactions_are_keyed_by_account(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "source", "schema_id"), [(ingest.alerts_publish, detect, 4), (ingest.profiles_publish, profile_history, 3)]
+    ("query", "source", "schema_id"),
+    [(ingest.alerts_publish, detect, 4), (ingest.profiles_publish, profile_history, 3)],
 )
 def test_published_results_decode_to_themselves(spark, odd_dir, query, source, schema_id):
     decoded = [
@@ -128,7 +129,8 @@ def test_profile_topic_as_a_table(spark, data_dir):
 
 def test_deletes_stay_in_the_table_and_unreadable_records_keep_their_bytes(spark, tmp_path):
     old, current = (sequential.encode(schema_id, profile(0)) for schema_id in (2, 3))
-    jobs.import_records(raw(spark, [old, current, None, old[:9]]), records.PROFILE_RECORD, str(tmp_path), keep_deletes=True)
+    received = raw(spark, [old, current, None, old[:9]])
+    jobs.import_records(received, records.PROFILE_RECORD, str(tmp_path), keep_deletes=True)
     table = rows_of(spark.read.parquet(f"{tmp_path}/table").orderBy("seq"))
     assert [(row["schema_id"], row["last_city"], row["is_deleted"]) for row in table] == [
         (2, None, False),
@@ -181,13 +183,15 @@ def test_a_subscriber_gets_exactly_the_alerts_since_it_connected(spark, data_dir
     for event in events:
         sent = {name: due[event["seq"]][name] for name in ALERT.names}
         assert sequential.parse_event(event["payload"]) == sent | {"is_valid": True}
-        assert (event["event_name"], event["alert_id"], len(json.loads(event["payload"]))) == ("alert", sent["alert_id"], 6)
+        assert (event["event_name"], event["alert_id"]) == ("alert", sent["alert_id"])
+        assert len(json.loads(event["payload"])) == 6
 
 
 def test_kafka_rows_keep_their_order_in_both_directions(spark):
     layout = record(topic=STRING, partition=INT, offset=LONG, key=BINARY, value=BINARY, timestamp=TIMESTAMP)
     rows = [
-        {"topic": "t", "partition": n % 2, "offset": n // 2, "key": b"k%d" % (n % 2), "value": bytes([n]), "timestamp": START}
+        {"topic": "t", "partition": n % 2, "offset": n // 2, "timestamp": START}
+        | {"key": b"k%d" % (n % 2), "value": bytes([n])}
         for n in (3, 0, 5, 2, 1, 4)
     ]
     received = connectors.from_kafka_rows(frame(spark, rows, layout))

@@ -65,7 +65,9 @@ def test_hand_made_histories(spark, request, is_split):
     assert len({row["alert_id"] for row in alerts}) == len(alerts)
 
 
-@pytest.mark.parametrize("settings", [RuleSettings(), RuleSettings(2, 7, 1.7, 1), RuleSettings(10**10, 1, math.nan, -5)])
+@pytest.mark.parametrize(
+    "settings", [RuleSettings(), RuleSettings(2, 7, 1.7, 1), RuleSettings(10**10, 1, math.nan, -5)]
+)
 def test_agrees_with_a_sequential_run(spark, data_dir, settings):
     expected = sequential.alerts(table_rows(data_dir, "txn_log"), settings)
     assert_same_rows(detect(read_table(spark, data_dir, "txn_log").repartition(5), settings), expected)

@@ -46,7 +46,8 @@ def test_evenly_spread_keys_stay_whole(spark):
 def test_positions_follow_mixed_directions_with_nulls_last(spark, fine_grained, pairs):
     rows = [{"key": key, "text": text, "seq": seq} for seq, (key, text) in enumerate(pairs)]
     table = frame(spark, rows, ROW)
-    numbered = with_position(table, Segments.plan(table, ["key"], [SortKey("text", descending=True), "seq"]), "position")
+    segments = Segments.plan(table, ["key"], [SortKey("text", descending=True), "seq"])
+    numbered = with_position(table, segments, "position")
     seen = Counter()
     for row in sorted(rows, key=lambda row: (row["text"] is not None, row["text"] or "", -row["seq"]), reverse=True):
         seen[row["key"]] += 1

@@ -8,19 +8,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import sequential
 from tests.samples import alert, payment
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, table_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, settings, table_rows
 from txnrisk.config import RULE_NAMES
 from txnrisk.operators.profiles import profile_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.plans import live, live_sql
-from txnrisk.schemas import ALERT_LOG, TXN_LOG
+from txnrisk.schemas import ALERT, ALERT_LOG, TXN_LOG
+from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 from txnrisk.sources.replay import Replay, drain
 from txnrisk.sources.tables import read_table, stream_files
-from txnrisk.streaming import alerts, detector, enrichment, monitor
+from txnrisk.streaming import alerts, batches, detector, enrichment, monitor
 
 
 def land(folder: Path, rows: list[dict], schema) -> None:
@@ -68,13 +70,22 @@ def test_one_run_over_many_micro_batches_equals_a_sequential_run(spark, odd_dir,
     assert_same_rows(deployment.alert_log.read(), sequential.alerts(log))
 
 
-@pytest.mark.parametrize(("output", "after_writing"), [("alert_log", False), ("/changelog", False), ("/changelog", True)])
+@pytest.mark.parametrize(
+    ("write", "after_writing"),
+    [
+        ((Journal, "append", "alert_log"), False),
+        ((KeyedTable, "upsert", "/state"), False),
+        ((KeyedTable, "upsert", "/state"), True),
+    ],
+    ids=["before the alerts", "before the state", "after the state"],
+)
 def test_a_crashed_detector_resumes_without_loss_or_duplicates(
-    spark, odd_dir, fine_grained, deployment, tmp_path, monkeypatch, output, after_writing
+    spark, odd_dir, fine_grained, deployment, tmp_path, monkeypatch, write, after_writing
 ):
+    monkeypatch.setattr(outputs, "MAX_PENDING_UPSERTS", 2)
     replay = replay_of(spark, odd_dir, "txn_log", tmp_path)
     replay.feed(detector.detector(*replay.streams, deployment), up_to=0.4)
-    fail_once(monkeypatch, Journal, "append", output, after_writing)
+    fail_once(monkeypatch, *write, after_writing)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         replay.feed(detector.detector(*replay.streams, deployment))
     replay.feed(detector.detector(*replay.streams, deployment))
@@ -99,7 +110,9 @@ def test_a_crashed_detector_resumes_without_loss_or_duplicates(
     ],
     ids=["deduplicator", "window_counter", "counter", "notifier"],
 )
-def test_a_retried_batch_counts_once(spark, odd_dir, deployment, tmp_path, monkeypatch, table, job, output, method, sql):
+def test_a_retried_batch_counts_once(
+    spark, odd_dir, deployment, tmp_path, monkeypatch, table, job, output, method, sql
+):
     replay, written = replay_of(spark, odd_dir, table, tmp_path), output(deployment)
     fail_once(monkeypatch, type(written), method, written.path, after_writing=True)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -108,13 +121,30 @@ def test_a_retried_batch_counts_once(spark, odd_dir, deployment, tmp_path, monke
     assert_matches_sql(written.read(), odd_dir, sql)
 
 
+def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, tmp_path, monkeypatch):
+    logs = [read_table(spark, odd_dir, table) for table in ("alert_log", "txn_log")]
+    replay = Replay(str(tmp_path / "replay"), logs, order=F.unix_millis("record_ts"))
+    fail_once(monkeypatch, Journal, "append", "enriched_alerts", after_writing=True)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        replay.feed(enrichment.enricher(*replay.streams, deployment))
+    replay.feed(enrichment.enricher(*replay.streams, deployment))
+    enrichment.close_log(deployment, logs[0])
+    assert_matches_sql(enrichment.enriched_log(deployment).read(), odd_dir, live_sql.ENRICHED_ALERTS)
+
+
+def test_a_batch_too_large_to_broadcast_finds_the_same_state(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(live.alert_stats_stream(spark, odd_dir), odd_dir, live_sql.LIVE_COUNTS)
+
+
 def test_window_state_holds_one_row_per_account(spark, deployment, tmp_path):
     land(tmp_path / "inbox", [payment(seq, 100 * seq, account_id=f"a{seq % 3}") for seq in range(60)], TXN_LOG)
     query = detector.window_counter(stream_files(spark, str(tmp_path / "inbox"), TXN_LOG), deployment).start()
     query.processAllAvailable()
     query.stop()
     assert detector.window_table(deployment).read().count() == 60
-    assert max(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) == 3
+    assert spark.read.parquet(f"{deployment.progress('window_counter')}/state").count() == 3
 
 
 def test_an_alert_reaches_the_feed_only_after_it_is_saved(spark, deployment, tmp_path, monkeypatch):
@@ -153,8 +183,9 @@ def test_the_join_matches_across_batches_and_forgets_what_can_no_longer_match(sp
 
     land(tmp_path / "alerts", [alert(2, 3602), alert(3, 3603.001), alert(99, 90_000)], ALERT_LOG)
     land(tmp_path / "payments", [payment(99, 90_000)], TXN_LOG)
-    query = enrichment.enricher(*streams, deployment).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = enrichment.enricher(*streams, deployment).trigger(availableNow=True).start()
+        query.awaitTermination()
     matches = {row["alert_seq"]: row["txn_seq"] for row in rows_of(enrichment.enriched_log(deployment).read())}
     assert matches == {1: None, 2: 2, 3: None, 99: 99}
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
@@ -177,6 +208,23 @@ def test_the_chain_from_records_to_the_dashboard(spark, data_dir):
     assert_same_rows(live.records_to_dashboard_stream(spark, data_dir), expected)
 
 
+def test_the_alert_topic_is_stored_by_id(spark, data_dir):
+    records = [row for row in table_rows(data_dir, "topic_records") if row["topic"] == "alerts-prod"]
+    decoded = (sequential.decode(row["payload"], 4) for row in records)
+    table = {row["alert_id"]: {name: row[name] for name in ALERT.names} for row in decoded if row["status"] == "ok"}
+    assert_same_rows(live.alert_topic_consumer_stream(spark, data_dir), list(table.values()))
+
+
+def test_unreadable_alert_records_are_set_aside_and_the_rest_reach_the_feed(spark, odd_dir, deployment, tmp_path):
+    replay = replay_of(spark, odd_dir, "topic_records", tmp_path)
+    replay.feed(monitor.record_consumer(*replay.streams, deployment, "staging"))
+    records = [row for row in table_rows(odd_dir, "topic_records") if row["topic"] == "alerts-staging"]
+    unreadable = [row for row in records if sequential.decode(row["payload"], 4)["status"] != "ok"]
+    staging = deployment.environment("staging")
+    assert_same_rows(spark.read.parquet(staging.path("quarantine/record_consumer")), unreadable)
+    assert_same_rows(staging.feed.read(), [{"seq": row["seq"]} for row in records if row not in unreadable])
+
+
 def test_environments_have_unrelated_histories(spark, data_dir):
     expected = []
     for environment in live.ENVIRONMENTS:

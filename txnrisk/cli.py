@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from txnrisk.config import RuleSettings
+from txnrisk.config import REASONS, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard
 from txnrisk.jobs.detection import account_state, backfill, detect_load, merge_profile_load, profile_summaries
 from txnrisk.jobs.evaluation import score_transactions, train_model
 from txnrisk.jobs.ingest import publish_transactions
+from txnrisk.operators import alert_search
+from txnrisk.operators.segments import SortKey
 from txnrisk.plans import alerts, detection, estimates, ingest, learning, live, profiles, tuning
 from txnrisk.schemas import ALERT_LOG, TOPIC_RECORD, TXN_LABEL, TXN_LOG
 from txnrisk.session import build_session
 from txnrisk.sources.connectors import stream_topics
 from txnrisk.sources.outputs import publish
-from txnrisk.sources.records import TRANSACTIONS_TOPIC
+from txnrisk.sources.records import ALERTS_TOPIC, TRANSACTIONS_TOPIC, topic_name
 from txnrisk.sources.replay import drain
 from txnrisk.sources.tables import read_files, stream_files
 from txnrisk.streaming.alerts import consumer, subscription
 from txnrisk.streaming.detector import detector, window_table
-from txnrisk.streaming.monitor import monitor
+from txnrisk.streaming.monitor import monitor, record_consumer, relays
 from txnrisk.streaming.serving import model_server
 from txnrisk.streaming.supplied import profile_table
 
@@ -50,6 +52,14 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _sort_key(text: str) -> SortKey:
+    """A column with an optional direction, as in `risk_score,desc`."""
+    name, _, direction = text.partition(",")
+    if direction not in ("", "asc", "desc"):
+        raise argparse.ArgumentTypeError(f"the direction must be asc or desc, not {direction!r}")
+    return SortKey(name, descending=direction == "desc")
+
+
 def _rules(args: Arguments) -> RuleSettings:
     return RuleSettings(*(getattr(args, field.name) for field in fields(RuleSettings)))
 
@@ -62,6 +72,19 @@ def _stream(spark: SparkSession, args: Arguments, schema: StructType) -> DataFra
     return stream_files(spark, args.input, schema, args.format, **dict(args.source_option))
 
 
+def _topic(spark: SparkSession, args: Arguments, kind: str) -> DataFrame:
+    if args.format == "kafka":
+        return stream_topics(spark, args.input, [topic_name(kind, args.environment)], **dict(args.source_option))
+    return _stream(spark, args, TOPIC_RECORD)
+
+
+def _deliver(result: DataFrame, args: Arguments, rows_shown: int = 20) -> None:
+    if args.output:
+        publish(result, args.output)
+    else:
+        result.show(rows_shown, truncate=40)
+
+
 def _run_streams(spark: SparkSession, args: Arguments, *jobs: DataStreamWriter) -> None:
     if args.every is None:
         drain(*jobs)
@@ -97,15 +120,22 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
-    """Run one environment's chain from raw records to the alert table. With --format kafka, --input lists brokers."""
-    if args.format == "kafka":
-        topic = f"{TRANSACTIONS_TOPIC}-{args.environment}"
-        records = stream_topics(spark, args.input, [topic], **dict(args.source_option))
-    else:
-        records = _stream(spark, args, TOPIC_RECORD)
+    """Run one environment's chain from raw transaction records to the alert table."""
+    records = _topic(spark, args, TRANSACTIONS_TOPIC)
     _run_streams(spark, args, *monitor(records, Deployment(spark, args.root), args.environment, _rules(args)))
 
 
+def _relay(spark: SparkSession, args: Arguments) -> None:
+    """Publish an environment's profile updates and alerts as binary records on their topics."""
+    _run_streams(spark, args, *relays(Deployment(spark, args.root), args.environment, args.brokers))
+
+
+def _consume_topic(spark: SparkSession, args: Arguments) -> None:
+    """Save the raw records of an environment's alert topic into its alert table and pass them on to the feed."""
+    records = _topic(spark, args, ALERTS_TOPIC)
+    _run_streams(spark, args, record_consumer(records, Deployment(spark, args.root), args.environment))
+
+
 def _consume(spark: SparkSession, args: Arguments) -> None:
     """Save a stream of alerts into the alert table and pass them on to the feed."""
     deployment = Deployment(spark, args.root)
@@ -124,6 +154,14 @@ def _merge_alerts(spark: SparkSession, args: Arguments) -> None:
     merged.groupBy("outcome").count().show()
 
 
+def _alerts(spark: SparkSession, args: Arguments) -> None:
+    """List one page of the alert table, optionally of one account, one reason or from a risk on."""
+    found = alert_search.by_reason_and_risk(Deployment(spark, args.root).alert_table.read(), args.reason, args.min_risk)
+    if args.account is not None:
+        found = alert_search.by_account(found, args.account)
+    _deliver(alert_search.page(found, args.page, args.size, args.sort or alert_search.NEWEST_FIRST), args, args.size)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Refresh the dashboard's statistics from the alert table."""
     deployment = Deployment(spark, args.root)
@@ -158,27 +196,28 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of the standard tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        publish(result, args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    source, root, rules, streaming, load = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--input", required=True, help="file or folder to read")
-    source.add_argument("--format", default="parquet", help="format of the input (default: %(default)s)")
+    source, root, rules, trigger, live_source, load, environment, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
+    source.add_argument("--input", required=True, help="file or folder to read, or brokers for a Kafka topic")
+    source.add_argument("--format", default="parquet", help="a file format, or kafka for a topic (default: parquet)")
     root.add_argument("--root", required=True, help="folder of the deployment's outputs, state and progress")
     for field in fields(RuleSettings):
         flag = f"--{field.name.replace('_', '-')}"
         rules.add_argument(flag, type=field.type, default=field.default, help="(default: %(default)s)")
-    streaming.add_argument("--every", help="keep running with this trigger interval, instead of stopping when caught up")
-    streaming.add_argument(
+    trigger.add_argument("--every", help="keep running with this trigger interval, instead of stopping when caught up")
+    live_source.add_argument(
         "--source-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="such as a rate limit"
     )
+    streaming = (source, live_source, root, trigger)
     load.add_argument("--load-id", required=True, help="name of the load; a finished one is not applied again")
+    environment.add_argument("--environment", required=True, help="such as prod or staging")
+    output.add_argument("--output", help="publish the whole result here instead of showing its first rows")
 
     parser = argparse.ArgumentParser(prog="txnrisk", description="Payment-risk analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -191,29 +230,37 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, source, root, rules)
     add("load", _load, source, root, rules, load)
     add("merge-profiles", _merge_profiles, source, root, load)
-    option = add("detect", _detect, source, root, rules, streaming)
+    option = add("detect", _detect, *streaming, rules)
     option("--after-loads", action="store_true", help="start from the state that `load` has saved under the root")
-    option = add("monitor", _monitor, source, root, rules, streaming)
-    option("--environment", required=True, help="such as prod or staging")
-    option = add("consume", _consume, source, root, streaming)
+    add("monitor", _monitor, *streaming, rules, environment)
+    option = add("relay", _relay, root, trigger, environment)
+    option("--brokers", help="Kafka brokers; without them the records are written to <root>/topics")
+    add("consume-topic", _consume_topic, *streaming, environment)
+    option = add("consume", _consume, *streaming)
     option("--name", default="consumer", help="whose progress to resume (default: %(default)s)")
-    option = add("subscribe", _subscribe, source, root, streaming)
+    option = add("subscribe", _subscribe, *streaming)
     option("--name", required=True, help="the subscriber")
     option("--since", required=True, type=_instant, help="when it connected")
     add("merge-alerts", _merge_alerts, source, root)
+    option = add("alerts", _alerts, root, output)
+    option("--account", help="an account id, matched exactly")
+    option("--reason", choices=[*REASONS, "ALL"])
+    option("--min-risk", type=float, help="in percent")
+    option("--page", type=int, default=0, help="counted from zero")
+    option("--size", type=int, default=alert_search.PAGE_SIZE, help="(default: %(default)s)")
+    option("--sort", type=_sort_key, action="append", help="like risk_score,desc; repeatable (default: newest first)")
     add("dashboard", _dashboard, root)
     add("publish", _publish, source, root)
     option = add("train", _train, source, root)
     option("--labels", required=True, help="file or folder of review verdicts")
     option("--cutoff", required=True, type=_instant, help="learn only from what was known before this time")
     option("--version", required=True, help="a new name for the model")
-    option = add("serve", _serve, source, root, streaming)
+    option = add("serve", _serve, *streaming)
     option("--version", required=True, help="the saved model to use")
     add("compact", _compact, root)
-    option = add("query", _query)
+    option = add("query", _query, output)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of the names that `list` prints")
     option("--data-dir", required=True, help="folder that holds <table>.parquet")
-    option("--output", help="publish the whole result here instead of showing its first rows")
     commands.add_parser("list", help="Print the named queries.").set_defaults(run=None)
     return parser
 

@@ -1,12 +1,13 @@
 """Batch detection: a backfill over the whole history, or scheduled loads that carry their state forward."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_RULES, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.operators import profiles
-from txnrisk.operators.detection import detect, raise_alerts, with_signals
-from txnrisk.operators.history import ACCOUNT_STATE, account_folds, closing_state, continue_history
+from txnrisk.operators.detection import any_rule_fires, detect, raise_alerts, with_signals
+from txnrisk.operators.history import ACCOUNT_STATE, CLOSES_SEGMENT, account_folds, closing_state, continue_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.schemas import PROFILE, SEQUENCED_ALERT, SEQUENCED_TRANSACTION
 from txnrisk.session import cached, run_together
@@ -50,14 +51,14 @@ def detect_load(load: DataFrame, load_id: str, deployment: Deployment, settings:
         return
     folds = account_folds(settings.window_minutes)
     history = continue_history(load.select(SEQUENCED_TRANSACTION.names), folds, state.read())
-    with cached(history.drop("currency", "merchant", "city")) as history:
-        alerts = raise_alerts(with_signals(history, settings.window_minutes), settings)
+    scored = with_signals(history, settings.window_minutes).drop("currency", "merchant", "city")
+    with cached(scored.where(any_rule_fires(settings) | F.col(CLOSES_SEGMENT))) as notable:
         run_together(
             deployment.spark,
-            lambda: deployment.log_alerts(alerts, load_id),
+            lambda: deployment.log_alerts(raise_alerts(notable, settings), load_id),
             lambda: deployment.quarantine("loads", rejected_transactions(load), load_id),
         )
-        state.upsert(closing_state(history, folds), load_id)
+        state.upsert(closing_state(notable, folds), load_id)
 
 
 def profile_summaries(deployment: Deployment) -> KeyedTable:

@@ -1,4 +1,4 @@
-"""Moving data in and out. Each job publishes its result under `output`, beside a `quarantine` of what it could not use."""
+"""Moving data in and out. Each job publishes its result under `output`, beside a `quarantine` of unusable rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -33,7 +33,7 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def anomaly_scores(log: DataFrame, flagged_share: Fraction = FLAGGED_SHARE) -> DataFrame:
-    """An `anomaly_score` per transaction. `is_flagged` marks the highest share, rounded up; a tie goes to the earlier."""
+    """An `anomaly_score` per transaction. `is_flagged` marks the top share, rounded up; ties go to the earlier."""
     inputs = features()
     described = transaction_facts(log).select(
         "transaction_id", "seq", "account_id", *(inputs[name].alias(name) for name in BEHAVIOUR)

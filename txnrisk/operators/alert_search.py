@@ -51,7 +51,9 @@ def latest(alert_log: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
     return _top(alert_log, [SortKey("seq", descending=True)], length)
 
 
-def page(alerts: DataFrame, number: int = 0, size: int = PAGE_SIZE, sort: Sequence[SortKey] = NEWEST_FIRST) -> DataFrame:
+def page(
+    alerts: DataFrame, number: int = 0, size: int = PAGE_SIZE, sort: Sequence[SortKey] = NEWEST_FIRST
+) -> DataFrame:
     """One page of the sorted listing, counted from zero, with the listing's totals on every row.
 
     `alert_id` breaks ties, so pages never overlap. A page beyond the end is a single row with only the totals.

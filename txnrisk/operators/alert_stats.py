@@ -46,9 +46,8 @@ def with_share(counts: DataFrame) -> DataFrame:
 
 def reason_chart(counts: DataFrame) -> DataFrame:
     """`reason_counts` with the shares and labels of the dashboard's chart."""
-    return with_share(counts).withColumns(
-        {"share_label": display.percent_label(F.col("share")), "total_label": display.total_label(F.col("total_alerts"))}
-    )
+    share_label, total_label = display.percent_label(F.col("share")), display.total_label(F.col("total_alerts"))
+    return with_share(counts).withColumns({"share_label": share_label, "total_label": total_label})
 
 
 def reason_summary(alerts: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     layers the generated method grows too long for the JVM to compile, and runs several times slower. Nothing is
     pasted through a generator, even one that yields a single row.
     """
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(_named_struct(columns))))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(_named_struct(columns))))
 
 
 def aggregate_lines(rows: DataFrame, lines: Sequence[Mapping[str, Column]]) -> DataFrame:

@@ -46,16 +46,15 @@ def throttle(
 
     is_due = _is_due(F.col("last_passed"), F.col("detected_at"), pause_ms)
     due = numbered.where(is_due)
-    walks = [_walk(_earliest_segment(due, segments), pause_ms)]
-    while segments.cuts:
-        walks[-1] = checkpointed(walks[-1])
+    walks = []
+    while not walks or not due.isEmpty():
+        walks.append(checkpointed(_walk(_earliest_segment(due, segments), pause_ms)))
+        if not segments.cuts:
+            break
         reached = walks[-1].select(*KEYS, F.element_at("passed", -1).alias("last_passed"))
         due = checkpointed(lookup(due.where(segments.is_split()).drop("last_passed"), reached, segments).where(is_due))
-        if due.isEmpty():
-            break
-        walks.append(_walk(_earliest_segment(due, segments), pause_ms))
 
-    passed = reduce(lambda left, right: left.unionByName(right), walks).select(*KEYS, F.explode("passed").alias("record"))
+    passed = reduce(DataFrame.unionByName, walks).select(*KEYS, F.explode("passed").alias("record"))
     next_state = (
         numbered.withColumn("position", F.col("position") + 1)
         .unionByName(passed.withColumnRenamed("record", "last_passed"), allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def signals(log: DataFrame, window_minutes: int) -> DataFrame:
     return with_signals(with_history(log, account_folds(window_minutes)), window_minutes)
 
 
+def any_rule_fires(settings: RuleSettings, reasons: Sequence[str] = REASONS) -> Column:
+    """Whether a row of signals raises an alert."""
+    return reduce(or_, (rules.fires(reason, settings) for reason in reasons))
+
+
 def raise_alerts(
     scored: DataFrame, settings: RuleSettings, reasons: Sequence[str] = REASONS, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def raise_alerts(
         for reason, fires in fired.items()
     )
     return (
-        scored.where(reduce(lambda left, right: left | right, fired.values()))
+        scored.where(reduce(or_, fired.values()))
         .select("*", F.inline(F.array(*outcomes)))
         .where(F.isnotnull("risk_score"))
         .withColumns({"alert_id": rules.alert_id(), "detected_at": F.col("ts")})

@@ -48,9 +48,12 @@ class Fold(ABC):
     def before(self, lane: Lane, seed: Column) -> Column:
         """Window expression over the lane's earlier rows and the summary `seed` of its seed row, for `finish`."""
 
-    def finish(self, lane: Lane, windowed: Column) -> Column:
-        """The result of `before` as a summary. A step of its own, since Spark evaluates a repeated window anew."""
-        return windowed
+    def finish(self, lane: Lane, windowed: Column) -> Column | None:
+        """The summary for a result of `before`, or None if that already is one.
+
+        This is a step of its own, because Spark evaluates a window function anew wherever an expression repeats it.
+        """
+        return None
 
     def grain(self) -> list[Column]:
         """Extra grouping columns that `total` needs."""

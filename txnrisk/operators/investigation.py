@@ -1,4 +1,4 @@
-"""What an analyst needs around the alerts: cases, evidence, merchants and travel corridors."""
+"""What an analyst needs around the alerts: cases, evidence, a review queue, merchants and travel corridors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from txnrisk.operators.folds import Greatest, PreviousRow
 from txnrisk.operators.history import with_history
 from txnrisk.operators.keyed import first_by_key
 from txnrisk.operators.running import with_position, with_preceding
-from txnrisk.operators.segments import Segments, lookup
+from txnrisk.operators.segments import Segments, SortKey, lookup
 from txnrisk.operators.validation import first_occurrences
+from txnrisk.operators.verdicts import verdicts
 from txnrisk.session import checkpointed
 
 CASE_GAP_MINUTES = 30
@@ -58,6 +59,19 @@ def evidence(alerts: DataFrame, log: DataFrame) -> DataFrame:
     ).drop("transaction_id")
 
 
+def review_queue(alerts: DataFrame, log: DataFrame, labels: DataFrame) -> DataFrame:
+    """The alerted transactions without a decided verdict, ranked by `exposure`: highest risk times amount."""
+    pending = (
+        alerts.groupBy("transaction_id")
+        .agg(F.count("*").alias("alert_count"), F.max("risk_score").alias("max_risk"))
+        .join(verdicts(labels), "transaction_id", "left_anti")
+    )
+    payments = first_occurrences(log, "account_id", "amount").drop("seq").join(pending, "transaction_id")
+    queue = checkpointed(payments.withColumn("exposure", F.col("max_risk") * F.abs("amount")))
+    order = Segments.plan(queue, [], [SortKey("exposure", descending=True), "transaction_id"])
+    return with_position(queue, order, "queue_position").select("queue_position", *queue.columns)
+
+
 def merchant_alert_rates(log: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per merchant, whatever its case and padding, the share of its transactions that drew an alert."""
     alerted = alerts.select("transaction_id").distinct().withColumn("is_alerted", F.lit(True))

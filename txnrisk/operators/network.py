@@ -23,7 +23,8 @@ def fraud_rings(log: DataFrame, labels: DataFrame) -> DataFrame:
     """
     frauds = with_confirmed_fraud(log, labels).where("is_fraud")
     scene = ["merchant", "hour"]
-    visits = checkpointed(frauds.select("merchant", period_start_ms("ts", HOUR_MS).alias("hour"), "account_id").distinct())
+    hour = period_start_ms("ts", HOUR_MS).alias("hour")
+    visits = checkpointed(frauds.select("merchant", hour, "account_id").distinct())
     lowest = visits.groupBy(*scene).agg(F.min("account_id").alias("low"))
     links = lookup(visits, lowest, Segments.plan(visits, scene, ["account_id"]))
     followers = connected_components(links.select(F.col("account_id").alias("high"), "low"))
@@ -98,7 +99,8 @@ def propagate_risk(log: DataFrame, labels: DataFrame, steps: int = PROPAGATION_S
         accounts = checkpointed(accounts)
 
     def as_nodes(rows: DataFrame, node_type: str, node_id: str) -> DataFrame:
-        return rows.select(F.lit(node_type).alias("node_type"), F.col(node_id).alias("node_id"), "neighbour_count", "risk")
+        node = F.lit(node_type).alias("node_type"), F.col(node_id).alias("node_id")
+        return rows.select(*node, "neighbour_count", "risk")
 
     return as_nodes(accounts, "account", "account_id").unionByName(as_nodes(merchants, "merchant", "merchant"))
 

@@ -61,7 +61,10 @@ def with_preceding(
     if last_marker:
         windowed[last_marker] = F.lead(_IS_SEED, default=True).over(lane.ordered)
     summarised = lanes.withColumns(windowed).where(~F.col(_IS_SEED)).drop(SEGMENT, _IS_SEED, _LANE_HASH)
-    return with_computed(summarised, {name: fold.finish(lane, F.col(name)) for name, fold in folds.items()})
+    for name, fold in folds.items():
+        if (summary := fold.finish(lane, F.col(name))) is not None:
+            summarised = with_computed(summarised, {name: summary})
+    return summarised
 
 
 def with_position(rows: DataFrame, segments: Segments, name: str, *, costly_rows: bool = False) -> DataFrame:

@@ -119,7 +119,8 @@ class Segments:
             *leading, last = self.order
             reached = last.reaches(cut[last.name])
             for key in reversed(leading):
-                reached = F.when(cut[key.name].eqNullSafe(F.col(key.name)), reached).otherwise(key.reaches(cut[key.name]))
+                bound = cut[key.name]
+                reached = F.when(bound.eqNullSafe(F.col(key.name)), reached).otherwise(key.reaches(bound))
             return reached
 
         return F.when(self.is_split(), self._segment_after(is_reached)).otherwise(0)

@@ -60,7 +60,8 @@ def score_with_history(
     """
     # On equal `seq` the transaction sorts first, so it does not see that record yet.
     order = ["seq", "is_record"]
-    payments, records = log.withColumn("is_record", F.lit(False)), baselines(changelog).withColumn("is_record", F.lit(True))
+    payments = log.withColumn("is_record", F.lit(False))
+    records = baselines(changelog).withColumn("is_record", F.lit(True))
     segments = Segments.plan(payments.unionByName(records, allowMissingColumns=True), ["account_id"], order)
     merged = valid_transactions(payments).unionByName(records, allowMissingColumns=True)
     carried = with_preceding(merged, segments, {"profile": Latest("profile")}, start=state)

@@ -57,7 +57,7 @@ def settings_sweep(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> Da
     items = list(candidates.items())
     passes = (items[first : first + SETTINGS_PER_PASS] for first in range(0, len(items), SETTINGS_PER_PASS))
     loads = (_alert_loads(log, dict(share)) for share in passes)
-    return reduce(lambda left, right: left.unionByName(right), loads, no_rows(log.sparkSession, ALERT_LOAD))
+    return reduce(DataFrame.unionByName, loads, no_rows(log.sparkSession, ALERT_LOAD))
 
 
 def _alert_loads(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> DataFrame:
@@ -112,7 +112,8 @@ def rule_overlap(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> Data
 def rule_quality(log: DataFrame, labels: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The confusion matrix, precision and recall of each rule, and of `ANY` rule, on the labelled transactions."""
     flags = {reason: F.col(f"{name}_alert") for reason, name in RULE_NAMES.items()}
-    outcomes = judged(detection.flag_transactions(log, settings).select("transaction_id", "seq", *flags.values()), labels)
+    flagged = detection.flag_transactions(log, settings)
+    outcomes = judged(flagged.select("transaction_id", "seq", *flags.values()), labels)
     fraud = F.col("is_fraud")
     lines = [
         {

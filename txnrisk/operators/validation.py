@@ -5,6 +5,7 @@ alert and spoil its account's statistics for good. Every operator over the trans
 """
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def _is_good(field: str) -> Column:
 
 def is_valid() -> Column:
     """Whether the row has every transaction field and a finite amount."""
-    return reduce(lambda left, right: left & right, map(_is_good, TRANSACTION.names))
+    return reduce(and_, map(_is_good, TRANSACTION.names))
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:

@@ -91,6 +91,12 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.evidence(read_table(spark, data_dir, "stored_alerts"), read_table(spark, data_dir, "txn_log"))
 
 
+def alert_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerted transactions that still await a verdict, those with the most money at risk first."""
+    tables = (read_table(spark, data_dir, name) for name in ("stored_alerts", "txn_log", "txn_labels"))
+    return investigation.review_queue(*tables)
+
+
 def merchant_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each merchant's payments draw alerts."""
     log, alerts = read_table(spark, data_dir, "txn_log"), read_table(spark, data_dir, "stored_alerts")
@@ -106,7 +112,8 @@ def alerts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert table without the doubles that reprocessing stored under fresh ids."""
-    return alert_table.remove_duplicates(read_table(spark, data_dir, "stored_alerts"), work_folder(spark, "alert-dedup"))
+    alerts = read_table(spark, data_dir, "stored_alerts")
+    return alert_table.remove_duplicates(alerts, work_folder(spark, "alert-dedup"))
 
 
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

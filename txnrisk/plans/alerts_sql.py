@@ -1,9 +1,9 @@
 """The results over stored alerts in DuckDB SQL."""
 
-from txnrisk.plans.detection_sql import ALERTS, SIGNALS, VALID
+from txnrisk.plans.detection_sql import ALERTS, SIGNALS, VALID, VERDICTS
 
-SEVERITY = """CASE WHEN risk_score >= 0.9::DOUBLE THEN 'risk-critical' WHEN risk_score >= 0.7::DOUBLE THEN 'risk-warning'
-    ELSE 'risk-caution' END AS severity"""
+SEVERITY = """CASE WHEN risk_score >= 0.9::DOUBLE THEN 'risk-critical'
+    WHEN risk_score >= 0.7::DOUBLE THEN 'risk-warning' ELSE 'risk-caution' END AS severity"""
 
 _RISK_LABEL = "round(risk_score * 100)::BIGINT || '%' AS risk_label"
 
@@ -108,6 +108,13 @@ SELECT alert_id, reason, risk_score, seq AS txn_seq, amount, merchant, country,
     last_country AS previous_country, last_ts AS previous_ts
 FROM stored_alerts LEFT JOIN (SELECT * FROM signals SEMI JOIN firsts USING (seq)) USING (transaction_id)"""
 
+REVIEW_QUEUE = f"""
+WITH {VALID}, {VERDICTS},
+alerted AS (SELECT transaction_id, count(*) AS alert_count, max(risk_score) AS max_risk FROM stored_alerts GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY max_risk * abs(amount) DESC, transaction_id) AS queue_position,
+    transaction_id, account_id, amount, alert_count, max_risk, max_risk * abs(amount) AS exposure
+FROM alerted JOIN firsts USING (transaction_id) ANTI JOIN verdicts USING (transaction_id)"""
+
 MERCHANT_ALERT_RATES = f"""
 WITH {VALID}
 SELECT lower(trim(merchant, ' ')) AS merchant_key, count(*) AS txn_count, count(DISTINCT account_id) AS account_count,

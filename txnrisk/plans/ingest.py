@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.jobs import ingest
-from txnrisk.operators import detection, profiles, supplied
-from txnrisk.schemas import ALERT, PROFILE, TRANSACTION
-from txnrisk.session import work_folder
+from txnrisk.operators import delivery, detection, profiles, supplied
+from txnrisk.schemas import ALERT, PROFILE, SEQUENCED_TRANSACTION, TRANSACTION
+from txnrisk.session import checkpointed, run_together, work_folder
 from txnrisk.sources import records
 from txnrisk.sources.outputs import publish
 from txnrisk.sources.tables import read_table
@@ -69,7 +69,33 @@ def profile_records_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_topic_table(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """An environment's raw profile topic as a table: the last readable record per key, unless it has no value."""
     raw = records.of_topic(read_table(spark, data_dir, "topic_records"), records.PROFILES_TOPIC, environment)
-    return supplied.current_profiles(records.as_profile_log(records.decode_records(raw, records.PROFILE_RECORD)))
+    return supplied.current_profiles(records.as_profile_log(raw))
+
+
+def score_with_profile_topic(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
+    """The amount and travel rules on a raw transaction topic, against the profile topic as it stood at each record."""
+    raw = read_table(spark, data_dir, "topic_records")
+    log = records.as_transaction_log(records.of_topic(raw, records.TRANSACTIONS_TOPIC, environment))
+    changelog = records.as_profile_log(records.of_topic(raw, records.PROFILES_TOPIC, environment))
+    decoded = run_together(
+        spark, lambda: checkpointed(log.select(SEQUENCED_TRANSACTION.names)), lambda: checkpointed(changelog)
+    )
+    return supplied.score_with_history(*decoded)
+
+
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records counted per topic, decoding status and schema version."""
+    return delivery.topic_health(read_table(spark, data_dir, "topic_records"))
+
+
+def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that arrived more than once, marked where the copies differ in amount or account."""
+    return delivery.resent_transactions(read_table(spark, data_dir, "txn_log"))
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dashboard connection received from the live feed, how much of it was broken or repeated, how late."""
+    return delivery.feed_delivery(read_table(spark, data_dir, "feed_events"))
 
 
 def feed_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,3 +18,12 @@ FROM (
 )"""
 
 VALID_TRANSACTIONS = f"WITH {VALID} SELECT * EXCLUDE (log_partition, record_ts) FROM valid"
+
+RESENT_TRANSACTIONS = f"""
+WITH {VALID}
+SELECT transaction_id, count(*) AS copies, min(seq) AS first_seq,
+    epoch_ms(max(record_ts)) - epoch_ms(min(record_ts)) AS span_ms, first(amount ORDER BY seq) AS first_amount,
+    count(DISTINCT amount) > 1 AS amount_differs, count(DISTINCT account_id) > 1 AS account_differs
+FROM valid
+GROUP BY transaction_id
+HAVING copies > 1"""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.deployment import Deployment
 from txnrisk.jobs import evaluation
-from txnrisk.models import anomaly, calibration, rule_mining
+from txnrisk.models import anomaly, calibration, drift, rule_mining
 from txnrisk.models.features import transaction_facts
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators import network
-from txnrisk.session import work_folder
+from txnrisk.session import run_together, work_folder
 from txnrisk.sources.replay import Replay
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import serving
@@ -40,8 +40,11 @@ def fraud_model_scores_stream(spark: SparkSession, data_dir: str, cutoff: dateti
     """Train and save a model, then serve it on the transaction stream; returns the written scores."""
     log, labels = _log_and_labels(spark, data_dir)
     deployment = Deployment.scratch(spark, "serving")
-    model = evaluation.train_model(log, labels, deployment, cutoff, _version(cutoff))
-    replay = Replay(deployment.path("replay"), [log])
+    model, replay = run_together(
+        spark,
+        lambda: evaluation.train_model(log, labels, deployment, cutoff, _version(cutoff)),
+        lambda: Replay(deployment.path("replay"), [log]),
+    )
     replay.feed(*serving.model_server(*replay.streams, deployment, model.version, cutoff))
     return serving.score_log(deployment).read()
 
@@ -53,6 +56,11 @@ def fraud_score_explanations(spark: SparkSession, data_dir: str, cutoff: datetim
     return model.explain(transaction_facts(log).where(F.col("ts") >= F.lit(cutoff)))
 
 
+def model_feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+    """How far each input of the fraud model has shifted since the training period."""
+    return drift.feature_drift(transaction_facts(read_table(spark, data_dir, "txn_log")), cutoff)
+
+
 def anomaly_scores_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions scored by how unusual their amount, pace and place are together, the top 3% flagged."""
     return anomaly.anomaly_scores(read_table(spark, data_dir, "txn_log"))
@@ -65,7 +73,8 @@ def rule_discovery(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINI
 
 def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule's risk score means as a probability of fraud."""
-    return calibration.calibrate(read_table(spark, data_dir, "stored_alerts"), read_table(spark, data_dir, "txn_labels"))
+    alerts, labels = read_table(spark, data_dir, "stored_alerts"), read_table(spark, data_dir, "txn_labels")
+    return calibration.calibrate(alerts, labels)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from txnrisk.plans.detection import FINDING
 from txnrisk.schemas import SEQUENCED_PROFILE
 from txnrisk.session import run_together
 from txnrisk.sources.outputs import publish
-from txnrisk.sources.records import TRANSACTIONS_TOPIC, of_topic
+from txnrisk.sources.records import ALERTS_TOPIC, TRANSACTIONS_TOPIC, of_topic
 from txnrisk.sources.replay import Replay, consecutive_ranges
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import alerts, detector, enrichment, monitor, supplied
@@ -34,6 +34,12 @@ def _rehearsal(spark: SparkSession, data_dir: str, name: str, *tables: str) -> t
     return deployment, Replay(deployment.path("replay"), [read_table(spark, data_dir, table) for table in tables])
 
 
+def _topic_replay(data_dir: str, deployment: Deployment, kind: str, environment: str) -> Replay:
+    """A replay of one topic, as a subscription to it would deliver."""
+    topic = of_topic(read_table(deployment.spark, data_dir, "topic_records"), kind, environment)
+    return Replay(deployment.environment(environment).path("replay"), [topic])
+
+
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile per account and raise alerts as payments arrive; returns the written alerts."""
     deployment, replay = _rehearsal(spark, data_dir, "detector", "txn_log")
@@ -53,15 +59,17 @@ def detect_fraud_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the older half of the log in batch, then go live from that state; returns the one alert log."""
     deployment = Deployment.scratch(spark, "handover")
     older, newer = consecutive_ranges(read_table(spark, data_dir, "txn_log"), 2)
-    detect_load(older, "backfill", deployment)
-    replay = Replay(deployment.path("replay"), [newer])
+    replay, _ = run_together(
+        spark, lambda: Replay(deployment.path("replay"), [newer]), lambda: detect_load(older, "backfill", deployment)
+    )
     replay.feed(detector.detector(*replay.streams, deployment, initial_state=account_state(deployment).read()))
     return deployment.alert_log.read().drop("record_ts")
 
 
 def records_to_dashboard_stream(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """Decode raw records, detect fraud and store the alerts; returns the stored table's statistics per reason."""
-    deployment, replay = _rehearsal(spark, data_dir, "monitor", "topic_records")
+    deployment = Deployment.scratch(spark, "monitor")
+    replay = _topic_replay(data_dir, deployment, TRANSACTIONS_TOPIC, environment)
     replay.feed(*monitor.monitor(*replay.streams, deployment, environment))
     return reason_summary(deployment.environment(environment).alert_table.read())
 
@@ -69,11 +77,9 @@ def records_to_dashboard_stream(spark: SparkSession, data_dir: str, environment:
 def isolated_environments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detectors of production and staging side by side, sharing nothing; returns each one's accounts."""
     deployment = Deployment.scratch(spark, "environments")
-    records = read_table(spark, data_dir, "topic_records")
 
     def run(environment: str) -> None:
-        topic = of_topic(records, TRANSACTIONS_TOPIC, environment)
-        replay = Replay(deployment.environment(environment).path("replay"), [topic])
+        replay = _topic_replay(data_dir, deployment, TRANSACTIONS_TOPIC, environment)
         replay.feed(monitor.record_detector(*replay.streams, deployment, environment))
 
     def status(environment: str) -> DataFrame:
@@ -81,7 +87,7 @@ def isolated_environments_stream(spark: SparkSession, data_dir: str) -> DataFram
         return accounts.select(F.lit(environment).alias("environment"), "*")
 
     run_together(spark, *(partial(run, environment) for environment in ENVIRONMENTS))
-    both = reduce(lambda left, right: left.unionByName(right), map(status, ENVIRONMENTS))
+    both = reduce(DataFrame.unionByName, map(status, ENVIRONMENTS))
     return both.drop("profile_updates", "stddev", "last_country")
 
 
@@ -138,6 +144,14 @@ def alert_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def alert_topic_consumer_stream(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
+    """Decode an environment's raw alert topic into an empty alert table and on to the feed; returns the table."""
+    deployment = Deployment.scratch(spark, "record-consumer")
+    replay = _topic_replay(data_dir, deployment, ALERTS_TOPIC, environment)
+    replay.feed(monitor.record_consumer(*replay.streams, deployment, environment))
+    return deployment.environment(environment).alert_table.read()
+
+
 def alert_feed_stream(spark: SparkSession, data_dir: str, connected_at: datetime = CONNECTED_AT) -> DataFrame:
     """Push alerts to a subscriber as JSON events, without those from before it connected; returns the events."""
     deployment, replay = _rehearsal(spark, data_dir, "feed", "alert_log")

@@ -18,7 +18,9 @@ def inject_anomalies(spark: SparkSession, data_dir: str, settings: InjectionSett
     return publish(altered, work_folder(spark, "injected"))
 
 
-def injection_backtest(spark: SparkSession, data_dir: str, settings: InjectionSettings = DEFAULT_INJECTION) -> DataFrame:
+def injection_backtest(
+    spark: SparkSession, data_dir: str, settings: InjectionSettings = DEFAULT_INJECTION
+) -> DataFrame:
     """Plant anomalies and run the rules on the altered history; returns each row with its marks and alerts."""
     return run_backtest(read_table(spark, data_dir, "txn_log"), work_folder(spark, "backtest"), settings)
 

@@ -12,13 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Long-running jobs checkpoint in every micro-batch; let Spark drop the checkpoints that nothing refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches rebuild the same plans. These keep that cheap, and keep their generated code compiled.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     app_name: str = "txnrisk", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session in UTC. Cluster sizing is left to `spark-submit` or `settings`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    """A session with `SESSION_DEFAULTS`, on which no result depends. Sizing is left to `spark-submit` or `settings`."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

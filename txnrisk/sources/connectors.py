@@ -45,7 +45,8 @@ def to_kafka_rows(records: DataFrame, topic: str) -> DataFrame:
 
 def send_records(records: DataFrame, servers: str, topic: str, **options: str) -> None:
     """Send encoded records to a topic, at least once."""
-    to_kafka_rows(records, topic).write.format("kafka").options(**{"kafka.bootstrap.servers": servers, **options}).save()
+    settings = {"kafka.bootstrap.servers": servers, **options}
+    to_kafka_rows(records, topic).write.format("kafka").options(**settings).save()
 
 
 def read_alert_database(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:

@@ -58,12 +58,19 @@ ALERT_RECORD = RecordType(
         Field("detected_at", "timestamp"),
     ),
 )
+RECORD_TYPES = {TRANSACTIONS_TOPIC: TRANSACTION_RECORD, PROFILES_TOPIC: PROFILE_RECORD, ALERTS_TOPIC: ALERT_RECORD}
+
+
+def topic_name(kind: str, environment: str) -> str:
+    """The topic that carries one kind of record in one environment."""
+    return f"{kind}-{environment}"
 
 
 def of_topic(records: DataFrame, kind: str, environment: str | None = None) -> DataFrame:
     """The records of one kind of topic, in one environment or in all."""
-    topic = F.col("topic")
-    return records.where(topic.startswith(f"{kind}-") if environment is None else topic == f"{kind}-{environment}")
+    if environment is None:
+        return records.where(F.col("topic").startswith(topic_name(kind, "")))
+    return records.where(F.col("topic") == topic_name(kind, environment))
 
 
 def decode_records(records: DataFrame, record_type: RecordType) -> DataFrame:
@@ -107,8 +114,9 @@ def as_transaction_log(records: DataFrame) -> DataFrame:
     return log.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("record_key", "schema_id")
 
 
-def as_profile_log(decoded: DataFrame) -> DataFrame:
-    """Decoded profile records as a changelog by record key, in which a record without a value is a delete."""
+def as_profile_log(records: DataFrame) -> DataFrame:
+    """The readable profile records as a changelog by record key, in which a record without a value is a delete."""
+    decoded = decode_records(records, PROFILE_RECORD)
     usable = decoded.where(F.col("status").isin(OK, NO_VALUE) & F.isnotnull("record_key"))
     keyed = usable.withColumns({"account_id": F.col("record_key"), "is_deleted": F.col("status") == NO_VALUE})
     return keyed.select(PROFILE_LOG.names)

@@ -75,7 +75,7 @@ def consecutive_ranges(log: DataFrame, ranges: int) -> list[DataFrame]:
 
 def _range_cuts(columns: Sequence[DataFrame], ranges: int) -> list[int]:
     """Values that cut single-column tables, taken together, into about equal `ranges`. Each ends its range."""
-    values = reduce(lambda left, right: left.union(right), columns).toDF("value")
+    values = reduce(DataFrame.union, columns).toDF("value")
     if ranges < 2:
         return []
     quantiles = F.percentile_approx("value", [number / ranges for number in range(1, ranges)], 50 * ranges)

@@ -22,21 +22,25 @@ COUNTED_STATE = record(alert_id=STRING, seq=LONG, reason=STRING, severity=STRING
 LIVE_COUNT = record(reason=STRING, severity=STRING, alert_count=LONG, share=DOUBLE)
 
 
-def consumer(alerts: DataFrame, table: KeyedTable, deployment: Deployment, name: str = "consumer") -> DataStreamWriter:
-    """Save each alert into an alert table by its id, and only then pass it on to the deployment's feed.
+def store_alerts(records: DataFrame, table: KeyedTable, deployment: Deployment, label: str) -> None:
+    """Save alert records into an alert table by id, and only then pass them on to the deployment's feed."""
+    table.upsert(latest_versions(records), label)
+    deployment.feed.append(to_events(records), label)
+
 
-    Progress belongs to the consumer's `name`; a new name starts from the earliest record.
-    """
+def consumer(alerts: DataFrame, table: KeyedTable, deployment: Deployment, name: str = "consumer") -> DataStreamWriter:
+    """Run `store_alerts` on a stream. Progress belongs to the `name`; a new name starts from the earliest record."""
 
     def step(records: DataFrame, label: str) -> None:
         with cached(records):
-            table.upsert(latest_versions(records), label)
-            deployment.feed.append(to_events(records), label)
+            store_alerts(records, table, deployment, label)
 
     return for_each_batch(alerts, deployment.progress(f"consumers/{name}"), step)
 
 
-def subscription(alerts: DataFrame, deployment: Deployment, subscriber: str, connected_at: datetime) -> DataStreamWriter:
+def subscription(
+    alerts: DataFrame, deployment: Deployment, subscriber: str, connected_at: datetime
+) -> DataStreamWriter:
     """Send a subscriber the alerts published from `connected_at` on, as JSON events. Repeats are sent again."""
     events = to_events(alerts.where(F.col("record_ts") >= F.lit(connected_at)))
     return events.writeStream.format("parquet").options(
@@ -103,7 +107,9 @@ def notification_log(deployment: Deployment) -> Journal:
     return Journal(deployment.spark, deployment.path("notifications"), cooldown.NOTIFICATION)
 
 
-def notifier(alerts: DataFrame, deployment: Deployment, pause_minutes: int = cooldown.PAUSE_MINUTES) -> DataStreamWriter:
+def notifier(
+    alerts: DataFrame, deployment: Deployment, pause_minutes: int = cooldown.PAUSE_MINUTES
+) -> DataStreamWriter:
     """Notify at most once per pause for each account and reason, saying how many alerts were held back."""
 
     def step(batch: StatefulBatch) -> None:

@@ -1,4 +1,4 @@
-"""The whole monitor of one environment, from raw broker records to the alert table."""
+"""The monitor of one environment on a broker: from raw records to the alert table, and its results back to records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.config import DEFAULT_RULES, RuleSettings
 from txnrisk.deployment import Deployment
+from txnrisk.functions.times import now
 from txnrisk.operators.alert_stats import counts_per_rule
-from txnrisk.sources.records import TRANSACTIONS_TOPIC, as_transaction_log, of_topic
-from txnrisk.streaming.alerts import consumer
+from txnrisk.schemas import TOPIC_RECORD
+from txnrisk.session import cached, run_together
+from txnrisk.sources.connectors import send_records
+from txnrisk.sources.outputs import Journal
+from txnrisk.sources.records import (
+    ALERT_RECORD,
+    ALERTS_TOPIC,
+    OK,
+    PROFILES_TOPIC,
+    RECORD_TYPES,
+    TRANSACTIONS_TOPIC,
+    as_transaction_log,
+    decode_records,
+    encode_records,
+    of_topic,
+    topic_name,
+)
+from txnrisk.streaming.alerts import consumer, store_alerts
+from txnrisk.streaming.batches import for_each_batch
 from txnrisk.streaming.detector import detector
 
 
@@ -29,9 +47,53 @@ def monitor(
     return [record_detector(records, deployment, environment, settings), storing]
 
 
+def topic_log(deployment: Deployment, kind: str, environment: str) -> Journal:
+    """The files that stand in for a topic where there is no broker."""
+    return Journal(deployment.spark, deployment.path(f"topics/{topic_name(kind, environment)}"), TOPIC_RECORD)
+
+
+def relays(deployment: Deployment, environment: str, brokers: str | None = None) -> list[DataStreamWriter]:
+    """Publish an environment's profile changelog and alert log as binary records, to `brokers` or to `topic_log`s."""
+    own = deployment.environment(environment)
+
+    def relay(kind: str, log: Journal) -> DataStreamWriter:
+        topic = topic_name(kind, environment)
+
+        def step(rows: DataFrame, label: str) -> None:
+            encoded = encode_records(rows, RECORD_TYPES[kind])
+            if brokers:
+                send_records(encoded, brokers, topic)
+            else:
+                stamped = encoded.withColumns({"topic": F.lit(topic), "record_ts": now()})
+                topic_log(deployment, kind, environment).append(stamped, label)
+
+        return for_each_batch(log.stream(), own.progress(f"relays/{kind}"), step)
+
+    return [relay(PROFILES_TOPIC, own.profile_changelog), relay(ALERTS_TOPIC, own.alert_log)]
+
+
+def record_consumer(records: DataFrame, deployment: Deployment, environment: str) -> DataStreamWriter:
+    """Store the alerts of an environment's alert topic, whoever raised them. Unreadable records are quarantined."""
+    own = deployment.environment(environment)
+    is_readable = F.col("status") == OK
+
+    def step(decoded: DataFrame, label: str) -> None:
+        with cached(decoded):
+            unreadable = decoded.where(~is_readable).select(*records.columns, "status")
+            run_together(
+                decoded.sparkSession,
+                lambda: store_alerts(decoded.where(is_readable), own.alert_table, own, label),
+                lambda: own.quarantine("record_consumer", unreadable, label),
+            )
+
+    alerts = decode_records(of_topic(records, ALERTS_TOPIC, environment), ALERT_RECORD)
+    return for_each_batch(alerts, own.progress("record_consumer"), step)
+
+
 def account_status(deployment: Deployment) -> DataFrame:
     """What a detector has written about each account: its updates, its latest profile and its alerts per rule."""
     latest = (F.max_by(name, "seq").alias(name) for name in ("txn_count", "avg_amount", "stddev", "last_country"))
-    profiles = deployment.profile_changelog.read().groupBy("account_id").agg(F.count("*").alias("profile_updates"), *latest)
+    updates = deployment.profile_changelog.read()
+    profiles = updates.groupBy("account_id").agg(F.count("*").alias("profile_updates"), *latest)
     alerts = deployment.alert_log.read().groupBy("account_id").agg(*counts_per_rule())
     return profiles.join(alerts, "account_id", "left").fillna(0, alerts.drop("account_id").columns)
