@@ -3,6 +3,7 @@
 import os
 import statistics
 from collections import Counter, defaultdict
+from itertools import chain
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from txnrisk.operators.profiles import profile_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.plans import live, live_sql
 from txnrisk.schemas import ALERT, ALERT_LOG, TXN_LOG
+from txnrisk.session import shared_folder
 from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 from txnrisk.sources.replay import Replay, drain
@@ -34,8 +36,8 @@ def land(folder: Path, rows: list[dict], schema) -> None:
     (folder / "_landing").rename(folder / f"{number}.parquet")
 
 
-def replay_of(spark, data_dir, table, tmp_path) -> Replay:
-    return Replay(str(tmp_path / "replay"), [read_table(spark, data_dir, table)])
+def replay_of(spark, data_dir, table) -> Replay:
+    return Replay(read_table(spark, data_dir, table))
 
 
 def fail_once(monkeypatch, output_type, method: str, path_end: str, after_writing: bool) -> None:
@@ -80,10 +82,10 @@ def test_one_run_over_many_micro_batches_equals_a_sequential_run(spark, odd_dir,
     ids=["before the alerts", "before the state", "after the state"],
 )
 def test_a_crashed_detector_resumes_without_loss_or_duplicates(
-    spark, odd_dir, fine_grained, deployment, tmp_path, monkeypatch, write, after_writing
+    spark, odd_dir, fine_grained, deployment, monkeypatch, write, after_writing
 ):
     monkeypatch.setattr(outputs, "MAX_PENDING_UPSERTS", 2)
-    replay = replay_of(spark, odd_dir, "txn_log", tmp_path)
+    replay = replay_of(spark, odd_dir, "txn_log")
     replay.feed(detector.detector(*replay.streams, deployment), up_to=0.4)
     fail_once(monkeypatch, *write, after_writing)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -111,9 +113,9 @@ def test_a_crashed_detector_resumes_without_loss_or_duplicates(
     ids=["deduplicator", "window_counter", "counter", "notifier"],
 )
 def test_a_retried_batch_counts_once(
-    spark, odd_dir, deployment, tmp_path, monkeypatch, table, job, output, method, sql
+    spark, odd_dir, deployment, monkeypatch, table, job, output, method, sql
 ):
-    replay, written = replay_of(spark, odd_dir, table, tmp_path), output(deployment)
+    replay, written = replay_of(spark, odd_dir, table), output(deployment)
     fail_once(monkeypatch, type(written), method, written.path, after_writing=True)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         replay.feed(job(*replay.streams, deployment))
@@ -121,9 +123,24 @@ def test_a_retried_batch_counts_once(
     assert_matches_sql(written.read(), odd_dir, sql)
 
 
-def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, tmp_path, monkeypatch):
+def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_dir, fine_grained, tmp_path):
+    shared, delivered = Path(shared_folder(spark).removeprefix("file:")), []
+    before = set(shared.glob("txnrisk/*"))
+
+    def note(rows, _):
+        delivered.append(sorted(row["seq"] for row in rows_of(rows)))
+
+    with replay_of(spark, odd_dir, "alert_log") as replay:
+        assert len(set(shared.glob("txnrisk/*")) - before) == 1
+        replay.feed(batches.for_each_batch(*replay.streams, str(tmp_path), note))
+    assert set(shared.glob("txnrisk/*")) == before
+    assert len(delivered) == 3
+    assert list(chain(*delivered)) == [row["seq"] for row in table_rows(odd_dir, "alert_log")]
+
+
+def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatch):
     logs = [read_table(spark, odd_dir, table) for table in ("alert_log", "txn_log")]
-    replay = Replay(str(tmp_path / "replay"), logs, order=F.unix_millis("record_ts"))
+    replay = Replay(*logs, order=F.unix_millis("record_ts"))
     fail_once(monkeypatch, Journal, "append", "enriched_alerts", after_writing=True)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         replay.feed(enrichment.enricher(*replay.streams, deployment))
@@ -215,8 +232,8 @@ def test_the_alert_topic_is_stored_by_id(spark, data_dir):
     assert_same_rows(live.alert_topic_consumer_stream(spark, data_dir), list(table.values()))
 
 
-def test_unreadable_alert_records_are_set_aside_and_the_rest_reach_the_feed(spark, odd_dir, deployment, tmp_path):
-    replay = replay_of(spark, odd_dir, "topic_records", tmp_path)
+def test_unreadable_alert_records_are_set_aside_and_the_rest_reach_the_feed(spark, odd_dir, deployment):
+    replay = replay_of(spark, odd_dir, "topic_records")
     replay.feed(monitor.record_consumer(*replay.streams, deployment, "staging"))
     records = [row for row in table_rows(odd_dir, "topic_records") if row["topic"] == "alerts-staging"]
     unreadable = [row for row in records if sequential.decode(row["payload"], 4)["status"] != "ok"]
@@ -242,8 +259,8 @@ def test_environments_have_unrelated_histories(spark, data_dir):
     assert_same_rows(live.isolated_environments_stream(spark, data_dir), expected)
 
 
-def test_one_environment_runs_on_while_the_other_is_stopped(spark, odd_dir, deployment, tmp_path):
-    replay, records = replay_of(spark, odd_dir, "topic_records", tmp_path), table_rows(odd_dir, "topic_records")
+def test_one_environment_runs_on_while_the_other_is_stopped(spark, odd_dir, deployment):
+    replay, records = replay_of(spark, odd_dir, "topic_records"), table_rows(odd_dir, "topic_records")
     prod, staging = (monitor.record_detector(*replay.streams, deployment, name) for name in live.ENVIRONMENTS)
     replay.feed(prod, staging, up_to=0.5)
     paused = deployment.environment("staging")

@@ -30,31 +30,30 @@ def rolling_zscores(log: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame:
     tail of the previous block plus the head of its own, and each of the two is a plain running summary.
     """
     span_ms = hours * HOUR_MS
-    block = period_start_ms("ts", span_ms)
+    block, is_echo, row_count = period_start_ms("ts", span_ms), F.col("is_echo"), log.count()
 
     def placed(rows: DataFrame) -> DataFrame:
         offset = F.unix_millis("ts") - block
         return rows.select("account_id", "seq", "amount", block.alias("block"), offset.alias("offset"))
 
-    def with_echoes(rows: DataFrame) -> DataFrame:
-        """Each row, and its echo at the same offset of the next block."""
-        both = rows.withColumn("is_echo", F.explode(F.lit([False, True])))
-        return both.withColumn("block", F.col("block") + F.col("is_echo").cast("long") * span_ms)
-
-    keys, row_count = ["account_id", "block"], log.count()
-    backwards = [SortKey("offset", descending=True), SortKey("is_echo", descending=True), "seq"]
-    tails = with_preceding(
-        with_echoes(placed(valid_transactions(log))),
-        Segments.plan(with_echoes(placed(log)), keys, backwards, 2 * row_count),
-        {"tail": Moments(F.when(F.col("is_echo"), F.col("amount")))},
-    )
-    heads = with_preceding(
-        tails.where(~F.col("is_echo")),
-        Segments.plan(placed(log), keys, ["offset"], row_count),
-        {"head": Moments("amount")},
-        exclude_ties=True,
-        costly_rows=True,
-    )
+    def with_part(rows: DataFrame, name: str, backwards: bool) -> DataFrame:
+        """Summarise the block's amounts before each row's offset or, backwards, the previous block's from it on.
+
+        Amounts count through an echo of their row. Its place in the order settles ties, so even those can be split.
+        """
+
+        def with_echoes(originals: DataFrame) -> DataFrame:
+            both = originals.withColumn("is_echo", F.explode(F.lit([False, True])))
+            return both.withColumn("block", F.col("block") + is_echo.cast("long") * span_ms) if backwards else both
+
+        order = [SortKey("offset", descending=backwards), SortKey("is_echo", descending=backwards), "seq"]
+        segments = Segments.plan(with_echoes(placed(log)), ["account_id", "block"], order, 2 * row_count)
+        folds = {name: Moments(F.when(is_echo, F.col("amount")))}
+        summarised = with_preceding(with_echoes(rows), segments, folds).where(~is_echo).drop("is_echo")
+        return checkpointed(summarised) if backwards and segments.cuts else summarised
+
+    tails = with_part(placed(valid_transactions(log)), "tail", backwards=True)
+    heads = with_part(tails, "head", backwards=False)
     baseline = F.col("baseline")
     return heads.withColumn("baseline", moments.merge(F.col("tail"), F.col("head"))).select(
         "seq",

@@ -29,7 +29,6 @@ def with_preceding(
     folds: Mapping[str, Fold],
     *,
     start: DataFrame | None = None,
-    exclude_ties: bool = False,
     last_marker: str | None = None,
     costly_rows: bool = False,
 ) -> DataFrame:
@@ -40,8 +39,6 @@ def with_preceding(
         segments: their keys and sort order.
         folds: the summaries to compute, by name of the new column.
         start: at most one row per key, with the fold columns summarising what came before all of `rows`.
-        exclude_ties: hide rows that tie in the sort order from each other. The order must then be one ascending
-            integer column without nulls.
         last_marker: name of a boolean column to add, true on the last row of each segment.
         costly_rows: checkpoint `rows` if they have to be read twice, which is the case when a key is split.
     """
@@ -55,7 +52,7 @@ def with_preceding(
     # Ids tend to share their first bytes. Sorting by a hash first lets Spark settle most comparisons on one number.
     spread_by = segments.spread_by() or [SEGMENT]
     lanes = lanes.repartition(*spread_by).withColumn(_LANE_HASH, F.xxhash64(*spread_by))
-    lane = _lane([_LANE_HASH, *spread_by], segments, seeds is not None, exclude_ties)
+    lane = _lane([_LANE_HASH, *spread_by], segments, has_seeds=seeds is not None)
 
     windowed = {name: fold.before(lane, F.col(name)) for name, fold in folds.items()}
     if last_marker:
@@ -74,17 +71,10 @@ def with_position(rows: DataFrame, segments: Segments, name: str, *, costly_rows
     return counted.withColumn(name, counter.after(F.col(name)))
 
 
-def _lane(partition: list[str], segments: Segments, has_seeds: bool, exclude_ties: bool) -> Lane:
-    """A lane in which the seed comes first. A seed has no sort values, which in a range frame puts it there."""
-    window, is_seed = Window.partitionBy(*partition), F.col(_IS_SEED)
-    if exclude_ties:
-        ordered = window.orderBy(*(F.asc_nulls_first(key.name) for key in segments.order))
-        earlier = ordered.rangeBetween(Window.unboundedPreceding, -1)
-    else:
-        seed_first = [is_seed.desc()] if has_seeds else []
-        ordered = window.orderBy(*seed_first, *(key.column() for key in segments.order))
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return Lane(ordered, earlier, is_seed if has_seeds else None)
+def _lane(partition: list[str], segments: Segments, has_seeds: bool) -> Lane:
+    seed_first = [F.desc(_IS_SEED)] if has_seeds else []
+    ordered = Window.partitionBy(*partition).orderBy(*seed_first, *(key.column() for key in segments.order))
+    return Lane(ordered, ordered.rowsBetween(Window.unboundedPreceding, -1), F.col(_IS_SEED) if has_seeds else None)
 
 
 def _seeds(rows: DataFrame, segments: Segments, folds: Mapping[str, Fold], start: DataFrame | None) -> DataFrame | None:

@@ -41,11 +41,10 @@ def fraud_model_scores_stream(spark: SparkSession, data_dir: str, cutoff: dateti
     log, labels = _log_and_labels(spark, data_dir)
     deployment = Deployment.scratch(spark, "serving")
     model, replay = run_together(
-        spark,
-        lambda: evaluation.train_model(log, labels, deployment, cutoff, _version(cutoff)),
-        lambda: Replay(deployment.path("replay"), [log]),
+        spark, lambda: evaluation.train_model(log, labels, deployment, cutoff, _version(cutoff)), lambda: Replay(log)
     )
-    replay.feed(*serving.model_server(*replay.streams, deployment, model.version, cutoff))
+    with replay:
+        replay.feed(*serving.model_server(*replay.streams, deployment, model.version, cutoff))
     return serving.score_log(deployment).read()
 
 

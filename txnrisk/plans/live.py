@@ -28,30 +28,30 @@ SUBSCRIBER = "dashboard"
 CONNECTED_AT = datetime(2026, 3, 16, tzinfo=UTC)
 
 
-def _rehearsal(spark: SparkSession, data_dir: str, name: str, *tables: str) -> tuple[Deployment, Replay]:
-    """A new deployment, and a replay of some tables in `seq` order."""
-    deployment = Deployment.scratch(spark, name)
-    return deployment, Replay(deployment.path("replay"), [read_table(spark, data_dir, table) for table in tables])
+def _replay(spark: SparkSession, data_dir: str, *tables: str) -> Replay:
+    """A replay of some tables in `seq` order."""
+    return Replay(*(read_table(spark, data_dir, table) for table in tables))
 
 
-def _topic_replay(data_dir: str, deployment: Deployment, kind: str, environment: str) -> Replay:
+def _topic_replay(spark: SparkSession, data_dir: str, kind: str, environment: str) -> Replay:
     """A replay of one topic, as a subscription to it would deliver."""
-    topic = of_topic(read_table(deployment.spark, data_dir, "topic_records"), kind, environment)
-    return Replay(deployment.environment(environment).path("replay"), [topic])
+    return Replay(of_topic(read_table(spark, data_dir, "topic_records"), kind, environment))
 
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile per account and raise alerts as payments arrive; returns the written alerts."""
-    deployment, replay = _rehearsal(spark, data_dir, "detector", "txn_log")
-    replay.feed(detector.detector(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "detector")
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(detector.detector(*replay.streams, deployment))
     return deployment.alert_log.read().drop("record_ts")
 
 
 def detect_fraud_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the detector halfway and let a new one take over; returns what the two wrote about each account."""
-    deployment, replay = _rehearsal(spark, data_dir, "restart", "txn_log")
-    replay.feed(detector.detector(*replay.streams, deployment), up_to=0.5)
-    replay.feed(detector.detector(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "restart")
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(detector.detector(*replay.streams, deployment), up_to=0.5)
+        replay.feed(detector.detector(*replay.streams, deployment))
     return monitor.account_status(deployment)
 
 
@@ -59,18 +59,17 @@ def detect_fraud_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the older half of the log in batch, then go live from that state; returns the one alert log."""
     deployment = Deployment.scratch(spark, "handover")
     older, newer = consecutive_ranges(read_table(spark, data_dir, "txn_log"), 2)
-    replay, _ = run_together(
-        spark, lambda: Replay(deployment.path("replay"), [newer]), lambda: detect_load(older, "backfill", deployment)
-    )
-    replay.feed(detector.detector(*replay.streams, deployment, initial_state=account_state(deployment).read()))
+    replay, _ = run_together(spark, lambda: Replay(newer), lambda: detect_load(older, "backfill", deployment))
+    with replay:
+        replay.feed(detector.detector(*replay.streams, deployment, initial_state=account_state(deployment).read()))
     return deployment.alert_log.read().drop("record_ts")
 
 
 def records_to_dashboard_stream(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """Decode raw records, detect fraud and store the alerts; returns the stored table's statistics per reason."""
     deployment = Deployment.scratch(spark, "monitor")
-    replay = _topic_replay(data_dir, deployment, TRANSACTIONS_TOPIC, environment)
-    replay.feed(*monitor.monitor(*replay.streams, deployment, environment))
+    with _topic_replay(spark, data_dir, TRANSACTIONS_TOPIC, environment) as replay:
+        replay.feed(*monitor.monitor(*replay.streams, deployment, environment))
     return reason_summary(deployment.environment(environment).alert_table.read())
 
 
@@ -79,8 +78,8 @@ def isolated_environments_stream(spark: SparkSession, data_dir: str) -> DataFram
     deployment = Deployment.scratch(spark, "environments")
 
     def run(environment: str) -> None:
-        replay = _topic_replay(data_dir, deployment, TRANSACTIONS_TOPIC, environment)
-        replay.feed(monitor.record_detector(*replay.streams, deployment, environment))
+        with _topic_replay(spark, data_dir, TRANSACTIONS_TOPIC, environment) as replay:
+            replay.feed(monitor.record_detector(*replay.streams, deployment, environment))
 
     def status(environment: str) -> DataFrame:
         accounts = monitor.account_status(deployment.environment(environment))
@@ -93,90 +92,101 @@ def isolated_environments_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def profile_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a never-expiring profile per account and publish every update; returns the changelog."""
-    deployment, replay = _rehearsal(spark, data_dir, "profiler", "txn_log")
-    replay.feed(detector.profiler(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "profiler")
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(detector.profiler(*replay.streams, deployment))
     return deployment.profile_changelog.read()
 
 
 def velocity_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts per account and two-minute window, without grace; returns the final counts."""
-    deployment, replay = _rehearsal(spark, data_dir, "windows", "txn_log")
-    replay.feed(detector.window_counter(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "windows")
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(detector.window_counter(*replay.streams, deployment))
     return detector.window_table(deployment).read()
 
 
 def transaction_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent transactions from the stream; returns the clean log."""
-    deployment, replay = _rehearsal(spark, data_dir, "dedup", "txn_log")
-    replay.feed(detector.deduplicator(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "dedup")
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(detector.deduplicator(*replay.streams, deployment))
     return detector.clean_log(deployment).read()
 
 
 def profile_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current profile table from the live changelog; returns the final table."""
-    deployment, replay = _rehearsal(spark, data_dir, "profile-table", "profile_log")
-    replay.feed(supplied.profile_table_keeper(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "profile-table")
+    with _replay(spark, data_dir, "profile_log") as replay:
+        replay.feed(supplied.profile_table_keeper(*replay.streams, deployment))
     return supplied.profile_table(deployment).read().select(SEQUENCED_PROFILE.names)
 
 
 def score_with_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live transactions against a fixed table of supplied profiles; returns the written alerts."""
-    deployment, replay = _rehearsal(spark, data_dir, "snapshot-scoring", "txn_log")
+    deployment = Deployment.scratch(spark, "snapshot-scoring")
     profiles = publish(current_profiles(read_table(spark, data_dir, "profile_log")), deployment.path("profiles"))
-    replay.feed(supplied.snapshot_scorer(*replay.streams, profiles, deployment))
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(supplied.snapshot_scorer(*replay.streams, profiles, deployment))
     return deployment.alert_log.read().select(*FINDING)
 
 
 def score_with_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live transactions against a profile changelog that is itself live; returns the written alerts."""
-    deployment, replay = _rehearsal(spark, data_dir, "history-scoring", "txn_log", "profile_log")
-    replay.feed(supplied.history_scorer(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "history-scoring")
+    with _replay(spark, data_dir, "txn_log", "profile_log") as replay:
+        replay.feed(supplied.history_scorer(*replay.streams, deployment))
     return supplied.traced_alert_log(deployment).read().select(*FINDING, "profile_seq")
 
 
 def alert_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the alert stream into a copy of the alert table and on to the feed; returns the final table."""
-    deployment, replay = _rehearsal(spark, data_dir, "consumer", "alert_log")
+    deployment = Deployment.scratch(spark, "consumer")
     table = deployment.alert_table
     table.rewrite(read_table(spark, data_dir, "stored_alerts"))
-    replay.feed(alerts.consumer(*replay.streams, table, deployment), up_to=0.5)
-    replay.feed(alerts.consumer(*replay.streams, table, deployment))
+    with _replay(spark, data_dir, "alert_log") as replay:
+        replay.feed(alerts.consumer(*replay.streams, table, deployment), up_to=0.5)
+        replay.feed(alerts.consumer(*replay.streams, table, deployment))
     return table.read()
 
 
 def alert_topic_consumer_stream(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """Decode an environment's raw alert topic into an empty alert table and on to the feed; returns the table."""
     deployment = Deployment.scratch(spark, "record-consumer")
-    replay = _topic_replay(data_dir, deployment, ALERTS_TOPIC, environment)
-    replay.feed(monitor.record_consumer(*replay.streams, deployment, environment))
+    with _topic_replay(spark, data_dir, ALERTS_TOPIC, environment) as replay:
+        replay.feed(monitor.record_consumer(*replay.streams, deployment, environment))
     return deployment.environment(environment).alert_table.read()
 
 
 def alert_feed_stream(spark: SparkSession, data_dir: str, connected_at: datetime = CONNECTED_AT) -> DataFrame:
     """Push alerts to a subscriber as JSON events, without those from before it connected; returns the events."""
-    deployment, replay = _rehearsal(spark, data_dir, "feed", "alert_log")
-    replay.feed(alerts.subscription(*replay.streams, deployment, SUBSCRIBER, connected_at))
+    deployment = Deployment.scratch(spark, "feed")
+    with _replay(spark, data_dir, "alert_log") as replay:
+        replay.feed(alerts.subscription(*replay.streams, deployment, SUBSCRIBER, connected_at))
     return alerts.sent_events(deployment, SUBSCRIBER)
 
 
 def latest_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of the 50 alerts that arrived last; returns the final list."""
-    deployment, replay = _rehearsal(spark, data_dir, "latest", "alert_log")
-    replay.feed(alerts.latest_lister(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "latest")
+    with _replay(spark, data_dir, "alert_log") as replay:
+        replay.feed(alerts.latest_lister(*replay.streams, deployment))
     return alerts.latest_list(deployment).read().select(*FEED_COLUMNS)
 
 
 def alert_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep alert counts by reason and severity current, counting each id once; returns the final counts."""
-    deployment, replay = _rehearsal(spark, data_dir, "counts", "alert_log")
-    replay.feed(alerts.counter(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "counts")
+    with _replay(spark, data_dir, "alert_log") as replay:
+        replay.feed(alerts.counter(*replay.streams, deployment))
     return alerts.live_counts(deployment).read()
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify at most once per half hour for each account and reason; returns the notifications."""
-    deployment, replay = _rehearsal(spark, data_dir, "cooldown", "alert_log")
-    replay.feed(alerts.notifier(*replay.streams, deployment))
+    deployment = Deployment.scratch(spark, "cooldown")
+    with _replay(spark, data_dir, "alert_log") as replay:
+        replay.feed(alerts.notifier(*replay.streams, deployment))
     return alerts.notification_log(deployment).read()
 
 
@@ -184,7 +194,7 @@ def alert_transaction_join_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Attach payment details to live alerts from the transaction stream; returns every alert, matched or not."""
     deployment = Deployment.scratch(spark, "enrichment")
     alert_log, log = read_table(spark, data_dir, "alert_log"), read_table(spark, data_dir, "txn_log")
-    replay = Replay(deployment.path("replay"), [alert_log, log], order=F.unix_millis("record_ts"))
-    replay.feed(enrichment.enricher(*replay.streams, deployment))
+    with Replay(alert_log, log, order=F.unix_millis("record_ts")) as replay:
+        replay.feed(enrichment.enricher(*replay.streams, deployment))
     enrichment.close_log(deployment, alert_log)
     return enrichment.enriched_log(deployment).read()

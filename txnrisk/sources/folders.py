@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from txnrisk.session import work_folder
+
 
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
@@ -35,3 +37,15 @@ class Folder:
         source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
         if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"could not rename {source} to {target}")
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name inside the shared one. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, work_folder(spark, "scratch"))
+        self.create()
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been put into it."""
+        self._files.delete(self._hadoop_path(self.path), True)

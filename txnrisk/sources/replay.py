@@ -4,13 +4,14 @@ import math
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.session import run_together, shuffle_partitions
-from txnrisk.sources.folders import Folder
+from txnrisk.sources.folders import ScratchFolder
 from txnrisk.sources.tables import stream_files
 
 MIN_DELIVERIES_SETTING = "spark.txnrisk.replay.minDeliveries"
@@ -30,38 +31,46 @@ def drain(*jobs: DataStreamWriter) -> None:
 class Replay:
     """Cuts logs into consecutive ranges of one order and delivers them, range by range, to file streams.
 
+    The ranges are staged in a scratch folder, which is removed at the end of a `with` block.
+
     Attributes:
         streams: one streaming DataFrame per log, with that log's schema.
     """
 
-    def __init__(self, folder: str, logs: Sequence[DataFrame], order: Column | str = "seq") -> None:
-        """Stage `logs` under `folder`. `order` is an integer; all logs are cut at the same values of it."""
+    def __init__(self, *logs: DataFrame, order: Column | str = "seq") -> None:
+        """Stage the `logs`. `order` is an integer; all logs are cut at the same values of it."""
         spark = logs[0].sparkSession
         order = F.col(order) if isinstance(order, str) else order
-        self._folders = [Folder(spark, f"{folder}/log-{number}") for number in range(len(logs))]
         row_count, partitions = sum(log.count() for log in logs), shuffle_partitions(spark)
         self._deliveries = max(
             math.ceil(row_count / (MAX_FILE_ROWS * partitions)),
             int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES))),
         )
         self._delivered = 0
+        self._folder = ScratchFolder(spark)
         delivery = _range_number(order, _range_cuts([log.select(order) for log in logs], self._deliveries))
         file_rows = max(MIN_FILE_ROWS, row_count // (self._deliveries * partitions))
 
-        def stage(log: DataFrame, target: Folder) -> DataFrame:
+        def stage(number: int, log: DataFrame) -> DataFrame:
             writer = log.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
-            writer.partitionBy("delivery").parquet(target / "staged")
-            return stream_files(spark, target.create("inbox"), log.schema)
+            writer.partitionBy("delivery").parquet(self._folder / f"staged-{number}")
+            return stream_files(spark, self._folder.create(f"inbox-{number}"), log.schema)
+
+        self.streams = run_together(spark, *(partial(stage, number, log) for number, log in enumerate(logs)))
+
+    def __enter__(self) -> Self:
+        return self
 
-        self.streams = run_together(spark, *(partial(stage, *pair) for pair in zip(logs, self._folders, strict=True)))
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
 
     def feed(self, *jobs: DataStreamWriter, up_to: float = 1.0) -> None:
         """Deliver ranges until the share `up_to` of them is out, and drain the jobs after each."""
         while self._delivered < math.floor(up_to * self._deliveries):
-            staged = f"staged/delivery={self._delivered}"
-            for folder in self._folders:
-                if folder.contains(staged):
-                    folder.rename(staged, f"inbox/{self._delivered}")
+            for number in range(len(self.streams)):
+                staged = f"staged-{number}/delivery={self._delivered}"
+                if self._folder.contains(staged):
+                    self._folder.rename(staged, f"inbox-{number}/{self._delivered}")
             self._delivered += 1
             drain(*jobs)
 

@@ -18,7 +18,7 @@ from txnrisk.session import cached
 from txnrisk.sources.outputs import KeyedTable
 
 # Up to this many rows, a micro-batch's keys are broadcast, so that the rest of the state is never shuffled.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 250_000
 
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
