@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import sequential
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
@@ -51,6 +52,15 @@ def test_loads_survive_a_failure_and_count_once(log, odd_dir, deployment, monkey
     assert set(Path(deployment.root).rglob("*")) == written
 
 
+def test_an_overlapping_load_is_refused_and_writes_nothing(log, fine_grained, deployment):
+    older, _ = consecutive_ranges(log, 2)
+    detection.detect_load(older, "older", deployment)
+    written = set(Path(deployment.root).rglob("*"))
+    with pytest.raises(SparkRuntimeException, match="load everything overlaps an earlier one"):
+        detection.detect_load(log, "everything", deployment)
+    assert set(Path(deployment.root).rglob("*")) == written
+
+
 def test_profile_loads_may_overlap_repeat_and_come_in_any_order(log, deployment):
     for remainder in (2, 0, 2, 1):
         detection.merge_profile_load(log.where(f"pmod(seq, 3) = {remainder}"), str(remainder), deployment)

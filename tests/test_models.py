@@ -11,13 +11,14 @@ from tests import sequential
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 from txnrisk.jobs import evaluation
 from txnrisk.models import anomaly, calibration, drift
-from txnrisk.models.features import features, transaction_facts
+from txnrisk.models.features import FEATURES, feature_table, transaction_facts
 from txnrisk.models.peer_groups import FIGURES, peer_groups
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.profiles import account_profiles
 from txnrisk.plans import learning
 from txnrisk.plans.learning import TRAINING_CUTOFF
 from txnrisk.schemas import PROFILE
+from txnrisk.session import checkpointed
 from txnrisk.sources.tables import read_table
 
 
@@ -44,12 +45,17 @@ def outcomes(medium_dir):
 
 
 @pytest.fixture(scope="module")
-def model(log, labels):
-    return Scorecard.train(log, labels, TRAINING_CUTOFF, "first")
+def described(log):
+    return checkpointed(feature_table(log))
 
 
-def test_later_frauds_get_higher_scores_and_the_report_says_how_much(spark, log, labels, outcomes, model, deployment):
-    scores = scores_of(evaluation.score_transactions(log, labels, deployment, model, TRAINING_CUTOFF))
+@pytest.fixture(scope="module")
+def model(described, labels):
+    return Scorecard.train(described, labels, TRAINING_CUTOFF, "first")
+
+
+def test_later_frauds_get_higher_scores_and_the_report_says_how_much(spark, log, labels, outcomes, deployment):
+    scores = scores_of(evaluation.train_and_score(log, labels, deployment, TRAINING_CUTOFF, "first"))
     area = sequential.area_under_roc(scores, outcomes)
     assert area >= 0.9
     [report] = rows_of(spark.read.parquet(deployment.path("score_quality/first")))
@@ -67,22 +73,22 @@ def test_served_scores_equal_offline_ones(spark, data_dir):
 def test_training_ignores_everything_from_the_cutoff_on(log, labels, model):
     amount = F.when(F.col("ts") >= TRAINING_CUTOFF, 1e6).otherwise(F.col("amount"))
     verdict = F.col("is_fraud") != (F.col("labelled_at") >= TRAINING_CUTOFF)
-    altered = log.withColumn("amount", amount), labels.withColumn("is_fraud", verdict)
+    altered = feature_table(log.withColumn("amount", amount)), labels.withColumn("is_fraud", verdict)
     other = Scorecard.train(*altered, TRAINING_CUTOFF, "other")
     assert other.weights == pytest.approx(model.weights)
 
 
-def test_a_score_does_not_depend_on_later_rows(log, model):
+def test_a_score_does_not_depend_on_later_rows(log, described, model):
     [middle] = log.approxQuantile("seq", [0.5], 0.01)
-    early = scores_of(model.score(transaction_facts(log.where(F.col("seq") < middle))))
-    complete = scores_of(model.score(transaction_facts(log)))
+    early = scores_of(model.score(feature_table(log.where(F.col("seq") < middle))))
+    complete = scores_of(model.score(described))
     assert early == pytest.approx({name: complete[name] for name in early})
 
 
 @pytest.mark.parametrize("kept", ["is_fraud", "NOT is_fraud", "false"])
-def test_scores_are_constant_without_both_outcomes(log, labels, kept):
-    constant = Scorecard.train(log, labels.where(kept), TRAINING_CUTOFF, "constant")
-    assert len(set(scores_of(constant.score(transaction_facts(log))).values())) == 1
+def test_scores_are_constant_without_both_outcomes(described, labels, kept):
+    constant = Scorecard.train(described, labels.where(kept), TRAINING_CUTOFF, "constant")
+    assert len(set(scores_of(constant.score(described)).values())) == 1
 
 
 def test_a_saved_version_loads_back_and_is_never_replaced(spark, model, tmp_path):
@@ -94,8 +100,8 @@ def test_a_saved_version_loads_back_and_is_never_replaced(spark, model, tmp_path
         Scorecard.load(spark, str(tmp_path), "second")
 
 
-def test_explanations_name_the_strongest_signals_of_every_high_score(spark, medium_dir, log, model):
-    scores = scores_of(model.score(transaction_facts(log).where(F.col("ts") >= TRAINING_CUTOFF)))
+def test_explanations_name_the_strongest_signals_of_every_high_score(spark, medium_dir, described, model):
+    scores = scores_of(model.score(described.where(F.col("ts") >= TRAINING_CUTOFF)))
     signals = defaultdict(list)
     for row in rows_of(learning.fraud_score_explanations(spark, medium_dir).orderBy("signal_rank")):
         expected = model.weights[row["signal"]] * (row["signal_value"] - row["typical_value"])
@@ -106,12 +112,10 @@ def test_explanations_name_the_strongest_signals_of_every_high_score(spark, medi
 
 
 def test_feature_drift_is_the_stability_index_of_the_binned_inputs(spark, data_dir):
-    inputs = features()
-    facts = transaction_facts(read_table(spark, data_dir, "txn_log"))
-    rows = rows_of(facts.select("ts", *(column.alias(name) for name, column in inputs.items())))
+    rows = rows_of(feature_table(read_table(spark, data_dir, "txn_log")))
     is_later = np.array([row["ts"] >= TRAINING_CUTOFF for row in rows])
     expected = []
-    for name in inputs:
+    for name in FEATURES:
         values = np.array([row[name] for row in rows])
         bins = np.unique(np.floor(values / drift.BIN_WIDTH), return_inverse=True)[1]
         counts = (np.bincount(bins, weights=period) + drift.SMOOTHING for period in (~is_later, is_later))

@@ -32,7 +32,7 @@ def test_a_journal_takes_each_label_once(spark, tmp_path):
     for label, value in [("1", 1), ("1", 2), ("load-1", 3), ("11", 4)]:
         journal.append(pairs(spark, a=value), label)
     assert content(journal.read()) == content(spark.read.parquet(str(tmp_path))) == [("a", 1), ("a", 3), ("a", 4)]
-    assert content(journal.read(["1"])) == [("a", 1)]
+    assert [journal.has(label) for label in ("1", "load", "111")] == [True, False, False]
 
 
 def test_a_label_cannot_name_another_folder(spark, tmp_path):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import settings
-from txnrisk.models.features import transaction_facts
+from txnrisk.models.features import feature_table
 from txnrisk.operators import alert_stats, detection, supplied, tuning
 from txnrisk.plans import alerts
 from txnrisk.sources.tables import read_table
@@ -47,7 +47,7 @@ def test_generated_code_stays_short_enough_to_be_compiled(spark, odd_dir, small_
     log = read_table(spark, odd_dir, "txn_log")
     candidates = tuning.candidate_settings(read_table(spark, small_dir, "rule_settings"))
     sweep = tuning.settings_sweep(log, candidates)
-    for result in (detection.detect(log), detection.amount_zscores(log), sweep, transaction_facts(log)):
+    for result in (detection.detect(log), detection.amount_zscores(log), sweep, feature_table(log)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
         assert max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
 

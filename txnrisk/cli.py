@@ -14,7 +14,7 @@ from txnrisk.config import REASONS, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard
 from txnrisk.jobs.detection import account_state, backfill, detect_load, merge_profile_load, profile_summaries
-from txnrisk.jobs.evaluation import score_transactions, train_model
+from txnrisk.jobs.evaluation import train_and_score
 from txnrisk.jobs.ingest import publish_transactions
 from txnrisk.operators import alert_search
 from txnrisk.operators.segments import SortKey
@@ -35,6 +35,9 @@ from txnrisk.streaming.supplied import profile_table
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
 
+# An option that takes a name and a value, any number of times.
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the `plans` package, by name."""
@@ -176,9 +179,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a fraud model, then score the transactions from its cutoff on and report the quality."""
     log, labels = _table(spark, args, TXN_LOG), read_files(spark, args.labels, TXN_LABEL, args.format)
-    deployment = Deployment(spark, args.root)
-    model = train_model(log, labels, deployment, args.cutoff, args.version)
-    score_transactions(log, labels, deployment, model, args.cutoff)
+    train_and_score(log, labels, Deployment(spark, args.root), args.cutoff, args.version)
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -211,15 +212,14 @@ def build_parser() -> argparse.ArgumentParser:
         flag = f"--{field.name.replace('_', '-')}"
         rules.add_argument(flag, type=field.type, default=field.default, help="(default: %(default)s)")
     trigger.add_argument("--every", help="keep running with this trigger interval, instead of stopping when caught up")
-    live_source.add_argument(
-        "--source-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="such as a rate limit"
-    )
+    live_source.add_argument("--source-option", **_PAIRS, help="an option of the stream's source, such as a rate limit")
     streaming = (source, live_source, root, trigger)
     load.add_argument("--load-id", required=True, help="name of the load; a finished one is not applied again")
     environment.add_argument("--environment", required=True, help="such as prod or staging")
     output.add_argument("--output", help="publish the whole result here instead of showing its first rows")
 
     parser = argparse.ArgumentParser(prog="txnrisk", description="Payment-risk analytics on Spark.")
+    parser.add_argument("--conf", **_PAIRS, help="a Spark setting, which also overrides the library's own defaults")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> Callable[..., argparse.Action]:
@@ -271,4 +271,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.run is None:
         print("\n".join(f"{name:<33}{query.__doc__}" for name, query in named_queries().items()))
     else:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(SparkSession.getActiveSession() or build_session(settings=dict(args.conf)), args)

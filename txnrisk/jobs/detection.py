@@ -10,7 +10,7 @@ from txnrisk.operators.detection import any_rule_fires, detect, raise_alerts, wi
 from txnrisk.operators.history import ACCOUNT_STATE, CLOSES_SEGMENT, account_folds, closing_state, continue_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.schemas import PROFILE, SEQUENCED_ALERT, SEQUENCED_TRANSACTION
-from txnrisk.session import cached, run_together
+from txnrisk.session import checkpointed, run_together
 from txnrisk.sources.outputs import KeyedTable, Snapshot, publish
 
 
@@ -41,10 +41,11 @@ def account_state(deployment: Deployment) -> KeyedTable:
 
 
 def detect_load(load: DataFrame, load_id: str, deployment: Deployment, settings: RuleSettings = DEFAULT_RULES) -> None:
-    """Add the alerts of one load to the alert log. Its rows must follow those of all earlier loads in `seq`.
+    """Add the alerts of one load to the alert log.
 
     The state is saved last and marks the load as finished. Repeating a finished load changes nothing, and
-    repeating a failed one writes only what is still missing.
+    repeating a failed one writes only what is still missing. A new load with a row that does not follow its
+    account's earlier loads in `seq` is refused before anything is written, since that row would count twice.
     """
     state = account_state(deployment)
     if state.has(load_id):
@@ -52,13 +53,15 @@ def detect_load(load: DataFrame, load_id: str, deployment: Deployment, settings:
     folds = account_folds(settings.window_minutes)
     history = continue_history(load.select(SEQUENCED_TRANSACTION.names), folds, state.read())
     scored = with_signals(history, settings.window_minutes).drop("currency", "merchant", "city")
-    with cached(scored.where(any_rule_fires(settings) | F.col(CLOSES_SEGMENT))) as notable:
-        run_together(
-            deployment.spark,
-            lambda: deployment.log_alerts(raise_alerts(notable, settings), load_id),
-            lambda: deployment.quarantine("loads", rejected_transactions(load), load_id),
-        )
-        state.upsert(closing_state(notable, folds), load_id)
+    refusal = F.raise_error(F.concat(F.lit(f"load {load_id} overlaps an earlier one at seq "), F.col("seq")))
+    is_needed = any_rule_fires(settings) | F.col(CLOSES_SEGMENT)
+    needed = checkpointed(scored.where(F.when(F.col("previous.seq") >= F.col("seq"), refusal).otherwise(is_needed)))
+    run_together(
+        deployment.spark,
+        lambda: deployment.log_alerts(raise_alerts(needed, settings), load_id),
+        lambda: deployment.quarantine("loads", rejected_transactions(load), load_id),
+    )
+    state.upsert(closing_state(needed, folds), load_id)
 
 
 def profile_summaries(deployment: Deployment) -> KeyedTable:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_INJECTION, DEFAULT_RULES, InjectionSettings, RuleSettings
 from txnrisk.deployment import Deployment
-from txnrisk.models.features import transaction_facts
+from txnrisk.models.features import feature_table
 from txnrisk.models.peer_groups import describe_groups, peer_groups
 from txnrisk.models.scorecard import Scorecard, score_quality
 from txnrisk.operators.injection import backtest, catch_counts
 from txnrisk.operators.profiles import account_profiles
+from txnrisk.session import checkpointed
 from txnrisk.sources.outputs import publish
 
 
@@ -27,20 +28,24 @@ def run_backtest(
     return rows
 
 
-def train_model(log: DataFrame, labels: DataFrame, deployment: Deployment, cutoff: datetime, version: str) -> Scorecard:
-    """Train a fraud model on what was known before `cutoff` and save it under its version."""
-    model = Scorecard.train(log, labels, cutoff, version)
+def train_model(
+    described: DataFrame, labels: DataFrame, deployment: Deployment, cutoff: datetime, version: str
+) -> Scorecard:
+    """Train a fraud model on what was known of a feature table before `cutoff`, and save it under its version."""
+    model = Scorecard.train(described, labels, cutoff, version)
     model.save(deployment.spark, deployment.models)
     return model
 
 
-def score_transactions(
-    log: DataFrame, labels: DataFrame, deployment: Deployment, model: Scorecard, score_from: datetime
+def train_and_score(
+    log: DataFrame, labels: DataFrame, deployment: Deployment, cutoff: datetime, version: str
 ) -> DataFrame:
-    """Publish the scores of the transactions from `score_from` on, and their quality by the verdicts; return them."""
-    later = transaction_facts(log).where(F.col("ts") >= F.lit(score_from))
-    scores = publish(model.score(later), deployment.path(f"scores/{model.version}"))
-    publish(score_quality(scores, labels), deployment.path(f"score_quality/{model.version}"))
+    """Train and save a model; publish its scores from `cutoff` on and their quality by the verdicts; return them."""
+    described = checkpointed(feature_table(log).drop("seq", "account_id"))
+    model = train_model(described, labels, deployment, cutoff, version)
+    later = described.where(F.col("ts") >= F.lit(cutoff))
+    scores = publish(model.score(later), deployment.path(f"scores/{version}"))
+    publish(score_quality(scores, labels), deployment.path(f"score_quality/{version}"))
     return scores
 
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.models.features import features, transaction_facts
+from txnrisk.models.features import feature_table
 from txnrisk.operators.running import with_position
 from txnrisk.operators.segments import Segments, SortKey
 from txnrisk.session import checkpointed, shuffle_partitions
@@ -34,11 +34,7 @@ _QUANTILE_ACCURACY = 1_000
 
 def anomaly_scores(log: DataFrame, flagged_share: Fraction = FLAGGED_SHARE) -> DataFrame:
     """An `anomaly_score` per transaction. `is_flagged` marks the top share, rounded up; ties go to the earlier."""
-    inputs = features()
-    described = transaction_facts(log).select(
-        "transaction_id", "seq", "account_id", *(inputs[name].alias(name) for name in BEHAVIOUR)
-    )
-    described = checkpointed(described)
+    described = checkpointed(feature_table(log).select("transaction_id", "seq", "account_id", *BEHAVIOUR))
     count, distance = _fit_distance(described)
     scored = described.select("transaction_id", "seq", "account_id", distance.alias("anomaly_score"))
     return scored.withColumn("is_flagged", _is_among_highest(scored, math.ceil(flagged_share * count), count))

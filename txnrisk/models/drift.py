@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.models.features import features
-from txnrisk.operators.columns import with_computed
+from txnrisk.models.features import FEATURES
 
 # Features are flags, sines and logarithms of doubles, so each has a few thousand such bins at the very most.
 BIN_WIDTH = 0.25
@@ -15,16 +14,15 @@ BIN_WIDTH = 0.25
 SMOOTHING = 0.5
 
 
-def feature_drift(facts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per model input, its means before and from `cutoff` on, and the population stability index between the two.
+def feature_drift(described: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per input of a feature table, its means before and from `cutoff` on, and their population stability index.
 
     By convention an index under 0.1 is stable, and one over 0.25 calls for a new model.
     """
-    inputs = features()
     is_later, value = F.col("is_later"), F.col("value")
     bins = (
-        with_computed(facts, {**inputs, "is_later": F.col("ts") >= F.lit(cutoff)})
-        .unpivot("is_later", list(inputs), "feature", "value")
+        described.withColumn("is_later", F.col("ts") >= F.lit(cutoff))
+        .unpivot("is_later", list(FEATURES), "feature", "value")
         .groupBy("feature", F.floor(value / BIN_WIDTH))
         .agg(
             F.count_if(~is_later).alias("earlier_count"),

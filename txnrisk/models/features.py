@@ -1,12 +1,8 @@
 """What the models know about a transaction. It comes from the row and from its account's earlier rows alone."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.config import DEFAULT_RULES, IMPOSSIBLE_GEO
-from txnrisk.functions import rules
 from txnrisk.functions.moments import MOMENTS
 from txnrisk.functions.times import SECOND_MS, millis_between, utc_hour
 from txnrisk.operators.columns import with_computed
@@ -17,14 +13,33 @@ from txnrisk.operators.running import with_preceding
 from txnrisk.operators.validation import first_occurrences
 from txnrisk.schemas import LONG, STRING, TIMESTAMP, fields_of, record
 
-# Saved models depend on this, so it does not follow the rule settings.
+# Saved models depend on these, so they do not follow the rule settings.
 BURST_MINUTES = 2
+TRAVEL_MINUTES = 60
+
+# The model inputs, as SQL over a transaction's facts. Each is finite, and counts as 0 where a fact is unknown.
+FEATURES = {
+    "amount_size": "log1p(abs(amount))",
+    "amount_above_usual": "greatest(ln(times_usual_amount), 0)",
+    "amount_below_usual": "greatest(-ln(times_usual_amount), 0)",
+    "amount_z_score": "log1p(least(coalesce(abs(z_score), 0), 100))",
+    "faster_than_usual": "greatest(log1p(usual_gap_seconds) - log1p(seconds_since_previous), 0)",
+    "burst_length": "ln(window_count)",
+    "same_merchant_again": "is_same_merchant",
+    "away_from_home": "is_abroad",
+    "country_changed": "travel_minutes IS NOT NULL",
+    "impossible_travel": f"travel_minutes < {TRAVEL_MINUTES}",
+    "time_of_day_sine": "sin(2 * pi() * utc_hour / 24)",
+    "time_of_day_cosine": "cos(2 * pi() * utc_hour / 24)",
+    "thin_history": "1 / (1 + prior_count)",
+}
 
 BEHAVIOUR_STATE = record(
     **{
         **fields_of(ACCOUNT_STATE),
         "previous": record(seq=LONG, ts=TIMESTAMP, country=STRING, merchant=STRING),
         "log_spending": MOMENTS,
+        "clock": TIMESTAMP,
         "opening": record(seniority=LONG, ts=TIMESTAMP, country=STRING),
     }
 )
@@ -35,11 +50,12 @@ def _log_amount() -> Column:
 
 
 def behaviour_folds() -> dict[str, Fold]:
-    """The folds behind `BEHAVIOUR_STATE`: the rules' own, spending on a log scale and the account's first row."""
+    """The folds behind `BEHAVIOUR_STATE`: the rules' own, log-scale spending, the latest time and the first row."""
     return {
         **account_folds(BURST_MINUTES),
         "previous": PreviousRow("ts", "country", "merchant"),
         "log_spending": Moments(_log_amount()),
+        "clock": Greatest("ts"),
         "opening": Greatest(F.struct(F.bitwise_not("seq").alias("seniority"), "ts", "country")),
     }
 
@@ -66,24 +82,13 @@ def transaction_facts(log: DataFrame) -> DataFrame:
     return with_facts(with_preceding(firsts, arrival_order(log), behaviour_folds(), costly_rows=True))
 
 
-def features() -> dict[str, Column]:
-    """The model inputs by name, as finite numbers over the facts. Where a fact is unknown, its feature is 0."""
-    zero = F.lit(0.0)
-    amount_shift = F.log("times_usual_amount")
-    day_angle = F.col("utc_hour") * (2 * math.pi / 24)
-    raw = {
-        "amount_size": _log_amount(),
-        "amount_above_usual": F.greatest(amount_shift, zero),
-        "amount_below_usual": F.greatest(-amount_shift, zero),
-        "amount_z_score": F.log1p(F.least(F.coalesce(F.abs("z_score"), zero), F.lit(100.0))),
-        "faster_than_usual": F.greatest(F.log1p("usual_gap_seconds") - F.log1p("seconds_since_previous"), zero),
-        "burst_length": F.log("window_count"),
-        "same_merchant_again": F.col("is_same_merchant"),
-        "away_from_home": F.col("is_abroad"),
-        "country_changed": F.isnotnull("travel_minutes"),
-        "impossible_travel": rules.fires(IMPOSSIBLE_GEO, DEFAULT_RULES),
-        "time_of_day_sine": F.sin(day_angle),
-        "time_of_day_cosine": F.cos(day_angle),
-        "thin_history": 1 / (1 + F.col("prior_count")),
-    }
-    return {name: F.coalesce(value.cast("double"), zero) for name, value in raw.items()}
+def as_features(facts: DataFrame) -> DataFrame:
+    """Each transaction's ids, `ts` and `FEATURES`, with `known_at`: the time of the latest payment that they use."""
+    inputs = {name: F.expr(f"coalesce(double({value}), 0)") for name, value in FEATURES.items()}
+    described = with_computed(facts, {"known_at": F.greatest("clock", "ts"), **inputs})
+    return described.select("transaction_id", "seq", "account_id", "ts", "known_at", *FEATURES)
+
+
+def feature_table(log: DataFrame) -> DataFrame:
+    """`as_features` for every transaction of a log. Checkpoint it to use it more than once."""
+    return as_features(transaction_facts(log))

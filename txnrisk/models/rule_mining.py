@@ -11,10 +11,10 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.config import DEFAULT_RULES, RULE_NAMES, RuleSettings
+from txnrisk.config import DEFAULT_RULES, RuleSettings
 from txnrisk.models.features import transaction_facts
-from txnrisk.operators.detection import flag_transactions
-from txnrisk.operators.verdicts import judged
+from txnrisk.operators.detection import detect
+from txnrisk.operators.verdicts import verdicts
 from txnrisk.session import checkpointed
 
 # The conditions that rules are made of, as SQL over a transaction's facts. A rule takes at most one from a line.
@@ -48,13 +48,12 @@ def discover_rules(
     Only labelled transactions on which no existing rule fires take part, and each counts for the first rule that
     covers it. `rule` is a SQL condition over the columns of `transaction_facts`.
     """
-    any_alert = F.greatest(*(f"{name}_alert" for name in RULE_NAMES.values())).alias("is_alerted")
-    outcomes = judged(flag_transactions(log, settings).select("transaction_id", "seq", any_alert), labels)
     met = F.expr(" + ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(CONDITIONS)))
     patterns = checkpointed(
         transaction_facts(log)
-        .select("transaction_id", met.alias("met"), (F.col("ts") >= F.lit(holdout_from)).alias("is_holdout"))
-        .join(outcomes.where(~F.col("is_alerted")), "transaction_id")
+        .select("transaction_id", "seq", met.alias("met"), (F.col("ts") >= F.lit(holdout_from)).alias("is_holdout"))
+        .join(verdicts(labels), "transaction_id")
+        .join(detect(log, settings).select("seq"), "seq", "left_anti")
         .groupBy("met", "is_holdout")
         .agg(F.count("*").alias("covered"), F.count_if("is_fraud").alias("frauds"))
     )

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from txnrisk.functions.times import now
-from txnrisk.models.features import features, transaction_facts
-from txnrisk.operators.columns import with_computed
+from txnrisk.models.features import FEATURES
 from txnrisk.operators.verdicts import verdicts
 from txnrisk.schemas import DOUBLE, STRING, record
 from txnrisk.session import checkpointed
@@ -42,25 +41,27 @@ class Scorecard:
     means: dict[str, float]
 
     @classmethod
-    def train(cls, log: DataFrame, labels: DataFrame, before: datetime, version: str) -> "Scorecard":
-        """Fit on the transactions and verdicts from `before` a time. Without both outcomes the model is constant."""
-        inputs = features()
+    def train(cls, described: DataFrame, labels: DataFrame, before: datetime, version: str) -> "Scorecard":
+        """Fit on the part of a feature table, and the verdicts, known `before` a time.
+
+        Without both outcomes among them, the model is constant.
+        """
         known = verdicts(labels.where(F.col("labelled_at") < F.lit(before)))
         examples = checkpointed(
-            transaction_facts(log.where(F.col("ts") < F.lit(before)))
-            .select("transaction_id", F.array(*inputs.values()).alias("values"))
+            described.where(F.col("known_at") < F.lit(before))
             .join(known, "transaction_id")
-            .select("values", F.col("is_fraud").cast("double").alias("label"))
+            .select(F.array(*FEATURES).alias("values"), F.col("is_fraud").cast("double").alias("label"))
         )
-        averages = (F.expr(f"coalesce(avg(values[{position}]), 0)") for position in range(len(inputs)))
+        averages = (F.expr(f"coalesce(avg(values[{position}]), 0)") for position in range(len(FEATURES)))
         count, frauds, *means = examples.agg(F.count("*"), F.count_if(F.col("label") > 0), *averages).first()
         if 0 < frauds < count:
             vectors = examples.withColumn("features", array_to_vector("values"))
             fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(vectors)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         else:
-            intercept, weights = math.log((frauds + 1) / (count - frauds + 1)), [0.0] * len(inputs)
-        return cls(version, intercept, dict(zip(inputs, weights, strict=True)), dict(zip(inputs, means, strict=True)))
+            intercept, weights = math.log((frauds + 1) / (count - frauds + 1)), [0.0] * len(FEATURES)
+        by_feature = (dict(zip(FEATURES, values, strict=True)) for values in (weights, means))
+        return cls(version, intercept, *by_feature)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model under its version, which must be new: written scores refer to it."""
@@ -78,13 +79,13 @@ class Scorecard:
             raise FileNotFoundError(f"no model version {version} in {folder}")
         return cls(version, saved.intercept, saved.weights, saved.means)
 
-    def _with_score(self, facts: DataFrame) -> DataFrame:
+    def _with_score(self, described: DataFrame) -> DataFrame:
         log_odds = sum((F.col(name) * self.weights[name] for name in sorted(self.weights)), F.lit(self.intercept))
-        return with_computed(facts, features()).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return described.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
-    def score(self, facts: DataFrame) -> DataFrame:
-        """One `FRAUD_SCORE` per row of facts."""
-        return self._with_score(facts).select(
+    def score(self, described: DataFrame) -> DataFrame:
+        """One `FRAUD_SCORE` per row of a feature table."""
+        return self._with_score(described).select(
             "transaction_id",
             "score",
             F.lit(self.version).alias("model_version"),
@@ -92,7 +93,7 @@ class Scorecard:
         )
 
     def explain(
-        self, facts: DataFrame, min_score: float = HIGH_SCORE, signals: int = SIGNALS_PER_EXPLANATION
+        self, described: DataFrame, min_score: float = HIGH_SCORE, signals: int = SIGNALS_PER_EXPLANATION
     ) -> DataFrame:
         """For each high score, the signals that raised it most, by the log-odds they add to an average payment's."""
         contributions = (
@@ -106,7 +107,7 @@ class Scorecard:
         )
         strongest = F.slice(F.sort_array(F.array(*contributions), asc=False), 1, signals)
         return (
-            self._with_score(facts)
+            self._with_score(described)
             .where(F.col("score") >= min_score)
             .select("transaction_id", "account_id", "score", F.posexplode(strongest))
             .where(F.col("col.contribution") > 0)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from txnrisk.deployment import Deployment
 from txnrisk.jobs import evaluation
 from txnrisk.models import anomaly, calibration, drift, rule_mining
-from txnrisk.models.features import transaction_facts
+from txnrisk.models.features import feature_table
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators import network
-from txnrisk.session import run_together, work_folder
+from txnrisk.session import checkpointed, run_together, work_folder
 from txnrisk.sources.replay import Replay
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import serving
@@ -31,9 +31,7 @@ def _version(cutoff: datetime) -> str:
 def fraud_model_scores(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Train a model on early verdicts and give each later transaction a fraud probability."""
     log, labels = _log_and_labels(spark, data_dir)
-    deployment = Deployment.scratch(spark, "model")
-    model = evaluation.train_model(log, labels, deployment, cutoff, _version(cutoff))
-    return evaluation.score_transactions(log, labels, deployment, model, cutoff)
+    return evaluation.train_and_score(log, labels, Deployment.scratch(spark, "model"), cutoff, _version(cutoff))
 
 
 def fraud_model_scores_stream(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
@@ -41,7 +39,9 @@ def fraud_model_scores_stream(spark: SparkSession, data_dir: str, cutoff: dateti
     log, labels = _log_and_labels(spark, data_dir)
     deployment = Deployment.scratch(spark, "serving")
     model, replay = run_together(
-        spark, lambda: evaluation.train_model(log, labels, deployment, cutoff, _version(cutoff)), lambda: Replay(log)
+        spark,
+        lambda: evaluation.train_model(feature_table(log), labels, deployment, cutoff, _version(cutoff)),
+        lambda: Replay(log),
     )
     with replay:
         replay.feed(*serving.model_server(*replay.streams, deployment, model.version, cutoff))
@@ -51,13 +51,14 @@ def fraud_model_scores_stream(spark: SparkSession, data_dir: str, cutoff: dateti
 def fraud_score_explanations(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The three signals that did most to raise each fraud score of one half or more."""
     log, labels = _log_and_labels(spark, data_dir)
-    model = Scorecard.train(log, labels, cutoff, _version(cutoff))
-    return model.explain(transaction_facts(log).where(F.col("ts") >= F.lit(cutoff)))
+    described = checkpointed(feature_table(log))
+    model = Scorecard.train(described, labels, cutoff, _version(cutoff))
+    return model.explain(described.where(F.col("ts") >= F.lit(cutoff)))
 
 
 def model_feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """How far each input of the fraud model has shifted since the training period."""
-    return drift.feature_drift(transaction_facts(read_table(spark, data_dir, "txn_log")), cutoff)
+    return drift.feature_drift(feature_table(read_table(spark, data_dir, "txn_log")), cutoff)
 
 
 def anomaly_scores_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,9 @@ class Journal(_Commits):
         """Add the rows, unless their label has been added before."""
         self._add(rows, label)
 
-    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those appended under the given labels."""
-        names = self._newest_first() if labels is None else filter(None, map(self._labelled, labels))
-        return self._read(list(names))
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read(list(self._newest_first()))
 
     def stream(self) -> DataFrame:
         """The log as a stream, from its earliest commit."""

@@ -20,6 +20,13 @@ from txnrisk.sources.outputs import KeyedTable
 # Up to this many rows, a micro-batch's keys are broadcast, so that the rest of the state is never shuffled.
 MAX_BROADCAST_KEYS = 250_000
 
+# For the private session of a streaming query. A cache lasts one micro-batch, too short to repay compression, and
+# must not keep a small batch from being coalesced into few files.
+MICRO_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +50,9 @@ def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame,
     """
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        # The query has a session of its own. Its caches last for one micro-batch, too short to repay compression.
         session = rows.sparkSession
-        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        for name, value in MICRO_BATCH_SETTINGS.items():
+            session.conf.set(name, value)
         step(rows, f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{progress}/checkpoint")

@@ -130,6 +130,7 @@ def deduplicator(transactions: DataFrame, deployment: Deployment) -> DataStreamW
 
     def step(batch: DataFrame, label: str) -> None:
         with cached(batch):
+            # The state commits only once the batch has been read, also on a retry with nothing to write.
             batch.count()
             rows = batch.where(F.isnull("_first_seq")).drop("_first_seq")
             firsts = rows.join(batch.select(F.col("_first_seq").alias("seq")), "seq", "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.deployment import Deployment
-from txnrisk.models.features import BEHAVIOUR_STATE, behaviour_folds, with_facts
+from txnrisk.models.features import BEHAVIOUR_STATE, as_features, behaviour_folds, with_facts
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.history import closing_state, continue_history
 from txnrisk.schemas import FRAUD_SCORE
@@ -34,10 +34,12 @@ def model_server(
     is_scored = F.lit(True) if score_from is None else F.col("ts") >= F.lit(score_from)
 
     def step(batch: StatefulBatch) -> None:
-        with cached(continue_history(batch.rows, folds, batch.state, batch.row_count)) as history:
+        history = continue_history(batch.rows, folds, batch.state, batch.row_count).drop("currency", "city")
+        with cached(history):
+            scores = model.score(as_features(with_facts(history.where(is_scored))))
             run_together(
                 history.sparkSession,
-                lambda: score_log(deployment).append(model.score(with_facts(history.where(is_scored))), batch.label),
+                lambda: score_log(deployment).append(scores, batch.label),
                 lambda: batch.save(closing_state(history, folds)),
             )
 
