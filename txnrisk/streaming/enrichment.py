@@ -14,8 +14,9 @@ from txnrisk.streaming.batches import for_each_batch, keep_state_off_heap
 MATCH_MINUTES = 60
 DISORDER_MINUTES = 1
 
-# The join key includes a period this many match spans long, so a much repeated id is spread out over time.
+# A much repeated id is spread out in two ways: over periods of this many match spans, and over salts.
 SPANS_PER_PERIOD = 8
+SALTS = 4
 
 ENRICHED_ALERT = record(
     alert_seq=LONG,
@@ -45,11 +46,15 @@ def enricher(
     deployment: Deployment,
     match_minutes: int = MATCH_MINUTES,
     disorder_minutes: int = DISORDER_MINUTES,
+    salts: int = SALTS,
 ) -> DataStreamWriter:
     """Append each alert with every valid record of its transaction from the `match_minutes` before it.
 
     Both streams must follow `record_ts` to within `disorder_minutes`. Watermarks drop what can no longer match
     from the state, and release an alert without a match with null details.
+
+    A payment is kept under one of the `salts`, and an alert, of which there are far fewer, looks under all of
+    them. Their number is part of the state, so it may not change at a restart.
     """
     keep_state_off_heap(deployment.spark)
     span = F.expr(f"INTERVAL {match_minutes} MINUTES")
@@ -59,30 +64,34 @@ def enricher(
     payments = (
         valid_transactions(transactions)
         .withColumnsRenamed({"seq": "txn_seq", "transaction_id": "paid_id", "record_ts": "paid_at"})
-        .select("txn_seq", "paid_id", "amount", "merchant", "country", "paid_at", F.explode(periods).alias("period"))
+        .select("txn_seq", "paid_id", "amount", "merchant", "country", "paid_at")
+        .withColumns({"paid_period": F.explode(periods), "paid_salt": F.pmod(F.hash("txn_seq"), F.lit(salts))})
         .withWatermark("paid_at", f"{disorder_minutes} minutes")
     )
     raised = (
         _alert_side(alerts)
-        .withColumn("alert_period", period_start_ms("alerted_at", period_ms))
+        .withColumns({"period": period_start_ms("alerted_at", period_ms), "salt": F.explode(F.lit(list(range(salts))))})
         .withWatermark("alerted_at", f"{disorder_minutes} minutes")
     )
     is_match = (
         (F.col("transaction_id") == F.col("paid_id"))
-        & (F.col("alert_period") == F.col("period"))
+        & (F.col("period") == F.col("paid_period"))
+        & (F.col("salt") == F.col("paid_salt"))
         & F.col("alerted_at").between(paid_at, paid_at + span)
     )
 
-    def step(enriched: DataFrame, label: str) -> None:
+    def step(joined: DataFrame, label: str) -> None:
         log = enriched_log(deployment)
         if log.has(label):
             # The join's state commits only once the batch has been read, also on a retry with nothing to write.
-            enriched.count()
+            joined.count()
         else:
-            log.append(enriched, label)
+            # An alert's copies expire in the same batch. It has no match if none of them found one.
+            outcomes = joined.groupBy(*joined.columns).count()
+            log.append(outcomes.where(F.isnotnull("txn_seq") | (F.col("count") == salts)), label)
 
-    joined = raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
-    return for_each_batch(joined, deployment.progress("enricher"), step)
+    stream = raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
+    return for_each_batch(stream, deployment.progress("enricher"), step)
 
 
 def close_log(deployment: Deployment, alert_log: DataFrame) -> None:
