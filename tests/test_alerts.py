@@ -7,11 +7,12 @@ from datetime import timedelta
 import pytest
 
 from tests.samples import DAY, START, alert
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard, remove_duplicates
 from txnrisk.operators import alert_search, alert_stats, alert_upkeep, cooldown, investigation
 from txnrisk.operators.segments import SortKey
+from txnrisk.plans import alerts_sql
 from txnrisk.schemas import ALERT, ALERT_LOG, ALERT_LOOKUP
 from txnrisk.sources.tables import read_table
 
@@ -51,6 +52,12 @@ def test_a_search_counts_its_account_before_filtering_and_shows_the_newest_first
     assert set(column(answers, "account_total")) == {3}
 
 
+def test_too_many_searches_to_broadcast_get_the_same_answers(spark, odd_dir, fine_grained, monkeypatch):
+    monkeypatch.setattr(alert_search, "MAX_BROADCAST_SEARCHES", 1)
+    alerts, lookups = read_table(spark, odd_dir, "stored_alerts"), read_table(spark, odd_dir, "alert_lookups")
+    assert_matches_sql(alert_search.drilldown(alerts, lookups), odd_dir, alerts_sql.ACCOUNT_DRILLDOWN, least_rows=1)
+
+
 @pytest.mark.parametrize("top_k_rows", [alert_search.TOP_K_ROWS, 0])
 def test_pages_cover_the_listing_once(spark, odd_dir, fine_grained, monkeypatch, top_k_rows):
     monkeypatch.setattr(alert_search, "TOP_K_ROWS", top_k_rows)

@@ -7,7 +7,8 @@ import pytest
 from tests.support import settings
 from txnrisk.models.features import feature_table
 from txnrisk.operators import alert_stats, detection, supplied, tuning
-from txnrisk.plans import alerts
+from txnrisk.plans import alerts, ingest
+from txnrisk.sources.json_lines import parse_events
 from txnrisk.sources.tables import read_table
 
 # The JVM interprets longer methods instead of compiling them.
@@ -65,3 +66,9 @@ def test_reason_counts_read_one_column(spark, small_dir, plan_of):
 def test_pages_and_samples_are_cut_down_before_any_shuffle(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(alerts.alerts_page(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(alerts.alert_review_sample(spark, small_dir)))
+
+
+def test_a_filter_on_parsed_records_does_not_parse_them_again(spark, small_dir, plan_of):
+    assert plan_of(ingest.profile_topic_table(spark, small_dir)).count("ArrowEvalPython") == 1
+    events = parse_events(read_table(spark, small_dir, "feed_events"))
+    assert plan_of(events.where("is_valid")).count("from_json") == 1

@@ -22,7 +22,7 @@ from txnrisk.schemas import ALERT, ALERT_LOG, TXN_LOG
 from txnrisk.session import shared_folder
 from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
-from txnrisk.sources.replay import Replay, drain
+from txnrisk.sources.replay import MAX_DELIVERIES_PER_TASK, MIN_DELIVERIES_SETTING, Replay, drain
 from txnrisk.sources.tables import read_table, stream_files
 from txnrisk.streaming import alerts, batches, detector, enrichment, monitor
 
@@ -123,18 +123,19 @@ def test_a_retried_batch_counts_once(
     assert_matches_sql(written.read(), odd_dir, sql)
 
 
-def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_dir, fine_grained, tmp_path):
+@pytest.mark.parametrize("deliveries", [3, MAX_DELIVERIES_PER_TASK + 1])
+def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_dir, tmp_path, deliveries):
     shared, delivered = Path(shared_folder(spark).removeprefix("file:")), []
     before = set(shared.glob("txnrisk/*"))
 
     def note(rows, _):
         delivered.append(sorted(row["seq"] for row in rows_of(rows)))
 
-    with replay_of(spark, odd_dir, "alert_log") as replay:
+    with settings(spark, {MIN_DELIVERIES_SETTING: str(deliveries)}), replay_of(spark, odd_dir, "alert_log") as replay:
         assert len(set(shared.glob("txnrisk/*")) - before) == 1
         replay.feed(batches.for_each_batch(*replay.streams, str(tmp_path), note))
     assert set(shared.glob("txnrisk/*")) == before
-    assert len(delivered) == 3
+    assert len(delivered) == deliveries
     assert list(chain(*delivered)) == [row["seq"] for row in table_rows(odd_dir, "alert_log")]
 
 

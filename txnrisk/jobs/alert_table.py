@@ -9,11 +9,13 @@ from txnrisk.sources.outputs import KeyedTable, publish
 def merge_alerts(alert_log: DataFrame, table: KeyedTable) -> DataFrame:
     """Merge alert records into the table by id; return its rows with the `outcome` of each.
 
-    The merged table appears at once or not at all, and merging the same records again changes no alert.
+    The merged table appears at once or not at all, and merging the same records again changes no alert. Its files
+    keep the outcomes as one more column, which the table's other readers skip.
     """
     merged = alert_upkeep.merge(table.read(), alert_log)
-    table.rewrite(merged)
-    return merged
+    with_outcomes = KeyedTable(table.spark, table.path, merged.schema, table.keys)
+    with_outcomes.rewrite(merged)
+    return with_outcomes.read()
 
 
 def remove_duplicates(alerts: DataFrame, output: str) -> DataFrame:

@@ -20,6 +20,9 @@ FEED_LENGTH = 50
 # A page that ends within this many rows is found by a top-k; a deeper one by a distributed ranking.
 TOP_K_ROWS = 1_000
 
+# Up to this many searches are broadcast, so that only the alerts that they find are ever shuffled.
+MAX_BROADCAST_SEARCHES = 100_000
+
 
 def _passes_filters(reason: Column, min_risk_pct: Column) -> Column:
     reason_passes = reason.isNull() | reason.isin(*ANY_REASON) | (F.col("reason") == reason)
@@ -91,10 +94,15 @@ def drilldown(alerts: DataFrame, lookups: DataFrame) -> DataFrame:
     `account_total` counts the account's alerts before any filter.
     """
     searches = lookups.where(F.col("account_id") != "")
-    accounts = Segments.plan(alerts, ["account_id"], ["alert_id"])
-    searched = lookup(alerts, searches.select("account_id"), accounts, "left_semi")
-    totals = searched.groupBy("account_id").agg(F.count("*").alias("account_total"))
-    matches = lookup(alerts, searches.join(totals, "account_id"), accounts)
+    are_few = lookups.count() <= MAX_BROADCAST_SEARCHES
+
+    def alerts_of(table: DataFrame, how: str) -> DataFrame:
+        if are_few:
+            return alerts.join(F.broadcast(table), "account_id", how)
+        return lookup(alerts, table, Segments.plan(alerts, ["account_id"], ["alert_id"]), how)
+
+    totals = alerts_of(searches, "left_semi").groupBy("account_id").agg(F.count("*").alias("account_total"))
+    matches = alerts_of(checkpointed(searches.join(totals, "account_id")), "inner")
 
     # One sort order serves all searches: each fills only the column that it sorts by.
     ascending = F.col("sort_order").eqNullSafe("asc")

@@ -13,9 +13,9 @@ def _named_struct(columns: Mapping[str, Column]) -> Column:
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, but later steps use the computed values instead of repeating their expressions.
 
-    The optimizer pushes a filter below a projection by pasting the projection's expressions into it. Over a few
-    layers the generated method grows too long for the JVM to compile, and runs several times slower. Nothing is
-    pasted through a generator, even one that yields a single row.
+    The optimizer pushes a filter below a projection by pasting the projection's expressions into it. A costly one,
+    such as a parser, then runs repeatedly, and over a few layers the generated method grows too long for the JVM
+    to compile. Nothing is pasted through a generator, even one that yields a single row.
     """
     kept = (name for name in rows.columns if name not in columns)
     return rows.select(*kept, F.inline(F.array(_named_struct(columns))))

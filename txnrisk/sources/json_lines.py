@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import alert_json
+from txnrisk.operators.columns import with_computed
 from txnrisk.schemas import ALERT, DOUBLE, LONG, STRING, record
 
 # The JSON member that holds each transaction column; the time is in epoch milliseconds.
@@ -44,11 +45,9 @@ def to_events(alerts: DataFrame) -> DataFrame:
 
 def parse_events(events: DataFrame) -> DataFrame:
     """The alert events, with `is_valid` and the alert columns, which are all null unless every member is sound."""
-    typed = (
-        events.where(F.col("event_name") == alert_json.EVENT_NAME)
-        .withColumn("members", alert_json.payload_members(F.col("payload")))
-        .withColumns(alert_json.typed_alert(F.col("members")))
-        .withColumn("is_valid", F.least(*map(F.isnotnull, ALERT.names)))
-    )
+    alerts = events.where(F.col("event_name") == alert_json.EVENT_NAME)
+    members = alerts.withColumn("members", alert_json.payload_members(F.col("payload")))
+    typed = with_computed(members, alert_json.typed_alert(F.col("members")))
+    typed = typed.withColumn("is_valid", F.least(*map(F.isnotnull, ALERT.names)))
     values = (F.when(F.col("is_valid"), F.col(name)).alias(name) for name in ALERT.names)
     return typed.select(*events.columns, "is_valid", *values)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import REASONS
 from txnrisk.functions import avro
 from txnrisk.functions.avro import Field, RecordType
+from txnrisk.operators.columns import with_computed
 from txnrisk.operators.validation import is_valid
 from txnrisk.schemas import PROFILE_LOG
 
@@ -87,7 +88,7 @@ def decode_records(records: DataFrame, record_type: RecordType) -> DataFrame:
         .when(F.isnull("decoded"), "malformed")
         .otherwise(OK)
     )
-    return records.withColumn("decoded", avro.decode(F.col("payload"), record_type)).select(
+    return with_computed(records, {"decoded": avro.decode(F.col("payload"), record_type)}).select(
         *records.columns,
         status.alias("status"),
         F.when(F.isnotnull("decoded"), framed_id).cast("int").alias("schema_id"),

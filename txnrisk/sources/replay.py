@@ -21,6 +21,9 @@ MIN_DELIVERIES = 2
 MIN_FILE_ROWS = 20_000
 MAX_FILE_ROWS = 1_000_000
 
+# With more deliveries than this, rows are shuffled first, or every task might write a tiny file for each of them.
+MAX_DELIVERIES_PER_TASK = 8
+
 
 def drain(*jobs: DataStreamWriter) -> None:
     """Start each job in turn from its saved progress, let it process all that has arrived, and stop it."""
@@ -52,8 +55,11 @@ class Replay:
         file_rows = max(MIN_FILE_ROWS, row_count // (self._deliveries * partitions))
 
         def stage(number: int, log: DataFrame) -> DataFrame:
-            writer = log.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
-            writer.partitionBy("delivery").parquet(self._folder / f"staged-{number}")
+            rows = log.withColumn("delivery", delivery)
+            if self._deliveries > MAX_DELIVERIES_PER_TASK:
+                rows = rows.hint("rebalance", "delivery")
+            writer = rows.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery")
+            writer.parquet(self._folder / f"staged-{number}")
             return stream_files(spark, self._folder.create(f"inbox-{number}"), log.schema)
 
         self.streams = run_together(spark, *(partial(stage, number, log) for number, log in enumerate(logs)))
