@@ -22,7 +22,7 @@ from txnrisk.schemas import ALERT, ALERT_LOG, TXN_LOG
 from txnrisk.session import shared_folder
 from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
-from txnrisk.sources.replay import MAX_DELIVERIES_PER_TASK, MIN_DELIVERIES_SETTING, Replay, drain
+from txnrisk.sources.replay import MIN_DELIVERIES_SETTING, Replay, drain
 from txnrisk.sources.tables import read_table, stream_files
 from txnrisk.streaming import alerts, batches, detector, enrichment, monitor
 
@@ -123,7 +123,7 @@ def test_a_retried_batch_counts_once(
     assert_matches_sql(written.read(), odd_dir, sql)
 
 
-@pytest.mark.parametrize("deliveries", [3, MAX_DELIVERIES_PER_TASK + 1])
+@pytest.mark.parametrize("deliveries", [1, 9])
 def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_dir, tmp_path, deliveries):
     shared, delivered = Path(shared_folder(spark).removeprefix("file:")), []
     before = set(shared.glob("txnrisk/*"))

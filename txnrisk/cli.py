@@ -162,7 +162,8 @@ def _alerts(spark: SparkSession, args: Arguments) -> None:
     found = alert_search.by_reason_and_risk(Deployment(spark, args.root).alert_table.read(), args.reason, args.min_risk)
     if args.account is not None:
         found = alert_search.by_account(found, args.account)
-    _deliver(alert_search.page(found, args.page, args.size, args.sort or alert_search.NEWEST_FIRST), args, args.size)
+    page = alert_search.page(found, args.page, args.size, args.sort or alert_search.NEWEST_FIRST)
+    _deliver(page.orderBy("list_position"), args, args.size)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:

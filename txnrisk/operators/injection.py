@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_INJECTION, DEFAULT_RULES, InjectionSettings, RuleSettings
 from txnrisk.operators.columns import aggregate_lines
-from txnrisk.operators.detection import flag_transactions
+from txnrisk.operators.detection import with_rule_flags, with_signals
+from txnrisk.operators.history import account_folds, arrival_order
+from txnrisk.operators.running import with_preceding
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import SEQUENCED_TRANSACTION
 
@@ -48,7 +50,9 @@ def backtest(
     log: DataFrame, injection: InjectionSettings = DEFAULT_INJECTION, settings: RuleSettings = DEFAULT_RULES
 ) -> DataFrame:
     """Every altered transaction with what was planted and what fired. Planted values enter later history."""
-    return flag_transactions(inject_anomalies(log, injection), settings).select(
+    minutes = settings.window_minutes
+    history = with_preceding(inject_anomalies(log, injection), arrival_order(log), account_folds(minutes))
+    return with_rule_flags(with_signals(history, minutes), settings).select(
         "seq",
         "account_id",
         "ts",

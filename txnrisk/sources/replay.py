@@ -17,12 +17,13 @@ from txnrisk.sources.tables import stream_files
 MIN_DELIVERIES_SETTING = "spark.txnrisk.replay.minDeliveries"
 MIN_DELIVERIES = 2
 
-# A delivery is about one file per shuffle partition, each within these sizes.
-MIN_FILE_ROWS = 20_000
-MAX_FILE_ROWS = 1_000_000
+# Deliveries hold about this many rows per shuffle partition. A replay has no latency to keep and every delivery
+# scans the jobs' state again, so beyond a few they grow in size instead of in number.
+PARTITION_ROWS = 1_000_000
+MAX_DELIVERIES = 16
 
-# With more deliveries than this, rows are shuffled first, or every task might write a tiny file for each of them.
-MAX_DELIVERIES_PER_TASK = 8
+# A delivery is written as about one file per shuffle partition, but not in files smaller than this.
+MIN_FILE_ROWS = 20_000
 
 
 def drain(*jobs: DataStreamWriter) -> None:
@@ -46,7 +47,7 @@ class Replay:
         order = F.col(order) if isinstance(order, str) else order
         row_count, partitions = sum(log.count() for log in logs), shuffle_partitions(spark)
         self._deliveries = max(
-            math.ceil(row_count / (MAX_FILE_ROWS * partitions)),
+            min(math.ceil(row_count / (PARTITION_ROWS * partitions)), MAX_DELIVERIES),
             int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES))),
         )
         self._delivered = 0
@@ -55,11 +56,8 @@ class Replay:
         file_rows = max(MIN_FILE_ROWS, row_count // (self._deliveries * partitions))
 
         def stage(number: int, log: DataFrame) -> DataFrame:
-            rows = log.withColumn("delivery", delivery)
-            if self._deliveries > MAX_DELIVERIES_PER_TASK:
-                rows = rows.hint("rebalance", "delivery")
-            writer = rows.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery")
-            writer.parquet(self._folder / f"staged-{number}")
+            writer = log.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
+            writer.partitionBy("delivery").parquet(self._folder / f"staged-{number}")
             return stream_files(spark, self._folder.create(f"inbox-{number}"), log.schema)
 
         self.streams = run_together(spark, *(partial(stage, number, log) for number, log in enumerate(logs)))
