@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tests.samples import DAY, START, alert
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, settings
 from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard, remove_duplicates
 from txnrisk.operators import alert_search, alert_stats, alert_upkeep, cooldown, investigation
@@ -138,9 +138,11 @@ def test_suppressed_alerts_do_not_extend_the_pause(spark):
     assert {row["seq"]: row["suppressed_before"] for row in rows_of(notifications)} == {0: 0, 3: 2, 4: 0}
 
 
-def test_a_hot_key_is_throttled_segment_by_segment(spark, fine_grained):
+@pytest.mark.parametrize("resolution", [1, 600])
+def test_throttling_a_hot_key_equals_a_sequential_run(spark, fine_grained, resolution):
     rng = random.Random(3)
-    records = [alert(n, 60 * n + rng.randrange(-900, 900), account_id=rng.choice("aaaab")) for n in range(200)]
+    times = ((60 * n + rng.randrange(-900, 900)) // resolution * resolution for n in range(200))
+    records = [alert(n, seconds, account_id=rng.choice("aaaab")) for n, seconds in enumerate(times)]
     expected, last_passed, suppressed = [], {}, Counter()
     for row in records:
         account = row["account_id"]
@@ -149,6 +151,7 @@ def test_a_hot_key_is_throttled_segment_by_segment(spark, fine_grained):
         else:
             expected.append({"seq": row["seq"], "suppressed_before": suppressed.pop(account, 0)})
             last_passed[account] = row["detected_at"]
-    earlier, state = cooldown.throttle(frame(spark, records[:110], ALERT_LOG))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        earlier, state = cooldown.throttle(frame(spark, records[:110], ALERT_LOG))
     later, _ = cooldown.throttle(frame(spark, records[110:], ALERT_LOG), state)
     assert_same_rows(earlier.union(later), expected)

@@ -206,7 +206,8 @@ def test_the_join_matches_across_batches_and_forgets_what_can_no_longer_match(sp
         query.awaitTermination()
     matches = {row["alert_seq"]: row["txn_seq"] for row in rows_of(enrichment.enriched_log(deployment).read())}
     assert matches == {1: None, 2: 2, 3: None, 99: 99}
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    # Only the last payment is left, and the last alert under each salt.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1 + enrichment.SALTS
 
 
 def test_the_chain_from_records_to_the_dashboard(spark, data_dir):

@@ -1,30 +1,33 @@
 """Passing on at most one alert per pause for each account and reason.
 
-Each passed record decides which one passes next, so a key's records form a chain. Ordinary keys are walked in one
-go. A hot key is walked one segment at a time, skipping every segment that its current pause covers.
+Each passed record decides which one passes next, a chain that no window function can follow. But only a leader
+can pass: a record detected later than all that arrived before it. Leaders are found in parallel, a key has at most
+one per millisecond however hot it is, and their bare times are packed into one row per period of a pause's length.
+Following the chain then takes one binary search per period.
 """
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.times import MINUTE_MS, millis_between
+from txnrisk.functions.times import MINUTE_MS, period_start_ms
 from txnrisk.operators.folds import Greatest, Sum
 from txnrisk.operators.running import with_preceding
-from txnrisk.operators.segments import Segments, lookup
+from txnrisk.operators.segments import Segments
 from txnrisk.schemas import LONG, STRING, TIMESTAMP, record
 from txnrisk.session import checkpointed
+from txnrisk.sources.tables import no_rows
 
 PAUSE_MINUTES = 30
 KEYS = ["account_id", "reason"]
 
-# Segments are walked in turn, so they only bound a task's memory and may be larger than usual.
-SEGMENT_COARSENESS = 10
-
-# `position` numbers the records of a key from 0, passed or not.
-_PASSED = record(position=LONG, seq=LONG, alert_id=STRING, detected_at=TIMESTAMP, suppressed_before=LONG)
-COOLDOWN_STATE = record(account_id=STRING, reason=STRING, seq=LONG, position=LONG, last_passed=_PASSED)
+# A key's records are numbered from 0, passed or not. The state holds the `position` that its next record gets, its
+# latest detection, and the position and time of its last passed record.
+COOLDOWN_STATE = record(
+    account_id=STRING, reason=STRING, position=LONG, latest_at=TIMESTAMP, passed_position=LONG, passed_at=TIMESTAMP
+)
 NOTIFICATION = record(
     seq=LONG, alert_id=STRING, account_id=STRING, reason=STRING, detected_at=TIMESTAMP, suppressed_before=LONG
 )
@@ -33,58 +36,66 @@ NOTIFICATION = record(
 def throttle(
     alerts: DataFrame, state: DataFrame | None = None, pause_minutes: int = PAUSE_MINUTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The `NOTIFICATION`s for alert records that follow `state`, and the new `COOLDOWN_STATE` of their keys.
+    """The `NOTIFICATION`s for alert records that follow `state`, and the `COOLDOWN_STATE` after them.
 
     A record passes if it is its key's first, or was detected a whole pause or more after the last one passed.
     Suppressed records do not extend the pause.
     """
-    pause_ms = pause_minutes * MINUTE_MS
-    segments = Segments.plan(alerts, KEYS, ["seq"], coarseness=SEGMENT_COARSENESS)
-    folds = {"position": Sum(F.lit(1)), "last_passed": Greatest(F.lit(None).cast(_PASSED))}
-    numbered = with_preceding(alerts.select(*KEYS, "seq", "alert_id", "detected_at"), segments, folds, start=state)
-    numbered = checkpointed(numbered.fillna({"position": 0}))
-
-    is_due = _is_due(F.col("last_passed"), F.col("detected_at"), pause_ms)
-    due = numbered.where(is_due)
-    walks = []
-    while not walks or not due.isEmpty():
-        walks.append(checkpointed(_walk(_earliest_segment(due, segments), pause_ms)))
-        if not segments.cuts:
-            break
-        reached = walks[-1].select(*KEYS, F.element_at("passed", -1).alias("last_passed"))
-        due = checkpointed(lookup(due.where(segments.is_split()).drop("last_passed"), reached, segments).where(is_due))
-
-    passed = reduce(DataFrame.unionByName, walks).select(*KEYS, F.explode("passed").alias("record"))
-    next_state = (
-        numbered.withColumn("position", F.col("position") + 1)
-        .unionByName(passed.withColumnRenamed("record", "last_passed"), allowMissingColumns=True)
-        .groupBy(*KEYS)
-        .agg(*(F.max(name).alias(name) for name in COOLDOWN_STATE.names if name not in KEYS))
+    if pause_minutes < 1:
+        raise ValueError("the pause must last at least a minute")
+    state = no_rows(alerts.sparkSession, COOLDOWN_STATE) if state is None else state
+    records = alerts.select(*KEYS, "seq", "alert_id", "detected_at")
+    leaders = checkpointed(_leaders(records, state))
+    chain = _chain(leaders, pause_minutes * MINUTE_MS)
+    passed = checkpointed(leaders.join(chain, [*KEYS, "detected_at"], "left_semi"))
+
+    previous_position = F.lag("position", default=-1).over(Window.partitionBy(*KEYS).orderBy("position"))
+    counted = passed.withColumn("suppressed_before", F.col("position") - previous_position - 1)
+    notifications = counted.where(F.isnotnull("seq")).select(NOTIFICATION.names)
+    return notifications, _next_state(state, records, passed)
+
+
+def _leaders(records: DataFrame, state: DataFrame) -> DataFrame:
+    """The leaders with their `position`. Each key's last passed record, without a `seq`, starts its chain."""
+    folds = {"position": Sum(F.lit(1)), "latest_at": Greatest("detected_at")}
+    numbered = with_preceding(records, Segments.plan(records, KEYS, ["seq"]), folds, start=state)
+    is_leader = F.isnull("latest_at") | (F.col("detected_at") > F.col("latest_at"))
+    new = numbered.where(is_leader).fillna({"position": 0}).drop("latest_at")
+    last_passed = state.selectExpr(*KEYS, "passed_position AS position", "passed_at AS detected_at")
+    return new.unionByName(last_passed, allowMissingColumns=True)
+
+
+def _chain(leaders: DataFrame, pause_ms: int) -> DataFrame:
+    """The keys and times of the leaders that pass: a key's first, then each time the first one after the pause."""
+
+    def follow(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        paused_key, due_ms = None, 0
+        for chunk in chunks:
+            passed = []
+            for *key, _, times in chunk.itertuples(index=False):
+                first_due = times.searchsorted(due_ms) if key == paused_key else 0
+                if first_due < len(times):
+                    passed.append((*key, times[first_due]))
+                    paused_key, due_ms = key, times[first_due] + pause_ms
+            yield pd.DataFrame(passed, columns=[*KEYS, "at_ms"])
+
+    return (
+        leaders.groupBy(*KEYS, period_start_ms("detected_at", pause_ms).alias("period"))
+        .agg(F.sort_array(F.collect_list(F.unix_millis("detected_at"))).alias("times"))
+        .repartition(*KEYS)
+        .sortWithinPartitions(*KEYS, "period")
+        .mapInPandas(follow, record(account_id=STRING, reason=STRING, at_ms=LONG))
+        .select(*KEYS, F.timestamp_millis("at_ms").alias("detected_at"))
     )
-    return passed.select(*KEYS, "record.*").select(NOTIFICATION.names), next_state
-
-
-def _is_due(last_passed: Column, detected_at: Column, pause_ms: int) -> Column:
-    return last_passed.isNull() | (millis_between(last_passed["detected_at"], detected_at) >= pause_ms)
-
 
-def _earliest_segment(due: DataFrame, segments: Segments) -> DataFrame:
-    if not segments.cuts:
-        return due
-    placed = due.withColumn("segment", segments.number())
-    return placed.join(placed.groupBy(*KEYS).agg(F.min("segment").alias("segment")), [*KEYS, "segment"], "left_semi")
 
-
-def _walk(due: DataFrame, pause_ms: int) -> DataFrame:
-    """Per key, the array of records that have `passed` among those given, which fit into one segment."""
-
-    def consider(passed: Column, candidate: Column) -> Column:
-        last = F.element_at(passed, -1)
-        skipped = candidate["position"] - F.coalesce(last["position"] + 1, F.lit(0))
-        extended = F.array_append(passed, candidate.withField("suppressed_before", skipped))
-        return F.when(_is_due(last, candidate["detected_at"], pause_ms), extended).otherwise(passed)
-
-    candidate = F.struct("position", "seq", "alert_id", "detected_at", F.lit(None)).cast(_PASSED)
-    walked = F.aggregate(F.sort_array(F.collect_list(candidate)), F.array(F.first("last_passed")), consider)
-    chains = due.groupBy(*KEYS).agg(walked.alias("chain"))
-    return chains.select(*KEYS, F.slice("chain", 2, F.size("chain")).alias("passed"))
+def _next_state(state: DataFrame, records: DataFrame, passed: DataFrame) -> DataFrame:
+    arrivals = records.selectExpr(*KEYS, "1 AS position", "detected_at AS latest_at")
+    passes = passed.selectExpr(*KEYS, "position AS passed_position", "detected_at AS passed_at")
+    greatest = (F.max(name).alias(name) for name in ("latest_at", "passed_position", "passed_at"))
+    return (
+        state.unionByName(arrivals, allowMissingColumns=True)
+        .unionByName(passes, allowMissingColumns=True)
+        .groupBy(*KEYS)
+        .agg(F.sum("position").alias("position"), *greatest)
+    )

@@ -17,15 +17,16 @@ from txnrisk.session import shuffle_partitions
 
 SEGMENT = "_segment"
 
-# A key is hot if it exceeds both this many rows and one of these shares of a shuffle partition.
-MIN_HOT_ROWS_SETTING = "spark.txnrisk.minHotKeyRows"
-MIN_HOT_ROWS = 65_536
+# The table is divided into equal shares, and a key is hot if it has more rows than one share. There are several
+# shares per shuffle partition, but never so many that a share falls under the least size worth splitting.
 SHARES_PER_PARTITION = 8
 MAX_SHARES = 8_192
+MIN_HOT_ROWS = 65_536
+MIN_HOT_ROWS_SETTING = "spark.txnrisk.minHotKeyRows"
 
 # Segments are smaller than a share, so that hashing them onto the partitions evens out.
-SAMPLES_PER_SHARE = 32
 SEGMENTS_PER_SHARE = 4
+SAMPLES_PER_SHARE = 32
 
 
 class SortKey(NamedTuple):
@@ -62,12 +63,7 @@ class Segments:
 
     @classmethod
     def plan(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str | SortKey],
-        row_count: int | None = None,
-        coarseness: int = 1,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], row_count: int | None = None
     ) -> "Segments":
         """Sample `rows` and cut every key that exceeds a fraction of one shuffle partition.
 
@@ -78,13 +74,12 @@ class Segments:
             keys: the grouping. Without any, the whole table is one key.
             order: must tell the rows of a key apart, because rows that tie cannot be separated.
             row_count: the size of `rows`, if it is known. An estimate will do.
-            coarseness: multiplies the least size of a hot key, for work in which each segment costs extra.
         """
         keys = tuple(keys)
         order = tuple(SortKey(key) if isinstance(key, str) else key for key in order)
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
-        least_rows = coarseness * int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
         shares = min(row_count // least_rows, SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
         if shares < 2:
             return cls(keys, order)
