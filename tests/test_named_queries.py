@@ -70,13 +70,16 @@ SQL = {
     alerts.alert_reconciliation: alerts_sql.ALERT_RECONCILIATION,
     tuning.rule_settings_sweep: tuning_sql.SETTINGS_SWEEP,
     tuning.rule_change_impact: tuning_sql.CHANGE_IMPACT,
+    tuning.stale_profile_impact: tuning_sql.STALE_PROFILE_IMPACT,
     tuning.rule_overlap: tuning_sql.RULE_OVERLAP,
     tuning.rule_quality: tuning_sql.RULE_QUALITY,
+    tuning.fraud_detection_delay: tuning_sql.DETECTION_DELAY,
     tuning.z_threshold_curve: tuning_sql.THRESHOLD_CURVE,
     tuning.event_time_replay: tuning_sql.EVENT_TIME_REPLAY,
     tuning.late_data_grace_report: tuning_sql.GRACE_REPORT,
     tuning.country_corridors: tuning_sql.COUNTRY_CORRIDORS,
     learning.fraud_rings: learning_sql.FRAUD_RINGS,
+    learning.common_points_of_purchase: learning_sql.COMMON_POINTS_OF_PURCHASE,
     learning.risk_propagation: learning_sql.PROPAGATED_RISK,
     live.detect_fraud_stream: detection_sql.FRAUD_ALERTS,
     live.detect_fraud_restart: live_sql.ACCOUNT_STATUS,

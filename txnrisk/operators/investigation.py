@@ -1,4 +1,4 @@
-"""What an analyst needs around the alerts: cases, evidence, a review queue, merchants and travel corridors."""
+"""What an analyst needs around the alerts: cases, evidence, a review queue, losses, merchants and travel corridors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_RULES, IMPOSSIBLE_GEO, RuleSettings
 from txnrisk.functions import rules
 from txnrisk.functions.times import MINUTE_MS, SECOND_MS, millis_between
-from txnrisk.operators.detection import country_moves
+from txnrisk.operators.detection import country_moves, detect
 from txnrisk.operators.folds import Greatest, PreviousRow
-from txnrisk.operators.history import with_history
+from txnrisk.operators.history import arrival_order, with_history
 from txnrisk.operators.keyed import first_by_key
 from txnrisk.operators.running import with_position, with_preceding
 from txnrisk.operators.segments import Segments, SortKey, lookup
@@ -72,6 +72,32 @@ def review_queue(alerts: DataFrame, log: DataFrame, labels: DataFrame) -> DataFr
     return with_position(queue, order, "queue_position").select("queue_position", *queue.columns)
 
 
+def detection_delay(log: DataFrame, labels: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
+    """Per account with a confirmed fraud: its first alert from that fraud on, and the frauds that came before it."""
+    payments = first_occurrences(log, "account_id", "amount", "ts")
+    frauds = checkpointed(payments.join(verdicts(labels.where("is_fraud")), "transaction_id"))
+    segments, seq = arrival_order(log), F.col("seq")
+    onsets = frauds.groupBy("account_id").agg(F.min(seq).alias("onset_seq"))
+    first_alerts = (
+        lookup(detect(log, settings), onsets, segments)
+        .where(seq >= F.col("onset_seq"))
+        .groupBy("account_id")
+        .agg(F.min(seq).alias("alert_seq"), F.min_by("detected_at", seq).alias("first_alert_at"))
+    )
+    is_unnoticed = F.isnull("alert_seq") | (seq < F.col("alert_seq"))
+    return (
+        lookup(frauds, first_alerts, segments, "left")
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("fraud_count"),
+            F.min_by("ts", seq).alias("first_fraud_at"),
+            F.max("first_alert_at").alias("first_alert_at"),
+            F.count_if(is_unnoticed).alias("unnoticed_count"),
+            F.sum(F.when(is_unnoticed, F.col("amount")).otherwise(0.0)).alias("unnoticed_amount"),
+        )
+    )
+
+
 def merchant_alert_rates(log: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per merchant, whatever its case and padding, the share of its transactions that drew an alert."""
     alerted = alerts.select("transaction_id").distinct().withColumn("is_alerted", F.lit(True))

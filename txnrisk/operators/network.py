@@ -1,4 +1,4 @@
-"""The graph of accounts and merchants: rings of linked frauds, and risk spreading along shared merchants."""
+"""The graph of accounts and merchants: rings of linked frauds, likely leaks, and risk spreading along merchants."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,30 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = checkpointed(joined.select(attached.alias("high"), F.col("lowest").alias("low")).distinct())
 
 
+def common_points_of_purchase(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per merchant, how many of its accounts became victims: they paid there before their first confirmed fraud.
+
+    A merchant that leaks card details has more victims than its size explains. `excess` is the surplus over the
+    rate of all merchants, in standard deviations, so that a few victims of a tiny merchant do not stand out.
+    """
+    visits = checkpointed(
+        with_confirmed_fraud(log, labels)
+        .groupBy("account_id", "merchant")
+        .agg(F.min("ts").alias("first_visit_at"), F.min(F.when(F.col("is_fraud"), F.col("ts"))).alias("fraud_at"))
+    )
+    onsets = visits.where(F.isnotnull("fraud_at")).groupBy("account_id").agg(F.min("fraud_at").alias("onset_at"))
+    is_victim = F.col("first_visit_at") < F.col("onset_at")
+    merchants = checkpointed(
+        lookup(visits, onsets, Segments.plan(visits, ["account_id"], ["merchant"]), "left")
+        .groupBy("merchant")
+        .agg(F.count("*").alias("account_count"), F.count_if(is_victim).alias("victim_count"))
+    )
+    rate = merchants.agg(F.sum("victim_count") / F.sum("account_count")).first()[0] or 0.0
+    expected = F.col("account_count") * rate
+    excess = F.try_divide(F.col("victim_count") - expected, F.sqrt(expected * (1 - rate)))
+    return merchants.withColumns({"expected_victims": expected, "excess": excess})
+
+
 def propagate_risk(log: DataFrame, labels: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
     """The risk of every account and merchant after spreading accounts' fraud rates for a number of `steps`.
 

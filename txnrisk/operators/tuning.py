@@ -7,15 +7,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.config import DEFAULT_RULES, MAX_WINDOW_MINUTES, REASONS, RULE_NAMES, RuleSettings
+from txnrisk.config import (
+    AMOUNT_ANOMALY,
+    DEFAULT_RULES,
+    IMPOSSIBLE_GEO,
+    MAX_WINDOW_MINUTES,
+    REASONS,
+    RULE_NAMES,
+    RuleSettings,
+)
 from txnrisk.functions import rules
+from txnrisk.functions.times import SECOND_MS, period_start_ms
 from txnrisk.operators import detection
 from txnrisk.operators.columns import aggregate_lines, with_computed
-from txnrisk.operators.folds import Moments, PreviousRow
-from txnrisk.operators.history import account_folds, velocity_window, with_history
+from txnrisk.operators.folds import Fold, Greatest, Latest, Moments, PreviousRow
+from txnrisk.operators.history import account_folds, arrival_order, velocity_window, with_history
 from txnrisk.operators.running import with_preceding
 from txnrisk.operators.segments import Segments
-from txnrisk.operators.validation import first_occurrences
+from txnrisk.operators.validation import first_occurrences, valid_transactions
 from txnrisk.operators.verdicts import judged
 from txnrisk.schemas import LONG, STRING, record
 from txnrisk.sources.tables import no_rows
@@ -27,13 +36,22 @@ Z_THRESHOLDS = tuple(halves / 2 for halves in range(4, 21))
 MAX_CANDIDATE_SETTINGS = 1024
 SETTINGS_PER_PASS = 16
 
+PROFILE_REFRESH_SECONDS = 30
+
+
+def _profile_folds() -> dict[str, Fold]:
+    return {"spending": Moments("amount"), "previous": PreviousRow("ts", "country")}
+
+
+def _profile_signals() -> dict[str, Column]:
+    return {"z_score": detection.z_score_against("spending"), "travel_minutes": detection.travel_since_previous()}
+
 
 def _signals_for(log: DataFrame, candidates: Sequence[RuleSettings]) -> DataFrame:
     """The signals of several settings from one shuffle. Only the window count depends on a setting."""
     windows = {_count_column(settings): velocity_window(settings.window_minutes) for settings in candidates}
-    history = with_history(log, {"spending": Moments("amount"), "previous": PreviousRow("ts", "country"), **windows})
-    signals = {"z_score": detection.z_score_against("spending"), "travel_minutes": detection.travel_since_previous()}
-    return with_computed(history, signals | {name: window.count(F.col(name)) for name, window in windows.items()})
+    counts = {name: window.count(F.col(name)) for name, window in windows.items()}
+    return with_computed(with_history(log, _profile_folds() | windows), _profile_signals() | counts)
 
 
 def _count_column(settings: RuleSettings) -> str:
@@ -85,15 +103,43 @@ def _alert_loads(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> Data
 
 def change_impact(log: DataFrame, current: RuleSettings, candidate: RuleSettings) -> DataFrame:
     """The alerts that would be `gained` or `lost` by moving from the current settings to the candidate."""
+    outcomes = {reason: (_fires(reason, current), _fires(reason, candidate)) for reason in REASONS}
+    return _changed_alerts(_signals_for(log, [current, candidate]), outcomes)
+
+
+def stale_profile_impact(
+    log: DataFrame, refresh_seconds: int = PROFILE_REFRESH_SECONDS, settings: RuleSettings = DEFAULT_RULES
+) -> DataFrame:
+    """The alerts `gained` or `lost` by a scorer that sees profile updates only every `refresh_seconds` of record time.
+
+    That is the price of caching profiles, or of reading them back from their topic. All of an account's payments in
+    one such period are judged by the profile that the first of them found.
+    """
+    segments, period = arrival_order(log), period_start_ms("record_ts", refresh_seconds * SECOND_MS)
+    fired = {reason: rules.fires(reason, settings) for reason in (AMOUNT_ANOMALY, IMPOSSIBLE_GEO)}
+    opens_period = F.isnull("last_period") | (period > F.col("last_period"))
+    history = with_preceding(valid_transactions(log), segments, {**_profile_folds(), "last_period": Greatest(period)})
+    fresh = history.withColumns(_profile_signals()).select(
+        *("seq", "transaction_id", "account_id", "amount", "country", "ts"),
+        *(fires.alias(f"fresh_{reason}") for reason, fires in fired.items()),
+        F.when(opens_period, F.struct("seq", "spending", "previous")).alias("refreshed"),
+    )
+    visible = F.coalesce("refreshed", "last_refreshed")
+    stale = with_preceding(fresh, segments, {"last_refreshed": Latest("refreshed")}, costly_rows=True)
+    stale = stale.withColumns({name: visible[name] for name in ("spending", "previous")})
+    outcomes = {reason: (F.col(f"fresh_{reason}"), fires) for reason, fires in fired.items()}
+    return _changed_alerts(with_computed(stale, _profile_signals()), outcomes)
+
+
+def _changed_alerts(scored: DataFrame, outcomes: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """One row per transaction and reason whose two `outcomes`, before and after a change, differ."""
 
-    def change(reason: str) -> Column:
-        before, after = _fires(reason, current), _fires(reason, candidate)
+    def change(reason: str, before: Column, after: Column) -> Column:
         impact = F.when(after & ~before, "gained").when(before & ~after, "lost")
         return F.struct(F.lit(reason).alias("reason"), impact.alias("impact"))
 
-    changes = F.inline(F.array(*map(change, REASONS)))
-    compared = _signals_for(log, [current, candidate]).select("seq", changes, "transaction_id", "account_id", "amount")
-    return compared.where(F.isnotnull("impact"))
+    changes = F.inline(F.array(*(change(reason, *pair) for reason, pair in outcomes.items())))
+    return scored.select("seq", changes, "transaction_id", "account_id", "amount").where(F.isnotnull("impact"))
 
 
 def rule_overlap(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:

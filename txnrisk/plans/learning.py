@@ -87,6 +87,11 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.fraud_rings(*_log_and_labels(spark, data_dir))
 
 
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's surplus of accounts that were defrauded after paying there, to find leaks of card details."""
+    return network.common_points_of_purchase(*_log_and_labels(spark, data_dir))
+
+
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure of accounts and merchants to confirmed frauds, through the merchants that they share."""
     return network.propagate_risk(*_log_and_labels(spark, data_dir))

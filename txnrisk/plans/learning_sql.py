@@ -44,3 +44,20 @@ accounts_0 AS MATERIALIZED (
 SELECT 'account' AS node_type, account_id AS node_id, neighbour_count, risk FROM accounts_10
 UNION ALL
 SELECT 'merchant', * FROM merchants_10"""
+
+COMMON_POINTS_OF_PURCHASE = f"""
+WITH {VALID},
+onsets AS (
+    SELECT account_id, min(ts) AS onset_at FROM valid
+    WHERE transaction_id IN (SELECT transaction_id FROM txn_labels WHERE is_fraud)
+    GROUP BY account_id
+),
+merchants AS (
+    SELECT merchant, count(DISTINCT account_id) AS account_count,
+        count(DISTINCT account_id) FILTER (ts < onset_at) AS victim_count
+    FROM valid LEFT JOIN onsets USING (account_id)
+    GROUP BY merchant
+)
+SELECT merchant, account_count, victim_count, account_count * rate AS expected_victims,
+    (victim_count - expected_victims) / nullif(sqrt(expected_victims * (1 - rate)), 0) AS excess
+FROM (SELECT *, sum(victim_count) OVER () / sum(account_count) OVER () AS rate FROM merchants)"""

@@ -36,6 +36,13 @@ def rule_change_impact(spark: SparkSession, data_dir: str, candidate: RuleSettin
     return tuning.change_impact(read_table(spark, data_dir, "txn_log"), DEFAULT_RULES, candidate)
 
 
+def stale_profile_impact(
+    spark: SparkSession, data_dir: str, refresh_seconds: int = tuning.PROFILE_REFRESH_SECONDS
+) -> DataFrame:
+    """The amount and travel alerts that are added and lost if profiles are refreshed only every 30 seconds."""
+    return tuning.stale_profile_impact(read_table(spark, data_dir, "txn_log"), refresh_seconds)
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the rules fire alone or together, and how much money each combination touches."""
     return tuning.rule_overlap(read_table(spark, data_dir, "txn_log"))
@@ -46,6 +53,12 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.rule_quality(read_table(spark, data_dir, "txn_log"), read_table(spark, data_dir, "txn_labels"))
 
 
+def fraud_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per defrauded account, the frauds and the money that went through before the rules first raised an alert."""
+    log, labels = read_table(spark, data_dir, "txn_log"), read_table(spark, data_dir, "txn_labels")
+    return investigation.detection_delay(log, labels)
+
+
 def z_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount rule's precision and recall at thresholds from 2 to 10."""
     return tuning.threshold_curve(read_table(spark, data_dir, "txn_log"), read_table(spark, data_dir, "txn_labels"))

@@ -98,3 +98,36 @@ SELECT last_country AS from_country, country AS to_country, count(*) AS move_cou
     count(DISTINCT account_id) AS account_count, count(*) FILTER (gap_minutes < 60) AS impossible_count,
     median((epoch_ms(ts) - epoch_ms(last_ts)) / 1000) AS median_gap_seconds
 FROM signals WHERE country <> last_country GROUP BY ALL"""
+
+STALE_PROFILE_IMPACT = f"""
+WITH {ALERTS},
+periods AS (
+    SELECT *, max(floor(epoch_ms(record_ts) / 30000)) OVER (PARTITION BY account_id ORDER BY seq) AS period FROM signals
+),
+openers AS (SELECT * FROM periods QUALIFY row_number() OVER (PARTITION BY account_id, period ORDER BY seq) = 1),
+stale_signals AS (
+    SELECT own.seq, own.transaction_id, own.account_id, own.amount, own.country, own.window_count, opener.last_country,
+        CASE WHEN opener.prior_stddev > 0 THEN (own.amount - opener.prior_avg) / opener.prior_stddev END AS z_score,
+        trunc(floor((epoch_ms(own.ts) - epoch_ms(opener.last_ts)) / 1000) / 60) AS gap_minutes
+    FROM periods own JOIN openers opener ON own.account_id = opener.account_id AND own.period = opener.period
+),
+{ALERTS_TEMPLATE.format(name="stale_alerts", signals="stale_signals", count=5, z=3, travel=60)}
+SELECT seq, reason, 'gained' AS impact, transaction_id, account_id, amount
+FROM stale_alerts ANTI JOIN alerts USING (seq, reason)
+UNION ALL
+SELECT seq, reason, 'lost', transaction_id, account_id, amount FROM alerts ANTI JOIN stale_alerts USING (seq, reason)"""
+
+DETECTION_DELAY = f"""
+WITH {ALERTS}, {VERDICTS},
+frauds AS (SELECT * FROM firsts JOIN verdicts USING (transaction_id) WHERE is_fraud),
+first_alerts AS (
+    SELECT account_id, min(seq) AS alert_seq, first(ts ORDER BY seq) AS first_alert_at
+    FROM alerts
+    WHERE seq >= (SELECT min(seq) FROM frauds WHERE frauds.account_id = alerts.account_id)
+    GROUP BY account_id
+)
+SELECT account_id, count(*) AS fraud_count, first(ts ORDER BY seq) AS first_fraud_at, first_alert_at,
+    count(*) FILTER (alert_seq IS NULL OR seq < alert_seq) AS unnoticed_count,
+    coalesce(sum(amount) FILTER (alert_seq IS NULL OR seq < alert_seq), 0) AS unnoticed_amount
+FROM frauds LEFT JOIN first_alerts USING (account_id)
+GROUP BY account_id, first_alert_at"""
