@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tests.support import FINE_GRAINED, settings
+from tests.support import FINE_GRAINED
 from txnrisk.deployment import Deployment
 from txnrisk.schemas import TABLES
-from txnrisk.session import build_session
+from txnrisk.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def fine_grained(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, FINE_GRAINED):
+    with overridden(spark, FINE_GRAINED):
         yield
 
 

@@ -7,13 +7,14 @@ from datetime import timedelta
 import pytest
 
 from tests.samples import DAY, START, alert
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard, remove_duplicates
 from txnrisk.operators import alert_search, alert_stats, alert_upkeep, cooldown, investigation
 from txnrisk.operators.segments import SortKey
 from txnrisk.plans import alerts_sql
 from txnrisk.schemas import ALERT, ALERT_LOG, ALERT_LOOKUP
+from txnrisk.session import overridden
 from txnrisk.sources.tables import read_table
 
 THREE_ALERTS = [
@@ -151,7 +152,7 @@ def test_throttling_a_hot_key_equals_a_sequential_run(spark, fine_grained, resol
         else:
             expected.append({"seq": row["seq"], "suppressed_before": suppressed.pop(account, 0)})
             last_passed[account] = row["detected_at"]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         earlier, state = cooldown.throttle(frame(spark, records[:110], ALERT_LOG))
     later, _ = cooldown.throttle(frame(spark, records[110:], ALERT_LOG), state)
     assert_same_rows(earlier.union(later), expected)

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.support import settings
 from txnrisk.models.features import feature_table
 from txnrisk.operators import alert_stats, detection, supplied, tuning
 from txnrisk.plans import alerts, ingest
+from txnrisk.session import overridden
 from txnrisk.sources.json_lines import parse_events
 from txnrisk.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def plan_of(spark, capsys):
         result.explain(mode)
         return capsys.readouterr().out
 
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
         yield explain
 
 

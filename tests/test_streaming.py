@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tests import sequential
 from tests.samples import alert, payment
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, settings, table_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, table_rows
 from txnrisk.config import RULE_NAMES
 from txnrisk.operators.profiles import profile_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.plans import live, live_sql
 from txnrisk.schemas import ALERT, ALERT_LOG, TXN_LOG
-from txnrisk.session import shared_folder
+from txnrisk.session import SHUFFLE_PARTITIONS, overridden, shared_folder, shuffle_partitions
 from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
-from txnrisk.sources.replay import MIN_DELIVERIES_SETTING, Replay, drain
+from txnrisk.sources.replay import MIN_DELIVERIES_SETTING, MIN_PARTITIONS, Replay, drain
 from txnrisk.sources.tables import read_table, stream_files
 from txnrisk.streaming import alerts, batches, detector, enrichment, monitor
 
@@ -131,7 +131,9 @@ def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_di
     def note(rows, _):
         delivered.append(sorted(row["seq"] for row in rows_of(rows)))
 
-    with settings(spark, {MIN_DELIVERIES_SETTING: str(deliveries)}), replay_of(spark, odd_dir, "alert_log") as replay:
+    with overridden(spark, {MIN_DELIVERIES_SETTING: str(deliveries)}):
+        replay = replay_of(spark, odd_dir, "alert_log")
+    with replay:
         assert len(set(shared.glob("txnrisk/*")) - before) == 1
         replay.feed(batches.for_each_batch(*replay.streams, str(tmp_path), note))
     assert set(shared.glob("txnrisk/*")) == before
@@ -139,6 +141,14 @@ def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_di
     assert list(chain(*delivered)) == [row["seq"] for row in table_rows(odd_dir, "alert_log")]
 
 
+def test_a_small_replay_uses_few_state_partitions_and_leaves_the_session_as_it_was(spark, odd_dir, deployment):
+    with overridden(spark, {SHUFFLE_PARTITIONS: "200"}), replay_of(spark, odd_dir, "txn_log") as replay:
+        replay.feed(detector.deduplicator(*replay.streams, deployment))
+        assert shuffle_partitions(spark) == 200
+    operators = spark.read.format("state-metadata").load(f"{deployment.progress('deduplicator')}/checkpoint")
+    assert operators.first().numPartitions == MIN_PARTITIONS
+
+
 def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatch):
     logs = [read_table(spark, odd_dir, table) for table in ("alert_log", "txn_log")]
     replay = Replay(*logs, order=F.unix_millis("record_ts"))
@@ -152,7 +162,7 @@ def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatc
 
 def test_a_batch_too_large_to_broadcast_finds_the_same_state(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(live.alert_stats_stream(spark, odd_dir), odd_dir, live_sql.LIVE_COUNTS)
 
 
@@ -201,7 +211,7 @@ def test_the_join_matches_across_batches_and_forgets_what_can_no_longer_match(sp
 
     land(tmp_path / "alerts", [alert(2, 3602), alert(3, 3603.001), alert(99, 90_000)], ALERT_LOG)
     land(tmp_path / "payments", [payment(99, 90_000)], TXN_LOG)
-    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+    with overridden(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
         query = enrichment.enricher(*streams, deployment).trigger(availableNow=True).start()
         query.awaitTermination()
     matches = {row["alert_seq"]: row["txn_seq"] for row in rows_of(enrichment.enriched_log(deployment).read())}
