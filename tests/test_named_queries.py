@@ -87,6 +87,7 @@ SQL = {
     live.profile_changelog_stream: profiles_sql.PROFILE_HISTORY,
     live.velocity_windows_stream: live_sql.COUNTED_WINDOWS,
     live.transaction_dedup_stream: live_sql.FIRST_OCCURRENCES,
+    live.traffic_monitor_stream: live_sql.HOURLY_TRAFFIC,
     live.profile_table_stream: profiles_sql.CURRENT_PROFILES,
     live.score_with_snapshot_stream: profiles_sql.SNAPSHOT_ALERTS,
     live.score_with_history_stream: profiles_sql.HISTORY_ALERTS,

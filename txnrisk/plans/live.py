@@ -21,7 +21,7 @@ from txnrisk.sources.outputs import publish
 from txnrisk.sources.records import ALERTS_TOPIC, TRANSACTIONS_TOPIC, of_topic
 from txnrisk.sources.replay import Replay, consecutive_ranges
 from txnrisk.sources.tables import read_table
-from txnrisk.streaming import alerts, detector, enrichment, monitor, supplied
+from txnrisk.streaming import alerts, detector, enrichment, monitor, supplied, traffic
 
 ENVIRONMENTS = ("prod", "staging")
 SUBSCRIBER = "dashboard"
@@ -114,6 +114,14 @@ def transaction_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.clean_log(deployment).read()
 
 
+def traffic_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep hourly counts of all and of invalid records per log partition, with their lag; returns the final counts."""
+    deployment = Deployment.scratch(spark, "traffic")
+    with Replay(read_table(spark, data_dir, "txn_log"), order=F.unix_millis("record_ts")) as replay:
+        replay.feed(traffic.traffic_monitor(*replay.streams, deployment))
+    return traffic.traffic_table(deployment).read()
+
+
 def profile_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current profile table from the live changelog; returns the final table."""
     deployment = Deployment.scratch(spark, "profile-table")

@@ -43,3 +43,11 @@ WITH {VALID}
 SELECT a.seq AS alert_seq, t.seq AS txn_seq, alert_id, a.transaction_id, reason, amount, merchant, country
 FROM alert_log a LEFT JOIN valid t
     ON a.transaction_id = t.transaction_id AND epoch_ms(a.record_ts) - epoch_ms(t.record_ts) BETWEEN 0 AND 3600000"""
+
+HOURLY_TRAFFIC = f"""
+WITH {VALID}
+SELECT make_timestamptz(floor(epoch_ms(record_ts) / 3600000)::BIGINT * 3600000000) AS window_start, log_partition,
+    count(*) AS record_count, count(*) FILTER (seq NOT IN (SELECT seq FROM valid)) AS invalid_count,
+    max(epoch_ms(record_ts) - epoch_ms(ts)) AS max_lag_ms
+FROM txn_log
+GROUP BY window_start, log_partition"""

@@ -43,6 +43,11 @@ def keep_state_off_heap(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def commit_state(rows: DataFrame) -> None:
+    """Read a micro-batch through. Only then does Spark's state store commit, also on a retry with nothing to write."""
+    rows.count()
+
+
 def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call `step` with the rows of each micro-batch and a label for its outputs. Progress is kept in a folder.
 

@@ -23,7 +23,7 @@ from txnrisk.operators.velocity import count_windows
 from txnrisk.schemas import LONG, SEQUENCED_TRANSACTION, STRING, TIMESTAMP, record
 from txnrisk.session import cached, run_together
 from txnrisk.sources.outputs import Journal, KeyedTable
-from txnrisk.streaming.batches import StatefulBatch, for_each_batch, keep_state_off_heap, with_keyed_state
+from txnrisk.streaming.batches import StatefulBatch, commit_state, for_each_batch, keep_state_off_heap, with_keyed_state
 
 SPENDING_STATE = record(account_id=STRING, seq=LONG, spending=MOMENTS)
 WINDOW_STATE = record(account_id=STRING, seq=LONG, open_window=OPEN_WINDOW)
@@ -130,8 +130,7 @@ def deduplicator(transactions: DataFrame, deployment: Deployment) -> DataStreamW
 
     def step(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            # The state commits only once the batch has been read, also on a retry with nothing to write.
-            batch.count()
+            commit_state(batch)
             rows = batch.where(F.isnull("_first_seq")).drop("_first_seq")
             firsts = rows.join(batch.select(F.col("_first_seq").alias("seq")), "seq", "left_semi")
             run_together(

@@ -9,7 +9,7 @@ from txnrisk.functions.times import MINUTE_MS, period_start_ms
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import DOUBLE, LONG, STRING, record
 from txnrisk.sources.outputs import Journal
-from txnrisk.streaming.batches import for_each_batch, keep_state_off_heap
+from txnrisk.streaming.batches import commit_state, for_each_batch, keep_state_off_heap
 
 MATCH_MINUTES = 60
 DISORDER_MINUTES = 1
@@ -83,8 +83,7 @@ def enricher(
     def step(joined: DataFrame, label: str) -> None:
         log = enriched_log(deployment)
         if log.has(label):
-            # The join's state commits only once the batch has been read, also on a retry with nothing to write.
-            joined.count()
+            commit_state(joined)
         else:
             # An alert's copies expire in the same batch. It has no match if none of them found one.
             outcomes = joined.groupBy(*joined.columns).count()
