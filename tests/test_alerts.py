@@ -53,6 +53,12 @@ def test_a_search_counts_its_account_before_filtering_and_shows_the_newest_first
     assert set(column(answers, "account_total")) == {3}
 
 
+def test_alerts_of_one_payment_are_listed_in_a_fixed_order(spark):
+    records = [alert(1, alert_id="a"), *(alert(2, alert_id=alert_id) for alert_id in "zxy")]
+    listed = alert_search.latest(frame(spark, records, ALERT_LOG), length=2).orderBy("list_position")
+    assert column(listed, "alert_id") == ["x", "y"]
+
+
 def test_too_many_searches_to_broadcast_get_the_same_answers(spark, odd_dir, fine_grained, monkeypatch):
     monkeypatch.setattr(alert_search, "MAX_BROADCAST_SEARCHES", 1)
     alerts, lookups = read_table(spark, odd_dir, "stored_alerts"), read_table(spark, odd_dir, "alert_lookups")

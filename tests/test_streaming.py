@@ -24,7 +24,7 @@ from txnrisk.sources import outputs
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 from txnrisk.sources.replay import MIN_DELIVERIES_SETTING, MIN_PARTITIONS, Replay, drain
 from txnrisk.sources.tables import read_table, stream_files
-from txnrisk.streaming import alerts, batches, detector, enrichment, monitor
+from txnrisk.streaming import alerts, batches, detector, enrichment, monitor, traffic
 
 
 def land(folder: Path, rows: list[dict], schema) -> None:
@@ -160,6 +160,15 @@ def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatc
     assert_matches_sql(enrichment.enriched_log(deployment).read(), odd_dir, live_sql.ENRICHED_ALERTS)
 
 
+def test_a_retried_traffic_batch_counts_once(spark, odd_dir, deployment, monkeypatch):
+    replay = Replay(read_table(spark, odd_dir, "txn_log"), order=F.unix_millis("record_ts"))
+    fail_once(monkeypatch, KeyedTable, "upsert", "traffic", after_writing=True)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        replay.feed(traffic.traffic_monitor(*replay.streams, deployment))
+    replay.feed(traffic.traffic_monitor(*replay.streams, deployment))
+    assert_matches_sql(traffic.traffic_table(deployment).read(), odd_dir, live_sql.HOURLY_TRAFFIC)
+
+
 def test_a_batch_too_large_to_broadcast_finds_the_same_state(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", 1)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -50,8 +50,11 @@ def _top(rows: DataFrame, order: Sequence[SortKey], length: int) -> DataFrame:
 
 
 def latest(alert_log: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
-    """The records that arrived last, newest first. A repeated alert is listed each time."""
-    return _top(alert_log, [SortKey("seq", descending=True)], length)
+    """The records that arrived last, newest first. A repeated alert is listed each time.
+
+    The detector gives all alerts of one payment the same `seq`, so `alert_id` breaks ties.
+    """
+    return _top(alert_log, [SortKey("seq", descending=True), SortKey("alert_id")], length)
 
 
 def page(
