@@ -71,9 +71,11 @@ def odd_rows():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "settings"), [(Similarity(3, 0.9), NO_BROADCASTS), (Similarity(5, 0.8), {}), (Similarity(1, 0.5), {})]
+    ("similarity", "screened", "settings"),
+    [(Similarity(3, 0.9), 4, NO_BROADCASTS), (Similarity(5, 0.8), 256, {}), (Similarity(1, 0.5), 16, {})],
 )
-def test_odd_rows_in_small_tiles(spark, similarity, settings):
+def test_odd_rows_in_small_tiles(spark, monkeypatch, similarity, screened, settings):
+    monkeypatch.setattr("txnrisk.llm.jaccard_join._SCREENED_HOLDERS", screened)
     rows = odd_rows()
     with overridden(spark, settings):
         docs = with_clashes(documents(spark, rows), "n_shingles", "component_id", "probe")
@@ -110,7 +112,7 @@ def test_a_tile_finds_exactly_the_similar_pairs(members, tenths):
 
 def test_bitmaps_rule_out_unrelated_sets():
     sets = list(np.sort(np.random.default_rng(0).integers(-(2**62), 2**62, (50, 300))))
-    signatures = bitmaps(sets)
+    signatures = bitmaps(sets, 5)
     bounds = overlap_bounds(signatures[0], signatures, np.full(50, 600))
     assert bounds[0] == 300
     assert bounds[1:].max() < 0.85 * 300

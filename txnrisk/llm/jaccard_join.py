@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.arrays import group_bounds, lists_of, text_slices
+from txnrisk.llm.arrays import group_bounds, lists_of, text_slices, utf8_bytes, whole_groups
 from txnrisk.llm.classes import Pairs, tile_links, with_components
-from txnrisk.llm.components import connected_components
+from txnrisk.llm.components import connected_components, spanning_stars
 from txnrisk.llm.frames import broadcast_if_small, salted_join
-from txnrisk.llm.shingles import shingle_sets, similar_pairs
+from txnrisk.llm.shingles import bitmaps, overlap_bounds, shingle_sets, similar_pairs, suffices
 from txnrisk.session import checkpointed
 
 # A set is known by its size and the sum of its shingles' hashes.
@@ -31,6 +31,9 @@ _TILE = ["neighbourhood", "first_block", "second_block"]
 _BLOCKS_PER_BAND = 1 << 32
 # A probe holds one shingle in this many beyond those that a partner may lack.
 _SHINGLES_PER_WITNESS = 8
+# Up to this many sets that share a shingle have their short bitmaps, of this many words, compared on the spot.
+_SCREENED_HOLDERS = 256
+_SHORT_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class Similarity:
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: the identity and size band of its set, its probe, and how many witnesses a link needs.
+    """Per row: the identity, size band and short bitmap of its set, its probe, and how many witnesses a link needs.
 
     The probe is the set's smallest hashes: as many as a partner may lack, and some more. The smallest shared
     hashes of two linked sets therefore lie in both probes, at least `witnesses` of them (the l-prefix scheme of
@@ -83,55 +86,88 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "band": similarity.bands(sizes),
                 "witnesses": overlaps // _SHINGLES_PER_WITNESS + 1,
                 "probe": lists_of(probes, lengths),
+                "bitmap": pa.array([bitmap.tobytes() for bitmap in bitmaps(sets, _SHORT_BITMAP_WORDS)], pa.binary()),
             }
         )
 
     def profile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (profile(batch[part]) for batch in batches if len(batch) for part in text_slices(batch["text"]))
 
-    layout = "id long, text_hash long, n_shingles long, set_hash long, band long, witnesses long, probe array<long>"
+    layout = (
+        "id long, text_hash long, n_shingles long, set_hash long, band long, witnesses long, probe array<long>,"
+        " bitmap binary"
+    )
     return checkpointed(docs.mapInArrow(profile_all, layout).withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One row per set that is not empty: the first document that has it, and the number of `copies`."""
-    first = F.struct("id", "text_hash", "row_id", "band", "witnesses", F.size("probe").alias("probe_size"))
-    groups = profiles.where(F.col("n_shingles") > 0).select(*_SET, first.alias("first")).groupBy(*_SET)
-    sets = groups.agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-    return checkpointed(sets.select(*_SET, "copies", "first.*"))
+    """One row per set that is not empty: its first `row_id`, its first document, and the number of `copies`."""
+    first = F.min(F.struct("id", "text_hash", "band", "witnesses", "probe_size")).alias("first")
+    groups = profiles.where(F.col("n_shingles") > 0).withColumn("probe_size", F.size("probe")).groupBy(*_SET)
+    sets = groups.agg(first, F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+    return checkpointed(sets.select(*_SET, "row_id", "copies", "first.*"))
 
 
-def _linkable_probes(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """The probes of the sets that have enough witnesses in the probes of other sets. Most of a corpus has not."""
-    holders = (
-        profiles.select(*_SET, F.explode("probe").alias("shingle"))
+def _linkable(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """The profiles of the sets that have enough witnesses in the probes of other sets. Most of a corpus has not."""
+    private = (
+        profiles.select("row_id", "set_hash", F.explode("probe").alias("shingle"))
         .groupBy("shingle")
-        .agg(*(F.min(name).alias(name) for name in _SET), F.max("set_hash").alias("last_hash"))
+        .agg(F.min("row_id").alias("row_id"), (F.min("set_hash") == F.max("set_hash")).alias("is_private"))
+        .where("is_private")
+        .groupBy("row_id")
+        .agg(F.count("*").alias("private"))
     )
-    private = holders.where(F.col("set_hash") == F.col("last_hash")).groupBy(*_SET).agg(F.count("*").alias("private"))
     shared = F.col("probe_size") - F.coalesce("private", F.lit(0))
-    linkable = checkpointed(sets.join(private, _SET, "left").where(shared >= F.col("witnesses")).select("row_id"))
-    return checkpointed(profiles.join(broadcast_if_small(linkable), "row_id").select("row_id", "witnesses", "probe"))
+    linkable = checkpointed(sets.join(private, "row_id", "left").where(shared >= F.col("witnesses")).select("row_id"))
+    return checkpointed(profiles.join(broadcast_if_small(linkable), "row_id"))
 
 
-def _neighbourhoods(probes: DataFrame) -> DataFrame:
-    """`row_id` and `neighbourhood` of every set that may have a partner; partners share their neighbourhood.
+def _rare_shingles(profiles: DataFrame) -> DataFrame:
+    """A row for each shared `shingle`, with its `holders`, that a probe needs to be sure of meeting all partners.
 
     Linked probes have `witnesses` shingles in common, so each can give up all but one of that many and still meet
     the other. It gives up its most frequent ones, which keeps stock phrases from tying strangers together.
     """
-    entries = probes.select("row_id", "witnesses", F.explode("probe").alias("shingle"))
+    entries = profiles.select("row_id", F.explode("probe").alias("shingle"))
     frequencies = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_frequency = Window.partitionBy("row_id").orderBy(F.desc("holders"), "shingle")
-    rare = checkpointed(
-        salted_join(entries, frequencies, ["shingle"], "row_id")
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") >= F.col("witnesses"))
-        .select("row_id", "shingle")
-    )
-    first_holders = rare.groupBy("shingle").agg(F.min("row_id").alias("first_holder"))
-    meetings = salted_join(rare, first_holders, ["shingle"], "row_id").select("row_id", "first_holder")
-    leaves = connected_components(meetings)
+    by_frequency = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False).alias("shared")
+    shared = salted_join(entries, frequencies, ["shingle"], "row_id").groupBy("row_id").agg(by_frequency)
+    rare = F.slice("shared", F.col("witnesses").cast("int"), F.size("shared"))
+    return profiles.join(shared, "row_id").select("row_id", "n_shingles", "bitmap", F.inline(rare))
+
+
+def _ties(rows: pa.Table, threshold: Fraction) -> pa.RecordBatch:
+    """Ties between the holders of each shingle, sorted by size, unless sizes or short bitmaps rule a link out.
+
+    Holders too many to compare are all tied to a negative node that stands for their shingle.
+    """
+    ids, shingles, sizes, holders = (rows[name].to_numpy() for name in ("row_id", "shingle", "n_shingles", "holders"))
+    signatures = utf8_bytes(rows["bitmap"].combine_chunks())[0].view(np.uint64).reshape(len(rows), -1)
+    is_crowded = holders > _SCREENED_HOLDERS
+    ends, left, distance = [(ids[is_crowded], shingles[is_crowded] | -(1 << 63))], np.flatnonzero(~is_crowded), 0
+    while len(left):
+        distance += 1
+        left = left[left + distance < len(rows)]
+        can_link = suffices(sizes[left], sizes[left] + sizes[left + distance], threshold)
+        left = left[(shingles[left] == shingles[left + distance]) & can_link]
+        right = left + distance
+        size_sums = sizes[left] + sizes[right]
+        tied = suffices(overlap_bounds(signatures[left], signatures[right], size_sums), size_sums, threshold)
+        ends.append((ids[left[tied]], ids[right[tied]]))
+    return pa.record_batch(list(spanning_stars(*map(np.concatenate, zip(*ends)))), names=["row_id", "tied_to"])
+
+
+def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """`row_id` and `neighbourhood` of every set that may have a partner; partners share their neighbourhood."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_ties(rows, threshold) for rows in whole_groups(batches, ["shingle", "part"]))
+
+    part = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("holders") / _SCREENED_HOLDERS))
+    holders = _rare_shingles(profiles).withColumn("part", part).repartition("shingle", "part")
+    ties = holders.sortWithinPartitions("shingle", "part", "n_shingles").mapInArrow(tie, "row_id long, tied_to long")
+    leaves = connected_components(ties)
     return leaves.union(leaves.select("component", "component").distinct()).toDF("row_id", "neighbourhood")
 
 
@@ -184,7 +220,7 @@ def jaccard_join(
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("text_hash"))
     profiles = _profiles(docs.dropna(subset="id"), similarity)
     sets = _distinct_sets(profiles)
-    members = checkpointed(sets.join(_neighbourhoods(_linkable_probes(profiles, sets)), "row_id"))
+    members = checkpointed(sets.join(_neighbourhoods(_linkable(profiles, sets), similarity.ratio), "row_id"))
     tiles = _tiles(docs, members, block_sets, block_shingles)
     links = tile_links(tiles, _TILE, lambda rows: _linked_pairs(rows, similarity))
     rows = with_components(profiles.select("id", "row_id", *_SET), sets, _SET, links)

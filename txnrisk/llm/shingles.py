@@ -25,18 +25,20 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words per set, with a bit set for each shingle. Rows have a bit per shingle of the largest."""
-    words = -(-max(map(len, sets)) // 64)
-    bits = np.zeros((len(sets), 64 * words), bool)
-    for row, shingles in zip(bits, sets, strict=True):
-        row[shingles % len(row)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def bitmaps(sets: Sequence[np.ndarray], words: int) -> np.ndarray:
+    """A row of so many 64-bit `words` per set, in which each shingle has flipped the bit that it hashes to."""
+    parities = [np.bincount(shingles % (64 * words), minlength=64 * words).astype(np.uint8) & 1 for shingles in sets]
+    return np.packbits(parities, axis=1).view(np.uint64)
 
 
-def overlap_bounds(bitmap: np.ndarray, others: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
-    """The most that one set can share with each of some others: every differing bit stands for an unshared shingle."""
-    return (size_sums - np.bitwise_count(bitmap ^ others).sum(axis=1, dtype=np.int64)) // 2
+def suffices(overlaps: np.ndarray, size_sums: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether pairs of sets that share so much, and hold so much together, reach a Jaccard `threshold`."""
+    return threshold.denominator * overlaps >= threshold.numerator * (size_sums - overlaps)
+
+
+def overlap_bounds(ours: np.ndarray, theirs: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
+    """The most that sets with these bitmaps can share: every differing bit stands for an unshared shingle."""
+    return (size_sums - np.bitwise_count(ours ^ theirs).sum(axis=1, dtype=np.int64)) // 2
 
 
 def _departures(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -55,25 +57,22 @@ def similar_pairs(sets: Sequence[np.ndarray], first_side: int, threshold: Fracti
     The first `first_side` sets are compared with the rest, or with each other if there is no rest. Sizes and then
     bitmaps rule pairs out, and only the pairs that are left have their sorted arrays intersected.
     """
-
-    def suffices(overlaps: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
-        return threshold.denominator * overlaps >= threshold.numerator * (size_sums - overlaps)
-
-    sizes, signatures = np.array([len(shingles) for shingles in sets]), bitmaps(sets)
+    sizes = np.array([len(shingles) for shingles in sets])
+    signatures = bitmaps(sets, sizes.max() // 64 + 1)
     departures = _departures(sets)
     lengths = np.array([len(departure) for departure in departures])
     starts, pooled = bounds_of(lengths)[:-1], np.concatenate(departures)
     partners = [np.zeros(0, np.int64)] * first_side
     for own in range(first_side):
         others = np.arange(first_side if first_side < len(sets) else own + 1, len(sets))
-        others = others[suffices(np.minimum(sizes[own], sizes[others]), sizes[own] + sizes[others])]
+        others = others[suffices(np.minimum(sizes[own], sizes[others]), sizes[own] + sizes[others], threshold)]
         size_sums = sizes[own] + sizes[others]
-        others = others[suffices(overlap_bounds(signatures[own], signatures[others], size_sums), size_sums)]
+        others = others[suffices(overlap_bounds(signatures[own], signatures[others], size_sums), size_sums, threshold)]
         if not len(others):
             continue
         theirs = pooled[ranges(starts[others], lengths[others])]
         found = np.searchsorted(departures[own], theirs, "right") - np.searchsorted(departures[own], theirs)
         unshared = lengths[own] + lengths[others] - 2 * sums_between(found, bounds_of(lengths[others]))
         size_sums = sizes[own] + sizes[others]
-        partners[own] = others[suffices((size_sums - unshared) // 2, size_sums)]
+        partners[own] = others[suffices((size_sums - unshared) // 2, size_sums, threshold)]
     return np.repeat(np.arange(first_side), [len(others) for others in partners]), np.concatenate(partners)
