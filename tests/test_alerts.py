@@ -6,14 +6,14 @@ from datetime import timedelta
 
 import pytest
 
-from tests.samples import DAY, START, alert
+from tests.samples import DAY, START, alert, payment
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard, remove_duplicates
 from txnrisk.operators import alert_search, alert_stats, alert_upkeep, cooldown, investigation
 from txnrisk.operators.segments import SortKey
 from txnrisk.plans import alerts_sql
-from txnrisk.schemas import ALERT, ALERT_LOG, ALERT_LOOKUP
+from txnrisk.schemas import ALERT, ALERT_LOG, ALERT_LOOKUP, TXN_LABEL, TXN_LOG
 from txnrisk.session import overridden
 from txnrisk.sources.tables import read_table
 
@@ -139,6 +139,15 @@ def test_a_case_lasts_until_a_full_half_hour_of_quiet(spark):
     assert column(investigation.cases(alerts).orderBy("opened_at"), "alert_count") == [4, 1]
 
 
+def test_the_review_queue_ends_with_the_alerts_whose_payment_is_unknown_or_invalid(spark):
+    raised = frame(spark, [alert(seq) for seq in range(1, 6)], ALERT)
+    log = frame(spark, [payment(2, amount=None), payment(3, amount=5.0), payment(4), payment(5)], TXN_LOG)
+    labels = frame(spark, [{"transaction_id": "t5", "is_fraud": False, "labelled_at": START}], TXN_LABEL)
+    queue = rows_of(investigation.review_queue(raised, log, labels).orderBy("queue_position"))
+    assert [(row["transaction_id"], row["exposure"]) for row in queue] == [("t4", 50), ("t3", 5), ("t1", None), ("t2", None)]
+    assert {row["account_id"] for row in queue} == {"a"}
+
+
 def test_suppressed_alerts_do_not_extend_the_pause(spark):
     records = frame(spark, [alert(n, seconds) for n, seconds in enumerate([0, 1799.999, -9000, 1800, 3600])], ALERT_LOG)
     notifications, _ = cooldown.throttle(records)

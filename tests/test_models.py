@@ -13,6 +13,7 @@ from txnrisk.jobs import evaluation
 from txnrisk.models import anomaly, calibration, drift
 from txnrisk.models.features import FEATURES, feature_table, transaction_facts
 from txnrisk.models.peer_groups import FIGURES, peer_groups
+from txnrisk.models.rule_mining import MIN_FRAUDS, MIN_PRECISION
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.profiles import account_profiles
 from txnrisk.plans import learning
@@ -163,6 +164,12 @@ def test_discovered_rules_hold_on_later_frauds_that_the_rules_miss(spark, medium
     assert sum(map(sum, covered.values())) >= 0.6 * sum(map(len, covered.values()))
 
 
+def test_rules_are_discovered_until_none_meets_the_bar(spark, large_dir):
+    rules = rows_of(learning.rule_discovery(spark, large_dir))
+    assert len(rules) > 6
+    assert all(rule["training_frauds"] >= MIN_FRAUDS and rule["training_precision"] >= MIN_PRECISION for rule in rules)
+
+
 def test_calibration_is_the_exact_isotonic_fit(spark, data_dir, monkeypatch):
     monkeypatch.setattr(calibration, "SEGMENTS_PER_MERGE", 4)
     verdicts = sequential.verdicts(table_rows(data_dir, "txn_labels"))

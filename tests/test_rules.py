@@ -1,6 +1,8 @@
 """The three rules on hand-made histories, at and around their boundaries."""
 
 import math
+import random
+from dataclasses import asdict
 
 import pytest
 
@@ -10,7 +12,7 @@ from tests.support import assert_same_rows, frame, rows_of, table_rows
 from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY, RuleSettings
 from txnrisk.operators import baselines, profiles, supplied, tuning
 from txnrisk.operators.detection import detect, geo_transitions
-from txnrisk.schemas import PROFILE_LOG, TXN_LOG
+from txnrisk.schemas import PROFILE_LOG, TABLES, TXN_LOG
 from txnrisk.sources.tables import read_table
 
 SETTINGS = RuleSettings(velocity_threshold=3, window_minutes=1)
@@ -141,11 +143,23 @@ def test_a_profile_is_seen_only_by_strictly_later_transactions_until_deleted(spa
     assert {(row["seq"], row["profile_seq"]) for row in alerts} == {(3, 2), (4, 2), (7, 6)}
 
 
-def test_a_sweep_takes_more_settings_than_fit_one_pass(spark):
-    candidates = {count: RuleSettings(velocity_threshold=count) for count in range(1, tuning.SETTINGS_PER_PASS + 3)}
-    loads = rows_of(tuning.settings_sweep(frame(spark, timed(*range(20)), TXN_LOG), candidates))
-    bursts = {row["setting_id"]: row["alert_count"] for row in loads if row["reason"] == VELOCITY}
-    assert bursts == {count: 21 - count for count in candidates}
+def test_a_sweep_takes_more_settings_and_windows_than_fit_one_pass(spark):
+    chance, z_thresholds = random.Random(2), (-1.0, 0.7123, 1.3456, 2.5678, math.inf, math.nan)
+    log = [
+        payment(seq, 50 * seq + chance.randrange(200), float(chance.randrange(99)), account_id=chance.choice("ab"))
+        | {"country": chance.choice(["US", "FR"])}
+        for seq in range(25)
+    ]
+    candidates = [RuleSettings(number % 7, 1 + number // 60, z_thresholds[number % 6], number % 5 - 1) for number in range(1025)]
+    table = frame(spark, [{"setting_id": n} | asdict(own) for n, own in enumerate(candidates)], TABLES["rule_settings"])
+    expected = []
+    for setting_id, settings in enumerate(candidates):
+        raised = sequential.alerts(log, settings)
+        for reason in sequential.REASONS:
+            accounts = [row["account_id"] for row in raised if row["reason"] == reason]
+            counts = {"alert_count": len(accounts), "account_count": len(set(accounts))}
+            expected.append({"setting_id": setting_id, "reason": reason} | counts)
+    assert_same_rows(tuning.settings_sweep(frame(spark, log, TXN_LOG), tuning.candidate_settings(table)), expected)
 
 
 def test_a_window_must_have_a_length():

@@ -32,7 +32,8 @@ CONDITION_FAMILIES = (
 CONDITIONS = tuple(condition for family in CONDITION_FAMILIES for condition in family)
 
 MAX_CONDITIONS = 3
-MAX_RULES = 6
+
+# Rules are added for as long as one of them catches this many further frauds at this precision.
 MIN_FRAUDS = 3
 MIN_PRECISION = 0.5
 
@@ -81,7 +82,7 @@ def _cover(patterns: DataFrame) -> list[int]:
     frauds, covered = F.col("frauds"), F.col("covered")
     uncaught = patterns.agg(F.sum("frauds")).first()[0]
     chosen: list[int] = []
-    while uncaught and len(chosen) < MAX_RULES:
+    while uncaught:
         best = (
             patterns.select(matching, "covered", "frauds")
             .groupBy("mask")

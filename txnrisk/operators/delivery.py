@@ -5,21 +5,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions import avro
 from txnrisk.functions.times import millis_between
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.sources.json_lines import parse_events
-from txnrisk.sources.records import RECORD_TYPES, decode_records, of_topic
+from txnrisk.sources.records import RECORD_TYPES, decode_records, topic_name
 
 
 def topic_health(records: DataFrame) -> DataFrame:
-    """Records per topic, decoding status and schema version: who sends garbage, and who still needs to upgrade."""
+    """Records per topic, decoding status and schema version: who sends garbage, and who still needs to upgrade.
+
+    Every record counts once. The version is the one that its frame claims, readable or not. A topic that is named
+    after no kind of record, with or without an environment, has the status `unknown_topic`.
+    """
+    topic, kind = F.col("topic"), F.col("kind")
+    kinds = (F.when((topic == name) | topic.startswith(topic_name(name, "")), name) for name in RECORD_TYPES)
+    records = records.withColumn("kind", F.coalesce(*kinds))
+    unknown = records.where(kind.isNull()).withColumn("status", F.lit("unknown_topic"))
     outcomes = (
-        decode_records(of_topic(records, kind), record_type).drop(*record_type.names)
-        for kind, record_type in RECORD_TYPES.items()
+        decode_records(records.where(kind == name), record_type).select(unknown.columns)
+        for name, record_type in RECORD_TYPES.items()
     )
     return (
-        reduce(DataFrame.unionByName, outcomes)
-        .groupBy("topic", "status", "schema_id")
+        reduce(DataFrame.unionByName, outcomes, unknown)
+        .groupBy("topic", "status", avro.schema_id(F.col("payload")).alias("schema_id"))
         .agg(
             F.count("*").alias("record_count"),
             F.count_if(F.isnull("record_key")).alias("keyless_count"),

@@ -60,13 +60,22 @@ def evidence(alerts: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def review_queue(alerts: DataFrame, log: DataFrame, labels: DataFrame) -> DataFrame:
-    """The alerted transactions without a decided verdict, ranked by `exposure`: highest risk times amount."""
+    """The alerted transactions without a decided verdict, ranked by `exposure`: highest risk times amount.
+
+    One whose payment is unknown or invalid has no exposure and comes last, under the account that its alerts name.
+    """
     pending = (
-        alerts.groupBy("transaction_id")
-        .agg(F.count("*").alias("alert_count"), F.max("risk_score").alias("max_risk"))
+        alerts.dropna(subset="transaction_id")
+        .groupBy("transaction_id")
+        .agg(
+            F.min("account_id").alias("alerted_account"),
+            F.count("*").alias("alert_count"),
+            F.max("risk_score").alias("max_risk"),
+        )
         .join(verdicts(labels), "transaction_id", "left_anti")
     )
-    payments = first_occurrences(log, "account_id", "amount").drop("seq").join(pending, "transaction_id")
+    payments = first_occurrences(log, "account_id", "amount").drop("seq").join(pending, "transaction_id", "right")
+    payments = payments.withColumn("account_id", F.coalesce("account_id", "alerted_account")).drop("alerted_account")
     queue = checkpointed(payments.withColumn("exposure", F.col("max_risk") * F.abs("amount")))
     order = Segments.plan(queue, [], [SortKey("exposure", descending=True), "transaction_id"])
     return with_position(queue, order, "queue_position").select("queue_position", *queue.columns)

@@ -1,10 +1,12 @@
 """Evaluating the rules: against other settings, against each other, against verdicts and in true time order."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import fields
-from functools import reduce
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import fields, replace
+from itertools import chain, islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import (
@@ -14,6 +16,7 @@ from txnrisk.config import (
     MAX_WINDOW_MINUTES,
     REASONS,
     RULE_NAMES,
+    VELOCITY,
     RuleSettings,
 )
 from txnrisk.functions import rules
@@ -27,14 +30,19 @@ from txnrisk.operators.segments import Segments
 from txnrisk.operators.validation import first_occurrences, valid_transactions
 from txnrisk.operators.verdicts import judged
 from txnrisk.schemas import LONG, STRING, record
-from txnrisk.sources.tables import no_rows
+from txnrisk.session import checkpointed, work_folder
+from txnrisk.sources.outputs import Journal
 
 ALERT_LOAD = record(setting_id=LONG, reason=STRING, alert_count=LONG, account_count=LONG)
 
 Z_THRESHOLDS = tuple(halves / 2 for halves in range(4, 21))
 
-MAX_CANDIDATE_SETTINGS = 1024
-SETTINGS_PER_PASS = 16
+# One pass of a sweep takes at most this many settings, with at most this many window lengths between them.
+SETTINGS_PER_PASS = 512
+WINDOWS_PER_PASS = 16
+
+# The setting that each rule compares its signal with.
+_LIMITS = {VELOCITY: "velocity_threshold", AMOUNT_ANOMALY: "z_threshold", IMPOSSIBLE_GEO: "max_travel_minutes"}
 
 PROFILE_REFRESH_SECONDS = 30
 
@@ -47,11 +55,17 @@ def _profile_signals() -> dict[str, Column]:
     return {"z_score": detection.z_score_against("spending"), "travel_minutes": detection.travel_since_previous()}
 
 
-def _signals_for(log: DataFrame, candidates: Sequence[RuleSettings]) -> DataFrame:
+def _windows(candidates: Iterable[RuleSettings]) -> tuple[dict[str, Fold], dict[str, Column]]:
+    """A fold for each window length among the settings, and the signal that it gives."""
+    windows = {_count_column(settings): settings.window_minutes for settings in candidates}
+    folds = {name: velocity_window(minutes) for name, minutes in windows.items()}
+    return folds, {name: fold.count(F.col(name)) for name, fold in folds.items()}
+
+
+def _signals_for(log: DataFrame, candidates: Iterable[RuleSettings]) -> DataFrame:
     """The signals of several settings from one shuffle. Only the window count depends on a setting."""
-    windows = {_count_column(settings): velocity_window(settings.window_minutes) for settings in candidates}
-    counts = {name: window.count(F.col(name)) for name, window in windows.items()}
-    return with_computed(with_history(log, _profile_folds() | windows), _profile_signals() | counts)
+    folds, counts = _windows(candidates)
+    return with_computed(with_history(log, _profile_folds() | folds), _profile_signals() | counts)
 
 
 def _count_column(settings: RuleSettings) -> str:
@@ -62,43 +76,90 @@ def _fires(reason: str, settings: RuleSettings) -> Column:
     return rules.fires(reason, settings, _count_column(settings))
 
 
-def candidate_settings(table: DataFrame) -> dict[int, RuleSettings]:
-    """A small table of settings by `setting_id`. Rows with an unusable window are skipped."""
-    usable = table.where(F.col("window_minutes").between(1, MAX_WINDOW_MINUTES)).take(MAX_CANDIDATE_SETTINGS + 1)
-    if len(usable) > MAX_CANDIDATE_SETTINGS:
-        raise ValueError(f"sweep at most {MAX_CANDIDATE_SETTINGS} settings at a time")
-    return {row.setting_id: RuleSettings(*(row[field.name] for field in fields(RuleSettings))) for row in usable}
+def candidate_settings(table: DataFrame) -> Iterator[tuple[int, RuleSettings]]:
+    """Every `setting_id` of a table with its settings, by window length. Rows with an unusable window are skipped."""
+    usable = table.where(F.col("window_minutes").between(1, MAX_WINDOW_MINUTES)).orderBy("window_minutes")
+    for row in usable.toLocalIterator():
+        yield row.setting_id, RuleSettings(*(row[field.name] for field in fields(RuleSettings)))
 
 
-def settings_sweep(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> DataFrame:
-    """The alerts and alerted accounts that each candidate would have produced, per rule."""
-    items = list(candidates.items())
-    passes = (items[first : first + SETTINGS_PER_PASS] for first in range(0, len(items), SETTINGS_PER_PASS))
-    loads = (_alert_loads(log, dict(share)) for share in passes)
-    return reduce(DataFrame.unionByName, loads, no_rows(log.sparkSession, ALERT_LOAD))
+def _passes(candidates: Iterable[tuple[int, RuleSettings]]) -> Iterator[dict[int, RuleSettings]]:
+    share, windows = {}, set()
+    for setting_id, settings in candidates:
+        if len(share) == SETTINGS_PER_PASS or len(windows | {settings.window_minutes}) > WINDOWS_PER_PASS:
+            yield share
+            share, windows = {}, set()
+        share[setting_id] = settings
+        windows.add(settings.window_minutes)
+    if share:
+        yield share
 
 
-def _alert_loads(log: DataFrame, candidates: Mapping[int, RuleSettings]) -> DataFrame:
-    """Each pair of a setting and a rule is one bit, so a transaction's whole outcome is a single number."""
-    cells = [(setting_id, reason) for setting_id in candidates for reason in REASONS]
-    bits = (
-        F.when(_fires(reason, candidates[setting_id]), 1 << bit).otherwise(0).cast("long")
-        for bit, (setting_id, reason) in enumerate(cells)
+def settings_sweep(log: DataFrame, candidates: Iterable[tuple[int, RuleSettings]]) -> DataFrame:
+    """The alerts and alerted accounts that each of any number of candidates would have produced, per rule.
+
+    If they need several passes, those share one checkpoint of the amount and travel signals, and each writes its result.
+    """
+    passes = _passes(candidates)
+    leading = list(islice(passes, 2))
+    if len(leading) == 1:
+        return _alert_loads(_signals_for(log, leading[0].values()), leading[0])
+    loads = Journal(log.sparkSession, work_folder(log.sparkSession, "sweep"), ALERT_LOAD)
+    if leading:
+        scored = checkpointed(_signals_for(log, []).select("account_id", "seq", "ts", *_profile_signals()))
+        segments = arrival_order(log)
+        for share in chain(leading, passes):
+            folds, counts = _windows(share.values())
+            loads.append(_alert_loads(with_computed(with_preceding(scored, segments, folds), counts), share))
+    return loads.read()
+
+
+def _ladders(candidates: Mapping[int, RuleSettings]) -> list[tuple[str, list[int]]]:
+    """Per signal, its rule and the settings that read it, so ordered that one fires only if all before it do."""
+    ladders: dict[tuple[str, int], list[int]] = {}
+    for reason, name in _LIMITS.items():
+        limits = {setting_id: getattr(settings, name) for setting_id, settings in candidates.items()}
+        rising = sorted(limits, key=lambda setting_id: (math.isnan(limits[setting_id]), limits[setting_id]))
+        for setting_id in reversed(rising) if reason == IMPOSSIBLE_GEO else rising:
+            window = candidates[setting_id].window_minutes if reason == VELOCITY else 0
+            ladders.setdefault((reason, window), []).append(setting_id)
+    return [(reason, setting_ids) for (reason, _), setting_ids in ladders.items()]
+
+
+def _height(reason: str, rungs: Sequence[RuleSettings]) -> Column:
+    """Under how many settings of a ladder the rule fires on the row."""
+    name, lowest = _LIMITS[reason], rungs[0]
+    limits = F.lit([getattr(settings, name) for settings in rungs])
+    reached = F.filter(limits, lambda limit: _fires(reason, replace(lowest, **{name: limit})))
+    return F.when(_fires(reason, lowest), F.size(reached)).otherwise(0)
+
+
+def _alert_loads(signals: DataFrame, candidates: Mapping[int, RuleSettings]) -> DataFrame:
+    """A transaction's whole outcome is its height on each ladder, so the shuffle does not grow with the settings."""
+    ladders = _ladders(candidates)
+    heights = F.array(*(_height(reason, [candidates[own] for own in setting_ids]) for reason, setting_ids in ladders))
+    highest = F.max("height").over(Window.partitionBy("ladder", "account_id"))
+    histogram = (
+        signals.select("account_id", F.posexplode(heights).alias("ladder", "height"))
+        .where(F.col("height") > 0)
+        .groupBy("ladder", "account_id", "height")
+        .count()
+        .withColumn("is_highest", F.col("height") == highest)
+        .groupBy("ladder", "height")
+        .agg(F.sum("count").alias("alert_count"), F.count_if("is_highest").alias("account_count"))
     )
-    outcomes = with_computed(_signals_for(log, list(candidates.values())), {"fired": sum(bits)})
-    tallies = outcomes.where(F.col("fired") != 0).groupBy("account_id", "fired").count()
-    per_cell = ", ".join(f"sum(count * getbit(fired, {bit}))" for bit in range(len(cells)))
-    accounts = tallies.groupBy("account_id").agg(F.expr(f"array({per_cell})").alias("counts"))
-    lines = [
-        {
-            "setting_id": F.lit(setting_id).cast("long"),
-            "reason": F.lit(reason),
-            "alert_count": F.expr(f"coalesce(sum(counts[{bit}]), 0)"),
-            "account_count": F.expr(f"count_if(counts[{bit}] > 0)"),
-        }
-        for bit, (setting_id, reason) in enumerate(cells)
+    rungs = [
+        {"setting_id": setting_id, "reason": reason, "ladder": ladder, "rung": rung}
+        for ladder, (reason, setting_ids) in enumerate(ladders)
+        for rung, setting_id in enumerate(setting_ids, 1)
     ]
-    return aggregate_lines(accounts, lines)
+    is_reached = F.col("height") >= F.col("rung")
+    return (
+        signals.sparkSession.createDataFrame(pa.Table.from_pylist(rungs))
+        .join(histogram, "ladder", "left")
+        .groupBy("setting_id", "reason")
+        .agg(*(F.sum(F.when(is_reached, F.col(name)).otherwise(0)).alias(name) for name in ALERT_LOAD.names[2:]))
+    )
 
 
 def change_impact(log: DataFrame, current: RuleSettings, candidate: RuleSettings) -> DataFrame:

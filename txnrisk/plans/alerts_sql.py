@@ -110,10 +110,14 @@ FROM stored_alerts LEFT JOIN (SELECT * FROM signals SEMI JOIN firsts USING (seq)
 
 REVIEW_QUEUE = f"""
 WITH {VALID}, {VERDICTS},
-alerted AS (SELECT transaction_id, count(*) AS alert_count, max(risk_score) AS max_risk FROM stored_alerts GROUP BY ALL)
-SELECT row_number() OVER (ORDER BY max_risk * abs(amount) DESC, transaction_id) AS queue_position,
-    transaction_id, account_id, amount, alert_count, max_risk, max_risk * abs(amount) AS exposure
-FROM alerted JOIN firsts USING (transaction_id) ANTI JOIN verdicts USING (transaction_id)"""
+alerted AS (
+    SELECT transaction_id, min(account_id) AS alerted_account, count(*) AS alert_count, max(risk_score) AS max_risk
+    FROM stored_alerts WHERE transaction_id IS NOT NULL GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY max_risk * abs(amount) DESC NULLS LAST, transaction_id) AS queue_position,
+    transaction_id, coalesce(account_id, alerted_account) AS account_id, amount, alert_count, max_risk,
+    max_risk * abs(amount) AS exposure
+FROM alerted LEFT JOIN firsts USING (transaction_id) ANTI JOIN verdicts USING (transaction_id)"""
 
 MERCHANT_ALERT_RATES = f"""
 WITH {VALID}
