@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tests import sequential
 from tests.samples import payment
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, table_rows
 from txnrisk.config import RuleSettings
+from txnrisk.operators import running
 from txnrisk.operators.detection import detect
 from txnrisk.operators.folds import Sum
 from txnrisk.operators.running import with_position, with_preceding
-from txnrisk.operators.segments import SHARES_PER_PARTITION, Segments, SortKey, lookup
+from txnrisk.operators.segments import MAX_SHARES, SEGMENTS_PER_SHARE, SHARES_PER_PARTITION, Segments, SortKey, lookup
 from txnrisk.schemas import LONG, STRING, TXN_LOG, record
-from txnrisk.session import shuffle_partitions
+from txnrisk.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 
 ROW = record(key=STRING, text=STRING, seq=LONG)
 
@@ -80,6 +81,20 @@ def test_results_do_not_depend_on_where_the_cuts_fall(spark, fine_grained):
         assert [row["total"] for row in rows_of(totals)] == [1000, 1001, 1003, 1043, 1084, 1126]
 
 
+def test_the_greatest_number_of_segments_is_chained(spark, fine_grained):
+    rows = spark.range(400_000)
+    with overridden(spark, {SHUFFLE_PARTITIONS: str(MAX_SHARES // SHARES_PER_PARTITION)}):
+        segments = Segments.plan(rows, [], ["id"])
+    assert len(segments.cuts) > 0.95 * MAX_SHARES * SEGMENTS_PER_SHARE
+    assert with_position(rows, segments, "position").where("position = id + 1").count() == 400_000
+
+
+def test_chaining_in_blocks_changes_no_alert(spark, odd_dir, fine_grained, monkeypatch):
+    monkeypatch.setattr(running, "SCAN_BLOCK", 3)
+    log = table_rows(odd_dir, "txn_log")
+    assert_same_rows(detect(frame(spark, log, TXN_LOG)), sequential.alerts(log))
+
+
 def test_a_spread_out_lookup_equals_a_plain_join(spark, fine_grained):
     keys = ["hot"] * 40 + [None] * 20 + ["unmatched"] * 20 + ["cold"]
     rows = frame(spark, [{"key": key, "seq": seq} for seq, key in enumerate(keys)], ROW).drop("text")

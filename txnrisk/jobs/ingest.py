@@ -23,7 +23,11 @@ def _publish_both(
 
 
 def _publish_parsed(parsed: DataFrame, is_usable: Column, fields: list[str], output: str) -> DataFrame:
-    """Publish usable rows without their payload and the others with it; return all of them without it."""
+    """Publish usable rows without their payload and the others with it; return all of them without it.
+
+    Both writes read one checkpoint, so each payload is parsed once.
+    """
+    parsed = checkpointed(parsed.withColumn("payload", F.when(~is_usable, F.col("payload"))))
     usable, unusable = parsed.where(is_usable).drop("payload"), parsed.where(~is_usable).drop(*fields)
     table, quarantine = _publish_both(usable, unusable, output, "table")
     return table.unionByName(quarantine.drop("payload"), allowMissingColumns=True)
@@ -55,7 +59,6 @@ def import_records(raw: DataFrame, record_type: RecordType, output: str, keep_de
     """Decode broker records into a typed table; return every record with its status.
 
     With `keep_deletes`, a record without a value goes into the table as a delete instead of into the quarantine.
-    Each of the two writes decodes for itself, which costs no more than keeping a decoded copy would.
     """
     decoded = records.decode_records(raw, record_type)
     is_usable = F.col("status") == records.OK
@@ -67,6 +70,4 @@ def import_records(raw: DataFrame, record_type: RecordType, output: str, keep_de
 
 def import_feed_events(events: DataFrame, output: str) -> DataFrame:
     """Parse the alert events that dashboards received into a typed table; return all of them with `is_valid`."""
-    is_valid = F.col("is_valid")
-    parsed = json_lines.parse_events(events).withColumn("payload", F.when(~is_valid, F.col("payload")))
-    return _publish_parsed(checkpointed(parsed), is_valid, ALERT.names, output)
+    return _publish_parsed(json_lines.parse_events(events), F.col("is_valid"), ALERT.names, output)

@@ -1,15 +1,16 @@
 """Passing on at most one alert per pause for each account and reason.
 
 Each passed record decides which one passes next, a chain that no window function can follow. But only a leader
-can pass: a record detected later than all that arrived before it. Leaders are found in parallel, a key has at most
-one per millisecond however hot it is, and their bare times are packed into one row per period of a pause's length.
-Following the chain then takes one binary search per period.
+can pass: a record detected later than all that arrived before it. Leaders are found in parallel, and an ordinary
+key's chain is one built-in fold over their sorted times. A split key's would not fit an array. It has at most one
+leader per millisecond however hot it is; their bare times are packed into one row per period of a pause's length,
+and following the chain then takes one binary search per period.
 """
 
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.times import MINUTE_MS, period_start_ms
@@ -36,7 +37,7 @@ NOTIFICATION = record(
 def throttle(
     alerts: DataFrame, state: DataFrame | None = None, pause_minutes: int = PAUSE_MINUTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The `NOTIFICATION`s for alert records that follow `state`, and the `COOLDOWN_STATE` after them.
+    """The `NOTIFICATION`s for alert records that follow `state`, and the `COOLDOWN_STATE` of their keys after them.
 
     A record passes if it is its key's first, or was detected a whole pause or more after the last one passed.
     Suppressed records do not extend the pause.
@@ -45,8 +46,13 @@ def throttle(
         raise ValueError("the pause must last at least a minute")
     state = no_rows(alerts.sparkSession, COOLDOWN_STATE) if state is None else state
     records = alerts.select(*KEYS, "seq", "alert_id", "detected_at")
-    leaders = checkpointed(_leaders(records, state))
-    chain = _chain(leaders, pause_minutes * MINUTE_MS)
+    segments, pause_ms = Segments.plan(records, KEYS, ["seq"]), pause_minutes * MINUTE_MS
+    leaders = checkpointed(_leaders(records, segments, state))
+    if segments.cuts:
+        is_split = segments.is_split()
+        chain = _chain(leaders.where(~is_split), pause_ms).union(_long_chain(leaders.where(is_split), pause_ms))
+    else:
+        chain = _chain(leaders, pause_ms)
     passed = checkpointed(leaders.join(chain, [*KEYS, "detected_at"], "left_semi"))
 
     previous_position = F.lag("position", default=-1).over(Window.partitionBy(*KEYS).orderBy("position"))
@@ -55,10 +61,10 @@ def throttle(
     return notifications, _next_state(state, records, passed)
 
 
-def _leaders(records: DataFrame, state: DataFrame) -> DataFrame:
+def _leaders(records: DataFrame, segments: Segments, state: DataFrame) -> DataFrame:
     """The leaders with their `position`. Each key's last passed record, without a `seq`, starts its chain."""
     folds = {"position": Sum(F.lit(1)), "latest_at": Greatest("detected_at")}
-    numbered = with_preceding(records, Segments.plan(records, KEYS, ["seq"]), folds, start=state)
+    numbered = with_preceding(records, segments, folds, start=state)
     is_leader = F.isnull("latest_at") | (F.col("detected_at") > F.col("latest_at"))
     new = numbered.where(is_leader).fillna({"position": 0}).drop("latest_at")
     last_passed = state.selectExpr(*KEYS, "passed_position AS position", "passed_at AS detected_at")
@@ -68,6 +74,18 @@ def _leaders(records: DataFrame, state: DataFrame) -> DataFrame:
 def _chain(leaders: DataFrame, pause_ms: int) -> DataFrame:
     """The keys and times of the leaders that pass: a key's first, then each time the first one after the pause."""
 
+    def extend(passed: Column, time: Column) -> Column:
+        is_paused = time < F.try_element_at(passed, F.lit(-1)) + pause_ms
+        return F.when(is_paused, passed).otherwise(F.array_append(passed, time))
+
+    times = F.sort_array(F.collect_list(F.unix_millis("detected_at")))
+    chains = leaders.groupBy(*KEYS).agg(F.aggregate(times, F.array().cast("array<long>"), extend).alias("passed"))
+    return chains.select(*KEYS, F.explode(F.transform("passed", lambda at: F.timestamp_millis(at))).alias("detected_at"))
+
+
+def _long_chain(leaders: DataFrame, pause_ms: int) -> DataFrame:
+    """`_chain` for the few keys that are too hot to be gathered."""
+
     def follow(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         paused_key, due_ms = None, 0
         for chunk in chunks:
@@ -90,12 +108,14 @@ def _chain(leaders: DataFrame, pause_ms: int) -> DataFrame:
 
 
 def _next_state(state: DataFrame, records: DataFrame, passed: DataFrame) -> DataFrame:
-    arrivals = records.selectExpr(*KEYS, "1 AS position", "detected_at AS latest_at")
+    arrivals = records.selectExpr(*KEYS, "1 AS position", "detected_at AS latest_at", "true AS is_touched")
     passes = passed.selectExpr(*KEYS, "position AS passed_position", "detected_at AS passed_at")
     greatest = (F.max(name).alias(name) for name in ("latest_at", "passed_position", "passed_at"))
     return (
         state.unionByName(arrivals, allowMissingColumns=True)
         .unionByName(passes, allowMissingColumns=True)
         .groupBy(*KEYS)
-        .agg(F.sum("position").alias("position"), *greatest)
+        .agg(F.sum("position").alias("position"), *greatest, F.bool_or("is_touched").alias("is_touched"))
+        .where("is_touched")
+        .drop("is_touched")
     )

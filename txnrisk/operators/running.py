@@ -22,6 +22,9 @@ from txnrisk.session import checkpointed
 _IS_SEED = "_is_seed"
 _LANE_HASH = "_lane_hash"
 
+# Each step of a scan copies its array, so more segments than this are scanned in blocks of this many.
+SCAN_BLOCK = 256
+
 
 def with_preceding(
     rows: DataFrame,
@@ -64,10 +67,12 @@ def with_preceding(
     return summarised
 
 
-def with_position(rows: DataFrame, segments: Segments, name: str, *, costly_rows: bool = False) -> DataFrame:
-    """Number the rows of each key from 1 in sort order."""
+def with_position(
+    rows: DataFrame, segments: Segments, name: str, *, start: DataFrame | None = None, costly_rows: bool = False
+) -> DataFrame:
+    """Number the rows of each key in sort order, from 1 or after the number that `start` holds for the key."""
     counter = Sum(F.lit(1))
-    counted = with_preceding(rows, segments, {name: counter}, costly_rows=costly_rows)
+    counted = with_preceding(rows, segments, {name: counter}, start=start, costly_rows=costly_rows)
     return counted.withColumn(name, counter.after(F.col(name)))
 
 
@@ -104,19 +109,41 @@ def _segment_totals(rows: DataFrame, group: list[str], folds: Mapping[str, Fold]
     return totals.groupBy(*group).agg(merged.alias("total")).select(*group, "total.*")
 
 
-def _chain(totals: DataFrame, segments: Segments, folds: Mapping[str, Fold]) -> DataFrame:
-    """Give every segment but a key's first the merged totals of those before it. `Segments` bounds their number."""
+def _scan(totals: Column, folds: Mapping[str, Fold]) -> Column:
+    """Each element of an array of totals, merged with all those before it."""
 
     def extend(running: Column, total: Column) -> Column:
         return F.array_append(running, _merge(folds, F.element_at(running, -1), total))
 
+    return F.aggregate(F.slice(totals, 2, F.size(totals)), F.slice(totals, 1, 1), extend)
+
+
+def _scan_in_blocks(keys: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """Add the `_scan` of `totals` as `running`: within blocks, then over the blocks' ends, and then both merged."""
+    starts = F.sequence(F.lit(1), F.size("totals"), F.lit(SCAN_BLOCK))
+    blocks = F.transform(starts, lambda start: _scan(F.slice("totals", start, SCAN_BLOCK), folds))
+    scanned = with_computed(keys.where(F.size("totals") > 0), {"blocks": blocks})
+    carried = with_computed(scanned, {"carries": _scan(F.transform("blocks", lambda own: F.element_at(own, -1)), folds)})
+
+    def continued(block: Column, number: Column) -> Column:
+        merged = F.transform(block, lambda total: _merge(folds, F.col("carries")[number - 1], total))
+        return F.when(number == 0, block).otherwise(merged)
+
+    return carried.withColumn("running", F.flatten(F.transform("blocks", continued)))
+
+
+def _chain(totals: DataFrame, segments: Segments, folds: Mapping[str, Fold]) -> DataFrame:
+    """Give every segment but a key's first the merged totals of those before it. `Segments` bounds their number."""
     parts = F.sort_array(F.collect_list(F.struct(SEGMENT, F.struct(*folds).alias("total"))))
-    later = F.slice("parts", 2, F.size("parts"))
-    running = F.aggregate(later["total"], F.slice("parts.total", 1, 1), extend)
+    keys = totals.groupBy(*segments.keys).agg(parts.alias("parts"))
+    later = F.slice("parts", 2, F.size("parts"))[SEGMENT]
+    keys = with_computed(keys, {"later": later, "totals": F.col("parts.total")}).drop("parts")
+    if len(segments.cuts) > SCAN_BLOCK:
+        scanned = _scan_in_blocks(keys, folds)
+    else:
+        scanned = keys.withColumn("running", _scan(F.col("totals"), folds))
     return (
-        totals.groupBy(*segments.keys)
-        .agg(parts.alias("parts"))
-        .select(*segments.keys, F.inline(F.arrays_zip(later[SEGMENT], running)).alias(SEGMENT, "past"))
+        scanned.select(*segments.keys, F.inline(F.arrays_zip("later", "running")).alias(SEGMENT, "past"))
         .where(F.isnotnull(SEGMENT))
         .select(*segments.keys, SEGMENT, "past.*")
     )
