@@ -1,11 +1,14 @@
-"""Comparing results, and running SQL on the same tables in DuckDB."""
+"""Comparing results, running SQL on the same tables in DuckDB, and feeding and crashing streams."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +45,30 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def land(folder: Path, rows: list[dict], schema) -> None:
+    """Make rows appear as the next file of a folder."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.glob("*.parquet")))
+    pq.write_table(arrow_table(rows, schema), folder / "_landing")
+    os.utime(folder / "_landing", (1_800_000_000 + number,) * 2)
+    (folder / "_landing").rename(folder / f"{number}.parquet")
+
+
+def fail_once(monkeypatch, output_type, method: str, path_end: str, after_writing: bool) -> None:
+    """Make the next write to one output fail, as if the application died just before or just after it."""
+    write = getattr(output_type, method)
+
+    def crashing(output, *args, **options):
+        if not output.path.endswith(path_end):
+            return write(output, *args, **options)
+        monkeypatch.setattr(output_type, method, write)
+        if after_writing:
+            write(output, *args, **options)
+        raise RuntimeError("simulated crash")
+
+    monkeypatch.setattr(output_type, method, crashing)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

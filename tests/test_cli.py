@@ -15,8 +15,8 @@ from txnrisk.plans import detection_sql
 from txnrisk.sources.replay import consecutive_ranges
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming.alerts import sent_events
-from txnrisk.streaming.monitor import topic_log
 from txnrisk.streaming.serving import score_log
+from txnrisk.streaming.topics import topic_log
 
 
 @pytest.fixture
@@ -66,10 +66,10 @@ def test_a_monitor_stores_its_alerts_and_relays_its_results_as_records(spark, ru
     assert_same_rows(staging.alert_table.read(), as_stored(sequential.alerts(log)))
 
     run("relay --environment staging")
-    updates = rows_of(topic_log(deployment, "account-profiles", "staging").read())
+    updates = rows_of(topic_log(deployment, "account-profiles-staging").read())
     assert_same_rows([row | sequential.decode(row["payload"], 3) for row in updates], staging.profile_changelog.read())
 
-    elsewhere, topic = Deployment(spark, f"{tmp_path}/elsewhere"), topic_log(deployment, "alerts", "staging")
+    elsewhere, topic = Deployment(spark, f"{tmp_path}/elsewhere"), topic_log(deployment, "alerts-staging")
     main(["consume-topic", "--input", topic.path, "--environment", "staging", "--root", elsewhere.root])
     assert_same_rows(elsewhere.environment("staging").alert_table.read(), staging.alert_table.read())
 

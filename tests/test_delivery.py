@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from tests import sequential
 from tests.samples import profile, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
 from txnrisk.plans import ingest, profiles_sql
 from txnrisk.plans.detection import FINDING
 from txnrisk.schemas import TABLES
@@ -14,11 +14,11 @@ SCHEMA_IDS = {"transactions": (1,), "account-profiles": (2, 3), "alerts": (4,)}
 
 
 def test_topic_health_counts_every_record_once(spark, data_dir):
-    groups = defaultdict(list)
-    for row in table_rows(data_dir, "topic_records"):
-        if schema_ids := SCHEMA_IDS.get(row["topic"].rpartition("-")[0]):
-            status = sequential.decode(row["payload"], *schema_ids)["status"]
-            groups[row["topic"], status, row["payload"][4] if status == "ok" else None].append(row)
+    groups, records = defaultdict(list), table_rows(data_dir, "topic_records")
+    for row in records:
+        schema_ids, header = SCHEMA_IDS.get(row["topic"].rpartition("-")[0]), (row["payload"] or b"")[:5]
+        status = sequential.decode(row["payload"], *schema_ids)["status"] if schema_ids else "unknown_topic"
+        groups[row["topic"], status, int.from_bytes(header) if len(header) == 5 and not header[0] else None].append(row)
     expected = [
         {
             "topic": topic,
@@ -30,7 +30,10 @@ def test_topic_health_counts_every_record_once(spark, data_dir):
         }
         for (topic, status, schema_id), rows in groups.items()
     ]
-    assert_same_rows(ingest.topic_health(spark, data_dir), expected)
+    report = rows_of(ingest.topic_health(spark, data_dir))
+    assert_same_rows(report, expected)
+    assert sum(row["record_count"] for row in report) == len(records)
+    assert all(row["schema_id"] is not None for row in report if row["status"] in ("unknown_schema", "malformed"))
 
 
 def test_feed_delivery_tells_broken_events_from_repeated_ones(spark, data_dir):
@@ -67,5 +70,8 @@ def test_scoring_from_topics_equals_scoring_their_decoded_logs(spark, data_dir,
     logs = {"txn_log": sequential.decoded_log(records, "transactions-prod"), "profile_log": changelog}
     decoded_dir = write_tables(tmp_path, {name: logs.get(name, []) for name in TABLES})
 
-    alerts = ingest.score_with_profile_topic(spark, data_dir).select(*FINDING, "profile_seq")
-    assert_matches_sql(alerts, decoded_dir, profiles_sql.HISTORY_ALERTS, least_rows=1)
+    alerts = ingest.score_with_profile_topic(spark, data_dir)
+    by_key = alerts.withColumn("account_id", alerts.record_key).select(*FINDING, "profile_seq")
+    assert_matches_sql(by_key, decoded_dir, profiles_sql.HISTORY_ALERTS, least_rows=1)
+    payers = {row["seq"]: sequential.decode(row["payload"], 1)["account_id"] for row in records}
+    assert all(row["account_id"] == payers[row["seq"]] for row in rows_of(alerts))

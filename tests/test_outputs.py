@@ -1,11 +1,14 @@
 """Outputs stay whole under failures and retries."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import fail_once, frame, rows_of
 from txnrisk.schemas import BOOLEAN, LONG, STRING, record
 from txnrisk.sources import outputs
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 
 PAIR = record(key=STRING, value=LONG)
@@ -76,18 +79,48 @@ def test_upserts_replace_whole_rows_and_survive_compaction(spark, tmp_path):
     assert content(table.read()) == [*expected[:3], ("d", 4)]
 
 
-def test_a_table_can_be_read_for_some_keys_and_as_it_stood_before_a_label(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_PENDING_UPSERTS", 3)
+def test_a_table_compacts_itself_and_can_be_read_for_some_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PENDING_UPSERTS", 4)
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.rewrite(pairs(spark, a=0, b=0, c=0))
     for value in (1, 2, 3):
         table.upsert(pairs(spark, a=value, d=value), f"batch-{value}")
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
+    assert content(table.read(pairs(spark, a=None, b=None, unknown=None).select("key"))) == [("a", 3), ("b", 0)]
+
+
+def test_a_commit_does_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    names_in, listings = Folder.names_in, []
+
+    def noted(*args):
+        listings.append(names_in(*args))
+        return listings[-1]
+
+    monkeypatch.setattr(Folder, "names_in", noted)
+    for value in (*range(6), 2):
+        Snapshot(spark, str(tmp_path), PAIR).replace(pairs(spark, a=value), f"batch-{value}")
+    assert content(Snapshot(spark, str(tmp_path), PAIR).read()) == [("a", 5)]
+    assert max(map(len, listings)) == 1
+
 
-    wanted = pairs(spark, a=None, b=None, unknown=None).select("key")
-    assert content(table.read(wanted)) == content(table.read(wanted, before="batch-4")) == [("a", 3), ("b", 0)]
-    assert content(table.read(wanted, before="batch-3")) == [("a", 2), ("b", 0)]
-    assert content(table.read(before="batch-1")) == [("a", 0), ("b", 0), ("c", 0)]
+def test_a_crash_just_before_the_rename_leaves_the_label_free(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path), PAIR)
+    fail_once(monkeypatch, Folder, "rename", str(tmp_path), after_writing=False)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        journal.append(pairs(spark, a=1), "first")
+    assert journal.is_empty()
+    for value in (2, 3):
+        journal.append(pairs(spark, a=value), "first")
+    assert content(journal.read()) == [("a", 2)]
+
+
+def test_a_copy_without_the_index_carries_on(spark, tmp_path):
+    for value in (1, 2, 3):
+        Snapshot(spark, f"{tmp_path}/old", PAIR).replace(pairs(spark, a=value), f"load-{value}")
+    shutil.copytree(tmp_path / "old", tmp_path / "new", ignore=shutil.ignore_patterns("_*"))
+    for value in (4, 2):
+        Snapshot(spark, f"{tmp_path}/new", PAIR).replace(pairs(spark, a=value), f"load-{value}")
+    assert content(Snapshot(spark, f"{tmp_path}/new", PAIR).read()) == [("a", 4)]
 
 
 def test_a_deleted_key_stays_away_until_it_is_upserted_again(spark, tmp_path):

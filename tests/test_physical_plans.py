@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from tests.support import frame
 from txnrisk.models.features import feature_table
-from txnrisk.operators import alert_stats, detection, supplied, tuning
+from txnrisk.operators import alert_stats, cooldown, detection, supplied, tuning
 from txnrisk.plans import alerts, ingest
 from txnrisk.session import overridden
 from txnrisk.sources.json_lines import parse_events
 from txnrisk.sources.tables import read_table
+from txnrisk.streaming import enrichment
 
 # The JVM interprets longer methods instead of compiling them.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -72,3 +74,16 @@ def test_a_filter_on_parsed_records_does_not_parse_them_again(spark, small_dir,
     assert plan_of(ingest.profile_topic_table(spark, small_dir)).count("ArrowEvalPython") == 1
     events = parse_events(read_table(spark, small_dir, "feed_events"))
     assert plan_of(events.where("is_valid")).count("from_json") == 1
+
+
+def test_ordinary_cooldown_keys_never_reach_python(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(cooldown, "checkpointed", lambda rows: rows)
+    notifications, _ = cooldown.throttle(read_table(spark, small_dir, "alert_log"))
+    assert not re.search("Python|Pandas|Arrow", plan_of(notifications))
+
+
+def test_the_stream_joins_matches_are_not_shuffled_again(spark, tmp_path, plan_of):
+    frame(spark, [{"alert_seq": 1}], enrichment.ENRICHED_ALERT).write.parquet(f"{tmp_path}/joined")
+    matches, misses = plan_of(enrichment.outcomes(spark.read.parquet(f"{tmp_path}/joined"), 4)).split("\n+- ")
+    assert "Exchange" not in matches
+    assert "IsNull(txn_seq)" in misses

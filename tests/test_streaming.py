@@ -1,60 +1,36 @@
 """Streaming jobs under different triggers, failures and restarts."""
 
-import os
 import statistics
 from collections import Counter, defaultdict
 from itertools import chain
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import sequential
-from tests.samples import alert, payment
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, table_rows
-from txnrisk.config import RULE_NAMES
+from tests.samples import DAY, START, alert, payment, profile
+from tests.support import assert_matches_sql, assert_same_rows, fail_once, frame, land, rows_of, table_rows
+from txnrisk.config import RULE_NAMES, RuleSettings
+from txnrisk.jobs.detection import account_state, detect_load
 from txnrisk.operators.profiles import profile_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.plans import live, live_sql
-from txnrisk.schemas import ALERT, ALERT_LOG, TXN_LOG
+from txnrisk.schemas import ALERT, ALERT_LOG, LONG, PROFILE_LOG, TXN_LOG, record
 from txnrisk.session import SHUFFLE_PARTITIONS, overridden, shared_folder, shuffle_partitions
-from txnrisk.sources import outputs
+from txnrisk.sources import replay as replays
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
-from txnrisk.sources.replay import MIN_DELIVERIES_SETTING, MIN_PARTITIONS, Replay, drain
+from txnrisk.sources.replay import MIN_DELIVERIES_SETTING, Replay, drain
 from txnrisk.sources.tables import read_table, stream_files
-from txnrisk.streaming import alerts, batches, detector, enrichment, monitor, traffic
-
-
-def land(folder: Path, rows: list[dict], schema) -> None:
-    """Make rows appear as the next file of a folder."""
-    folder.mkdir(exist_ok=True)
-    number = len(list(folder.glob("*.parquet")))
-    pq.write_table(arrow_table(rows, schema), folder / "_landing")
-    os.utime(folder / "_landing", (1_800_000_000 + number,) * 2)
-    (folder / "_landing").rename(folder / f"{number}.parquet")
+from txnrisk.streaming import alerts, batches, detector, enrichment, monitor, supplied, traffic
+from txnrisk.streaming.state import with_keyed_state
 
 
 def replay_of(spark, data_dir, table) -> Replay:
     return Replay(read_table(spark, data_dir, table))
 
 
-def fail_once(monkeypatch, output_type, method: str, path_end: str, after_writing: bool) -> None:
-    """Make the next write to one output fail, as if the application died just before or just after it."""
-    write = getattr(output_type, method)
-
-    def crashing(output, *args, **options):
-        if not output.path.endswith(path_end):
-            return write(output, *args, **options)
-        monkeypatch.setattr(output_type, method, write)
-        if after_writing:
-            write(output, *args, **options)
-        raise RuntimeError("simulated crash")
-
-    monkeypatch.setattr(output_type, method, crashing)
-
-
 def data_files(deployment) -> set[Path]:
     return set(Path(deployment.root).rglob("*.parquet"))
 
@@ -76,15 +52,14 @@ def test_one_run_over_many_micro_batches_equals_a_sequential_run(spark, odd_dir,
     ("write", "after_writing"),
     [
         ((Journal, "append", "alert_log"), False),
-        ((KeyedTable, "upsert", "/state"), False),
-        ((KeyedTable, "upsert", "/state"), True),
+        ((Journal, "append", "/changelog"), False),
+        ((Journal, "append", "/changelog"), True),
     ],
     ids=["before the alerts", "before the state", "after the state"],
 )
 def test_a_crashed_detector_resumes_without_loss_or_duplicates(
     spark, odd_dir, fine_grained, deployment, monkeypatch, write, after_writing
 ):
-    monkeypatch.setattr(outputs, "MAX_PENDING_UPSERTS", 2)
     replay = replay_of(spark, odd_dir, "txn_log")
     replay.feed(detector.detector(*replay.streams, deployment), up_to=0.4)
     fail_once(monkeypatch, *write, after_writing)
@@ -141,12 +116,71 @@ def test_a_replay_delivers_in_order_and_removes_only_its_own_files(spark, odd_di
     assert list(chain(*delivered)) == [row["seq"] for row in table_rows(odd_dir, "alert_log")]
 
 
-def test_a_small_replay_uses_few_state_partitions_and_leaves_the_session_as_it_was(spark, odd_dir, deployment):
-    with overridden(spark, {SHUFFLE_PARTITIONS: "200"}), replay_of(spark, odd_dir, "txn_log") as replay:
-        replay.feed(detector.deduplicator(*replay.streams, deployment))
-        assert shuffle_partitions(spark) == 200
-    operators = spark.read.format("state-metadata").load(f"{deployment.progress('deduplicator')}/checkpoint")
-    assert operators.first().numPartitions == MIN_PARTITIONS
+def test_a_longer_log_takes_more_deliveries_of_the_same_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replays, "PARTITION_ROWS", 100)
+    size, delivered = 100 * shuffle_partitions(spark), []
+    for deliveries in (3, 18):
+        delivered.clear()
+        with Replay(spark.range(deliveries * size).toDF("seq")) as replay:
+            progress = f"{tmp_path}/{deliveries}"
+            replay.feed(batches.for_each_batch(*replay.streams, progress, lambda rows, _: delivered.append(rows.count())))
+        assert (len(delivered), sum(delivered)) == (deliveries, deliveries * size)
+        assert max(delivered) <= 1.1 * size
+
+
+def test_a_batch_gets_only_its_own_and_the_last_saved_states(spark, tmp_path):
+    layout, seen = record(key=LONG, total=LONG), []
+
+    def add_up(batch):
+        seen.append({row["key"]: row["total"] for row in rows_of(batch.state)})
+        known = batch.state.join(batch.rows, "key", "left_semi")
+        batch.save(batch.rows.union(known).groupBy("key").agg(F.sum("total").alias("total")))
+
+    for keys in ([1], [2, 2], [1, -1], [2, -1]):
+        land(tmp_path / "inbox", [{"key": key, "total": 1} for key in keys], layout)
+        stream, start = stream_files(spark, f"{tmp_path}/inbox", layout), spark.range(5000).selectExpr("id AS key", "0L AS total")
+        drain(with_keyed_state(stream, ["key"], layout, f"{tmp_path}/progress", add_up, start))
+    assert seen[1:] == [{1: 1, 2: 0}, {1: 1, 2: 2}, {-1: 1, 1: 2, 2: 2}]
+
+
+def test_rows_that_a_load_has_counted_are_set_aside_after_the_handover(spark, deployment, tmp_path):
+    loaded = [payment(seq, seq) for seq in range(3)]
+    detect_load(frame(spark, loaded, TXN_LOG), "history", deployment)
+    land(tmp_path / "inbox", [*loaded, payment(3, 3), payment(-1, account_id="b")], TXN_LOG)
+    stream = stream_files(spark, str(tmp_path / "inbox"), TXN_LOG)
+    drain(detector.detector(stream, deployment, initial_state=account_state(deployment).read()))
+    assert deployment.alert_log.read().count() == 0
+    assert_same_rows(deployment.profile_changelog.read(), [{"seq": 3, "txn_count": 4}, {"seq": -1, "txn_count": 1}])
+    set_aside = [{"seq": seq, "saved_seq": 2, "rejection": "already_counted"} for seq in range(3)]
+    assert_same_rows(spark.read.parquet(deployment.path("quarantine/detector_overlap")), set_aside)
+
+    with pytest.raises(ValueError, match="window_minutes = 2, not 60"):
+        detector.detector(stream, deployment, RuleSettings(window_minutes=60))
+    with pytest.raises(ValueError, match="window_minutes = 2, not 60"):
+        detect_load(frame(spark, [payment(9)], TXN_LOG), "later", deployment, RuleSettings(window_minutes=60))
+    detector.detector(stream, deployment, RuleSettings(velocity_threshold=9))
+
+
+def test_a_file_that_lands_twice_counts_once(spark, deployment, tmp_path):
+    for _ in range(2):
+        land(tmp_path / "inbox", [payment(seq, seq) for seq in range(3)], TXN_LOG)
+        stream = stream_files(spark, str(tmp_path / "inbox"), TXN_LOG)
+        drain(detector.profiler(stream, deployment), detector.window_counter(stream, deployment))
+    assert_same_rows(deployment.profile_changelog.read(), [{"txn_count": count} for count in (1, 2, 3)])
+    assert_same_rows(detector.window_table(deployment).read(), [{"txn_count": 3}])
+    with pytest.raises(ValueError, match="window_minutes = 2, not 5"):
+        detector.window_counter(stream, deployment, 5)
+
+
+def test_the_snapshot_scorer_reads_its_profiles_only_once(spark, deployment, tmp_path):
+    profiles = frame(spark, [profile(seq, account_id=str(seq)) for seq in range(500)], PROFILE_LOG)
+    for seq in (1, 2):
+        land(tmp_path / "inbox", [payment(seq, amount=900.0, account_id=str(seq))], TXN_LOG)
+        job = supplied.snapshot_scorer(stream_files(spark, str(tmp_path / "inbox"), TXN_LOG), profiles, deployment)
+        query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] <= 2
+    assert_same_rows(deployment.alert_log.read(), [{"seq": 1}, {"seq": 2}])
 
 
 def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatch):
@@ -156,12 +190,12 @@ def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatc
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         replay.feed(enrichment.enricher(*replay.streams, deployment))
     replay.feed(enrichment.enricher(*replay.streams, deployment))
-    enrichment.close_log(deployment, logs[0])
+    enrichment.close_log(deployment, *logs)
     assert_matches_sql(enrichment.enriched_log(deployment).read(), odd_dir, live_sql.ENRICHED_ALERTS)
 
 
 def test_a_retried_traffic_batch_counts_once(spark, odd_dir, deployment, monkeypatch):
-    replay = Replay(read_table(spark, odd_dir, "txn_log"), order=F.unix_millis("record_ts"))
+    replay = replay_of(spark, odd_dir, "txn_log")
     fail_once(monkeypatch, KeyedTable, "upsert", "traffic", after_writing=True)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         replay.feed(traffic.traffic_monitor(*replay.streams, deployment))
@@ -169,10 +203,29 @@ def test_a_retried_traffic_batch_counts_once(spark, odd_dir, deployment, monkeyp
     assert_matches_sql(traffic.traffic_table(deployment).read(), odd_dir, live_sql.HOURLY_TRAFFIC)
 
 
-def test_a_batch_too_large_to_broadcast_finds_the_same_state(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", 1)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(live.alert_stats_stream(spark, odd_dir), odd_dir, live_sql.LIVE_COUNTS)
+def test_traffic_is_counted_after_a_far_future_stamp_and_from_a_late_backlog(spark, deployment, tmp_path):
+    backlog = [payment(seq, -DAY, log_partition=1) for seq in range(20, 30)]
+    for rows in ([payment(0), payment(1, 365 * DAY)], [payment(2, 60)], [payment(3, 90)], backlog):
+        land(tmp_path / "inbox", rows, TXN_LOG)
+        drain(traffic.traffic_monitor(stream_files(spark, str(tmp_path / "inbox"), TXN_LOG), deployment))
+    expected = [{"log_partition": partition, "record_count": count} for partition, count in [(0, 3), (0, 1), (1, 10)]]
+    assert_same_rows(traffic.traffic_table(deployment).read(), expected)
+
+
+def test_the_join_matches_at_and_before_the_epoch(spark, deployment, tmp_path):
+    times = {1: -START.timestamp() - 1900 * 365 * DAY, 2: -START.timestamp() - 60, 3: -START.timestamp()}
+    land(tmp_path / "alerts", [alert(seq, seconds + 5) for seq, seconds in times.items()], ALERT_LOG)
+    land(tmp_path / "payments", [payment(seq, seconds) for seq, seconds in times.items()], TXN_LOG)
+    streams = stream_files(spark, f"{tmp_path}/alerts", ALERT_LOG), stream_files(spark, f"{tmp_path}/payments", TXN_LOG)
+    drain(enrichment.enricher(*streams, deployment))
+    assert_same_rows(enrichment.enriched_log(deployment).read(), [{"alert_seq": seq, "txn_seq": seq} for seq in times])
+
+
+def test_the_join_keeps_the_salts_of_its_first_cluster(spark, deployment):
+    with overridden(spark, {SHUFFLE_PARTITIONS: "2500"}):
+        assert enrichment.salt_count(deployment) == 100
+    assert enrichment.salt_count(deployment) == 100
+    assert enrichment.salt_count(deployment.environment("small")) <= shuffle_partitions(spark)
 
 
 def test_window_state_holds_one_row_per_account(spark, deployment, tmp_path):
@@ -181,7 +234,8 @@ def test_window_state_holds_one_row_per_account(spark, deployment, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert detector.window_table(deployment).read().count() == 60
-    assert spark.read.parquet(f"{deployment.progress('window_counter')}/state").count() == 3
+    state = spark.read.format("statestore").load(f"{deployment.progress('window_counter')}/checkpoint")
+    assert state.where("key._key IS NOT NULL").count() == 3
 
 
 def test_an_alert_reaches_the_feed_only_after_it_is_saved(spark, deployment, tmp_path, monkeypatch):
@@ -226,7 +280,7 @@ def test_the_join_matches_across_batches_and_forgets_what_can_no_longer_match(sp
     matches = {row["alert_seq"]: row["txn_seq"] for row in rows_of(enrichment.enriched_log(deployment).read())}
     assert matches == {1: None, 2: 2, 3: None, 99: 99}
     # Only the last payment is left, and the last alert under each salt.
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1 + enrichment.SALTS
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1 + enrichment.salt_count(deployment)
 
 
 def test_the_chain_from_records_to_the_dashboard(spark, data_dir):

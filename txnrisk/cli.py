@@ -3,14 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from txnrisk.config import REASONS, RuleSettings
+from txnrisk.config import REASONS, InjectionSettings, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.jobs.alert_table import merge_alerts, refresh_dashboard
 from txnrisk.jobs.detection import account_state, backfill, detect_load, merge_profile_load, profile_summaries
@@ -23,14 +23,15 @@ from txnrisk.schemas import ALERT_LOG, TOPIC_RECORD, TXN_LABEL, TXN_LOG
 from txnrisk.session import build_session
 from txnrisk.sources.connectors import stream_topics
 from txnrisk.sources.outputs import publish
-from txnrisk.sources.records import ALERTS_TOPIC, TRANSACTIONS_TOPIC, topic_name
-from txnrisk.sources.replay import drain
+from txnrisk.sources.records import ALERTS_TOPIC, DEFAULT_TOPICS, PROFILES_TOPIC, TRANSACTIONS_TOPIC, Topics
+from txnrisk.sources.replay import catch_up, drain
 from txnrisk.sources.tables import read_files, stream_files
 from txnrisk.streaming.alerts import consumer, subscription
 from txnrisk.streaming.detector import detector, window_table
 from txnrisk.streaming.monitor import monitor, record_consumer, relays
 from txnrisk.streaming.serving import model_server
 from txnrisk.streaming.supplied import profile_table
+from txnrisk.streaming.topics import producer, topic_detector, topic_scorer
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
@@ -75,9 +76,15 @@ def _stream(spark: SparkSession, args: Arguments, schema: StructType) -> DataFra
     return stream_files(spark, args.input, schema, args.format, **dict(args.source_option))
 
 
-def _topic(spark: SparkSession, args: Arguments, kind: str) -> DataFrame:
+def _topics(args: Arguments) -> Topics:
+    usual = Topics.of_environment(args.environment) if "environment" in args else DEFAULT_TOPICS
+    given = {field.name: getattr(args, field.name) for field in fields(Topics)}
+    return replace(usual, **{name: value for name, value in given.items() if value is not None})
+
+
+def _records(spark: SparkSession, args: Arguments, *kinds: str) -> DataFrame:
     if args.format == "kafka":
-        return stream_topics(spark, args.input, [topic_name(kind, args.environment)], **dict(args.source_option))
+        return stream_topics(spark, args.input, list(map(_topics(args).name, kinds)), **dict(args.source_option))
     return _stream(spark, args, TOPIC_RECORD)
 
 
@@ -90,7 +97,8 @@ def _deliver(result: DataFrame, args: Arguments, rows_shown: int = 20) -> None:
 
 def _run_streams(spark: SparkSession, args: Arguments, *jobs: DataStreamWriter) -> None:
     if args.every is None:
-        drain(*jobs)
+        is_limited = any(name.lower().endswith("pertrigger") for name, _ in getattr(args, "source_option", ()))
+        (catch_up if is_limited else drain)(*jobs)
         return
     running = [job.trigger(processingTime=args.every).start() for job in jobs]
     try:
@@ -124,19 +132,39 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Run one environment's chain from raw transaction records to the alert table."""
-    records = _topic(spark, args, TRANSACTIONS_TOPIC)
-    _run_streams(spark, args, *monitor(records, Deployment(spark, args.root), args.environment, _rules(args)))
+    records, deployment = _records(spark, args, TRANSACTIONS_TOPIC), Deployment(spark, args.root)
+    _run_streams(spark, args, *monitor(records, deployment, args.environment, _rules(args), _topics(args)))
+
+
+def _produce(spark: SparkSession, args: Arguments) -> None:
+    """Send a stream of payments to the transaction topic, optionally with planted anomalies."""
+    injection, deployment = InjectionSettings(args.amount_rate, args.geo_rate, args.seed), Deployment(spark, args.root)
+    job = producer(_stream(spark, args, TXN_LOG), deployment, _topics(args), injection, args.brokers)
+    _run_streams(spark, args, job)
+
+
+def _score_topics(spark: SparkSession, args: Arguments) -> None:
+    """Score the raw transaction topic against the raw profile topic, into the alert log."""
+    records, deployment = _records(spark, args, TRANSACTIONS_TOPIC, PROFILES_TOPIC), Deployment(spark, args.root)
+    _run_streams(spark, args, topic_scorer(records, deployment, _topics(args), _rules(args), args.format == "kafka"))
+
+
+def _detect_topics(spark: SparkSession, args: Arguments) -> None:
+    """Run the whole detector from the transaction and profile topics to the profile and alert topics."""
+    records, deployment = _records(spark, args, TRANSACTIONS_TOPIC, PROFILES_TOPIC), Deployment(spark, args.root)
+    job = topic_detector(records, deployment, _topics(args), _rules(args), args.format == "kafka", args.brokers)
+    _run_streams(spark, args, job)
 
 
 def _relay(spark: SparkSession, args: Arguments) -> None:
     """Publish an environment's profile updates and alerts as binary records on their topics."""
-    _run_streams(spark, args, *relays(Deployment(spark, args.root), args.environment, args.brokers))
+    _run_streams(spark, args, *relays(Deployment(spark, args.root), args.environment, args.brokers, _topics(args)))
 
 
 def _consume_topic(spark: SparkSession, args: Arguments) -> None:
     """Save the raw records of an environment's alert topic into its alert table and pass them on to the feed."""
-    records = _topic(spark, args, ALERTS_TOPIC)
-    _run_streams(spark, args, record_consumer(records, Deployment(spark, args.root), args.environment))
+    records = _records(spark, args, ALERTS_TOPIC)
+    _run_streams(spark, args, record_consumer(records, Deployment(spark, args.root), args.environment, _topics(args)))
 
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
@@ -203,8 +231,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    source, root, rules, trigger, live_source, load, environment, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    source, root, rules, trigger, live_source, load, environment, topics, brokers, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(10)
     )
     source.add_argument("--input", required=True, help="file or folder to read, or brokers for a Kafka topic")
     source.add_argument("--format", default="parquet", help="a file format, or kafka for a topic (default: parquet)")
@@ -216,7 +244,10 @@ def build_parser() -> argparse.ArgumentParser:
     live_source.add_argument("--source-option", **_PAIRS, help="an option of the stream's source, such as a rate limit")
     streaming = (source, live_source, root, trigger)
     load.add_argument("--load-id", required=True, help="name of the load; a finished one is not applied again")
-    environment.add_argument("--environment", required=True, help="such as prod or staging")
+    environment.add_argument("--environment", required=True, help="such as prod; ends the default topic names")
+    for field in fields(Topics):
+        topics.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, help=f"(default: {field.default})")
+    brokers.add_argument("--brokers", help="Kafka brokers; without them the records are written to <root>/topics")
     output.add_argument("--output", help="publish the whole result here instead of showing its first rows")
 
     parser = argparse.ArgumentParser(prog="txnrisk", description="Payment-risk analytics on Spark.")
@@ -233,10 +264,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge-profiles", _merge_profiles, source, root, load)
     option = add("detect", _detect, *streaming, rules)
     option("--after-loads", action="store_true", help="start from the state that `load` has saved under the root")
-    add("monitor", _monitor, *streaming, rules, environment)
-    option = add("relay", _relay, root, trigger, environment)
-    option("--brokers", help="Kafka brokers; without them the records are written to <root>/topics")
-    add("consume-topic", _consume_topic, *streaming, environment)
+    add("monitor", _monitor, *streaming, rules, environment, topics)
+    add("relay", _relay, root, trigger, environment, topics, brokers)
+    add("consume-topic", _consume_topic, *streaming, environment, topics)
+    option = add("produce", _produce, *streaming, topics, brokers)
+    option("--amount-rate", type=float, default=0.0, help="share of payments that get a planted amount (default: 0)")
+    option("--geo-rate", type=float, default=0.0, help="share of payments that get a distant place (default: 0)")
+    option("--seed", type=int, default=0, help="picks those payments")
+    add("score-topics", _score_topics, *streaming, rules, topics)
+    add("detect-topics", _detect_topics, *streaming, rules, topics, brokers)
     option = add("consume", _consume, *streaming)
     option("--name", default="consumer", help="whose progress to resume (default: %(default)s)")
     option = add("subscribe", _subscribe, *streaming)

@@ -14,6 +14,9 @@ RULE_NAMES = {VELOCITY: "velocity", AMOUNT_ANOMALY: "amount", IMPOSSIBLE_GEO: "g
 
 MAX_WINDOW_MINUTES = 1_000_000
 
+# Under this name a deployment remembers the window length of its loads and its live detector, which share state.
+RULES_WINDOW = "rules.window_minutes"
+
 
 @dataclass(frozen=True)
 class RuleSettings:

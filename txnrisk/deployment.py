@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.functions.times import now
 from txnrisk.schemas import ALERT, ALERT_LOG, SEQUENCED_PROFILE
 from txnrisk.session import work_folder
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.json_lines import ALERT_EVENT
 from txnrisk.sources.outputs import Journal, KeyedTable
 
@@ -35,6 +36,18 @@ class Deployment:
         """The deployment of one environment, such as `prod` or `staging`, inside this one."""
         return Deployment(self.spark, self.path(name))
 
+    def first_value(self, setting: str, value: int) -> int:
+        """The value that a setting on which saved state depends had when it was first used here."""
+        folder = Folder(self.spark, self.path(f"settings/{setting}"))
+        if not folder.names_in():
+            folder.create(str(value))
+        return int(folder.names_in()[0])
+
+    def require_unchanged(self, setting: str, value: int) -> None:
+        """Refuse any but the `first_value` of a setting."""
+        if (first := self.first_value(setting, value)) != value:
+            raise ValueError(f"the state under {self.root} was built with {setting} = {first}, not {value}")
+
     @property
     def profile_changelog(self) -> Journal:
         """Every profile update."""

@@ -33,7 +33,7 @@ class Field:
         kind: `string`, `long`, `double` or `timestamp` (a long of epoch milliseconds).
         symbols: makes a string an enum of these values.
         optional: makes it a union of null and its kind.
-        since: the first schema id that has it. Older records read as null.
+        since: the first version that has it, counted from 0 along the record's schema ids. Older ones read as null.
     """
 
     name: str
@@ -68,7 +68,9 @@ def decode(payload: Column, record_type: RecordType) -> Column:
     def decode_batch(payloads: pa.Array, schema_ids: pa.Array) -> pa.Array:
         versions = schema_ids.fill_null(-1).to_numpy()
         reader = _Reader(payloads, np.isin(versions, record_type.schema_ids))
-        columns = [reader.field(field, versions >= field.since) for field in record_type.fields]
+        columns = [
+            reader.field(field, np.isin(versions, record_type.schema_ids[field.since :])) for field in record_type.fields
+        ]
         return pa.StructArray.from_arrays(columns, record_type.names, mask=pa.array(~reader.readable))
 
     layout = ", ".join(f"{field.name} {field.kind}" for field in record_type.fields)
@@ -147,9 +149,19 @@ class _Reader:
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
-            is_text = np.array([value.decode(errors="ignore").encode() == value for value in raw.to_pylist()])
+            is_text = _is_utf8(raw)
             self.readable = self.readable & is_text
-            return pa.array(raw.to_pylist(), pa.string(), mask=~is_text)
+            return pc.if_else(is_text, raw, None).cast(pa.string())
+
+
+def _is_utf8(values: pa.Array) -> np.ndarray:
+    """Which binary values are text. Arrow only tells whether all are, so the rare bad ones are found by bisection."""
+    try:
+        values.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        half = len(values) // 2
+        return np.concatenate([_is_utf8(values[:half]), _is_utf8(values[half:])]) if half else np.zeros(1, bool)
+    return np.ones(len(values), bool)
 
 
 def _concat(*parts: pa.Array | pa.Scalar) -> pa.Array:

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.config import DEFAULT_RULES, RuleSettings
+from txnrisk.config import DEFAULT_RULES, RULES_WINDOW, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.operators import profiles
-from txnrisk.operators.detection import any_rule_fires, detect, raise_alerts, with_signals
+from txnrisk.operators.detection import any_rule_fires, raise_alerts, with_signals
 from txnrisk.operators.history import ACCOUNT_STATE, CLOSES_SEGMENT, account_folds, closing_state, continue_history
+from txnrisk.operators.keyed import latest_by_key
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.schemas import PROFILE, SEQUENCED_ALERT, SEQUENCED_TRANSACTION
 from txnrisk.session import checkpointed, run_together
 from txnrisk.sources.outputs import KeyedTable, Snapshot, publish
 
+# Up to this many rows, a load's accounts are broadcast, so that the rest of the saved state is never shuffled.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def backfilled_alerts(deployment: Deployment) -> Snapshot:
     """The alerts of the last backfill."""
@@ -26,15 +30,28 @@ def backfilled_profiles(deployment: Deployment) -> Snapshot:
 
 def backfill(log: DataFrame, deployment: Deployment, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Publish the alerts, profiles and invalid rows of a whole log in place of the last run's; return the alerts."""
-    run_together(
-        deployment.spark,
-        lambda: backfilled_alerts(deployment).replace(detect(log, settings)),
-        lambda: backfilled_profiles(deployment).replace(profiles.account_profiles(log)),
-        lambda: publish(rejected_transactions(log), deployment.path("backfill/quarantine")),
-    )
+
+    def detect() -> None:
+        history = continue_history(log.select(SEQUENCED_TRANSACTION.names), account_folds(settings.window_minutes), None)
+        scored = with_signals(history, settings.window_minutes).drop("currency", "merchant", "previous", "open_window")
+        needed = checkpointed(scored.where(any_rule_fires(settings) | F.col(CLOSES_SEGMENT)))
+        closing = profiles.profile_updates(needed.where(CLOSES_SEGMENT))
+        run_together(
+            deployment.spark,
+            lambda: backfilled_alerts(deployment).replace(raise_alerts(needed, settings)),
+            lambda: backfilled_profiles(deployment).replace(latest_by_key(closing, ["account_id"])),
+        )
+
+    quarantine = deployment.path("backfill/quarantine")
+    run_together(deployment.spark, detect, lambda: publish(rejected_transactions(log), quarantine))
     return backfilled_alerts(deployment).read()
 
 
+def _accounts_of(load: DataFrame, row_count: int) -> DataFrame:
+    accounts = load.select("account_id").distinct()
+    return F.broadcast(accounts) if row_count <= MAX_BROADCAST_KEYS else accounts
+
+
 def account_state(deployment: Deployment) -> KeyedTable:
     """What `detect_load` remembers of each account. The live detector can start from it."""
     return KeyedTable(deployment.spark, deployment.path("account_state"), ACCOUNT_STATE, ["account_id"])
@@ -45,13 +62,16 @@ def detect_load(load: DataFrame, load_id: str, deployment: Deployment, settings:
 
     The state is saved last and marks the load as finished. Repeating a finished load changes nothing, and
     repeating a failed one writes only what is still missing. A new load with a row that does not follow its
-    account's earlier loads in `seq` is refused before anything is written, since that row would count twice.
+    account's earlier loads in `seq` is refused before anything is written, since that row would count twice. So is
+    another window length than that of the earlier loads.
     """
     state = account_state(deployment)
     if state.has(load_id):
         return
-    folds = account_folds(settings.window_minutes)
-    history = continue_history(load.select(SEQUENCED_TRANSACTION.names), folds, state.read())
+    deployment.require_unchanged(RULES_WINDOW, settings.window_minutes)
+    folds, row_count = account_folds(settings.window_minutes), load.count()
+    saved = state.read(_accounts_of(load, row_count))
+    history = continue_history(load.select(SEQUENCED_TRANSACTION.names), folds, saved, row_count)
     scored = with_signals(history, settings.window_minutes).drop("currency", "merchant", "city")
     refusal = F.raise_error(F.concat(F.lit(f"load {load_id} overlaps an earlier one at seq "), F.col("seq")))
     is_needed = any_rule_fires(settings) | F.col(CLOSES_SEGMENT)
@@ -72,4 +92,5 @@ def profile_summaries(deployment: Deployment) -> KeyedTable:
 def merge_profile_load(load: DataFrame, load_id: str, deployment: Deployment) -> None:
     """Merge a load of transactions into the stored profiles. Loads may come in any order, and each counts once."""
     table = profile_summaries(deployment)
-    table.upsert(profiles.merge_summaries(table.read(), profiles.summarise_accounts(load)), load_id)
+    stored = table.read(_accounts_of(load, load.count()))
+    table.upsert(profiles.merge_summaries(stored, profiles.summarise_accounts(load)), load_id)

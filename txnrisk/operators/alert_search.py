@@ -49,12 +49,14 @@ def _top(rows: DataFrame, order: Sequence[SortKey], length: int) -> DataFrame:
     return rows.orderBy(*columns).limit(length).select(position.alias("list_position"), "*")
 
 
-def latest(alert_log: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
+def latest(alert_log: DataFrame, length: int = FEED_LENGTH, by_record_time: bool = False) -> DataFrame:
     """The records that arrived last, newest first. A repeated alert is listed each time.
 
-    The detector gives all alerts of one payment the same `seq`, so `alert_id` breaks ties.
+    The detector gives all alerts of one payment the same `seq`, so `alert_id` breaks ties. With `by_record_time`,
+    `record_ts` says what arrived last, and `seq` only breaks its ties.
     """
-    return _top(alert_log, [SortKey("seq", descending=True), SortKey("alert_id")], length)
+    arrival = ["record_ts", "seq"] if by_record_time else ["seq"]
+    return _top(alert_log, [*(SortKey(name, descending=True) for name in arrival), SortKey("alert_id")], length)
 
 
 def page(

@@ -10,7 +10,7 @@ from txnrisk.functions.times import window_start
 from txnrisk.operators.folds import Fold, Moments, OpenWindow, PreviousRow
 from txnrisk.operators.keyed import latest_by_key
 from txnrisk.operators.running import with_preceding
-from txnrisk.operators.segments import Segments
+from txnrisk.operators.segments import Segments, lookup
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import LONG, STRING, TIMESTAMP, record
 
@@ -52,6 +52,23 @@ def with_history(log: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     return with_preceding(valid_transactions(log), arrival_order(log), folds)
 
 
+def split_overlap(log: DataFrame, state: DataFrame, row_count: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that follow their account's `state`, and those that it already covers, with a reason and its `seq`.
+
+    As a rule the whole log follows all states. That is checked first, and then nothing is joined and None is returned
+    for the overlap.
+    """
+    ends = log.select("seq").unionByName(state.select(F.col("seq").alias("saved_seq")), allowMissingColumns=True)
+    first_seq, last_saved = ends.agg(F.min("seq"), F.max("saved_seq")).first()
+    if first_seq is None or last_saved is None or last_saved < first_seq:
+        return log, None
+    saved = state.where(F.col("seq") >= first_seq).select("account_id", F.col("seq").alias("saved_seq"))
+    compared = lookup(valid_transactions(log), saved, arrival_order(log, row_count), "left")
+    is_covered = (F.col("seq") <= F.col("saved_seq")).eqNullSafe(True)
+    overlap = compared.where(is_covered).withColumn("rejection", F.lit("already_counted"))
+    return compared.where(~is_covered).select(log.columns), overlap
+
+
 def continue_history(
     log: DataFrame, folds: Mapping[str, Fold], state: DataFrame | None, row_count: int | None = None
 ) -> DataFrame:

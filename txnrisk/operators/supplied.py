@@ -19,8 +19,13 @@ from txnrisk.operators.segments import Segments, lookup
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import BOOLEAN, DOUBLE, LONG, SEQUENCED_PROFILE, STRING, TIMESTAMP, record
 
-# The part of a changelog record that the rules read.
+# Transactions and changelog records are merged in this order. On a tie the transaction does not see the record yet.
+MERGED_ORDER = ["clock", "is_record", "seq"]
+
+# A changelog record's place in that order, and the part of it that the rules read.
 BASELINE = record(
+    clock=LONG,
+    is_record=BOOLEAN,
     seq=LONG,
     is_deleted=BOOLEAN,
     avg_amount=DOUBLE,
@@ -39,37 +44,62 @@ def current_profiles(changelog: DataFrame) -> DataFrame:
     return latest_by_key(changelog, ["account_id"]).where(~F.col("is_deleted")).select(SEQUENCED_PROFILE.names)
 
 
-def baselines(changelog: DataFrame) -> DataFrame:
-    """Changelog records as `account_id`, `seq` and a `BASELINE` struct named `profile`."""
-    return changelog.select("account_id", "seq", F.struct(*BASELINE.names).alias("profile"))
+def on_clock(log: DataFrame, is_record: bool, by_record_time: bool = False) -> DataFrame:
+    """A log with the columns of `MERGED_ORDER`. The clock that two logs share is `seq`, or else their record time."""
+    clock = F.unix_millis("record_ts") if by_record_time else F.col("seq")
+    return log.withColumns({"clock": clock, "is_record": F.lit(is_record)})
+
+
+def baselines(changelog: DataFrame, by_record_time: bool = False) -> DataFrame:
+    """Changelog records as `account_id`, the columns of `MERGED_ORDER` and a `BASELINE` struct named `profile`."""
+    records = on_clock(changelog, True, by_record_time)
+    return records.select("account_id", *MERGED_ORDER, F.struct(*BASELINE.names).alias("profile"))
+
+
+def last_baselines(changelog: DataFrame, by_record_time: bool = False) -> DataFrame:
+    """`account_id` and the `profile` of its last changelog record, also if that is a delete."""
+    return baselines(changelog, by_record_time).groupBy("account_id").agg(F.max("profile").alias("profile"))
+
+
+def snapshot_baselines(profiles: DataFrame) -> DataFrame:
+    """A table of `current_profiles` as `account_id` and `profile`."""
+    return baselines(profiles.withColumn("is_deleted", F.lit(False))).select("account_id", "profile")
+
+
+def score_with_baselines(log: DataFrame, table: DataFrame, settings: RuleSettings, row_count: int | None = None) -> DataFrame:
+    """Amount and travel alerts against a `table` of one `profile` per account."""
+    return alerts_against_profile(lookup(valid_transactions(log), table, arrival_order(log, row_count)), settings)
 
 
 def score_with_snapshot(log: DataFrame, profiles: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Amount and travel alerts against a table of `current_profiles`."""
-    table = baselines(profiles.withColumn("is_deleted", F.lit(False))).drop("seq")
-    return _alerts(lookup(valid_transactions(log), table, arrival_order(log)), settings)
+    return score_with_baselines(log, snapshot_baselines(profiles), settings)
 
 
 def score_with_history(
-    log: DataFrame, changelog: DataFrame, settings: RuleSettings = DEFAULT_RULES, state: DataFrame | None = None
+    log: DataFrame,
+    changelog: DataFrame,
+    settings: RuleSettings = DEFAULT_RULES,
+    state: DataFrame | None = None,
+    by_record_time: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Amount and travel alerts against the record, `profile_seq`, that was current when each transaction arrived.
 
     This as-of join merges both logs into one sequence per account and carries the last profile forward. `state`
-    may hold the `baselines` that were current before both logs began.
+    may hold the `last_baselines` from before both logs began. Set `by_record_time` if the two logs number their
+    records independently, as broker offsets do. The log's columns in `keep` are passed on.
     """
-    # On equal `seq` the transaction sorts first, so it does not see that record yet.
-    order = ["seq", "is_record"]
-    payments = log.withColumn("is_record", F.lit(False))
-    records = baselines(changelog).withColumn("is_record", F.lit(True))
-    segments = Segments.plan(payments.unionByName(records, allowMissingColumns=True), ["account_id"], order)
+    payments, records = on_clock(log, False, by_record_time), baselines(changelog, by_record_time)
+    segments = Segments.plan(payments.unionByName(records, allowMissingColumns=True), ["account_id"], MERGED_ORDER)
     merged = valid_transactions(payments).unionByName(records, allowMissingColumns=True)
     carried = with_preceding(merged, segments, {"profile": Latest("profile")}, start=state)
     transactions = carried.where(~F.col("is_record")).withColumn("profile_seq", F.col("profile.seq"))
-    return _alerts(transactions, settings, keep=["profile_seq"])
+    return alerts_against_profile(transactions, settings, keep=["profile_seq", *keep])
 
 
-def _alerts(transactions: DataFrame, settings: RuleSettings, keep: Sequence[str] = ()) -> DataFrame:
+def alerts_against_profile(transactions: DataFrame, settings: RuleSettings, keep: Sequence[str] = ()) -> DataFrame:
+    """Amount and travel alerts of transactions that have a `BASELINE` attached as `profile`."""
     profile = F.col("profile")
     mean, stddev = profile["avg_amount"], profile["stddev"]
     z_score = rules.z_score(F.col("amount"), mean, stddev)

@@ -92,25 +92,27 @@ def grace_report(
     return aggregate_lines(accounts, lines)
 
 
-def partition_clock_alerts(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
-    """Velocity alerts as a broker-side processor raises them.
+def partition_clock_counts(log: DataFrame, minutes: int, state: DataFrame | None = None) -> DataFrame:
+    """The transactions that a broker-side processor counts, each with its `txn_count` in its `window_start`.
 
     There `record_ts` sets the windows, and the clock belongs to the log partition, so that any account in it can
-    close another account's window.
+    close another account's window. `state` may hold what came before the log: rows with a log partition's
+    `newest_window`, and rows with the `txn_count` of one of its accounts in a `window_start`.
     """
-    arrivals = valid_transactions(log).select(
-        "seq",
-        "transaction_id",
-        "account_id",
-        "log_partition",
-        window_start("record_ts", settings.window_minutes).alias("window_start"),
-    )
+    start = window_start("record_ts", minutes).alias("window_start")
+    arrivals = valid_transactions(log).select("seq", "transaction_id", "account_id", "ts", "log_partition", start)
+    clocks, counts = (state and state.where(F.isnotnull(name)) for name in ("newest_window", "txn_count"))
     row_count = log.count()
     by_partition = Segments.plan(log, ["log_partition"], ["seq"], row_count)
-    clocked = with_preceding(arrivals, by_partition, {"newest_window": Greatest("window_start")})
+    clocked = with_preceding(arrivals, by_partition, {"newest_window": Greatest("window_start")}, start=clocks)
     on_time = clocked.where(F.greatest("newest_window", "window_start") == F.col("window_start")).drop("newest_window")
     by_window = Segments.plan(arrivals, ["log_partition", "account_id", "window_start"], ["seq"], row_count)
-    counted = with_position(on_time, by_window, "txn_count", costly_rows=True)
+    return with_position(on_time, by_window, "txn_count", start=counts, costly_rows=True)
+
+
+def partition_clock_alerts(log: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
+    """Velocity alerts as a broker-side processor raises them, by `partition_clock_counts`."""
+    counted = partition_clock_counts(log, settings.window_minutes).drop("ts")
     return counted.where(F.col("txn_count") >= settings.velocity_threshold)
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.jobs import ingest
-from txnrisk.operators import delivery, detection, profiles, supplied
+from txnrisk.operators import delivery, detection, profiles, supplied, topic_detection
 from txnrisk.schemas import ALERT, PROFILE, SEQUENCED_TRANSACTION, TRANSACTION
 from txnrisk.session import checkpointed, run_together, work_folder
 from txnrisk.sources import records
 from txnrisk.sources.outputs import publish
 from txnrisk.sources.tables import read_table
 
+TOPIC_FINDING = ("seq", "reason", "record_key", "transaction_id", "account_id", "risk_score", "detected_at")
+
 
 def _in_hex(written: DataFrame) -> DataFrame:
     return written.select("seq", "record_key", "log_partition", F.lower(F.hex("payload")).alias("payload_hex"))
@@ -68,19 +70,17 @@ def profile_records_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_topic_table(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """An environment's raw profile topic as a table: the last readable record per key, unless it has no value."""
-    raw = records.of_topic(read_table(spark, data_dir, "topic_records"), records.PROFILES_TOPIC, environment)
-    return supplied.current_profiles(records.as_profile_log(raw))
+    raw, topics = read_table(spark, data_dir, "topic_records"), records.Topics.of_environment(environment)
+    return supplied.current_profiles(records.usable_profiles(records.as_profile_records(raw, topics)))
 
 
 def score_with_profile_topic(spark: SparkSession, data_dir: str, environment: str = "prod") -> DataFrame:
     """The amount and travel rules on a raw transaction topic, against the profile topic as it stood at each record."""
-    raw = read_table(spark, data_dir, "topic_records")
-    log = records.as_transaction_log(records.of_topic(raw, records.TRANSACTIONS_TOPIC, environment))
-    changelog = records.as_profile_log(records.of_topic(raw, records.PROFILES_TOPIC, environment))
-    decoded = run_together(
-        spark, lambda: checkpointed(log.select(SEQUENCED_TRANSACTION.names)), lambda: checkpointed(changelog)
-    )
-    return supplied.score_with_history(*decoded)
+    raw, topics = read_table(spark, data_dir, "topic_records"), records.Topics.of_environment(environment)
+    log = records.as_transaction_log(raw, topics).select(*SEQUENCED_TRANSACTION.names, "payload_account_id")
+    changelog = records.usable_profiles(records.as_profile_records(raw, topics))
+    decoded = run_together(spark, lambda: checkpointed(log), lambda: checkpointed(changelog))
+    return topic_detection.score_records(*decoded).select(*TOPIC_FINDING, "profile_seq")
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,17 @@ from txnrisk.operators.alert_stats import reason_summary
 from txnrisk.operators.supplied import current_profiles
 from txnrisk.plans.alerts import FEED_COLUMNS
 from txnrisk.plans.detection import FINDING
+from txnrisk.plans.ingest import TOPIC_FINDING
 from txnrisk.schemas import SEQUENCED_PROFILE
 from txnrisk.session import run_together
-from txnrisk.sources.outputs import publish
-from txnrisk.sources.records import ALERTS_TOPIC, TRANSACTIONS_TOPIC, of_topic
+from txnrisk.sources.records import ALERTS_TOPIC, DEFAULT_TOPICS, TRANSACTIONS_TOPIC, Topics, of_topic
 from txnrisk.sources.replay import Replay, consecutive_ranges
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import alerts, detector, enrichment, monitor, supplied, traffic
+from txnrisk.streaming.topics import keyed_alert_log, planted_log, producer, topic_detector, topic_log, topic_scorer
 
 ENVIRONMENTS = ("prod", "staging")
+PRODUCTION_TOPICS = Topics.of_environment("prod")
 SUBSCRIBER = "dashboard"
 CONNECTED_AT = datetime(2026, 3, 16, tzinfo=UTC)
 
@@ -38,6 +40,12 @@ def _topic_replay(spark: SparkSession, data_dir: str, kind: str, environment: st
     return Replay(of_topic(read_table(spark, data_dir, "topic_records"), kind, environment))
 
 
+def _input_replay(spark: SparkSession, data_dir: str, topics: Topics) -> Replay:
+    """A replay of the transaction topic and the profile topic together."""
+    is_input = F.col("topic").isin(topics.transactions_topic, topics.profiles_topic)
+    return Replay(read_table(spark, data_dir, "topic_records").where(is_input))
+
+
 def detect_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile per account and raise alerts as payments arrive; returns the written alerts."""
     deployment = Deployment.scratch(spark, "detector")
@@ -90,6 +98,36 @@ def isolated_environments_stream(spark: SparkSession, data_dir: str) -> DataFram
     return both.drop("profile_updates", "stddev", "last_country")
 
 
+def transaction_producer_stream(spark: SparkSession, data_dir: str, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
+    """Send payments to the transaction topic as they arrive, some with planted anomalies; returns the records."""
+    deployment = Deployment.scratch(spark, "producer")
+    with _replay(spark, data_dir, "txn_log") as replay:
+        replay.feed(producer(*replay.streams, deployment, topics))
+    sent = topics.decode(topic_log(deployment, topics.transactions_topic).read(), TRANSACTIONS_TOPIC)
+    marks = (F.col(name).eqNullSafe(True).alias(name) for name in ("amount_injected", "geo_injected"))
+    payload_hex = F.lower(F.hex("payload")).alias("payload_hex")
+    return sent.join(planted_log(deployment).read(), "seq", "left").select(
+        "seq", "topic", "record_key", "log_partition", "amount", "city", "country", *marks, payload_hex
+    )
+
+
+def detect_fraud_topics_stream(spark: SparkSession, data_dir: str, topics: Topics = PRODUCTION_TOPICS) -> DataFrame:
+    """Detect fraud from topic to topic, with a profile topic that others write to as well; returns the sent alerts."""
+    deployment = Deployment.scratch(spark, "topic-detector")
+    with _input_replay(spark, data_dir, topics) as replay:
+        replay.feed(topic_detector(*replay.streams, deployment, topics))
+    sent = topics.decode(topic_log(deployment, topics.alerts_topic).read(), ALERTS_TOPIC)
+    return sent.select(*TOPIC_FINDING[:3], "alert_id", *TOPIC_FINDING[3:])
+
+
+def score_with_profile_topic_stream(spark: SparkSession, data_dir: str, topics: Topics = PRODUCTION_TOPICS) -> DataFrame:
+    """Score the live raw transaction topic against the live raw profile topic; returns the written alerts."""
+    deployment = Deployment.scratch(spark, "topic-scoring")
+    with _input_replay(spark, data_dir, topics) as replay:
+        replay.feed(topic_scorer(*replay.streams, deployment, topics))
+    return keyed_alert_log(deployment).read().select(*TOPIC_FINDING, "profile_seq")
+
+
 def profile_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a never-expiring profile per account and publish every update; returns the changelog."""
     deployment = Deployment.scratch(spark, "profiler")
@@ -117,7 +155,7 @@ def transaction_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of all and of invalid records per log partition, with their lag; returns the final counts."""
     deployment = Deployment.scratch(spark, "traffic")
-    with Replay(read_table(spark, data_dir, "txn_log"), order=F.unix_millis("record_ts")) as replay:
+    with _replay(spark, data_dir, "txn_log") as replay:
         replay.feed(traffic.traffic_monitor(*replay.streams, deployment))
     return traffic.traffic_table(deployment).read()
 
@@ -133,7 +171,7 @@ def profile_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live transactions against a fixed table of supplied profiles; returns the written alerts."""
     deployment = Deployment.scratch(spark, "snapshot-scoring")
-    profiles = publish(current_profiles(read_table(spark, data_dir, "profile_log")), deployment.path("profiles"))
+    profiles = current_profiles(read_table(spark, data_dir, "profile_log"))
     with _replay(spark, data_dir, "txn_log") as replay:
         replay.feed(supplied.snapshot_scorer(*replay.streams, profiles, deployment))
     return deployment.alert_log.read().select(*FINDING)
@@ -204,5 +242,5 @@ def alert_transaction_join_stream(spark: SparkSession, data_dir: str) -> DataFra
     alert_log, log = read_table(spark, data_dir, "alert_log"), read_table(spark, data_dir, "txn_log")
     with Replay(alert_log, log, order=F.unix_millis("record_ts")) as replay:
         replay.feed(enrichment.enricher(*replay.streams, deployment))
-    enrichment.close_log(deployment, alert_log)
+    enrichment.close_log(deployment, alert_log, log)
     return enrichment.enriched_log(deployment).read()

@@ -18,7 +18,10 @@ def stream_topics(spark: SparkSession, servers: str, topics: Sequence[str], **op
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as `TOPIC_RECORD`s. A key stays in one partition, so `seq` follows its arrival order."""
+    """Rows of the Kafka source as `TOPIC_RECORD`s. A key stays in one partition, so `seq` follows its arrival order.
+
+    It says nothing across topics or partitions. Jobs in which those meet must be told to go `by_record_time`.
+    """
     return rows.select(
         (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
         "topic",
@@ -32,9 +35,9 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 def to_kafka_rows(records: DataFrame, topic: str) -> DataFrame:
     """Encoded records as rows for the Kafka sink.
 
-    A topic partition is ordered by when records reach it, so each has to be sent by one task, in `seq` order.
+    Only the order within a key matters, so each key is sent by one task in `seq` order, and all tasks send at once.
     """
-    in_order = records.repartition("log_partition").sortWithinPartitions("seq")
+    in_order = records.repartition("record_key").sortWithinPartitions("seq")
     return in_order.select(
         F.lit(topic).alias("topic"),
         F.col("log_partition").alias("partition"),

@@ -1,7 +1,5 @@
 """Listing and renaming folders on whatever file system Spark writes to. PySpark has no public call for this."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 from txnrisk.session import work_folder
@@ -27,10 +25,12 @@ class Folder:
         self._files.mkdirs(self._hadoop_path(self / name))
         return self / name
 
-    def last_first(self, pattern: str) -> Iterator[str]:
-        """The names that match a glob pattern, in descending order."""
-        found = self._files.globStatus(self._hadoop_path(self / pattern))
-        return (found[position].getPath().getName() for position in reversed(range(len(found))))
+    def names_in(self, name: str = "") -> list[str]:
+        """The sorted names inside the folder, or inside one of its folders; none if that does not exist."""
+        if not self.contains(name):
+            return []
+        found = self._files.listStatus(self._hadoop_path(self / name))
+        return sorted(found[position].getPath().getName() for position in range(len(found)))
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a folder a name that is still free."""

@@ -3,12 +3,16 @@
 Every write goes to a hidden folder and becomes visible by one rename, as the next numbered commit. A commit can
 carry a label, and a write whose label is already there is skipped, so a retried batch or load counts once. Nothing
 is ever overwritten or deleted. An output takes one writer at a time, on a file system with atomic renames.
+
+Before its rename, a commit leaves its name under its number and its label in two hidden folders. Writers look those
+up, so that adding a commit never lists the earlier ones.
 """
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import dropwhile, islice
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +22,11 @@ from txnrisk.operators.keyed import latest_by_key
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import no_rows, stream_files
 
-# A keyed table folds its upserts into a full copy once there are this many.
+# A keyed table folds its upserts into a full copy once per this many commits.
 MAX_PENDING_UPSERTS = 64
 
+COMMIT_NUMBER = "_commit"
+
 _PREFIX = "commit="
 _DIGITS = 10
 _FULL_COPY = "~full"
@@ -42,28 +48,58 @@ class _Commits:
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self._last_number() == 0
+        return next(self._newest_first(), None) is None
 
-    def _newest_first(self, pattern: str = "*") -> Iterator[str]:
-        return self._folder.last_first(_PREFIX + pattern)
+    def _committed(self, entry: str) -> str | None:
+        """The commit that an entry of the index names, unless its writer failed before the rename."""
+        return next(filter(self._folder.contains, self._folder.names_in(entry)), None)
 
     def _labelled(self, label: str) -> str | None:
-        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        return next(self._newest_first(f"{'?' * _DIGITS}-{label}"), None)
+        if not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
+            raise ValueError(f"a label is letters, digits and underscores, then also dots and dashes: {label!r}")
+        self._adopt_unindexed()
+        return self._committed(f"_labels/{label}")
 
     def _last_number(self) -> int:
-        return next(map(_number, self._newest_first()), 0)
+        """Numbers are taken without gaps, so a few lookups find the last one."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.contains(f"_numbers/{number}")
+
+        self._adopt_unindexed()
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _newest_first(self, after: int = 0) -> Iterator[str]:
+        return filter(None, (self._committed(f"_numbers/{number}") for number in range(self._last_number(), after, -1)))
+
+    def _index(self, name: str) -> None:
+        if label := name.partition("-")[2]:
+            self._folder.create(f"_labels/{label}/{name}")
+        self._folder.create(f"_numbers/{_number(name)}/{name}")
+
+    def _adopt_unindexed(self) -> None:
+        """Index a folder that has commits but no index, as after a copy that leaves out empty folders."""
+        if not self._folder.contains("_numbers/1"):
+            names = [name for name in self._folder.names_in() if name.startswith(_PREFIX)]
+            for name in reversed(names):
+                self._index(name)
+            for number in range(max(map(_number, names), default=0), 0, -1):
+                self._folder.create(f"_numbers/{number}")
 
     def _add(self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> None:
         if label is None or not self.has(label):
-            self._commit(rows, self._last_number() + 1, f"-{label}" if label else "", partition_by)
+            self._commit(rows, f"-{label}" if label else "", partition_by)
 
-    def _commit(self, rows: DataFrame, number: int, suffix: str, partition_by: Sequence[str] = ()) -> None:
+    def _commit(self, rows: DataFrame, suffix: str, partition_by: Sequence[str] = ()) -> None:
         pending = f"_pending/{uuid.uuid4().hex}"
         writer = rows.select(self.schema.names).write.format(self.file_format).partitionBy(*partition_by)
         writer.save(self._folder / pending)
-        self._folder.rename(pending, f"{_PREFIX}{number:0{_DIGITS}d}{suffix}")
+        name = f"{_PREFIX}{self._last_number() + 1:0{_DIGITS}d}{suffix}"
+        self._index(name)
+        self._folder.rename(pending, name)
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -76,6 +112,11 @@ def _number(name: str) -> int:
     return int(name.removeprefix(_PREFIX)[:_DIGITS])
 
 
+def _numbered(files: DataFrame) -> DataFrame:
+    number = F.substring(F.substring_index("_metadata.file_path", _PREFIX, -1), 1, _DIGITS)
+    return files.withColumn(COMMIT_NUMBER, number.cast("long"))
+
+
 class Journal(_Commits):
     """An append-only log. Any Parquet reader can open its folder as a table partitioned by `commit`."""
 
@@ -85,11 +126,17 @@ class Journal(_Commits):
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(list(self._newest_first()))
+        return self._read([] if self.is_empty() else [f"{_PREFIX}*"])
+
+    def after(self, number: int, except_label: str) -> DataFrame | None:
+        """The rows of the commits that follow a `number`, but for one, with their `COMMIT_NUMBER`; None without any."""
+        names = [name for name in self._newest_first(number) if name.partition("-")[2] != except_label]
+        return _numbered(self._read(names)) if names else None
 
-    def stream(self) -> DataFrame:
-        """The log as a stream, from its earliest commit."""
-        return stream_files(self.spark, self._folder.create(), self.schema, self.file_format)
+    def stream(self, numbered: bool = False) -> DataFrame:
+        """The log as a stream, from its earliest commit; if `numbered`, with each row's `COMMIT_NUMBER`."""
+        rows = stream_files(self.spark, self._folder.create(), self.schema, self.file_format)
+        return _numbered(rows) if numbered else rows
 
 
 class Snapshot(_Commits):
@@ -127,34 +174,27 @@ class KeyedTable(_Commits):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or wholly replace `rows`, which hold each key once, unless their label has been applied before."""
         self._add(rows, label)
-        self.compact(MAX_PENDING_UPSERTS)
+        if self._last_number() % MAX_PENDING_UPSERTS == 0:
+            self.compact()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit(rows, self._last_number() + 1, _FULL_COPY)
+        self._commit(rows, _FULL_COPY)
 
-    def compact(self, min_upserts: int = 1) -> None:
+    def compact(self) -> None:
         """Fold the upserts so far into a full copy, which makes reads cheap again."""
         full, upserts = self._commits()
-        if len(upserts) >= min_upserts:
-            self._commit(self._overlay(full, upserts), _number(max(upserts)), _FULL_COPY)
-
-    def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The current rows.
+        if upserts:
+            self.rewrite(self._overlay(full, upserts))
 
-        Args:
-            keys: a table of keys. Rows of other keys are then dropped right after the scan.
-            before: a label. If it has been applied, the table is read as it stood just before.
-        """
-        return self._overlay(*self._commits(before), keys)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given a table of `keys`, the rows of other keys are dropped right after the scan."""
+        return self._overlay(*self._commits(), keys)
 
-    def _commits(self, before: str | None = None) -> tuple[list[str], list[str]]:
+    def _commits(self) -> tuple[list[str], list[str]]:
         """The last full copy, if any, and the upserts after it."""
-        names = self._newest_first()
-        if before is not None and (limit := self._labelled(before)):
-            names = dropwhile(lambda name: name >= limit, names)
         upserts = []
-        for name in names:
+        for name in self._newest_first():
             if name.endswith(_FULL_COPY):
                 return [name], upserts
             upserts.append(name)
@@ -165,9 +205,8 @@ class KeyedTable(_Commits):
             return rows if keys is None else rows.join(keys, self.keys, "left_semi")
 
         if len(upserts) > 1:
-            commit = F.substring(F.substring_index("_metadata.file_path", _PREFIX, -1), 1, _DIGITS).cast("long")
-            versions = wanted(self._read(upserts).withColumn("_commit", commit))
-            changes = latest_by_key(versions, self.keys, "_commit").drop("_commit")
+            versions = wanted(_numbered(self._read(upserts)))
+            changes = latest_by_key(versions, self.keys, COMMIT_NUMBER).drop(COMMIT_NUMBER)
         else:
             changes = wanted(self._read(upserts))
         rows = changes.where(~F.col(self.tombstone)) if self.tombstone else changes

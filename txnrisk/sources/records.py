@@ -1,5 +1,7 @@
 """Broker records to typed tables and back. A record that cannot be read gets a status; it never stops a job."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from txnrisk.operators.columns import with_computed
 from txnrisk.operators.validation import is_valid
 from txnrisk.schemas import PROFILE_LOG
 
-# A topic is named after its kind of record and its environment, as in `transactions-prod`.
+# The kinds of record, which are also their topics' default names. An environment adds its own: `transactions-prod`.
 TRANSACTIONS_TOPIC = "transactions"
 PROFILES_TOPIC = "account-profiles"
 ALERTS_TOPIC = "alerts"
@@ -19,7 +21,7 @@ LOG_PARTITIONS = 3
 OK = "ok"
 NO_VALUE = "no_value"
 
-# The wire layouts of the three records, with their registered schema ids.
+# The wire layouts of the three records, with their default schema ids.
 TRANSACTION_RECORD = RecordType(
     schema_ids=(1,),
     fields=(
@@ -42,9 +44,9 @@ PROFILE_RECORD = RecordType(
         Field("avg_amount", "double"),
         Field("stddev", "double"),
         Field("last_updated", "timestamp"),
-        Field("last_city", "string", optional=True, since=3),
-        Field("last_country", "string", optional=True, since=3),
-        Field("last_transaction_ts", "timestamp", optional=True, since=3),
+        Field("last_city", "string", optional=True, since=1),
+        Field("last_country", "string", optional=True, since=1),
+        Field("last_transaction_ts", "timestamp", optional=True, since=1),
         Field("sum_squared_diff", "double"),
     ),
 )
@@ -74,6 +76,51 @@ def of_topic(records: DataFrame, kind: str, environment: str | None = None) -> D
     return records.where(F.col("topic") == topic_name(kind, environment))
 
 
+@dataclass(frozen=True)
+class Topics:
+    """What the three topics are called, the registered ids of their schemas, and how many partitions to write."""
+
+    transactions_topic: str = TRANSACTIONS_TOPIC
+    profiles_topic: str = PROFILES_TOPIC
+    alerts_topic: str = ALERTS_TOPIC
+    transaction_schema_id: int = TRANSACTION_RECORD.schema_ids[0]
+    old_profile_schema_id: int = PROFILE_RECORD.schema_ids[0]
+    profile_schema_id: int = PROFILE_RECORD.schema_ids[1]
+    alert_schema_id: int = ALERT_RECORD.schema_ids[0]
+    partitions: int = LOG_PARTITIONS
+
+    def __post_init__(self) -> None:
+        if len(set(map(self.name, RECORD_TYPES))) < 3 or self.old_profile_schema_id == self.profile_schema_id:
+            raise ValueError("the three topics must differ, and so must the two profile schema ids")
+        if self.partitions < 1:
+            raise ValueError("a topic has at least one partition")
+
+    @classmethod
+    def of_environment(cls, environment: str) -> "Topics":
+        """The topics whose names end in an environment's."""
+        return cls(*(topic_name(kind, environment) for kind in RECORD_TYPES))
+
+    def name(self, kind: str) -> str:
+        """The topic of one kind of record."""
+        return dict(zip(RECORD_TYPES, (self.transactions_topic, self.profiles_topic, self.alerts_topic)))[kind]
+
+    def record_type(self, kind: str) -> RecordType:
+        """The layout of one kind of record, under the schema ids given here."""
+        schema_ids = {
+            TRANSACTIONS_TOPIC: (self.transaction_schema_id,),
+            PROFILES_TOPIC: (self.old_profile_schema_id, self.profile_schema_id),
+            ALERTS_TOPIC: (self.alert_schema_id,),
+        }
+        return replace(RECORD_TYPES[kind], schema_ids=schema_ids[kind])
+
+    def decode(self, records: DataFrame, kind: str) -> DataFrame:
+        """`decode_records` on those of `records` that belong to the topic of one kind."""
+        return decode_records(records.where(F.col("topic") == self.name(kind)), self.record_type(kind))
+
+
+DEFAULT_TOPICS = Topics()
+
+
 def decode_records(records: DataFrame, record_type: RecordType) -> DataFrame:
     """Add a `status`, and for records that are `ok` their `schema_id` and fields in the current layout.
 
@@ -96,28 +143,41 @@ def decode_records(records: DataFrame, record_type: RecordType) -> DataFrame:
     )
 
 
-def encode_records(rows: DataFrame, record_type: RecordType, partitions: int = LOG_PARTITIONS) -> DataFrame:
-    """Rows as records keyed by account. The key alone picks the `log_partition`, and `seq` keeps the order."""
+def encode_records(
+    rows: DataFrame, record_type: RecordType, partitions: int = LOG_PARTITIONS, key: str = "account_id"
+) -> DataFrame:
+    """Rows as records under their `key`. The key alone picks the `log_partition`, and `seq` keeps the order."""
     return rows.select(
         "seq",
-        F.col("account_id").alias("record_key"),
+        F.col(key).alias("record_key"),
         avro.encode(record_type).alias("payload"),
-        F.pmod(F.xxhash64("account_id"), F.lit(partitions)).cast("int").alias("log_partition"),
+        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("log_partition"),
     )
 
 
-def as_transaction_log(records: DataFrame) -> DataFrame:
-    """Transaction records as a transaction log in which the record key is the account.
+def as_transaction_log(records: DataFrame, topics: Topics) -> DataFrame:
+    """The transaction topic as a log in which the record key is the account, beside the `payload_account_id`.
 
     An unusable record becomes an invalid row that keeps its `status` and `payload` for the quarantine.
     """
-    log = decode_records(records, TRANSACTION_RECORD).withColumn("account_id", F.col("record_key"))
-    return log.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("record_key", "schema_id")
+    decoded = topics.decode(records, TRANSACTIONS_TOPIC)
+    log = decoded.withColumns({"payload_account_id": F.col("account_id"), "account_id": F.col("record_key")})
+    return log.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("schema_id")
+
+
+def as_profile_records(records: DataFrame, topics: Topics) -> DataFrame:
+    """The profile topic by record key, where no value is a delete. Only a record without `is_usable` keeps its bytes."""
+    is_usable = F.col("status").isin(OK, NO_VALUE) & F.isnotnull("record_key")
+    return topics.decode(records, PROFILES_TOPIC).withColumns(
+        {
+            "account_id": F.col("record_key"),
+            "is_deleted": F.col("status") == NO_VALUE,
+            "is_usable": is_usable,
+            "payload": F.when(~is_usable, F.col("payload")),
+        }
+    )
 
 
-def as_profile_log(records: DataFrame) -> DataFrame:
-    """The readable profile records as a changelog by record key, in which a record without a value is a delete."""
-    decoded = decode_records(records, PROFILE_RECORD)
-    usable = decoded.where(F.col("status").isin(OK, NO_VALUE) & F.isnotnull("record_key"))
-    keyed = usable.withColumns({"account_id": F.col("record_key"), "is_deleted": F.col("status") == NO_VALUE})
-    return keyed.select(PROFILE_LOG.names)
+def usable_profiles(profile_records: DataFrame) -> DataFrame:
+    """The changelog in the result of `as_profile_records`."""
+    return profile_records.where("is_usable").select(PROFILE_LOG.names)

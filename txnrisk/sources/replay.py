@@ -1,7 +1,6 @@
 """Playing stored logs back through streaming jobs, for rehearsals and reprocessing."""
 
 import math
-import threading
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import pairwise
@@ -11,29 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txnrisk.session import SHUFFLE_PARTITIONS, overridden, run_together, shuffle_partitions
+from txnrisk.session import run_together, shuffle_partitions
 from txnrisk.sources.folders import ScratchFolder
 from txnrisk.sources.tables import stream_files
 
 MIN_DELIVERIES_SETTING = "spark.txnrisk.replay.minDeliveries"
 MIN_DELIVERIES = 2
 
-# Deliveries hold about this many rows per shuffle partition. A replay has no latency to keep and every delivery
-# scans the jobs' state again, so beyond a few they grow in size instead of in number.
+# A delivery holds about this many rows per shuffle partition at most. Longer logs take more deliveries.
 PARTITION_ROWS = 1_000_000
-MAX_DELIVERIES = 16
 
 # A delivery is written as about one file per shuffle partition, but not in files smaller than this.
 MIN_FILE_ROWS = 20_000
 
-# Spark never coalesces the partitions of a state store, and each costs time in every batch even if it is empty. So
-# a small replay uses fewer than the session does, of about this many rows each.
-MIN_PARTITION_ROWS = 10_000
-MIN_PARTITIONS = 4
-
-# A query copies the session's settings as it starts. Replays take turns at changing them for that moment.
-_STARTING = threading.Lock()
-
 
 def drain(*jobs: DataStreamWriter) -> None:
     """Start each job in turn from its saved progress, let it process all that has arrived, and stop it."""
@@ -41,6 +30,16 @@ def drain(*jobs: DataStreamWriter) -> None:
         job.trigger(availableNow=True).start().awaitTermination()
 
 
+def catch_up(*jobs: DataStreamWriter) -> None:
+    """Like `drain`, but also take what arrives meanwhile. This suits a stateful job whose source limits its batches."""
+    for job in jobs:
+        query = job.trigger(processingTime="0 seconds").start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
 class Replay:
     """Cuts logs into consecutive ranges of one order and delivers them, range by range, to file streams.
 
@@ -52,19 +51,17 @@ class Replay:
 
     def __init__(self, *logs: DataFrame, order: Column | str = "seq") -> None:
         """Stage the `logs`. `order` is an integer; all logs are cut at the same values of it."""
-        spark = self._spark = logs[0].sparkSession
+        spark = logs[0].sparkSession
         order = F.col(order) if isinstance(order, str) else order
         row_count, partitions = sum(log.count() for log in logs), shuffle_partitions(spark)
         self._deliveries = max(
-            min(math.ceil(row_count / (PARTITION_ROWS * partitions)), MAX_DELIVERIES),
+            math.ceil(row_count / (PARTITION_ROWS * partitions)),
             int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES))),
         )
         self._delivered = 0
         self._folder = ScratchFolder(spark)
         delivery = _range_number(order, _range_cuts([log.select(order) for log in logs], self._deliveries))
-        delivery_rows = row_count // self._deliveries
-        file_rows = max(MIN_FILE_ROWS, delivery_rows // partitions)
-        self._partitions = min(partitions, max(MIN_PARTITIONS, delivery_rows // MIN_PARTITION_ROWS))
+        file_rows = max(MIN_FILE_ROWS, row_count // self._deliveries // partitions)
 
         def stage(number: int, log: DataFrame) -> DataFrame:
             writer = log.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
@@ -87,10 +84,7 @@ class Replay:
                 if self._folder.contains(staged):
                     self._folder.rename(staged, f"inbox-{number}/{self._delivered}")
             self._delivered += 1
-            for job in jobs:
-                with _STARTING, overridden(self._spark, {SHUFFLE_PARTITIONS: str(self._partitions)}):
-                    query = job.trigger(availableNow=True).start()
-                query.awaitTermination()
+            drain(*jobs)
 
 
 def consecutive_ranges(log: DataFrame, ranges: int) -> list[DataFrame]:

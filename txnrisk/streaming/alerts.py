@@ -10,14 +10,15 @@ from txnrisk.deployment import Deployment
 from txnrisk.operators import alert_search, alert_stats, cooldown
 from txnrisk.operators.alert_upkeep import latest_versions
 from txnrisk.operators.keyed import latest_by_key
-from txnrisk.schemas import DOUBLE, LONG, SEQUENCED_ALERT, STRING, fields_of, record
+from txnrisk.schemas import ALERT_LOG, DOUBLE, LONG, STRING, fields_of, record
 from txnrisk.session import cached, run_together
 from txnrisk.sources.json_lines import ALERT_EVENT, to_events
 from txnrisk.sources.outputs import Journal, KeyedTable, Snapshot
 from txnrisk.sources.tables import read_files
-from txnrisk.streaming.batches import StatefulBatch, for_each_batch, with_keyed_state
+from txnrisk.streaming.batches import for_each_batch
+from txnrisk.streaming.state import StatefulBatch, with_keyed_state
 
-LISTED_ALERT = record(list_position=LONG, **fields_of(SEQUENCED_ALERT), severity=STRING, risk_label=STRING)
+LISTED_ALERT = record(list_position=LONG, **fields_of(ALERT_LOG), severity=STRING, risk_label=STRING)
 COUNTED_STATE = record(alert_id=STRING, seq=LONG, reason=STRING, severity=STRING)
 LIVE_COUNT = record(reason=STRING, severity=STRING, alert_count=LONG, share=DOUBLE)
 
@@ -60,14 +61,17 @@ def latest_list(deployment: Deployment) -> Snapshot:
 
 
 def latest_lister(
-    alerts: DataFrame, deployment: Deployment, length: int = alert_search.FEED_LENGTH
+    alerts: DataFrame, deployment: Deployment, length: int = alert_search.FEED_LENGTH, by_record_time: bool = False
 ) -> DataStreamWriter:
-    """Keep the list of the alerts that arrived last. The published list is all the state that this needs."""
+    """Keep the list of the alerts that arrived last. The published list is all the state that this needs.
+
+    Set `by_record_time` if `seq` is made from offsets, which cannot be compared between partitions.
+    """
 
     def step(records: DataFrame, label: str) -> None:
         published = latest_list(deployment)
-        candidates = records.select(SEQUENCED_ALERT.names).unionByName(published.read().select(SEQUENCED_ALERT.names))
-        published.replace(alert_stats.with_labels(alert_search.latest(candidates, length)), label)
+        candidates = records.select(ALERT_LOG.names).unionByName(published.read().select(ALERT_LOG.names))
+        published.replace(alert_stats.with_labels(alert_search.latest(candidates, length, by_record_time)), label)
 
     return for_each_batch(alerts, deployment.progress("latest_lister"), step)
 
@@ -83,7 +87,8 @@ def counter(alerts: DataFrame, deployment: Deployment) -> DataStreamWriter:
 
     def step(batch: StatefulBatch) -> None:
         published = live_counts(deployment)
-        entering, leaving = latest_by_key(batch.rows, ["alert_id"]), batch.state
+        entering = latest_by_key(batch.rows, ["alert_id"])
+        leaving = batch.state.join(entering, "alert_id", "left_semi")
         counts = (
             entering.select(*group, F.lit(1).alias("alert_count"))
             .unionByName(leaving.select(*group, F.lit(-1).alias("alert_count")))

@@ -1,24 +1,11 @@
-"""Running the batch operators on a stream, one micro-batch at a time, with or without keyed state.
+"""Running the batch operators on a stream, one micro-batch at a time."""
 
-A per-key state function such as `applyInPandasWithState` would pull all rows of a hot account through one task.
-So a job whose results depend on the order of a key's rows treats each micro-batch as a small load instead: it
-looks up the state of the batch's keys in a table, runs the same segment-parallel operators as a batch job, and
-upserts only the states that changed. Jobs that Spark's own stateful operators can express use those.
-"""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
-
-from txnrisk.session import cached
-from txnrisk.sources.outputs import KeyedTable
 
-# Up to this many rows, a micro-batch's keys are broadcast, so that the rest of the state is never shuffled.
-MAX_BROADCAST_KEYS = 250_000
+from txnrisk.session import overridden
 
 # For the private session of a streaming query. A cache lasts one micro-batch, too short to repay compression, and
 # must not keep a small batch from being coalesced into few files.
@@ -35,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def keep_state_off_heap(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the session has chosen one. State that never expires outgrows a heap."""
@@ -51,63 +40,14 @@ def commit_state(rows: DataFrame) -> None:
 def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call `step` with the rows of each micro-batch and a label for its outputs. Progress is kept in a folder.
 
-    A retry of a micro-batch gets the same label, and no other micro-batch of any query does.
+    A retry of a micro-batch gets the same label, and no other micro-batch of any query does. Spark turns adaptive
+    execution off for a stateful query; the batch queries of `step` get it back.
     """
+    settings = {**MICRO_BATCH_SETTINGS, _ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def process(rows: DataFrame, batch_id: int) -> None:
         session = rows.sparkSession
-        for name, value in MICRO_BATCH_SETTINGS.items():
-            session.conf.set(name, value)
-        step(rows, f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+        with overridden(session, settings):
+            step(rows, f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{progress}/checkpoint")
-
-
-@dataclass(frozen=True)
-class StatefulBatch:
-    """A micro-batch with the state that it starts from.
-
-    Attributes:
-        rows: the new rows.
-        row_count: how many they are.
-        state: one row for each key of `rows` that has a state.
-        label: to write outputs under, so that a retry adds nothing.
-        save: to call once with the new states, one per key.
-    """
-
-    rows: DataFrame
-    row_count: int
-    state: DataFrame
-    label: str
-    save: Callable[[DataFrame], None]
-
-
-def state_table(spark: SparkSession, progress: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-    """The state that `with_keyed_state` keeps beside a job's progress."""
-    return KeyedTable(spark, f"{progress}/state", schema, keys)
-
-
-def with_keyed_state(
-    stream: DataFrame,
-    keys: Sequence[str],
-    state_schema: StructType,
-    progress: str,
-    step: Callable[[StatefulBatch], None],
-    initial_state: DataFrame | None = None,
-) -> DataStreamWriter:
-    """Call `step` for each micro-batch that has rows. State never expires, and a retry starts from the same state.
-
-    `initial_state` only counts before the query's first rows.
-    """
-    table = state_table(stream.sparkSession, progress, state_schema, keys)
-    if initial_state is not None and table.is_empty():
-        table.rewrite(initial_state)
-
-    def process(rows: DataFrame, label: str) -> None:
-        with cached(rows):
-            if row_count := rows.count():
-                touched = rows.select(*keys).distinct()
-                state = table.read(F.broadcast(touched) if row_count <= MAX_BROADCAST_KEYS else touched, before=label)
-                step(StatefulBatch(rows, row_count, state, label, lambda states: table.upsert(states, label)))
-
-    return for_each_batch(stream, progress, process)

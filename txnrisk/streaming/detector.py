@@ -1,20 +1,24 @@
 """Live jobs over the transaction stream. Rows must arrive in `seq` order per account; batch boundaries don't matter."""
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txnrisk.config import DEFAULT_RULES, RuleSettings
+from txnrisk.config import DEFAULT_RULES, RULES_WINDOW, RuleSettings
 from txnrisk.deployment import Deployment
 from txnrisk.functions.moments import MOMENTS
 from txnrisk.operators.detection import raise_alerts, with_signals
-from txnrisk.operators.folds import Moments
+from txnrisk.operators.folds import Fold, Moments
 from txnrisk.operators.history import (
     ACCOUNT_STATE,
     OPEN_WINDOW,
     account_folds,
     closing_state,
     continue_history,
+    split_overlap,
     velocity_window,
 )
 from txnrisk.operators.profiles import profile_updates
@@ -23,7 +27,8 @@ from txnrisk.operators.velocity import count_windows
 from txnrisk.schemas import LONG, SEQUENCED_TRANSACTION, STRING, TIMESTAMP, record
 from txnrisk.session import cached, run_together
 from txnrisk.sources.outputs import Journal, KeyedTable
-from txnrisk.streaming.batches import StatefulBatch, commit_state, for_each_batch, keep_state_off_heap, with_keyed_state
+from txnrisk.streaming.batches import commit_state, for_each_batch, keep_state_off_heap
+from txnrisk.streaming.state import StatefulBatch, with_keyed_state
 
 SPENDING_STATE = record(account_id=STRING, seq=LONG, spending=MOMENTS)
 WINDOW_STATE = record(account_id=STRING, seq=LONG, open_window=OPEN_WINDOW)
@@ -32,6 +37,35 @@ WINDOW_COUNT = record(
 )
 
 
+def account_step(
+    job: str,
+    deployment: Deployment,
+    folds: Mapping[str, Fold],
+    unused: Sequence[str],
+    *writers: Callable[[DataFrame, str], None],
+) -> Callable[[StatefulBatch], None]:
+    """A step that continues each account's history by `folds`, hands it to `writers` and saves the states.
+
+    Writers get the history without its `unused` columns, and the batch's label. A row whose `seq` its account's state
+    already covers would count twice, so it goes to the quarantine `<job>_overlap` instead.
+    """
+
+    def step(batch: StatefulBatch) -> None:
+        fresh, overlap = split_overlap(batch.rows, batch.state, batch.row_count)
+        if overlap is not None:
+            deployment.quarantine(f"{job}_overlap", overlap, batch.label)
+        continued = continue_history(fresh.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)
+        with cached(continued.drop(*unused)) as history:
+            writes = (partial(write, history, batch.label) for write in writers)
+            run_together(history.sparkSession, *writes, lambda: batch.save(closing_state(history, folds)))
+
+    return step
+
+
+def _log_profiles(deployment: Deployment, history: DataFrame, label: str) -> None:
+    deployment.profile_changelog.append(profile_updates(history), label)
+
+
 def detector(
     transactions: DataFrame,
     deployment: Deployment,
@@ -41,19 +75,15 @@ def detector(
     """Raise alerts as payments arrive, publish every profile update and quarantine invalid rows.
 
     `initial_state` takes over the `ACCOUNT_STATE` of batch loads, so the stream need not start from the beginning.
-    The thresholds may change at a restart. The window length may not, because the state holds open windows.
+    The thresholds may change at a restart. Another window length is refused, because the state holds open windows.
     """
-    folds = account_folds(settings.window_minutes)
+    deployment.require_unchanged(RULES_WINDOW, settings.window_minutes)
 
-    def detect(batch: StatefulBatch) -> None:
-        history = continue_history(batch.rows.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)
-        with cached(with_signals(history, settings.window_minutes).drop("currency", "merchant")) as scored:
-            run_together(
-                scored.sparkSession,
-                lambda: deployment.log_alerts(raise_alerts(scored, settings), batch.label),
-                lambda: deployment.profile_changelog.append(profile_updates(scored), batch.label),
-                lambda: batch.save(closing_state(scored, folds)),
-            )
+    def log_alerts(history: DataFrame, label: str) -> None:
+        deployment.log_alerts(raise_alerts(with_signals(history, settings.window_minutes), settings), label)
+
+    folds, log_profiles = account_folds(settings.window_minutes), partial(_log_profiles, deployment)
+    detect = account_step("detector", deployment, folds, ["currency", "merchant"], log_alerts, log_profiles)
 
     def step(batch: StatefulBatch) -> None:
         run_together(
@@ -68,17 +98,8 @@ def detector(
 
 def profiler(transactions: DataFrame, deployment: Deployment) -> DataStreamWriter:
     """Publish every profile update to the changelog, for a deployment that runs no detector."""
-    folds = {"spending": Moments("amount")}
-
-    def step(batch: StatefulBatch) -> None:
-        history = continue_history(batch.rows.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)
-        with cached(history.drop("transaction_id", "currency", "merchant")) as history:
-            run_together(
-                history.sparkSession,
-                lambda: deployment.profile_changelog.append(profile_updates(history), batch.label),
-                lambda: batch.save(closing_state(history, folds)),
-            )
-
+    folds, unused = {"spending": Moments("amount")}, ["transaction_id", "currency", "merchant"]
+    step = account_step("profiler", deployment, folds, unused, partial(_log_profiles, deployment))
     return with_keyed_state(transactions, ["account_id"], SPENDING_STATE, deployment.progress("profiler"), step)
 
 
@@ -95,22 +116,17 @@ def window_counter(
     A watermark would not do: it is shared by all accounts and moves only between micro-batches, so the counts
     would depend on where those are cut.
     """
+    deployment.require_unchanged("window_counter.window_minutes", minutes)
     window = velocity_window(minutes)
-    folds = {"open_window": window}
 
-    def step(batch: StatefulBatch) -> None:
-        history = continue_history(batch.rows.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)
-        with cached(history.drop("amount", "currency", "merchant", "city", "country")) as history:
-            on_time = history.withColumn("count", window.count(F.col("open_window"))).where(F.isnotnull("count"))
-            counts = count_windows(
-                on_time, minutes, txn_count=F.max("count"), last_transaction_id=F.max_by("transaction_id", "seq")
-            )
-            run_together(
-                history.sparkSession,
-                lambda: window_table(deployment).upsert(counts, batch.label),
-                lambda: batch.save(closing_state(history, folds)),
-            )
+    def update_counts(history: DataFrame, label: str) -> None:
+        on_time = history.withColumn("count", window.count(F.col("open_window"))).where(F.isnotnull("count"))
+        last_id = F.max_by("transaction_id", "seq")
+        counts = count_windows(on_time, minutes, txn_count=F.max("count"), last_transaction_id=last_id)
+        window_table(deployment).upsert(counts, label)
 
+    unused = ["amount", "currency", "merchant", "city", "country"]
+    step = account_step("window_counter", deployment, {"open_window": window}, unused, update_counts)
     return with_keyed_state(transactions, ["account_id"], WINDOW_STATE, deployment.progress("window_counter"), step)
 
 

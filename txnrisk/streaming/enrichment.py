@@ -1,13 +1,16 @@
 """Attaching payment details to live alerts, by joining the alert stream with the transaction stream."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.deployment import Deployment
-from txnrisk.functions.times import MINUTE_MS, period_start_ms
+from txnrisk.functions.times import DAY_MS, MINUTE_MS, period_start_ms
 from txnrisk.operators.validation import valid_transactions
 from txnrisk.schemas import DOUBLE, LONG, STRING, record
+from txnrisk.session import cached, shuffle_partitions
 from txnrisk.sources.outputs import Journal
 from txnrisk.streaming.batches import commit_state, for_each_batch, keep_state_off_heap
 
@@ -16,7 +19,9 @@ DISORDER_MINUTES = 1
 
 # A much repeated id is spread out in two ways: over periods of this many match spans, and over salts.
 SPANS_PER_PERIOD = 8
-SALTS = 4
+
+# A watermark starts at 1970 and drops what is no later. The join runs on times moved this far into the future.
+CLOCK_SHIFT_MS = 2000 * 365 * DAY_MS
 
 ENRICHED_ALERT = record(
     alert_seq=LONG,
@@ -35,43 +40,38 @@ def enriched_log(deployment: Deployment) -> Journal:
     return Journal(deployment.spark, deployment.path("enriched_alerts"), ENRICHED_ALERT)
 
 
-def _alert_side(alerts: DataFrame) -> DataFrame:
-    renamed = alerts.withColumnsRenamed({"seq": "alert_seq", "record_ts": "alerted_at"})
-    return renamed.select("alert_seq", "alert_id", "transaction_id", "reason", "alerted_at")
+def salt_count(deployment: Deployment) -> int:
+    """The join's salts. They are part of its state, so they follow the shuffle partitions of its first start.
 
+    More salts spread a hot id further but copy every alert more often. The busiest task has least to do at about
+    twice the square root of the partitions, if one id has a third of the payments and one in twelve is alerted.
+    """
+    partitions = shuffle_partitions(deployment.spark)
+    return deployment.first_value("enricher.salts", min(partitions, math.ceil(2 * math.sqrt(partitions))))
 
-def enricher(
-    alerts: DataFrame,
-    transactions: DataFrame,
-    deployment: Deployment,
-    match_minutes: int = MATCH_MINUTES,
-    disorder_minutes: int = DISORDER_MINUTES,
-    salts: int = SALTS,
-) -> DataStreamWriter:
-    """Append each alert with every valid record of its transaction from the `match_minutes` before it.
 
-    Both streams must follow `record_ts` to within `disorder_minutes`. Watermarks drop what can no longer match
-    from the state, and release an alert without a match with null details.
+def _shifted_time() -> Column:
+    return F.timestamp_millis(F.unix_millis("record_ts") + CLOCK_SHIFT_MS)
 
-    A payment is kept under one of the `salts`, and an alert, of which there are far fewer, looks under all of
-    them. Their number is part of the state, so it may not change at a restart.
-    """
-    keep_state_off_heap(deployment.spark)
+
+def _joined(alerts: DataFrame, transactions: DataFrame, salts: int, match_minutes: int, delay: str) -> DataFrame:
+    """Each alert once per salt, with its matches there. A payment is kept under just one of the salts."""
     span = F.expr(f"INTERVAL {match_minutes} MINUTES")
     period_ms = SPANS_PER_PERIOD * max(match_minutes, 1) * MINUTE_MS
     paid_at = F.col("paid_at")
     periods = F.array_distinct(F.array(period_start_ms(paid_at, period_ms), period_start_ms(paid_at + span, period_ms)))
     payments = (
         valid_transactions(transactions)
-        .withColumnsRenamed({"seq": "txn_seq", "transaction_id": "paid_id", "record_ts": "paid_at"})
-        .select("txn_seq", "paid_id", "amount", "merchant", "country", "paid_at")
+        .withColumnsRenamed({"seq": "txn_seq", "transaction_id": "paid_id"})
+        .select("txn_seq", "paid_id", "amount", "merchant", "country", _shifted_time().alias("paid_at"))
         .withColumns({"paid_period": F.explode(periods), "paid_salt": F.pmod(F.hash("txn_seq"), F.lit(salts))})
-        .withWatermark("paid_at", f"{disorder_minutes} minutes")
+        .withWatermark("paid_at", delay)
     )
     raised = (
-        _alert_side(alerts)
+        alerts.withColumnRenamed("seq", "alert_seq")
+        .select("alert_seq", "alert_id", "transaction_id", "reason", _shifted_time().alias("alerted_at"))
         .withColumns({"period": period_start_ms("alerted_at", period_ms), "salt": F.explode(F.lit(list(range(salts))))})
-        .withWatermark("alerted_at", f"{disorder_minutes} minutes")
+        .withWatermark("alerted_at", delay)
     )
     is_match = (
         (F.col("transaction_id") == F.col("paid_id"))
@@ -79,22 +79,46 @@ def enricher(
         & (F.col("salt") == F.col("paid_salt"))
         & F.col("alerted_at").between(paid_at, paid_at + span)
     )
+    return raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
+
+
+def outcomes(joined: DataFrame, salts: int) -> DataFrame:
+    """The matches as they are, and one row for each alert of which no copy found any."""
+    misses = joined.where(F.isnull("txn_seq")).groupBy("alert_seq", "alert_id", "transaction_id", "reason").count()
+    unmatched = misses.where(F.col("count") == salts).drop("count")
+    return joined.where(F.isnotnull("txn_seq")).unionByName(unmatched, allowMissingColumns=True)
+
+
+def enricher(
+    alerts: DataFrame,
+    transactions: DataFrame,
+    deployment: Deployment,
+    match_minutes: int = MATCH_MINUTES,
+    disorder_minutes: int = DISORDER_MINUTES,
+) -> DataStreamWriter:
+    """Append each alert with every valid record of its transaction from the `match_minutes` before it.
+
+    Both streams must follow `record_ts` to within `disorder_minutes`. Watermarks drop what can no longer match
+    from the state, and release all copies of an alert without a match in the same batch, with null details.
+    """
+    keep_state_off_heap(deployment.spark)
+    salts = salt_count(deployment)
 
     def step(joined: DataFrame, label: str) -> None:
-        log = enriched_log(deployment)
-        if log.has(label):
+        with cached(joined):
             commit_state(joined)
-        else:
-            # An alert's copies expire in the same batch. It has no match if none of them found one.
-            outcomes = joined.groupBy(*joined.columns).count()
-            log.append(outcomes.where(F.isnotnull("txn_seq") | (F.col("count") == salts)), label)
+            enriched_log(deployment).append(outcomes(joined, salts), label)
 
-    stream = raised.join(payments, is_match, "left").select(ENRICHED_ALERT.names)
+    stream = _joined(alerts, transactions, salts, match_minutes, f"{disorder_minutes} minutes")
     return for_each_batch(stream, deployment.progress("enricher"), step)
 
 
-def close_log(deployment: Deployment, alert_log: DataFrame) -> None:
-    """Once both streams have ended for good, append the alerts still waiting for a match: no watermark will come."""
-    log = enriched_log(deployment)
-    waiting = _alert_side(alert_log).join(log.read().select("alert_seq").distinct(), "alert_seq", "left_anti")
-    log.append(waiting.to(ENRICHED_ALERT), "end")
+def close_log(deployment: Deployment, alert_log: DataFrame, log: DataFrame, match_minutes: int = MATCH_MINUTES) -> None:
+    """Once both streams have ended for good, append the alerts that are not out yet: no watermark will come.
+
+    They are matched against the stored `log`, so that one which came too late is not taken to have no payment.
+    """
+    enriched, salts = enriched_log(deployment), salt_count(deployment)
+    waiting = alert_log.join(enriched.read().select(F.col("alert_seq").alias("seq")).distinct(), "seq", "left_anti")
+    with cached(_joined(waiting, log, salts, match_minutes, "0 minutes")) as joined:
+        enriched.append(outcomes(joined, salts), "end")

@@ -1,4 +1,7 @@
-"""The monitor of one environment on a broker: from raw records to the alert table, and its results back to records."""
+"""The monitor of one environment on a broker: from raw records to the alert table, and its results back to records.
+
+Every job uses the topics that are named after its environment, unless it is given others.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,73 +9,58 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.config import DEFAULT_RULES, RuleSettings
 from txnrisk.deployment import Deployment
-from txnrisk.functions.times import now
 from txnrisk.operators.alert_stats import counts_per_rule
-from txnrisk.schemas import TOPIC_RECORD
 from txnrisk.session import cached, run_together
-from txnrisk.sources.connectors import send_records
 from txnrisk.sources.outputs import Journal
-from txnrisk.sources.records import (
-    ALERT_RECORD,
-    ALERTS_TOPIC,
-    OK,
-    PROFILES_TOPIC,
-    RECORD_TYPES,
-    TRANSACTIONS_TOPIC,
-    as_transaction_log,
-    decode_records,
-    encode_records,
-    of_topic,
-    topic_name,
-)
+from txnrisk.sources.records import ALERTS_TOPIC, OK, PROFILES_TOPIC, Topics, as_transaction_log
 from txnrisk.streaming.alerts import consumer, store_alerts
 from txnrisk.streaming.batches import for_each_batch
 from txnrisk.streaming.detector import detector
+from txnrisk.streaming.topics import TopicWriter
 
 
 def record_detector(
-    records: DataFrame, deployment: Deployment, environment: str, settings: RuleSettings = DEFAULT_RULES
+    records: DataFrame,
+    deployment: Deployment,
+    environment: str,
+    settings: RuleSettings = DEFAULT_RULES,
+    topics: Topics | None = None,
 ) -> DataStreamWriter:
     """The detector on an environment's transaction topic, with outputs, state and progress of its own."""
-    transactions = as_transaction_log(of_topic(records, TRANSACTIONS_TOPIC, environment))
-    return detector(transactions, deployment.environment(environment), settings)
+    transactions = as_transaction_log(records, topics or Topics.of_environment(environment))
+    return detector(transactions.drop("record_key", "payload_account_id"), deployment.environment(environment), settings)
 
 
 def monitor(
-    records: DataFrame, deployment: Deployment, environment: str, settings: RuleSettings = DEFAULT_RULES
+    records: DataFrame,
+    deployment: Deployment,
+    environment: str,
+    settings: RuleSettings = DEFAULT_RULES,
+    topics: Topics | None = None,
 ) -> list[DataStreamWriter]:
     """An environment's detector, and the consumer that stores its alerts. Each keeps its own progress."""
     own = deployment.environment(environment)
     storing = consumer(own.alert_log.stream(), own.alert_table, own)
-    return [record_detector(records, deployment, environment, settings), storing]
-
+    return [record_detector(records, deployment, environment, settings, topics), storing]
 
-def topic_log(deployment: Deployment, kind: str, environment: str) -> Journal:
-    """The files that stand in for a topic where there is no broker."""
-    return Journal(deployment.spark, deployment.path(f"topics/{topic_name(kind, environment)}"), TOPIC_RECORD)
 
-
-def relays(deployment: Deployment, environment: str, brokers: str | None = None) -> list[DataStreamWriter]:
-    """Publish an environment's profile changelog and alert log as binary records, to `brokers` or to `topic_log`s."""
+def relays(
+    deployment: Deployment, environment: str, brokers: str | None = None, topics: Topics | None = None
+) -> list[DataStreamWriter]:
+    """Publish an environment's profile changelog and alert log as binary records, to `brokers` or to topic logs."""
     own = deployment.environment(environment)
+    writer = TopicWriter(deployment, topics or Topics.of_environment(environment), brokers)
 
     def relay(kind: str, log: Journal) -> DataStreamWriter:
-        topic = topic_name(kind, environment)
-
-        def step(rows: DataFrame, label: str) -> None:
-            encoded = encode_records(rows, RECORD_TYPES[kind])
-            if brokers:
-                send_records(encoded, brokers, topic)
-            else:
-                stamped = encoded.withColumns({"topic": F.lit(topic), "record_ts": now()})
-                topic_log(deployment, kind, environment).append(stamped, label)
-
-        return for_each_batch(log.stream(), own.progress(f"relays/{kind}"), step)
+        progress = own.progress(f"relays/{kind}")
+        return for_each_batch(log.stream(), progress, lambda rows, label: writer.send(rows, kind, label))
 
     return [relay(PROFILES_TOPIC, own.profile_changelog), relay(ALERTS_TOPIC, own.alert_log)]
 
 
-def record_consumer(records: DataFrame, deployment: Deployment, environment: str) -> DataStreamWriter:
+def record_consumer(
+    records: DataFrame, deployment: Deployment, environment: str, topics: Topics | None = None
+) -> DataStreamWriter:
     """Store the alerts of an environment's alert topic, whoever raised them. Unreadable records are quarantined."""
     own = deployment.environment(environment)
     is_readable = F.col("status") == OK
@@ -86,7 +74,7 @@ def record_consumer(records: DataFrame, deployment: Deployment, environment: str
                 lambda: own.quarantine("record_consumer", unreadable, label),
             )
 
-    alerts = decode_records(of_topic(records, ALERTS_TOPIC, environment), ALERT_RECORD)
+    alerts = (topics or Topics.of_environment(environment)).decode(records, ALERTS_TOPIC)
     return for_each_batch(alerts, own.progress("record_consumer"), step)
 
 

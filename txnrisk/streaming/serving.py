@@ -9,12 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from txnrisk.deployment import Deployment
 from txnrisk.models.features import BEHAVIOUR_STATE, as_features, behaviour_folds, with_facts
 from txnrisk.models.scorecard import Scorecard
-from txnrisk.operators.history import closing_state, continue_history
 from txnrisk.schemas import FRAUD_SCORE
-from txnrisk.session import cached, run_together
 from txnrisk.sources.outputs import Journal
-from txnrisk.streaming.batches import StatefulBatch, with_keyed_state
-from txnrisk.streaming.detector import clean_log, deduplicator
+from txnrisk.streaming.detector import account_step, clean_log, deduplicator
+from txnrisk.streaming.state import with_keyed_state
 
 
 def score_log(deployment: Deployment) -> Journal:
@@ -30,19 +28,12 @@ def model_server(
     Transactions with a `ts` before `score_from` only build history.
     """
     model = Scorecard.load(deployment.spark, deployment.models, version)
-    folds = behaviour_folds()
     is_scored = F.lit(True) if score_from is None else F.col("ts") >= F.lit(score_from)
 
-    def step(batch: StatefulBatch) -> None:
-        history = continue_history(batch.rows, folds, batch.state, batch.row_count).drop("currency", "city")
-        with cached(history):
-            scores = model.score(as_features(with_facts(history.where(is_scored))))
-            run_together(
-                history.sparkSession,
-                lambda: score_log(deployment).append(scores, batch.label),
-                lambda: batch.save(closing_state(history, folds)),
-            )
+    def log_scores(history: DataFrame, label: str) -> None:
+        score_log(deployment).append(model.score(as_features(with_facts(history.where(is_scored)))), label)
 
+    step = account_step("model_scorer", deployment, behaviour_folds(), ["currency", "city"], log_scores)
     firsts = clean_log(deployment).stream()
     scorer = with_keyed_state(firsts, ["account_id"], BEHAVIOUR_STATE, deployment.progress("model_scorer"), step)
     return [deduplicator(transactions, deployment), scorer]

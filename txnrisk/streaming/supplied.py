@@ -11,9 +11,10 @@ from txnrisk.operators.keyed import latest_by_key
 from txnrisk.schemas import ALERT_LOG, LONG, PROFILE_LOG, SEQUENCED_TRANSACTION, STRING, fields_of, record
 from txnrisk.session import run_together
 from txnrisk.sources.outputs import Journal, KeyedTable
-from txnrisk.streaming.batches import StatefulBatch, for_each_batch, with_keyed_state
+from txnrisk.streaming.batches import for_each_batch
+from txnrisk.streaming.state import StatefulBatch, with_keyed_state
 
-BASELINE_STATE = record(account_id=STRING, seq=LONG, profile=supplied.BASELINE)
+BASELINE_STATE = record(account_id=STRING, profile=supplied.BASELINE)
 TRACED_ALERT = record(**fields_of(ALERT_LOG), profile_seq=LONG)
 
 
@@ -34,12 +35,18 @@ def profile_table_keeper(changelog: DataFrame, deployment: Deployment) -> DataSt
 def snapshot_scorer(
     transactions: DataFrame, profiles: DataFrame, deployment: Deployment, settings: RuleSettings = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Append the amount and travel alerts of live transactions against a fixed table of profiles."""
+    """Append the amount and travel alerts of live transactions against a fixed table of profiles.
 
-    def step(rows: DataFrame, label: str) -> None:
-        deployment.log_alerts(supplied.score_with_snapshot(rows, profiles, settings), label)
+    The table goes into the state store at the job's first start and stays as it was then. A micro-batch only looks
+    up its own accounts.
+    """
 
-    return for_each_batch(transactions, deployment.progress("snapshot_scorer"), step)
+    def step(batch: StatefulBatch) -> None:
+        alerts = supplied.score_with_baselines(batch.rows, batch.state, settings, batch.row_count)
+        deployment.log_alerts(alerts, batch.label)
+
+    progress, table = deployment.progress("snapshot_scorer"), supplied.snapshot_baselines(profiles)
+    return with_keyed_state(transactions, ["account_id"], BASELINE_STATE, progress, step, table)
 
 
 def traced_alert_log(deployment: Deployment) -> Journal:
@@ -48,20 +55,24 @@ def traced_alert_log(deployment: Deployment) -> Journal:
 
 
 def history_scorer(
-    transactions: DataFrame, changelog: DataFrame, deployment: Deployment, settings: RuleSettings = DEFAULT_RULES
+    transactions: DataFrame,
+    changelog: DataFrame,
+    deployment: Deployment,
+    settings: RuleSettings = DEFAULT_RULES,
+    by_record_time: bool = False,
 ) -> DataStreamWriter:
-    """Score live transactions against a live changelog. The two must advance together in `seq` order."""
-    both = transactions.select(SEQUENCED_TRANSACTION.names).unionByName(
-        changelog.select("account_id", *supplied.BASELINE.names), allowMissingColumns=True
+    """Score live transactions against a live changelog. The two must advance together, by `seq` or by record time."""
+    both = transactions.select(*SEQUENCED_TRANSACTION.names, "record_ts").unionByName(
+        changelog.drop("txn_count", "total_amount", "last_updated", "sum_squared_diff"), allowMissingColumns=True
     )
 
     def step(batch: StatefulBatch) -> None:
         payments, records = batch.rows.where(F.isnull("is_deleted")), batch.rows.where(F.isnotnull("is_deleted"))
-        alerts = supplied.score_with_history(payments, records, settings, batch.state)
+        alerts = supplied.score_with_history(payments, records, settings, batch.state, by_record_time)
         run_together(
             alerts.sparkSession,
             lambda: deployment.log_alerts(alerts, batch.label),
-            lambda: batch.save(latest_by_key(supplied.baselines(records), ["account_id"])),
+            lambda: batch.save(supplied.last_baselines(records, by_record_time)),
         )
 
     return with_keyed_state(both, ["account_id"], BASELINE_STATE, deployment.progress("history_scorer"), step)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.deployment import Deployment
-from txnrisk.functions.times import millis_between
+from txnrisk.functions.times import millis_between, window_start
 from txnrisk.operators.validation import is_valid
 from txnrisk.schemas import INT, LONG, TIMESTAMP, record
 from txnrisk.sources.outputs import KeyedTable
 from txnrisk.streaming.batches import commit_state, for_each_batch, keep_state_off_heap
 
 WINDOW_MINUTES = 60
-DISORDER_MINUTES = 10
 
 TRAFFIC = record(window_start=TIMESTAMP, log_partition=INT, record_count=LONG, invalid_count=LONG, max_lag_ms=LONG)
 
@@ -23,25 +22,19 @@ def traffic_table(deployment: Deployment) -> KeyedTable:
 
 
 def traffic_monitor(
-    transactions: DataFrame,
-    deployment: Deployment,
-    window_minutes: int = WINDOW_MINUTES,
-    disorder_minutes: int = DISORDER_MINUTES,
+    transactions: DataFrame, deployment: Deployment, window_minutes: int = WINDOW_MINUTES
 ) -> DataStreamWriter:
     """Per window of record time and log partition: the records, the invalid ones and the longest lag behind a payment.
 
-    The stream must follow `record_ts` to within `disorder_minutes`; after that the watermark closes a window.
+    There is no watermark, which would drop just the records of a stalled producer or of one whose clock is wrong.
+    Windows stay open instead, at one row of state each.
     """
     keep_state_off_heap(deployment.spark)
-    counts = (
-        transactions.withWatermark("record_ts", f"{disorder_minutes} minutes")
-        .groupBy(F.window("record_ts", f"{window_minutes} minutes"), "log_partition")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(~is_valid()).alias("invalid_count"),
-            F.max(millis_between("ts", "record_ts")).alias("max_lag_ms"),
-        )
-        .withColumn("window_start", F.col("window.start"))
+    deployment.require_unchanged("traffic_monitor.window_minutes", window_minutes)
+    counts = transactions.groupBy(window_start("record_ts", window_minutes).alias("window_start"), "log_partition").agg(
+        F.count("*").alias("record_count"),
+        F.count_if(~is_valid()).alias("invalid_count"),
+        F.max(millis_between("ts", "record_ts")).alias("max_lag_ms"),
     )
 
     def step(updated: DataFrame, label: str) -> None:
