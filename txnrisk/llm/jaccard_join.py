@@ -167,7 +167,8 @@ def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     part = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("holders") / _SCREENED_HOLDERS))
     holders = _rare_shingles(profiles).withColumn("part", part).repartition("shingle", "part")
     ties = holders.sortWithinPartitions("shingle", "part", "n_shingles").mapInArrow(tie, "row_id long, tied_to long")
-    leaves = connected_components(ties)
+    # Without the checkpoint, each task would keep a second Python worker for the first contraction.
+    leaves = connected_components(checkpointed(ties))
     return leaves.union(leaves.select("component", "component").distinct()).toDF("row_id", "neighbourhood")
 
 
