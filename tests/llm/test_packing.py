@@ -18,7 +18,8 @@ from txnrisk.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from txnrisk.llm.queries import packed_pieces
 from txnrisk.llm.tokens import Encoder, read_tokenizer
 
-FRAGMENTS = [*" \n\t\r.,'aZ9é×ß中😀\x00\x1c\x85\xa0    　", "'s", "'ll", "the", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0    　"
+FRAGMENTS = [*SPACES, *".,'!|$aZ9é×ßÿ中😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

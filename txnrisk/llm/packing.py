@@ -16,6 +16,8 @@ from txnrisk.llm.tokens import Encoder, read_tokenizer
 from txnrisk.session import shuffle_partitions
 
 _SEQUENCES_PER_POOL = 1 << 32
+# Larger slices repeat more of their words, but take about ten times their size in memory.
+_TEXT_SLICE_BYTES = 4 << 20
 
 
 class _Unpacked:
@@ -126,7 +128,7 @@ def _pool_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.unique(batch["pool"].to_numpy(), return_index=True)[1].tolist()
         for start, stop in pairwise([*starts, len(batch)]):
             docs = batch[start:stop]
-            yield from (docs[part] for part in text_slices(docs["text"]))
+            yield from (docs[part] for part in text_slices(docs["text"], _TEXT_SLICE_BYTES))
 
 
 def pack_documents(

@@ -3,24 +3,28 @@
 import json
 import os
 import re
-from array import array
+import string
+from collections.abc import Iterable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from txnrisk.llm.arrays import bounds_of, utf8_bytes
+from txnrisk.llm.arrays import bounds_of, lists_of, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 750_000
-LONGEST_REMEMBERED_WORD = 48
 
 # Letters of ASCII and Latin-1 in UTF-8, after at most one space. The byte-level pre-tokenizer leaves these whole.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 with the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_SPELLING = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
+# UTF-8 never holds this byte, so it takes part in no merge and can stand between words.
+_SEPARATOR = 0xFF
+_WORDS_PER_CALL = 16
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -30,34 +34,40 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-def _byte_set(members: bytes | range) -> np.ndarray:
+def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, marks: Iterable[int]) -> np.ndarray:
     """Places at which the byte-level pre-tokenizer is certain to split, whatever stands around them.
 
-    These are a space or line feed after a character that is not white space, and a comma or full stop after an ASCII
-    letter. The last but one byte of every multi-byte white space character is C2, 9A, 80 or 81.
+    These are a space or line feed after a character that is not white space, an ASCII letter after such a line feed,
+    and one of the punctuation `marks` after an ASCII letter. The last but one byte of every multi-byte white space
+    character is C2, 9A, 80 or 81.
     """
-    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut, is_letter = np.zeros(len(data) + 1, bool), _byte_set(string.ascii_letters.encode())
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, last_but_one = data[gaps - 1], data[gaps - 2]
     is_cut[gaps] = _byte_set(range(0x21, 0x7F))[last] | ((last > 0x7F) & ~_byte_set(b"\xc2\x9a\x80\x81")[last_but_one])
-    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
-    is_cut[stops] = _byte_set(range(ord("a"), ord("z") + 1))[data[stops - 1] | 0x20]
+    lines = np.flatnonzero(data[:-1] == ord("\n")) + 1
+    is_cut[lines] = is_cut[lines - 1] & is_letter[data[lines]]
+    stops = np.flatnonzero(_byte_set(marks)[data[1:]]) + 1
+    is_cut[stops] = is_letter[data[stops - 1]]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model, separator = settings["pre_tokenizer"] or {}, settings["model"], chr(_SEPARATOR)
+    extras = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and settings["normalizer"] is None
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and [token for token in model["vocab"] if separator in token] == [separator]
         and all(
-            re.fullmatch(r"<[^\s,.]+>", added["content"]) and not (added["lstrip"] | added["rstrip"] | added["single_word"])
+            re.fullmatch(r"<\S+>", added["content"]) and not any(map(added.get, ("lstrip", "rstrip", "single_word")))
             for added in settings["added_tokens"]
         )
     )
@@ -66,36 +76,42 @@ def _is_plain_byte_level(settings: dict) -> bool:
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, padding or truncation.
 
-    A plain byte-level tokenizer never looks across the end of a word, so each distinct word is encoded once and
-    remembered, which is several times faster. Any other tokenizer gets the whole texts.
+    A plain byte-level BPE never looks across the end of a word, so each distinct word of a batch is encoded once,
+    which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.model = self.tokenizer.model
-        self.by_word = _is_plain_byte_level(json.loads(definition))
-        self.remembered: dict[bytes, bytes] = {}
+        self.by_word = _is_plain_byte_level(settings)
+        reserved = "".join(added["content"] for added in settings["added_tokens"])
+        self.marks = [ord(mark) for mark in string.punctuation if mark not in reserved]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds of each text in them. A null text has no ids."""
         data, text_bounds = utf8_bytes(texts)
-        cuts = _word_bounds(data, text_bounds) if self.by_word else np.unique(text_bounds)
+        cuts = _word_bounds(data, text_bounds, self.marks) if self.by_word else np.unique(text_bounds)
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         parts = parts.dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self.remembered.get(part) or self._ids(part) for part in distinct], pa.large_binary())
-        packed, bounds = utf8_bytes(encoded.take(parts.indices))
-        ids = packed.view(np.uint32)
-        return ids, bounds[np.searchsorted(cuts, text_bounds)] // ids.itemsize
-
-    def _ids(self, part: bytes) -> bytes:
-        if self.by_word and _PLAIN_WORD.fullmatch(part):
-            ids = [token.id for token in self.model.tokenize(part.decode("latin-1").translate(_SPELLING))]
-        else:
-            ids = self.tokenizer.encode(part.decode(errors="replace"), add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(part) <= LONGEST_REMEMBERED_WORD and len(self.remembered) < REMEMBERED_WORDS:
-            self.remembered[part] = packed
-        return packed
+        distinct = parts.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_word
+        encoded = pa.concat_arrays([self._tokenized(distinct.filter(~is_plain)), self._merged(distinct.filter(is_plain))])
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        found = encoded.take(places[parts.indices.to_numpy()])
+        return found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())[np.searchsorted(cuts, text_bounds)]
+
+    def _tokenized(self, parts: pa.Array) -> pa.ListArray:
+        texts = (part.decode(errors="replace") for part in parts.to_pylist())
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _merged(self, words: pa.Array) -> pa.ListArray:
+        """Plain words need no pre-tokenizer, so they go straight to the model, several in a call."""
+        data, bounds = utf8_bytes(words)
+        spelled = _SPELLING[np.insert(data, bounds[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        starts, model = (bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_CALL].tolist(), self.tokenizer.model
+        tokens = chain.from_iterable(model.tokenize(spelled[at:to]) for at, to in pairwise([*starts, len(spelled)]))
+        ids = np.fromiter((token.id for token in tokens), np.uint32)
+        is_separator = ids == model.token_to_id(chr(_SEPARATOR))
+        return lists_of(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
