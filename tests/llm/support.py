@@ -21,7 +21,8 @@ INTERNAL_NAMES = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *extra: str) -> DataFrame:
     """Rows of `doc_id`, `text` and some `extra` string columns."""
-    return spark.createDataFrame(list(rows), ", ".join(["doc_id long", *(f"{name} string" for name in ("text", *extra))]))
+    strings = ", ".join(f"{name} string" for name in ("text", *extra))
+    return spark.createDataFrame(list(rows), f"doc_id long, {strings}")
 
 
 def vectors(spark: SparkSession, rows: Iterable[tuple], component: str = "double") -> DataFrame:

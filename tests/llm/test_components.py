@@ -35,7 +35,8 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
 
 def test_running_sums_cross_their_blocks(spark):
     arrays = [list(range(length)) for length in (0, 1, 256, 257, 1000)]
-    sums = spark.createDataFrame([(values,) for values in arrays], "values array<int>").select(running_sums(F.col("values")))
+    rows = spark.createDataFrame([(values,) for values in arrays], "values array<int>")
+    sums = rows.select(running_sums(F.col("values")))
     assert [row[0] for row in sums.collect()] == [list(accumulate(values)) for values in arrays]
 
 

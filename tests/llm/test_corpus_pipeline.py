@@ -28,7 +28,8 @@ def test_every_stage_takes_effect(spark, medium_dir):
     verdicts = Counter((row["quality"], row["doc_id"] in accepted) for row in stored(medium_dir, "labels"))
     assert verdicts[0, True] + verdicts[1, False] <= 0.02 * verdicts.total()
 
-    cleaned = test_line_dedup.brute_force([(row["doc_id"], row["text"], row["source"]) for row in good], 10)
+    sourced = [(row["doc_id"], row["text"], row["source"]) for row in good]
+    cleaned = test_line_dedup.brute_force(sourced, 10, corpus_pipeline.COPY_CHARS)
     texts = [{"doc_id": row["doc_id"], "text": row["text"], "n_chars": len(row["text"])} for row in cleaned]
     assert_same_rows(stripped, [row for row in texts if row["text"].strip()])
 

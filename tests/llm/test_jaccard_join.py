@@ -42,7 +42,8 @@ def brute_force(rows, similarity):
     links = [
         (one, other)
         for one, other in combinations(range(len(ids)), 2)
-        if (shared := len(sets[one] & sets[other])) and under * shared >= over * (len(sets[one]) + len(sets[other]) - shared)
+        if (shared := len(sets[one] & sets[other]))
+        and under * shared >= over * (len(sets[one]) + len(sets[other]) - shared)
     ]
     roots = smallest_reachable(ids, ((ids[one], ids[other]) for one, other in links))
     degrees = Counter(end for link in links for end in link)
@@ -64,7 +65,8 @@ def odd_rows():
     texts += [f"{banner} {' '.join(made_up_words(tail % 25, tail))}" for tail in range(100, 150)]
     texts += [" ".join(long), " ".join(long[:58_000]), " ".join(long[:30_000] + long[:30_000][::-1])]
     texts += [" ".join(f"t{number}" for number in range(length)) for length in range(5, 26)]
-    texts += [None, None, "", " \t\n", "one", "ONE", "one two", "one\vtwo\r\n", "one\xa0two", "É", "é", "a a a a a", "a a a"]
+    texts += [None, None, "", " \t\n", "one", "ONE", "one two", "one\vtwo\r\n", "one\xa0two"]
+    texts += ["É", "é", "a a a a a", "a a a"]
     texts += [banner] * 60
     ids = chance.sample(range(-50, 1000), len(texts))
     return [*zip(ids, texts), (ids[0], texts[0]), (ids[20], texts[40]), (None, banner), (2000, None), (2000, None)]

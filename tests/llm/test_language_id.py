@@ -31,7 +31,7 @@ def greedy_phrases(text, reference):
 
 
 @settings(deadline=None)
-@given(st.text("abé ", max_size=60), st.lists(st.text("abAcé ,", max_size=40), min_size=1, max_size=4), st.integers(1, 30))
+@given(st.text("abé ", max_size=60), st.lists(st.text("abAcé ,", max_size=40), min_size=1), st.integers(1, 30))
 def test_the_automaton_finds_the_longest_matches(sample, texts, repeats):
     texts = [text * repeats for text in texts]
     reference, *cleaned = (normalised(pa.array([text]))[0].tobytes() for text in (f"a{sample}", *texts))
@@ -59,7 +59,8 @@ def test_held_out_documents_are_recognised_and_never_learned_from(spark, medium_
 
 def test_odd_rows(spark):
     examples = [(seed, text_in(lang, 80, seed), lang) for lang in SYLLABLES for seed in range(5)]
-    model = fit_languages(with_clashes(documents(spark, [*examples * 2, (9, None, "dd"), (9, "12", "ee"), (9, "x", None)], "lang")))
+    examples = [*examples * 2, (9, None, "dd"), (9, "12", "ee"), (9, "x", None)]
+    model = fit_languages(with_clashes(documents(spark, examples, "lang")))
     assert list(model.parsers) == list(SYLLABLES)
     cases = [
         *((text_in(lang, 6, 99).upper(), lang) for lang in SYLLABLES),
@@ -82,5 +83,5 @@ def test_a_tie_goes_to_the_first_language():
 def test_without_examples_nothing_is_determined(spark):
     model = fit_languages(documents(spark, [], "lang"))
     assert tuple(identify_languages(documents(spark, [(1, "words")]), model).first()) == (1, "words", "und", 0.0)
-    with pytest.raises(ValueError, match="max_languages"):
-        fit_languages(documents(spark, [(1, "a", "x"), (2, "b", "y")], "lang"), max_languages=1)
+    with pytest.raises(ValueError, match="max_passages"):
+        fit_languages(documents(spark, [(1, "a", "x"), (2, "b", "y")], "lang"), max_passages=1)

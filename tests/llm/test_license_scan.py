@@ -53,7 +53,8 @@ CASES = [
 def test_notices_and_odd_rows(spark):
     rows = [*((number, text) for number, (text, *_) in enumerate(CASES)), (4, CASES[4][0]), (None, CASES[4][0])]
     found = rows_of(scan_licenses(with_clashes(documents(spark, rows), "licenses")))
-    assert [(row["licenses"], row["license_category"]) for row in found] == [case[1:] for case in CASES + [CASES[4]] * 2]
+    expected = [case[1:] for case in (*CASES, CASES[4], CASES[4])]
+    assert [(row["licenses"], row["license_category"]) for row in found] == expected
     assert found[5]["license_sentences"] == ["rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
     assert keeps_clashes(found)
 

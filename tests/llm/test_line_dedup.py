@@ -1,5 +1,6 @@
 """Boilerplate removal against exact counts of each line's sites."""
 
+import math
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from txnrisk.llm.queries import documents_without_boilerplate
 from txnrisk.session import overridden
 
 
-def brute_force(rows, min_sites):
+def brute_force(rows, min_sites, copy_chars=math.inf):
     def trimmed(line):
         return line.strip(" \t\r\f\v")
 
@@ -23,13 +24,16 @@ def brute_force(rows, min_sites):
     for doc_id, text, _ in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if not trimmed(line) or len(sites[trimmed(line)]) < min_sites]
+        lost = len(text or "") - len("\n".join(kept))
+        kept = lines if lost >= copy_chars and 2 * lost > len(text) else kept
         yield {"doc_id": doc_id, "text": text and "\n".join(kept), "n_lines_removed": len(lines) - len(kept)}
 
 
 def test_the_stored_documents(spark, medium_dir):
-    expected = list(brute_force([(row["doc_id"], row["text"], row["source"]) for row in stored(medium_dir, "documents")], 10))
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in stored(medium_dir, "documents")]
+    expected = [row | {"n_chars": len(row["text"])} for row in brute_force(rows, 10)]
     assert any(row["n_lines_removed"] for row in expected)
-    assert_same_rows(documents_without_boilerplate(spark, medium_dir), [row | {"n_chars": len(row["text"])} for row in expected])
+    assert_same_rows(documents_without_boilerplate(spark, medium_dir), expected)
 
 
 @pytest.mark.parametrize("hot_lines", [2, 1000])
@@ -62,5 +66,12 @@ def test_odd_rows(spark):
     assert keeps_clashes(cleaned)
 
 
+def test_widely_copied_texts_can_be_left_whole(spark):
+    article = "a line of an article\nand its second line"
+    rows = [(site, text, str(site)) for site in range(3) for text in (article, f"banner\n{site}")]
+    cleaned = remove_boilerplate(documents(spark, rows, "source"), min_sites=3, copy_chars=20)
+    assert_same_rows(cleaned, [{"text": text} for text in (*[article] * 3, "0", "1", "2")])
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(documents(spark, [], "source")).collect() == []

@@ -31,7 +31,8 @@ def test_the_poisson_distribution_is_inverted(spark):
         return next(k for k, reached in enumerate(accumulate(terms)) if reached >= probability)
 
     cases = [(mean, share) for mean in (1e-9, 0.3, 1.0, 7.5, 2000.0) for share in (1e-12, 0.1, 0.5, 0.9, 1 - 1e-7)]
-    found = spark.createDataFrame(cases, "mean double, share double").select(poisson_quantile(F.col("mean"), F.col("share")))
+    given = spark.createDataFrame(cases, "mean double, share double")
+    found = given.select(poisson_quantile(F.col("mean"), F.col("share")))
     assert [row[0] for row in found.collect()] == [quantile(*case) for case in cases]
 
 

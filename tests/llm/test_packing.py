@@ -51,7 +51,8 @@ def sequence_lengths(pieces):
 
 
 def test_the_stored_documents_fill_nearly_every_sequence(spark, medium_dir, tokenizer):
-    expected = list(pieces_of(tokenizer, ((row["doc_id"], row["text"]) for row in stored(medium_dir, "documents")), 1024))
+    rows = [(row["doc_id"], row["text"]) for row in stored(medium_dir, "documents")]
+    expected = list(pieces_of(tokenizer, rows, 1024))
     for piece in expected:
         piece["ids_crc32"] = zlib.crc32(piece.pop("token_ids"))
     pieces = rows_of(packed_pieces(spark, medium_dir))
@@ -89,7 +90,7 @@ def test_two_items_replace_the_smallest_one():
 @given(st.lists(st.integers(1, 30), max_size=60))
 def test_every_item_gets_a_place_of_its_own(lengths):
     bins, offsets = best_two_fit(np.array(lengths, np.int64), 30)
-    cells = Counter((number, offset + at) for number, offset, length in zip(bins, offsets, lengths) for at in range(length))
+    cells = Counter((bins[item], offsets[item] + at) for item, length in enumerate(lengths) for at in range(length))
     assert len(cells) == sum(lengths)
     assert all(place < 30 and (place == 0 or (number, place - 1) in cells) for number, place in cells)
 

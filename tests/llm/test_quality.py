@@ -93,7 +93,7 @@ def test_odd_rows(spark):
     assert [row["score"] >= 0.7 for row in rows] == [True] * 3 + [False] * 4
     assert [row["score"] for row in rows[4:6]] == [0, 0]
     assert keeps_clashes(rows)
-    assert [(row["doc_id"], row["score"]) for row in rows_of(keep_good(docs, model))] == [(own, "score") for own, _ in good]
+    assert_same_rows(keep_good(docs, model), [{"doc_id": doc_id, "score": "score"} for doc_id, _ in good])
     assert score_quality(documents(spark, []), model).collect() == []
 
 

@@ -42,7 +42,7 @@ def _with_codes(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
 
 
 def _tiles(vectors: DataFrame, probes: int, block_vectors: int) -> DataFrame:
-    """Each vector once per tile that it takes part in, sorted by tile. Only ids go to the many buckets with no pair."""
+    """Each vector once per tile that it takes part in. Only ids go to the many buckets with no pair."""
     visits = vectors.select("row_id", F.posexplode("codes").alias("place", "bucket"))
     sizes = visits.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.col("place") % probes).alias("nearest"))
     shared = sizes.where((F.col("size") > 1) & (F.col("nearest") == 0))
@@ -133,7 +133,8 @@ def near_duplicate_vectors(
     rows = checkpointed(rows.withColumns({**identity, "row_id": F.monotonically_increasing_id()}))
 
     firsts = (F.min(name).alias(name) for name in ("row_id", "id", "embedding"))
-    distinct = checkpointed(rows.where(vector.isNotNull()).groupBy(*identity).agg(*firsts, F.count("*").alias("copies")))
+    classes = rows.where(vector.isNotNull()).groupBy(*identity)
+    distinct = checkpointed(classes.agg(*firsts, F.count("*").alias("copies")))
     count, dimensions = distinct.agg(F.count("*"), F.max(F.size(vector))).first()
     hashing = CrossPolytopeHash.sized(count, dimensions or 1, threshold, recall, probes, seed)
     coded = _with_codes(distinct.drop(*identity), hashing)

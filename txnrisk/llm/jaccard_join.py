@@ -173,7 +173,7 @@ def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(docs: DataFrame, members: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
-    """The text of every member, once for each tile that its block takes part in, sorted by tile and block."""
+    """The text of every member, once for each tile that its block takes part in."""
     blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / block_shingles))
     adjacent = Window.partitionBy("neighbourhood").orderBy("band").rangeBetween(-1, 1)
     bands = members.groupBy("neighbourhood", "band").agg(blocks.alias("blocks"))
@@ -187,9 +187,10 @@ def _tiles(docs: DataFrame, members: DataFrame, block_sets: int, block_shingles:
     return (
         docs.join(broadcast_if_small(placed), ["id", "text_hash"])
         .dropDuplicates(["row_id"])
-        .select("neighbourhood", "id", "row_id", "copies", "text", own.alias("block"), F.explode(F.flatten(met)).alias("to"))
+        .select("neighbourhood", "id", "row_id", "copies", "text", own.alias("block"), F.flatten(met).alias("met"))
+        .withColumn("to", F.explode("met"))
         .withColumns({"first_block": F.least("block", "to"), "second_block": F.greatest("block", "to")})
-        .drop("to")
+        .drop("met", "to")
     )
 
 

@@ -132,24 +132,26 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, label: str = "lang", passages_per_language: int = 512, max_languages: int = 64
+    docs: DataFrame, label: str = "lang", passages_per_language: int = 512, max_passages: int = 4096
 ) -> LanguageModel:
     """Learn from a bounded sample of the `docs` that have a `label` and a letter.
 
     A language's reference is at most `passages_per_language` distinct passages of `PASSAGE_CHARS` characters, chosen
-    by their hashes from all parts of about as many documents, so repeated rows add nothing. Its table takes about
-    6 bytes per character and distinct byte. More than `max_languages` labels are refused, which bounds the model.
+    by their hashes from all parts of about as many documents, so repeated rows add nothing. Many languages share
+    `max_passages` equally, and more languages than that are refused. This bounds the model, whose tables take about
+    6 bytes for each byte of a reference times each distinct one.
     """
     text = F.make_valid_utf8("text")
     examples = docs.select(F.col(label).cast("string").alias("lang"), text.alias("text"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = examples.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect()
-    if len(counts) > max_languages:
-        raise ValueError(f"{label} has more than max_languages={max_languages} values")
+    counts = examples.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_passages + 1).collect()
+    if len(counts) > max_passages:
+        raise ValueError(f"{label} has more than max_passages={max_passages} values")
     if not counts:
         return LanguageModel({})
 
-    shares = F.create_map(*(F.lit(value) for name, count in counts for value in (name, passages_per_language / count)))
+    quota = min(passages_per_language, max_passages // len(counts))
+    shares = F.create_map(*(F.lit(value) for name, count in counts for value in (name, quota / count)))
     sampled = examples.where(F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63 < shares[F.col("lang")])
     passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
@@ -157,7 +159,7 @@ def fit_languages(
         sampled.select("lang", F.explode(passages).alias("passage"))
         .distinct()
         .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= passages_per_language)
+        .where(F.col("place") <= quota)
     )
     references = {}
     for row in sorted(chosen.collect(), key=lambda row: row.place):

@@ -42,7 +42,9 @@ def _creative_commons(terms: str) -> str:
     return _granted(f"(?:cc by|creative commons attribution){terms}(?: license)?{_version('4 0')}")
 
 
-_NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w+)"
+_NON_COMMERCIAL = " (?:nc|non ?commercial)"
+_SHARE_ALIKE = " (?:sa|share ?alike)"
+_NO_DERIVATIVES = r" (?:nd|no ?deriv\w+)"
 
 # Identifiers, and the wording that marks each in a normalised sentence. The wording is that of the public licences.
 SENTENCES = {
@@ -51,8 +53,8 @@ SENTENCES = {
     "mit_condition": "the above copyright notice and this permission notice shall be included",
     "mit_disclaimer": "the software is provided as is without warranty of any kind",
     "isc_notice": _granted("isc"),
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
-    " is hereby granted provided that",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose"
+    " with or without fee is hereby granted provided that",
     "bsd2_notice": _granted("bsd 2 clause|2 clause bsd|simplified bsd"),
     "bsd3_notice": _granted("bsd 3 clause|3 clause bsd|new bsd"),
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",

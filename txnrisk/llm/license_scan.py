@@ -51,7 +51,8 @@ def _findings(sequence: Column, rules: Sequence[LicenseRule], max_gap: int) -> C
         return F.coalesce(*(F.when(match.rlike(f"^{pattern}$"), number) for number, pattern in enumerate(patterns)))
 
     def described(numbers: Column) -> Column:
-        names, ranks = F.lit([rule.license for rule in rules]), F.lit([CATEGORIES.index(rule.category) for rule in rules])
+        names = F.lit([rule.license for rule in rules])
+        ranks = F.lit([CATEGORIES.index(rule.category) for rule in rules])
         return F.struct(
             F.array_distinct(F.transform(numbers, lambda number: names[number])).alias("licenses"),
             F.lit(list(CATEGORIES))[F.array_max(F.transform(numbers, lambda n: ranks[n]))].alias("license_category"),

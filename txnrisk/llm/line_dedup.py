@@ -35,7 +35,8 @@ def _occurrences(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     found = lines.join(F.broadcast(hot), "line", "left_semi")
     if hot.count() < HOT_LINES:
         return found
-    return found.union(lines.join(F.broadcast(hot), "line", "left_anti").join(wanted.hint("merge"), "line", "left_semi"))
+    others = lines.join(F.broadcast(hot), "line", "left_anti")
+    return found.union(others.join(wanted.hint("merge"), "line", "left_semi"))
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
@@ -58,13 +59,19 @@ def _without_lines(text: Column, positions: Column) -> Column:
     return bind(F.split(text, "\n"), joined)
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10, copy_chars: int | None = None
+) -> DataFrame:
     """`docs` without the lines that occur on at least `min_sites` sites, and with a count `n_lines_removed`.
 
     Each line hash gets a HyperLogLog sketch of its sites, with 2 ** `sketch_bits` registers. The sketches merge in
     an ordinary aggregation, so a line in a third of all documents sends one sketch per task. Lines whose estimate
     is near the threshold have their sites counted exactly. Only hashes move until the texts are rewritten.
 
+    A text that many sites have copied is widespread in every line, and would vanish from all of them. If `copy_chars`
+    is given, a document that would lose that many characters and most of its text is left whole instead, so that a
+    later removal of near duplicates can keep one of it.
+
     Lines end at a line feed and are compared by 64-bit hashes, ignoring white space at either end. Exactly
     `min_sites` sites are enough. Every occurrence goes; blank lines and all others stay as they are, in texts of any
     length. Every row is returned, repeated ones and those without an id too: a null text stays null, and a text
@@ -80,10 +87,15 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
         F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
     )
     text, positions = F.col("row.text"), F.col("positions")
-    rewritten = (
-        F.col("row")
-        .withField("text", F.when(positions.isNull(), text).otherwise(_without_lines(text, positions)))
-        .withField("n_lines_removed", F.coalesce(F.array_size(positions), F.lit(0)).cast("long"))
-    )
+    whole = F.col("row").withField("n_lines_removed", F.lit(0).cast("long"))
+
+    def shortened(rest: Column) -> Column:
+        row = F.col("row").withField("text", rest).withField("n_lines_removed", F.size(positions).cast("long"))
+        if copy_chars is None:
+            return row
+        lost = F.length(text) - F.length(rest)
+        return F.when((lost >= copy_chars) & (lost > F.length(rest)), whole).otherwise(row)
+
+    rewritten = F.when(positions.isNull(), whole).otherwise(bind(_without_lines(text, positions), shortened))
     joined = rows.join(cuts.hint("merge"), ["id_hash", "text_hash"], "left")
-    return joined.select(rewritten.alias("row")).select("row.*")
+    return joined.select(F.inline(F.array(rewritten)))

@@ -88,7 +88,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
         def step(state: Column, at: Column) -> Column:
             shrunk = F.when(at < window, state).otherwise(counted(state, F.get(characters, at - window), -1))
             moved = bind(shrunk, lambda before: counted(before, characters[at], 1))
-            return bind(moved, lambda now: now.withField("least", F.when(at + 1 >= window, F.least(now.least, now.total))))
+            is_full = at + 1 >= window
+            return bind(moved, lambda now: now.withField("least", F.when(is_full, F.least(now.least, now.total))))
 
         empty = F.struct(
             F.repeat(F.char(F.lit(0)), _ASCII).alias("counts"),
@@ -129,8 +130,8 @@ def _entropy_spans(text: Column, rule: EntropyRule, order: int, allow_list: Sequ
     candidates = _matches(text, f"(?<!{rule.character_class}){rule.character_class}{{{rule.window},}}")
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        candidates = F.filter(candidates, lambda match: ~match.value.rlike(allowed))
-    spans = F.transform(candidates, lambda match: _span(match, order, rule.kind, peak_entropy(match.value, rule.window)))
+        candidates = F.filter(candidates, lambda run: ~run.value.rlike(allowed))
+    spans = F.transform(candidates, lambda run: _span(run, order, rule.kind, peak_entropy(run.value, rule.window)))
     return F.filter(spans, lambda span: span.entropy >= rule.min_bits - 1 / _UNIT)
 
 

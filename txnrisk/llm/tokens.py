@@ -96,10 +96,11 @@ class Encoder:
         parts = parts.dictionary_encode()
         distinct = parts.dictionary
         is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_word
-        encoded = pa.concat_arrays([self._tokenized(distinct.filter(~is_plain)), self._merged(distinct.filter(is_plain))])
+        encoded = [self._tokenized(distinct.filter(~is_plain)), self._merged(distinct.filter(is_plain))]
         places = np.argsort(np.argsort(is_plain, kind="stable"))
-        found = encoded.take(places[parts.indices.to_numpy()])
-        return found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())[np.searchsorted(cuts, text_bounds)]
+        found = pa.concat_arrays(encoded).take(places[parts.indices.to_numpy()])
+        part_bounds = bounds_of(found.value_lengths().to_numpy())
+        return found.flatten().to_numpy(), part_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _tokenized(self, parts: pa.Array) -> pa.ListArray:
         texts = (part.decode(errors="replace") for part in parts.to_pylist())

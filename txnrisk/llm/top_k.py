@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from txnrisk.llm.arrays import matrix_of
 from txnrisk.llm.frames import indices
@@ -62,7 +63,8 @@ class _Block:
 def _survivors(queries: _Block, candidates: _Block, cutoffs: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
     """The pairs for which no resolution proves that the candidate scores below the query's cutoff."""
     norm_sums = (queries.norms[:, None] + candidates.norms).astype(np.float64)
-    allowed = (norm_sums - 2 * cutoffs[:, None] if metric == "inner_product" else -cutoffs[:, None]) + _SLACK * norm_sums
+    squared_reach = norm_sums - 2 * cutoffs[:, None] if metric == "inner_product" else -cutoffs[:, None]
+    allowed = squared_reach + _SLACK * norm_sums
     alive = queries.ids[:, None] != candidates.ids
     for asked, offered in zip(queries.levels, candidates.levels, strict=True):
         if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
@@ -88,11 +90,12 @@ def _search(queries: _Block, blocks: Sequence[_Block], k: int, metric: str) -> p
         places = np.arange(pooled.shape[1]) - np.searchsorted(pooled[0], pooled[0]) + 1
         cutoffs[pooled[0, places == k]] = pooled[2, places == k]
         askers, found, scores = pooled[:, places <= k]
-    return pa.table({"row_id": queries.row_ids[askers], "query_id": queries.ids[askers], "vec_id": found, "score": scores})
+    columns = [queries.row_ids[askers], queries.ids[askers], found, scores]
+    return pa.table(columns, names=["row_id", "query_id", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    if vectors.select("embedding").dtypes[0][1] not in ("array<bigint>", "array<int>", "array<smallint>", "array<tinyint>"):
+    if not isinstance(vectors.select("embedding").schema[0].dataType.elementType, IntegralType):
         raise TypeError("embeddings must be arrays of integers; see vectors.quantised")
     squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
