@@ -15,6 +15,8 @@ from txnrisk.llm.quality import fit_quality, keep_good
 from txnrisk.llm.tables import read_table, training_labels
 from txnrisk.session import work_folder
 
+COPY_CHARS = 400
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """`docs` with every column that operators do not read folded into `rest`, where no output can replace it."""
@@ -32,8 +34,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and the documents that held nothing else; update `n_chars`."""
-    cleaned = remove_boilerplate(_wrapped(docs))
+    """Remove the lines that ten or more sources share, and the documents that held nothing else; update `n_chars`.
+
+    Copies of a text of `COPY_CHARS` or more are no boilerplate. They stay whole, and the next stage keeps one of them.
+    """
+    cleaned = remove_boilerplate(_wrapped(docs), copy_chars=COPY_CHARS)
     kept = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return _unwrapped(kept, docs).withColumn("n_chars", F.length("text").cast("long"))
 
