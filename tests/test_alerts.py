@@ -144,7 +144,8 @@ def test_the_review_queue_ends_with_the_alerts_whose_payment_is_unknown_or_inval
     log = frame(spark, [payment(2, amount=None), payment(3, amount=5.0), payment(4), payment(5)], TXN_LOG)
     labels = frame(spark, [{"transaction_id": "t5", "is_fraud": False, "labelled_at": START}], TXN_LABEL)
     queue = rows_of(investigation.review_queue(raised, log, labels).orderBy("queue_position"))
-    assert [(row["transaction_id"], row["exposure"]) for row in queue] == [("t4", 50), ("t3", 5), ("t1", None), ("t2", None)]
+    assert [row["transaction_id"] for row in queue] == ["t4", "t3", "t1", "t2"]
+    assert [row["exposure"] for row in queue] == [50, 5, None, None]
     assert {row["account_id"] for row in queue} == {"a"}
 
 

@@ -150,7 +150,7 @@ def test_a_sweep_takes_more_settings_and_windows_than_fit_one_pass(spark):
         | {"country": chance.choice(["US", "FR"])}
         for seq in range(25)
     ]
-    candidates = [RuleSettings(number % 7, 1 + number // 60, z_thresholds[number % 6], number % 5 - 1) for number in range(1025)]
+    candidates = [RuleSettings(n % 7, 1 + n // 60, z_thresholds[n % 6], n % 5 - 1) for n in range(1025)]
     table = frame(spark, [{"setting_id": n} | asdict(own) for n, own in enumerate(candidates)], TABLES["rule_settings"])
     expected = []
     for setting_id, settings in enumerate(candidates):

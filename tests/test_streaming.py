@@ -122,8 +122,8 @@ def test_a_longer_log_takes_more_deliveries_of_the_same_size(spark, tmp_path, mo
     for deliveries in (3, 18):
         delivered.clear()
         with Replay(spark.range(deliveries * size).toDF("seq")) as replay:
-            progress = f"{tmp_path}/{deliveries}"
-            replay.feed(batches.for_each_batch(*replay.streams, progress, lambda rows, _: delivered.append(rows.count())))
+            stream, progress = *replay.streams, f"{tmp_path}/{deliveries}"
+            replay.feed(batches.for_each_batch(stream, progress, lambda rows, _: delivered.append(rows.count())))
         assert (len(delivered), sum(delivered)) == (deliveries, deliveries * size)
         assert max(delivered) <= 1.1 * size
 
@@ -136,9 +136,10 @@ def test_a_batch_gets_only_its_own_and_the_last_saved_states(spark, tmp_path):
         known = batch.state.join(batch.rows, "key", "left_semi")
         batch.save(batch.rows.union(known).groupBy("key").agg(F.sum("total").alias("total")))
 
+    start = spark.range(5000).selectExpr("id AS key", "0L AS total")
     for keys in ([1], [2, 2], [1, -1], [2, -1]):
         land(tmp_path / "inbox", [{"key": key, "total": 1} for key in keys], layout)
-        stream, start = stream_files(spark, f"{tmp_path}/inbox", layout), spark.range(5000).selectExpr("id AS key", "0L AS total")
+        stream = stream_files(spark, f"{tmp_path}/inbox", layout)
         drain(with_keyed_state(stream, ["key"], layout, f"{tmp_path}/progress", add_up, start))
     assert seen[1:] == [{1: 1, 2: 0}, {1: 1, 2: 2}, {-1: 1, 1: 2, 2: 2}]
 

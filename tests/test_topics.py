@@ -69,8 +69,9 @@ def processed(records, settings=DEFAULT_RULES):
 
         spent = amounts[key]
         spent.append(row["amount"])
-        profiles[key] = {"txn_count": len(spent), "avg_amount": statistics.mean(spent), "stddev": statistics.pstdev(spent)}
-        profiles[key] |= {"last_city": row["city"], "last_country": row["country"], "last_transaction_ts": row["ts"]}
+        profiles[key] = {"txn_count": len(spent), "avg_amount": statistics.mean(spent)}
+        profiles[key] |= {"stddev": statistics.pstdev(spent), "last_city": row["city"]}
+        profiles[key] |= {"last_country": row["country"], "last_transaction_ts": row["ts"]}
         published.append({"seq": sent["seq"], "record_key": key, "account_id": key} | profiles[key])
     return alerts, published, unusable
 
@@ -96,7 +97,8 @@ def test_the_detector_on_odd_records_with_hot_keys_and_a_crash(spark, odd_dir, f
         drain(topic_detector(*replay.streams, deployment, topics, settings))
 
     def sent(topic, schema_id):
-        return [row | sequential.decode(row["payload"], schema_id) for row in rows_of(topic_log(deployment, topic).read())]
+        written = rows_of(topic_log(deployment, topic).read())
+        return [row | sequential.decode(row["payload"], schema_id) for row in written]
 
     alerts, published, unusable = processed(records, settings)
     assert {row["reason"] for row in alerts} == set(sequential.REASONS)

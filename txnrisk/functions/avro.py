@@ -68,9 +68,8 @@ def decode(payload: Column, record_type: RecordType) -> Column:
     def decode_batch(payloads: pa.Array, schema_ids: pa.Array) -> pa.Array:
         versions = schema_ids.fill_null(-1).to_numpy()
         reader = _Reader(payloads, np.isin(versions, record_type.schema_ids))
-        columns = [
-            reader.field(field, np.isin(versions, record_type.schema_ids[field.since :])) for field in record_type.fields
-        ]
+        present = (np.isin(versions, record_type.schema_ids[field.since :]) for field in record_type.fields)
+        columns = list(map(reader.field, record_type.fields, present))
         return pa.StructArray.from_arrays(columns, record_type.names, mask=pa.array(~reader.readable))
 
     layout = ", ".join(f"{field.name} {field.kind}" for field in record_type.fields)

@@ -32,7 +32,8 @@ def backfill(log: DataFrame, deployment: Deployment, settings: RuleSettings = DE
     """Publish the alerts, profiles and invalid rows of a whole log in place of the last run's; return the alerts."""
 
     def detect() -> None:
-        history = continue_history(log.select(SEQUENCED_TRANSACTION.names), account_folds(settings.window_minutes), None)
+        folds = account_folds(settings.window_minutes)
+        history = continue_history(log.select(SEQUENCED_TRANSACTION.names), folds, None)
         scored = with_signals(history, settings.window_minutes).drop("currency", "merchant", "previous", "open_window")
         needed = checkpointed(scored.where(any_rule_fires(settings) | F.col(CLOSES_SEGMENT)))
         closing = profiles.profile_updates(needed.where(CLOSES_SEGMENT))

@@ -80,7 +80,8 @@ def _chain(leaders: DataFrame, pause_ms: int) -> DataFrame:
 
     times = F.sort_array(F.collect_list(F.unix_millis("detected_at")))
     chains = leaders.groupBy(*KEYS).agg(F.aggregate(times, F.array().cast("array<long>"), extend).alias("passed"))
-    return chains.select(*KEYS, F.explode(F.transform("passed", lambda at: F.timestamp_millis(at))).alias("detected_at"))
+    passes = chains.select(*KEYS, F.explode("passed").alias("at_ms"))
+    return passes.select(*KEYS, F.timestamp_millis("at_ms").alias("detected_at"))
 
 
 def _long_chain(leaders: DataFrame, pause_ms: int) -> DataFrame:

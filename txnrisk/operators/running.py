@@ -123,7 +123,8 @@ def _scan_in_blocks(keys: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("totals"), F.lit(SCAN_BLOCK))
     blocks = F.transform(starts, lambda start: _scan(F.slice("totals", start, SCAN_BLOCK), folds))
     scanned = with_computed(keys.where(F.size("totals") > 0), {"blocks": blocks})
-    carried = with_computed(scanned, {"carries": _scan(F.transform("blocks", lambda own: F.element_at(own, -1)), folds)})
+    ends = F.transform("blocks", lambda block: F.element_at(block, -1))
+    carried = with_computed(scanned, {"carries": _scan(ends, folds)})
 
     def continued(block: Column, number: Column) -> Column:
         merged = F.transform(block, lambda total: _merge(folds, F.col("carries")[number - 1], total))

@@ -66,7 +66,9 @@ def snapshot_baselines(profiles: DataFrame) -> DataFrame:
     return baselines(profiles.withColumn("is_deleted", F.lit(False))).select("account_id", "profile")
 
 
-def score_with_baselines(log: DataFrame, table: DataFrame, settings: RuleSettings, row_count: int | None = None) -> DataFrame:
+def score_with_baselines(
+    log: DataFrame, table: DataFrame, settings: RuleSettings, row_count: int | None = None
+) -> DataFrame:
     """Amount and travel alerts against a `table` of one `profile` per account."""
     return alerts_against_profile(lookup(valid_transactions(log), table, arrival_order(log, row_count)), settings)
 

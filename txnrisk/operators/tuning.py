@@ -98,7 +98,7 @@ def _passes(candidates: Iterable[tuple[int, RuleSettings]]) -> Iterator[dict[int
 def settings_sweep(log: DataFrame, candidates: Iterable[tuple[int, RuleSettings]]) -> DataFrame:
     """The alerts and alerted accounts that each of any number of candidates would have produced, per rule.
 
-    If they need several passes, those share one checkpoint of the amount and travel signals, and each writes its result.
+    Several passes share one checkpoint of the amount and travel signals, and each writes its result.
     """
     passes = _passes(candidates)
     leading = list(islice(passes, 2))

@@ -120,7 +120,9 @@ def detect_fraud_topics_stream(spark: SparkSession, data_dir: str, topics: Topic
     return sent.select(*TOPIC_FINDING[:3], "alert_id", *TOPIC_FINDING[3:])
 
 
-def score_with_profile_topic_stream(spark: SparkSession, data_dir: str, topics: Topics = PRODUCTION_TOPICS) -> DataFrame:
+def score_with_profile_topic_stream(
+    spark: SparkSession, data_dir: str, topics: Topics = PRODUCTION_TOPICS
+) -> DataFrame:
     """Score the live raw transaction topic against the live raw profile topic; returns the written alerts."""
     deployment = Deployment.scratch(spark, "topic-scoring")
     with _input_replay(spark, data_dir, topics) as replay:

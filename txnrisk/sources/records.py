@@ -166,7 +166,7 @@ def as_transaction_log(records: DataFrame, topics: Topics) -> DataFrame:
 
 
 def as_profile_records(records: DataFrame, topics: Topics) -> DataFrame:
-    """The profile topic by record key, where no value is a delete. Only a record without `is_usable` keeps its bytes."""
+    """The profile topic by record key, where no value is a delete. A record that `is_usable` drops its bytes."""
     is_usable = F.col("status").isin(OK, NO_VALUE) & F.isnotnull("record_key")
     return topics.decode(records, PROFILES_TOPIC).withColumns(
         {

@@ -27,8 +27,8 @@ def record_detector(
     topics: Topics | None = None,
 ) -> DataStreamWriter:
     """The detector on an environment's transaction topic, with outputs, state and progress of its own."""
-    transactions = as_transaction_log(records, topics or Topics.of_environment(environment))
-    return detector(transactions.drop("record_key", "payload_account_id"), deployment.environment(environment), settings)
+    log = as_transaction_log(records, topics or Topics.of_environment(environment))
+    return detector(log.drop("record_key", "payload_account_id"), deployment.environment(environment), settings)
 
 
 def monitor(
