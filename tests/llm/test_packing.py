@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, rows_of
 from txnrisk.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from txnrisk.llm.queries import packed_pieces
 from txnrisk.llm.tokens import Encoder, read_tokenizer
+from txnrisk.session import overridden
 
 SPACES = " \n\t\r\x1c\x85\xa0    　"
 FRAGMENTS = [*SPACES, *".,'!|$aZ9é×ßÿ中😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
@@ -77,6 +78,14 @@ def test_odd_rows_in_many_pools(spark, tokenizer):
     assert all(joined[piece["sequence_id"]][4 * piece["offset"] :].startswith(piece["token_ids"]) for piece in pieces)
 
 
+def test_one_much_repeated_row_is_spread_over_the_pools(spark):
+    docs = spark.range(3000, numPartitions=6).selectExpr("7L AS doc_id", "'a a a' AS text")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        pieces = rows_of(pack_documents(docs, capacity=16, pool_documents=50))
+    assert sequence_lengths(pieces) == [16] * 750
+    assert len({piece["sequence_id"] >> 32 for piece in pieces}) >= 4
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from txnrisk.llm.tokens import Encoder, read_tokenizer
 from txnrisk.session import shuffle_partitions
 
 _SEQUENCES_PER_POOL = 1 << 32
+# Up to this many of the most repeated ids are spread over the pools, so no other holds more than one row in as many.
+_HOT_IDS = 4096
 # Larger slices repeat more of their words, but take about ten times their size in memory.
 _TEXT_SLICE_BYTES = 4 << 20
 
@@ -104,22 +106,34 @@ def _pieces(docs: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int)
     )
 
 
-def _pack_pool(pool: int, batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Full pieces pass straight through, so what is held back is less than one sequence per document."""
+def _pack_pool(pool: int, batches: Iterable[pa.RecordBatch], capacity: int, most_held: int) -> Iterator[pa.RecordBatch]:
+    """Full pieces pass straight through. The others are packed at the end, or as soon as they are `most_held`."""
 
     def placed(pieces: pa.RecordBatch, sequences: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         return pieces.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    next_sequence, short = pool * _SEQUENCES_PER_POOL, []
-    for pieces in batches:
+    next_sequence, held = pool * _SEQUENCES_PER_POOL, []
+    for pieces, following in pairwise(chain(batches, [None])):
         is_full = pc.equal(pieces["length"], capacity)
         full = pieces.filter(is_full)
         yield placed(full, next_sequence + np.arange(len(full)), np.zeros(len(full), np.int64))
         next_sequence += len(full)
-        short.append(pieces.filter(pc.invert(is_full)))
-    bins, offsets = best_two_fit(np.concatenate([pieces["length"].to_numpy() for pieces in short]), capacity)
-    for pieces, (start, stop) in zip(short, pairwise(bounds_of([len(pieces) for pieces in short])), strict=True):
-        yield placed(pieces, next_sequence + bins[start:stop], offsets[start:stop])
+        held.append(pieces.filter(pc.invert(is_full)))
+        if following is None or sum(map(len, held)) >= most_held:
+            bins, offsets = best_two_fit(np.concatenate([short["length"].to_numpy() for short in held]), capacity)
+            for short, (start, stop) in zip(held, pairwise(bounds_of(list(map(len, held)))), strict=True):
+                yield placed(short, next_sequence + bins[start:stop], offsets[start:stop])
+            next_sequence, held = next_sequence + int(bins.max(initial=-1)) + 1, []
+
+
+def _pooled(rows: DataFrame, pool_documents: int) -> DataFrame:
+    """`rows` with a `pool`. Rows that repeat an id more often than a pool holds also go by their input partition."""
+    id_hash = F.xxhash64("doc_id")
+    repeats = rows.groupBy(id_hash.alias("id_hash")).count().where(F.col("count") > pool_documents)
+    hot = [row.id_hash for row in repeats.orderBy(F.desc("count"), "id_hash").limit(_HOT_IDS).collect()]
+    key = F.xxhash64("doc_id", "text", F.when(id_hash.isin(hot), F.spark_partition_id()))
+    pools = max(math.ceil(rows.count() / pool_documents), 1)
+    return rows.withColumn("pool", F.pmod(key, F.lit(pools)).cast("int"))
 
 
 def _pool_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +160,8 @@ def pack_documents(
     (its place in the sequence, without gaps from 0). Sequence ids are unique but not consecutive.
 
     Documents are hashed into pools of about `pool_documents`, and each pool is tokenized and packed by itself. That
-    bounds a task's memory and wastes at most about one sequence per pool. The result does not depend on how the
-    input is partitioned or ordered: ties in length go by id, then text.
+    bounds a task's memory and wastes at most about one sequence per pool. Ties in length go by id, then text, so
+    the result does not depend on the input's order, nor on its partitions unless one id would fill a pool.
 
     A null or empty text is the end id alone, and a very long one is kept whole. Every row is packed, also one that
     is repeated or has no id. Other columns are ignored; no rows give no rows.
@@ -161,11 +175,10 @@ def pack_documents(
         encoder = None
         for pool, slices in groupby(_pool_slices(batches), lambda part: part["pool"][0].as_py()):
             encoder = encoder or Encoder(definition.value)
-            yield from _pack_pool(pool, (_pieces(part, encoder, capacity, end_id) for part in slices), capacity)
+            pieces = (_pieces(part, encoder, capacity, end_id) for part in slices)
+            yield from _pack_pool(pool, pieces, capacity, 2 * pool_documents)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    pools = max(math.ceil(rows.count() / pool_documents), 1)
-    pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
+    pooled = _pooled(docs.select(F.col("doc_id").cast("long"), "text"), pool_documents)
     dealt = pooled.repartitionById(shuffle_partitions(spark), "pool").sortWithinPartitions("pool", "doc_id", "text")
     layout = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
     return dealt.mapInArrow(pack, layout)
