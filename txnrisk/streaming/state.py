@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from txnrisk.operators.keyed import latest_by_key
 from txnrisk.schemas import record
 from txnrisk.session import cached
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.outputs import COMMIT_NUMBER, Journal
 from txnrisk.streaming.batches import for_each_batch, keep_state_off_heap
 
@@ -72,7 +73,7 @@ def with_keyed_state(
         changes = states.select(F.struct(*keys).alias("_key"), F.struct(*values.names).alias("_value"))
         changelog.append(changes.union(states.sparkSession.sql("SELECT NULL, NULL")), label)
 
-    if initial_state is not None and changelog.is_empty():
+    if initial_state is not None and not Folder(spark, progress).names_in("checkpoint/offsets"):
         save(initial_state, "initial")
     wanted = (lookups or stream).select(F.explode(F.array(F.struct(*keys), F.lit(None))).alias("_key"))
     entries = changelog.stream(numbered=True).unionByName(wanted, allowMissingColumns=True)
