@@ -51,7 +51,7 @@ def test_odd_and_empty_tables(spark, tmp_path, count):
     texts = [None, "", "long " * 50_000, *(" ".join(made_up_words(40, seed)) for seed in range(27))]
     rows = [(number % 28 or None, text, f"s{number % 3}" if number % 7 else None) for number, text in enumerate(texts)]
     docs = with_clashes(documents(spark, rows[:count] * 2, "source"), "score", "copy", "n_lines_removed")
-    docs = docs.selectExpr("*", "long(NULL) AS n_chars")
+    docs = docs.selectExpr("*", "bigint(NULL) AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     *stages, pieces = stage_outputs(spark, str(tmp_path))

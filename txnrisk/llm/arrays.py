@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-TEXT_SLICE_BYTES = 2 << 20
+TEXT_SLICE_BYTES = 1 << 20
 
 
 def bounds_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

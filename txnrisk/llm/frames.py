@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.session import shuffle_partitions
@@ -10,9 +10,21 @@ from txnrisk.session import shuffle_partitions
 BROADCAST_ROWS_SETTING = "spark.txnrisk.llm.maxBroadcastRows"
 BROADCAST_ROWS = 500_000
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 << 20
+
 _SUM_BLOCK = 256
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the Arrow batches that go to Python, unless the session has chosen a limit.
+
+    Spark's own lets texts gather to 64 MB, of which the executor and its worker each hold several copies.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether narrow `rows` are few enough to broadcast. They are counted, so they should be checkpointed."""
     return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.arrays import group_bounds, lists_of, text_slices, utf8_bytes, whole_groups
 from txnrisk.llm.classes import Pairs, tile_links, with_components
 from txnrisk.llm.components import connected_components, spanning_stars
-from txnrisk.llm.frames import broadcast_if_small, salted_join
+from txnrisk.llm.frames import broadcast_if_small, keep_batches_small, salted_join
 from txnrisk.llm.shingles import bitmaps, overlap_bounds, shingle_sets, similar_pairs, suffices
 from txnrisk.session import checkpointed
 
@@ -219,6 +219,7 @@ def jaccard_join(
     nothing. Rows without an id are left out. Every other row gives one result row, so a repeated row is a copy of
     itself, and rows that share an id share their component. Other columns are ignored; no rows give no rows.
     """
+    keep_batches_small(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("text_hash"))
     profiles = _profiles(docs.dropna(subset="id"), similarity)
     sets = _distinct_sets(profiles)

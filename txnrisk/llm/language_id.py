@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import bounds_of, ranges, sums_between, text_slices, utf8_bytes
+from txnrisk.llm.frames import keep_batches_small
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 128
@@ -178,5 +179,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(texts[part]) for part in text_slices(texts)])
 
+    keep_batches_small(docs.sparkSession)
     prediction = F.arrow_udf(predict, "struct<lang_pred: string, score: double>")(F.make_valid_utf8("text"))
     return docs.drop("lang_pred", "score").select("*", F.inline(F.array(prediction)))

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import bounds_of, ranges, text_slices
+from txnrisk.llm.frames import ARROW_BATCH_BYTES, keep_batches_small
 from txnrisk.llm.tokens import Encoder, read_tokenizer
 from txnrisk.session import shuffle_partitions
 
 _SEQUENCES_PER_POOL = 1 << 32
 # Up to this many of the most repeated ids are spread over the pools, so no other holds more than one row in as many.
 _HOT_IDS = 4096
-# Larger slices repeat more of their words, but take about ten times their size in memory.
-_TEXT_SLICE_BYTES = 4 << 20
 
 
 class _Unpacked:
@@ -142,7 +141,7 @@ def _pool_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.unique(batch["pool"].to_numpy(), return_index=True)[1].tolist()
         for start, stop in pairwise([*starts, len(batch)]):
             docs = batch[start:stop]
-            yield from (docs[part] for part in text_slices(docs["text"], _TEXT_SLICE_BYTES))
+            yield from (docs[part] for part in text_slices(docs["text"], ARROW_BATCH_BYTES))
 
 
 def pack_documents(
@@ -169,6 +168,7 @@ def pack_documents(
     if capacity < 1 or pool_documents < 1:
         raise ValueError("capacity and pool_documents must be at least 1")
     spark = docs.sparkSession
+    keep_batches_small(spark)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import lists_of, text_slices
 from txnrisk.llm.attention import GatedAttention, train
+from txnrisk.llm.frames import keep_batches_small
 from txnrisk.llm.passages import FEATURES, PASSAGE_BYTES, passage_features
 
 ACCEPTED_SCORE = 0.7
@@ -43,12 +44,12 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_passages
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     sizes = texts.select("doc_id", "text_hash", F.ceil(F.octet_length("text") / PASSAGE_BYTES).alias("passages"))
     labelled = sizes.where(F.col("passages") > 0).distinct().join(labels, "doc_id")
-    chosen, room = [], max_passages
-    for row in labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id", "text_hash")).limit(max_documents).collect():
-        if row.passages <= room:
-            chosen.append((row.doc_id, row.text_hash, len(chosen), row.label))
-            room -= row.passages
-    wanted = docs.sparkSession.createDataFrame(chosen, "doc_id long, text_hash long, place int, label double")
+    first = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id", "text_hash")).limit(max_documents).toArrow()
+    fits, room = np.zeros(len(first), bool), max_passages
+    for place, passages in enumerate(first["passages"].to_pylist()):
+        if passages <= room:
+            fits[place], room = True, room - passages
+    wanted = docs.sparkSession.createDataFrame(first.append_column("place", [np.arange(len(first))]).filter(fits))
     return texts.join(F.broadcast(wanted), ["doc_id", "text_hash"]).dropDuplicates(["place"])
 
 
@@ -73,10 +74,11 @@ def fit_quality(
     several labels gets their mean. If all labels agree, every text gets that score. Without any, every text gets 1:
     nothing is rejected without evidence.
     """
+    keep_batches_small(docs.sparkSession)
     marks = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
     marks = marks.where(F.col("label").isin(0.0, 1.0)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     sample = _sample(docs, marks, max_documents, max_passages, seed)
-    bags = sample.mapInArrow(_bags, "place int, label double, features array<float>").toArrow().sort_by("place")
+    bags = sample.mapInArrow(_bags, "place long, label double, features array<float>").toArrow().sort_by("place")
     targets, features = bags["label"].to_numpy(), bags["features"].combine_chunks()
     if len(np.unique(targets)) < 2:
         return QualityModel(constant=float(targets.min(initial=1.0)))
@@ -84,15 +86,20 @@ def fit_quality(
     return QualityModel(train(instances, sizes // FEATURES, targets, seed=seed))
 
 
+def _score(docs: DataFrame, model: QualityModel) -> Column:
+    keep_batches_small(docs.sparkSession)
+    return F.arrow_udf(model.scores, "double")("text")
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`docs` with a `score` from 0 to 1 over all passages of each text, however long, without any shuffle.
 
     Only the text is read, so equal texts score alike. A null or empty text scores 0. Every row is kept, also a
     repeated one or one without an id; no rows give no rows.
     """
-    return docs.drop("score").withColumn("score", F.arrow_udf(model.scores, "double")("text"))
+    return docs.drop("score").withColumn("score", _score(docs, model))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = ACCEPTED_SCORE) -> DataFrame:
     """The rows of `docs`, unchanged, whose `score_quality` is at least `threshold`."""
-    return docs.where(F.arrow_udf(model.scores, "double")("text") >= threshold)
+    return docs.where(_score(docs, model) >= threshold)
