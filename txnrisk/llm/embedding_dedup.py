@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.arrays import group_bounds, lists_of, matrix_of, ranges
 from txnrisk.llm.classes import Pairs, tile_links, with_components
 from txnrisk.llm.cross_polytope import CrossPolytopeHash
-from txnrisk.llm.frames import indices, is_small, salted_join
+from txnrisk.llm.frames import indices, is_small, keep_batches_small, salted_join
 from txnrisk.llm.vectors import is_finite
 from txnrisk.session import checkpointed
 
@@ -126,6 +126,7 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and probes >= 1):
         raise ValueError("threshold must be in (0, 1], recall in (0, 1), and probes at least 1")
+    keep_batches_small(embeddings.sparkSession)
     vector = F.col("embedding")
     usable = F.when(is_finite(vector) & F.exists(vector, lambda value: value != 0), vector)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), usable.alias("embedding")).dropna(subset="id")

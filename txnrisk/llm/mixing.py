@@ -67,15 +67,15 @@ def mix_sources(
     weighted by its size to that power, so 1 keeps the shares and 0 makes them equal. The expected size of the result
     is `epochs` times that of `docs`.
 
-    A hash of `seed`, id and text is turned into a count by inverting the Poisson distribution whose mean is
-    the source's repetition rate. The document appears that often, numbered by `copy` from 0. Every copy gets a
-    hashed `shuffle_key`, by which the rows are dealt to partitions and sorted in them, so a huge source is spread
-    evenly. Nothing is random at run time: a repeated task or run gives the same rows.
+    A hash of `seed`, id and text is turned into a count by inverting the Poisson distribution whose mean is the
+    source's repetition rate. The document appears that often, numbered by `copy` from 0. Every copy gets a hashed
+    `shuffle_key`, by which the rows are dealt to partitions and sorted in them, so a huge source is spread evenly.
+    Nothing is random at run time: a repeated task or run gives the same rows.
 
     A null source is a source of its own. Sources without a positive weight, or without any characters, are left
-    out, and the weights of those with characters are scaled to add up to one. Null and empty texts weigh nothing
-    but are drawn like the others; long ones are never cut. A null id is an id like any other. Rows of one
-    source with equal id and text get the same count and keys. No rows give no rows.
+    out, and the weights of the others are scaled to add up to one. Null and empty texts weigh nothing but are drawn
+    like the others; long ones are never cut. A null id is an id like any other. Rows of one source with equal id and
+    text get the same count and keys. No rows give no rows.
     """
     given = list(weights.values()) if isinstance(weights, Mapping) else [weights]
     if not given or not all(0 <= value < float("inf") for value in (*given, epochs)):
