@@ -17,7 +17,7 @@ from txnrisk.config import DEFAULT_RULES, RuleSettings
 from txnrisk.operators.alert_search import latest
 from txnrisk.plans import ingest, live, tuning
 from txnrisk.schemas import ALERT_LOG, BINARY, INT, LONG, STRING, TIMESTAMP, TOPIC_RECORD, TXN_LOG, record
-from txnrisk.sources.connectors import from_kafka_rows
+from txnrisk.sources.connectors import from_kafka_rows, to_kafka_rows
 from txnrisk.sources.outputs import Journal
 from txnrisk.sources.records import Topics
 from txnrisk.sources.replay import Replay, drain
@@ -133,6 +133,15 @@ def test_record_time_orders_topics_whose_offsets_are_unrelated(spark, deployment
     assert_same_rows(keyed_alert_log(deployment).read(), expected)
 
 
+def test_a_sender_can_skip_its_own_records(spark):
+    def received(key, origin):
+        records = frame(spark, [{"seq": 1, "record_key": key, "log_partition": 0}], TOPIC_RECORD)
+        return to_kafka_rows(records, "shared", origin).selectExpr("*", "0L AS offset", "now() AS timestamp")
+
+    topic = received("own", "me").union(received("foreign", "you")).unionByName(received("plain", None), True)
+    assert_same_rows(from_kafka_rows(topic, skip_origin="me"), [{"record_key": "foreign"}, {"record_key": "plain"}])
+
+
 def test_the_latest_list_need_not_favour_the_busiest_partition(spark):
     log = frame(spark, [alert(9000, 1), alert(9001, 2), alert(5, 3), alert(6, 3)], ALERT_LOG)
     assert [row["seq"] for row in rows_of(latest(log, 3, by_record_time=True).orderBy("list_position"))] == [6, 5, 9001]

@@ -31,7 +31,7 @@ from txnrisk.streaming.detector import detector, window_table
 from txnrisk.streaming.monitor import monitor, record_consumer, relays
 from txnrisk.streaming.serving import model_server
 from txnrisk.streaming.supplied import profile_table
-from txnrisk.streaming.topics import producer, topic_detector, topic_scorer
+from txnrisk.streaming.topics import TOPIC_DETECTOR, producer, topic_detector, topic_scorer
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
@@ -82,9 +82,10 @@ def _topics(args: Arguments) -> Topics:
     return replace(usual, **{name: value for name, value in given.items() if value is not None})
 
 
-def _records(spark: SparkSession, args: Arguments, *kinds: str) -> DataFrame:
+def _records(spark: SparkSession, args: Arguments, *kinds: str, skip_origin: str | None = None) -> DataFrame:
     if args.format == "kafka":
-        return stream_topics(spark, args.input, list(map(_topics(args).name, kinds)), **dict(args.source_option))
+        names = [_topics(args).name(kind) for kind in kinds]
+        return stream_topics(spark, args.input, names, skip_origin, **dict(args.source_option))
     return _stream(spark, args, TOPIC_RECORD)
 
 
@@ -151,7 +152,8 @@ def _score_topics(spark: SparkSession, args: Arguments) -> None:
 
 def _detect_topics(spark: SparkSession, args: Arguments) -> None:
     """Run the whole detector from the transaction and profile topics to the profile and alert topics."""
-    records, deployment = _records(spark, args, TRANSACTIONS_TOPIC, PROFILES_TOPIC), Deployment(spark, args.root)
+    records = _records(spark, args, TRANSACTIONS_TOPIC, PROFILES_TOPIC, skip_origin=TOPIC_DETECTOR)
+    deployment = Deployment(spark, args.root)
     job = topic_detector(records, deployment, _topics(args), _rules(args), args.format == "kafka", args.brokers)
     _run_streams(spark, args, job)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.schemas import ALERT
@@ -10,18 +10,30 @@ from txnrisk.schemas import ALERT
 # `seq` interleaves the offsets of up to this many partitions of a topic.
 MAX_TOPIC_PARTITIONS = 2**16
 
+# The header in which a sender may name itself, so that it can skip its own records on a topic that it also reads.
+ORIGIN_HEADER = "origin"
 
-def stream_topics(spark: SparkSession, servers: str, topics: Sequence[str], **options: str) -> DataFrame:
-    """Subscribe to topics from their earliest records, as a stream of `TOPIC_RECORD`s."""
+
+def _origin_header(origin: str) -> Column:
+    return F.struct(F.lit(ORIGIN_HEADER).alias("key"), F.lit(origin.encode()).alias("value"))
+
+
+def stream_topics(
+    spark: SparkSession, servers: str, topics: Sequence[str], skip_origin: str | None = None, **options: str
+) -> DataFrame:
+    """Subscribe to topics from their earliest records, as a stream of `TOPIC_RECORD`s, without one sender's."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return from_kafka_rows(spark.readStream.format("kafka").options(**{**settings, **options}).load())
+    reader = spark.readStream.format("kafka").option("includeHeaders", skip_origin is not None)
+    return from_kafka_rows(reader.options(**{**settings, **options}).load(), skip_origin)
 
 
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
+def from_kafka_rows(rows: DataFrame, skip_origin: str | None = None) -> DataFrame:
     """Rows of the Kafka source as `TOPIC_RECORD`s. A key stays in one partition, so `seq` follows its arrival order.
 
     It says nothing across topics or partitions. Jobs in which those meet must be told to go `by_record_time`.
     """
+    if skip_origin is not None:
+        rows = rows.where(~F.array_contains("headers", _origin_header(skip_origin)).eqNullSafe(True))
     return rows.select(
         (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
         "topic",
@@ -32,7 +44,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(records: DataFrame, topic: str) -> DataFrame:
+def to_kafka_rows(records: DataFrame, topic: str, origin: str | None = None) -> DataFrame:
     """Encoded records as rows for the Kafka sink.
 
     Only the order within a key matters, so each key is sent by one task in `seq` order, and all tasks send at once.
@@ -43,13 +55,14 @@ def to_kafka_rows(records: DataFrame, topic: str) -> DataFrame:
         F.col("log_partition").alias("partition"),
         F.col("record_key").alias("key"),
         F.col("payload").alias("value"),
+        *([] if origin is None else [F.array(_origin_header(origin)).alias("headers")]),
     )
 
 
-def send_records(records: DataFrame, servers: str, topic: str, **options: str) -> None:
+def send_records(records: DataFrame, servers: str, topic: str, origin: str | None = None, **options: str) -> None:
     """Send encoded records to a topic, at least once."""
     settings = {"kafka.bootstrap.servers": servers, **options}
-    to_kafka_rows(records, topic).write.format("kafka").options(**settings).save()
+    to_kafka_rows(records, topic, origin).write.format("kafka").options(**settings).save()
 
 
 def read_alert_database(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:

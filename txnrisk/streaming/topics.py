@@ -23,6 +23,8 @@ from txnrisk.streaming.batches import for_each_batch
 from txnrisk.streaming.state import StatefulBatch, with_keyed_state
 from txnrisk.streaming.supplied import BASELINE_STATE, TRACED_ALERT
 
+TOPIC_DETECTOR = "topic_detector"
+
 PLANTED = record(seq=LONG, transaction_id=STRING, amount_injected=BOOLEAN, geo_injected=BOOLEAN)
 KEYED_ALERT = record(**fields_of(TRACED_ALERT), record_key=STRING)
 
@@ -39,13 +41,14 @@ class TopicWriter:
     deployment: Deployment
     topics: Topics
     brokers: str | None = None
+    origin: str | None = None
 
     def send(self, rows: DataFrame, kind: str, label: str, key: str = "account_id") -> None:
         """Encode `rows` as records of one `kind` under their `key`, and send them to that kind's topic."""
         topic = self.topics.name(kind)
         encoded = wire.encode_records(rows, self.topics.record_type(kind), self.topics.partitions, key)
         if self.brokers:
-            send_records(encoded, self.brokers, topic)
+            send_records(encoded, self.brokers, topic, self.origin)
         else:
             stamped = encoded.withColumns({"topic": F.lit(topic), "record_ts": now()})
             topic_log(self.deployment, topic).append(stamped, label)
@@ -144,9 +147,10 @@ def topic_detector(
 ) -> DataStreamWriter:
     """Run `topic_detection.detect_records` on the two input topics, and send its profiles and alerts to their topics.
 
-    Set `by_record_time` if `seq` is made from offsets. The window length may not change at a restart.
+    Set `by_record_time` if `seq` is made from offsets. The window length may not change at a restart. Its own
+    profiles count at once, so `records` from a broker should skip the origin `TOPIC_DETECTOR`, or they come back stale.
     """
-    job, writer = "topic_detector", TopicWriter(deployment, topics, brokers)
+    job, writer = TOPIC_DETECTOR, TopicWriter(deployment, topics, brokers, origin=TOPIC_DETECTOR)
     deployment.require_unchanged(f"{job}.window_minutes", settings.window_minutes)
 
     def step(batch: StatefulBatch, log: DataFrame, changelog: DataFrame) -> None:
