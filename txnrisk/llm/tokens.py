@@ -24,7 +24,8 @@ _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
 # UTF-8 never holds this byte, so it takes part in no merge and can stand between words.
 _SEPARATOR = 0xFF
-_WORDS_PER_CALL = 16
+# The model caches inputs of under 256 bytes, in memory that outlives it. This many words are always longer.
+_WORDS_PER_CALL = 96
 
 
 def read_tokenizer(path: str | None = None) -> str:
