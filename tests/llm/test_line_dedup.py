@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.support import NO_BROADCASTS, documents, keeps_clashes, stored, with_clashes
+from tests.llm.support import NO_BROADCASTS, documents, keeps_clashes, plan_of, stored, with_clashes
 from tests.support import assert_same_rows, rows_of
 from txnrisk.llm import line_dedup
 from txnrisk.llm.line_dedup import remove_boilerplate
@@ -46,7 +46,8 @@ def test_lines_around_the_threshold_are_counted_exactly(spark, monkeypatch, hot_
         assert_same_rows(cleaned, list(brute_force(rows, 300)))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_odd_rows(spark, settings):
     rows = [
         (1, "banner\nown\n\nbanner\n", "a"),
         (1, "banner\nown\n\nbanner\n", "a"),
@@ -61,7 +62,8 @@ def test_odd_rows(spark):
         *((number, "one site's refrain\n\n", "a") for number in range(10, 200)),
     ]
     docs = with_clashes(documents(spark, rows, "source"), "n_lines_removed")
-    cleaned = rows_of(remove_boilerplate(docs, min_sites=3))
+    with overridden(spark, settings):
+        cleaned = rows_of(remove_boilerplate(docs, min_sites=3))
     assert_same_rows(cleaned, list(brute_force(rows, 3)))
     assert keeps_clashes(cleaned)
 
@@ -73,5 +75,18 @@ def test_widely_copied_texts_can_be_left_whole(spark):
     assert_same_rows(cleaned, [{"text": text} for text in (*[article] * 3, "0", "1", "2")])
 
 
-def test_no_documents(spark):
-    assert remove_boilerplate(documents(spark, [], "source")).collect() == []
+def test_texts_are_not_shuffled_while_the_boilerplate_can_be_broadcast(spark, small_dir):
+    plan = plan_of(documents_without_boilerplate(spark, small_dir))
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_no_boilerplate(spark):
+    rows = [(1, "a line", "a"), (2, None, "b")]
+    assert_same_rows(remove_boilerplate(documents(spark, rows, "source")), list(brute_force(rows, 10)))
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_no_documents(spark, settings):
+    with overridden(spark, settings):
+        assert remove_boilerplate(documents(spark, [], "source")).collect() == []

@@ -5,10 +5,13 @@ What counts is a line's spread over sites, not its frequency, so a site's own re
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import bind, indices
+from txnrisk.llm.arrays import bounds_of, lists_of, ranges, sums_between
+from txnrisk.llm.frames import bind, indices, is_small, keep_batches_small
 from txnrisk.session import checkpointed
 
 # Estimates within this many standard errors of the threshold are not trusted.
@@ -17,6 +20,10 @@ DOUBT_IN_STANDARD_ERRORS = 6
 HOT_LINES = 50_000
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """Hashes for each line that is not blank: of its document, its site, and itself without outer white space."""
     hashed = docs.select(
@@ -25,7 +32,7 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("position", "line"),
     )
-    line = F.btrim("line", F.lit(" \t\r\f\v"))
+    line = _trimmed(F.col("line"))
     return hashed.where(line != "").withColumn("line", F.xxhash64(line))
 
 
@@ -52,6 +59,28 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     return checkpointed(possible.where(is_certain).unionByName(exact.where(F.col("sites") >= min_sites)))
 
 
+def _marked_in_place(rows: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """`rows` with the `positions` of their boilerplate, which must be small enough to broadcast. No text moves."""
+    keep_batches_small(rows.sparkSession)
+    known = rows.sparkSession.sparkContext.broadcast(np.sort(boilerplate.select("line").toArrow()["line"].to_numpy()))
+
+    def positions(lists: pa.Array) -> pa.Array:
+        hashes, counts = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        is_known = np.searchsorted(known.value, hashes, "right") > np.searchsorted(known.value, hashes)
+        return lists_of(ranges(np.zeros_like(counts), counts)[is_known], sums_between(is_known, bounds_of(counts)))
+
+    line_hashes = F.transform(F.split("row.text", "\n"), lambda line: F.xxhash64(_trimmed(line)))
+    return rows.withColumn("positions", F.arrow_udf(positions, "array<long>")(line_hashes).cast("array<int>"))
+
+
+def _marked_by_join(rows: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """`rows` with the `positions` of the `occurrences` in them, however many those are. The texts are shuffled once."""
+    cuts = checkpointed(occurrences.groupBy("id_hash", "text_hash").agg(F.collect_set("position").alias("positions")))
+    keyed = rows.withColumns({"id_hash": F.xxhash64("row.doc_id"), "text_hash": F.xxhash64("row.text")})
+    joined = keyed.join(cuts.hint("merge"), ["id_hash", "text_hash"], "left")
+    return joined.withColumn("positions", F.coalesce("positions", F.array()))
+
+
 def _without_lines(text: Column, positions: Column) -> Column:
     def joined(lines: Column) -> Column:
         return F.array_join(F.transform(F.array_except(indices(F.size(lines)), positions), lambda at: lines[at]), "\n")
@@ -66,7 +95,8 @@ def remove_boilerplate(
 
     Each line hash gets a HyperLogLog sketch of its sites, with 2 ** `sketch_bits` registers. The sketches merge in
     an ordinary aggregation, so a line in a third of all documents sends one sketch per task. Lines whose estimate
-    is near the threshold have their sites counted exactly. Only hashes move until the texts are rewritten.
+    is near the threshold have their sites counted exactly. Only hashes move, unless there are too many boilerplate
+    lines to broadcast; then the texts are shuffled once, with the same result.
 
     A text that many sites have copied is widespread in every line, and would vanish from all of them. If `copy_chars`
     is given, a document that would lose that many characters and most of its text is left whole instead, so that a
@@ -80,12 +110,13 @@ def remove_boilerplate(
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     lines = checkpointed(_lines(docs, site))
-    boilerplate = _occurrences(lines, _widespread(lines, min_sites, sketch_bits))
-    cuts = checkpointed(boilerplate.groupBy("id_hash", "text_hash").agg(F.collect_set("position").alias("positions")))
+    boilerplate = _widespread(lines, min_sites, sketch_bits)
+    rows = docs.drop("n_lines_removed").select(F.struct("*").alias("row"))
+    if is_small(boilerplate):
+        marked = _marked_in_place(rows, boilerplate)
+    else:
+        marked = _marked_by_join(rows, _occurrences(lines, boilerplate))
 
-    rows = docs.drop("n_lines_removed").select(
-        F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
-    )
     text, positions = F.col("row.text"), F.col("positions")
     whole = F.col("row").withField("n_lines_removed", F.lit(0).cast("long"))
 
@@ -96,6 +127,5 @@ def remove_boilerplate(
         lost = F.length(text) - F.length(rest)
         return F.when((lost >= copy_chars) & (lost > F.length(rest)), whole).otherwise(row)
 
-    rewritten = F.when(positions.isNull(), whole).otherwise(bind(_without_lines(text, positions), shortened))
-    joined = rows.join(cuts.hint("merge"), ["id_hash", "text_hash"], "left")
-    return joined.select(F.inline(F.array(rewritten)))
+    rewritten = F.when(F.size(positions) == 0, whole).otherwise(bind(_without_lines(text, positions), shortened))
+    return marked.select(F.inline(F.array(rewritten)))
