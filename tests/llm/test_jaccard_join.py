@@ -22,6 +22,7 @@ from tests.llm.support import (
     with_clashes,
 )
 from tests.support import assert_same_rows, rows_of
+from txnrisk.llm.classes import tile_links
 from txnrisk.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from txnrisk.llm.queries import jaccard_components
 from txnrisk.llm.shingles import bitmaps, overlap_bounds, similar_pairs
@@ -91,6 +92,44 @@ def test_the_stored_documents(spark, medium_dir):
     assert_same_rows(jaccard_components(spark, medium_dir), expected)
 
 
+def test_strangers_reach_no_tile_although_all_their_shingles_are_common(spark, monkeypatch):
+    chance, tiled = random.Random(0), set()
+    texts = [" ".join(chance.choices("abcdefghijkl", k=300)) for _ in range(3000)]
+    rows = [*enumerate(texts), (3000, f"{texts[7]} and more")]
+
+    def recording(tiles, *rest):
+        tiled.update(row.id for row in tiles.select("id").collect())
+        return tile_links(tiles, *rest)
+
+    monkeypatch.setattr("txnrisk.llm.jaccard_join.tile_links", recording)
+    linked = jaccard_join(documents(spark, rows), Similarity(3, 0.9)).where("n_links > 0")
+    assert_same_rows(linked, [{"doc_id": doc_id, "component_id": 7} for doc_id in (7, 3000)])
+    assert tiled == {7, 3000}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 0.8, 0.87, 0.9, 1.0])
+def test_probes_share_their_witnesses_when_the_smallest_chains_are_broken(threshold):
+    similarity, chance = Similarity(3, threshold), np.random.default_rng(0)
+
+    def spare_witnesses(own, others):
+        probes, witnesses = similarity.probes([own, np.zeros(0, np.int64), *others])
+        ours, _, *theirs = map(set, probes.to_pylist())
+        return np.array([len(ours & probe) for probe in theirs]) - np.maximum(witnesses[0], witnesses[2:])
+
+    def are_linked(own, other):
+        return len(np.intersect1d(own, other)) >= similarity.ratio * len(np.union1d(own, other))
+
+    for size in (*range(1, 21), 32, 50):
+        own = np.sort(chance.choice(10**6, size, replace=False)) * 2
+        partners = [own]
+        while partners:
+            spare = spare_witnesses(own, partners)
+            assert spare.min() >= 0
+            worst = partners[spare.argmin()]
+            untouched = np.setdiff1d(np.union1d(own, own + 1), np.setxor1d(own, worst))
+            partners = [other for one in untouched if are_linked(own, other := np.setxor1d(worst, [one]))]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(made_up_words(100, 1))
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (9, text), (7, "other"), (8, None), (None, text)]

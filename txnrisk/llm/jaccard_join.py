@@ -6,9 +6,10 @@ from above (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), and the pairs that
 
 Tiles over a whole corpus would grow with its square. Two steps that lose no link come first: equal sets are
 collapsed, and the rest are parted into neighbourhoods that no link can cross, each of which is tiled by itself.
+Neighbourhoods grow from shared chains of several shingles, because in a large corpus most single shingles are common.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -22,16 +23,19 @@ from txnrisk.llm.arrays import group_bounds, lists_of, text_slices, utf8_bytes,
 from txnrisk.llm.classes import Pairs, tile_links, with_components
 from txnrisk.llm.components import connected_components, spanning_stars
 from txnrisk.llm.frames import broadcast_if_small, keep_batches_small, salted_join
-from txnrisk.llm.shingles import bitmaps, overlap_bounds, shingle_sets, similar_pairs, suffices
+from txnrisk.llm.shingles import bitmaps, overlap_bounds, shingle_sets, similar_pairs, smallest_chains, suffices
 from txnrisk.session import checkpointed
 
 # A set is known by its size and the sum of its shingles' hashes.
 _SET = ["n_shingles", "set_hash"]
 _TILE = ["neighbourhood", "first_block", "second_block"]
 _BLOCKS_PER_BAND = 1 << 32
-# A probe holds one shingle in this many beyond those that a partner may lack.
-_SHINGLES_PER_WITNESS = 8
-# Up to this many sets that share a shingle have their short bitmaps, of this many words, compared on the spot.
+# Chains are as long as they can be, up to this length, while a partner lacks no more than this share of them.
+_LONGEST_CHAIN = 3
+_MOST_BROKEN = Fraction(2, 5)
+# A probe holds one chain in this many beyond those that a partner may lack.
+_CHAINS_PER_WITNESS = 16
+# Up to this many sets that share a chain have their short bitmaps, of this many words, compared on the spot.
 _SCREENED_HOLDERS = 256
 _SHORT_BITMAP_WORDS = 8
 
@@ -55,6 +59,24 @@ class Similarity:
         """How many shingles a set must share with a partner, which is also the size of its smallest partner."""
         return -(-sizes * self.ratio.numerator // self.ratio.denominator)
 
+    @property
+    def chain_length(self) -> int:
+        lengths = range(1, _LONGEST_CHAIN + 1)
+        return max((length for length in lengths if length * (1 - self.ratio) <= _MOST_BROKEN), default=1)
+
+    def probes(self, sets: Sequence[np.ndarray]) -> tuple[pa.ListArray, np.ndarray]:
+        """Each set's probe, and the number of witnesses: entries that it has in common with every partner's probe.
+
+        A shingle that the partner lacks breaks at most `chain_length` chains, and one that it adds one fewer, so the
+        share of broken chains is at most `chain_length` * (1 - threshold). The probe is that many of the smallest
+        chains and some more, and thus holds the smallest shared ones (the l-prefix scheme of Wang, Li and Feng, "Can
+        We Beat the Prefix Filtering?", 2012).
+        """
+        sizes, broken = np.array([len(own) for own in sets], np.int64), self.chain_length * (1 - self.ratio)
+        lengths = np.minimum(sizes * broken.numerator // broken.denominator + sizes // _CHAINS_PER_WITNESS + 1, sizes)
+        witnesses = self.least_overlap(sizes) // _CHAINS_PER_WITNESS + 1
+        return lists_of(smallest_chains(sets, self.chain_length, lengths), lengths), witnesses
+
     def bands(self, sizes: np.ndarray) -> np.ndarray:
         """Size bands that are just wide enough for every partner to lie in the same or an adjacent band."""
         ratio, largest, starts = self.ratio, sizes.max(initial=0), [1]
@@ -64,19 +86,12 @@ class Similarity:
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: the identity, size band and short bitmap of its set, its probe, and how many witnesses a link needs.
-
-    The probe is the set's smallest hashes: as many as a partner may lack, and some more. The smallest shared
-    hashes of two linked sets therefore lie in both probes, at least `witnesses` of them (the l-prefix scheme of
-    Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
-    """
+    """Per row: the identity, size band and short bitmap of its set, its probe, and the witnesses a link needs."""
 
     def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
-        overlaps = similarity.least_overlap(sizes)
-        lengths = np.minimum(sizes - overlaps + sizes // _SHINGLES_PER_WITNESS + 1, sizes)
-        probes = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths, strict=True)])
+        probes, witnesses = similarity.probes(sets)
         return pa.record_batch(
             {
                 "id": batch["id"],
@@ -84,8 +99,8 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "n_shingles": sizes,
                 "set_hash": np.array([shingles.sum() for shingles in sets], np.int64),
                 "band": similarity.bands(sizes),
-                "witnesses": overlaps // _SHINGLES_PER_WITNESS + 1,
-                "probe": lists_of(probes, lengths),
+                "witnesses": witnesses,
+                "probe": probes,
                 "bitmap": pa.array([bitmap.tobytes() for bitmap in bitmaps(sets, _SHORT_BITMAP_WORDS)], pa.binary()),
             }
         )
@@ -111,8 +126,8 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 def _linkable(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     """The profiles of the sets that have enough witnesses in the probes of other sets. Most of a corpus has not."""
     private = (
-        profiles.select("row_id", "set_hash", F.explode("probe").alias("shingle"))
-        .groupBy("shingle")
+        profiles.select("row_id", "set_hash", F.explode("probe").alias("chain"))
+        .groupBy("chain")
         .agg(F.min("row_id").alias("row_id"), (F.min("set_hash") == F.max("set_hash")).alias("is_private"))
         .where("is_private")
         .groupBy("row_id")
@@ -123,34 +138,34 @@ def _linkable(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     return checkpointed(profiles.join(broadcast_if_small(linkable), "row_id"))
 
 
-def _rare_shingles(profiles: DataFrame) -> DataFrame:
-    """A row for each shared `shingle`, with its `holders`, that a probe needs to be sure of meeting all partners.
+def _rare_chains(profiles: DataFrame) -> DataFrame:
+    """A row for each shared `chain`, with its `holders`, that a probe needs to be sure of meeting all partners.
 
     Linked probes have `witnesses` shingles in common, so each can give up all but one of that many and still meet
     the other. It gives up its most frequent ones, which keeps stock phrases from tying strangers together.
     """
-    entries = profiles.select("row_id", F.explode("probe").alias("shingle"))
-    frequencies = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_frequency = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False).alias("shared")
-    shared = salted_join(entries, frequencies, ["shingle"], "row_id").groupBy("row_id").agg(by_frequency)
+    entries = profiles.select("row_id", F.explode("probe").alias("chain"))
+    frequencies = entries.groupBy("chain").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    by_frequency = F.sort_array(F.collect_list(F.struct("holders", "chain")), asc=False).alias("shared")
+    shared = salted_join(entries, frequencies, ["chain"], "row_id").groupBy("row_id").agg(by_frequency)
     rare = F.slice("shared", F.col("witnesses").cast("int"), F.size("shared"))
     return profiles.join(shared, "row_id").select("row_id", "n_shingles", "bitmap", F.inline(rare))
 
 
 def _ties(rows: pa.Table, threshold: Fraction) -> pa.RecordBatch:
-    """Ties between the holders of each shingle, sorted by size, unless sizes or short bitmaps rule a link out.
+    """Ties between the holders of each chain, sorted by size, unless sizes or short bitmaps rule a link out.
 
-    Holders too many to compare are all tied to a negative node that stands for their shingle.
+    Holders too many to compare are all tied to a negative node that stands for their chain.
     """
-    ids, shingles, sizes, holders = (rows[name].to_numpy() for name in ("row_id", "shingle", "n_shingles", "holders"))
+    ids, chains, sizes, holders = (rows[name].to_numpy() for name in ("row_id", "chain", "n_shingles", "holders"))
     signatures = utf8_bytes(rows["bitmap"].combine_chunks())[0].view(np.uint64).reshape(len(rows), -1)
     is_crowded = holders > _SCREENED_HOLDERS
-    ends, left, distance = [(ids[is_crowded], shingles[is_crowded] | -(1 << 63))], np.flatnonzero(~is_crowded), 0
+    ends, left, distance = [(ids[is_crowded], chains[is_crowded] | -(1 << 63))], np.flatnonzero(~is_crowded), 0
     while len(left):
         distance += 1
         left = left[left + distance < len(rows)]
         can_link = suffices(sizes[left], sizes[left] + sizes[left + distance], threshold)
-        left = left[(shingles[left] == shingles[left + distance]) & can_link]
+        left = left[(chains[left] == chains[left + distance]) & can_link]
         right = left + distance
         size_sums = sizes[left] + sizes[right]
         tied = suffices(overlap_bounds(signatures[left], signatures[right], size_sums), size_sums, threshold)
@@ -162,11 +177,11 @@ def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """`row_id` and `neighbourhood` of every set that may have a partner; partners share their neighbourhood."""
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_ties(rows, threshold) for rows in whole_groups(batches, ["shingle", "part"]))
+        return (_ties(rows, threshold) for rows in whole_groups(batches, ["chain", "part"]))
 
     part = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("holders") / _SCREENED_HOLDERS))
-    holders = _rare_shingles(profiles).withColumn("part", part).repartition("shingle", "part")
-    ties = holders.sortWithinPartitions("shingle", "part", "n_shingles").mapInArrow(tie, "row_id long, tied_to long")
+    holders = _rare_chains(profiles).withColumn("part", part).repartition("chain", "part")
+    ties = holders.sortWithinPartitions("chain", "part", "n_shingles").mapInArrow(tie, "row_id long, tied_to long")
     # Without the checkpoint, each task would keep a second Python worker for the first contraction.
     leaves = connected_components(checkpointed(ties))
     return leaves.union(leaves.select("component", "component").distinct()).toDF("row_id", "neighbourhood")

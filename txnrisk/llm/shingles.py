@@ -25,6 +25,22 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def smallest_chains(sets: Sequence[np.ndarray], length: int, counts: np.ndarray) -> np.ndarray:
+    """The `counts` smallest hashes among each set's chains, end to end.
+
+    A chain is `length` shingles that follow each other in a sorted set, whose end wraps round to its start, so a set
+    has as many chains as shingles. They come from unrelated places of the text: a chain is rare even if all are common.
+    """
+    shingles, bounds = np.concatenate(sets).view(np.uint64), bounds_of([len(own) for own in sets])
+    following, ends = np.arange(1, len(shingles) + 1), np.unique(bounds)
+    following[ends[1:] - 1] = ends[:-1]
+    chains = mixed(shingles)
+    for _ in range(length - 1):
+        chains = mixed(shingles + chains[following])
+    per_set = zip(np.split(chains.view(np.int64), bounds[1:-1]), counts, strict=True)
+    return np.concatenate([np.sort(own)[:count] for own, count in per_set])
+
+
 def bitmaps(sets: Sequence[np.ndarray], words: int) -> np.ndarray:
     """A row of so many 64-bit `words` per set, in which each shingle has flipped the bit that it hashes to."""
     parities = [np.bincount(shingles % (64 * words), minlength=64 * words).astype(np.uint8) & 1 for shingles in sets]
