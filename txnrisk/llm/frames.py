@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.session import shuffle_partitions
+from txnrisk.session import checkpointed, overridden, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.txnrisk.llm.maxBroadcastRows"
 BROADCAST_ROWS = 500_000
@@ -13,6 +13,8 @@ BROADCAST_ROWS = 500_000
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 2 << 20
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SUM_BLOCK = 256
 
 
@@ -25,6 +27,13 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """`rows` checkpointed, and the shuffles that made them released at once instead of at a garbage collection."""
+    with overridden(rows.sparkSession, _SHUFFLE_CLEANUP):
+        releasing = rows.select("*")
+    return checkpointed(releasing)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether narrow `rows` are few enough to broadcast. They are counted, so they should be checkpointed."""
     return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))

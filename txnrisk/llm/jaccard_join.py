@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.arrays import group_bounds, lists_of, text_slices, utf8_bytes, whole_groups
 from txnrisk.llm.classes import Pairs, tile_links, with_components
 from txnrisk.llm.components import connected_components, spanning_stars
-from txnrisk.llm.frames import broadcast_if_small, keep_batches_small, salted_join
+from txnrisk.llm.frames import broadcast_if_small, keep_batches_small, salted_join, settled
 from txnrisk.llm.shingles import bitmaps, overlap_bounds, shingle_sets, similar_pairs, smallest_chains, suffices
 from txnrisk.session import checkpointed
 
@@ -134,7 +134,7 @@ def _linkable(profiles: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("private"))
     )
     shared = F.col("probe_size") - F.coalesce("private", F.lit(0))
-    linkable = checkpointed(sets.join(private, "row_id", "left").where(shared >= F.col("witnesses")).select("row_id"))
+    linkable = settled(sets.join(private, "row_id", "left").where(shared >= F.col("witnesses")).select("row_id"))
     return checkpointed(profiles.join(broadcast_if_small(linkable), "row_id"))
 
 
@@ -183,7 +183,7 @@ def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     holders = _rare_chains(profiles).withColumn("part", part).repartition("chain", "part")
     ties = holders.sortWithinPartitions("chain", "part", "n_shingles").mapInArrow(tie, "row_id long, tied_to long")
     # Without the checkpoint, each task would keep a second Python worker for the first contraction.
-    leaves = connected_components(checkpointed(ties))
+    leaves = connected_components(settled(ties))
     return leaves.union(leaves.select("component", "component").distinct()).toDF("row_id", "neighbourhood")
 
 
