@@ -31,7 +31,7 @@ _SET = ["n_shingles", "set_hash"]
 _TILE = ["neighbourhood", "first_block", "second_block"]
 _BLOCKS_PER_BAND = 1 << 32
 # Chains are as long as they can be, up to this length, while a partner lacks no more than this share of them.
-_LONGEST_CHAIN = 3
+_LONGEST_CHAIN = 2
 _MOST_BROKEN = Fraction(2, 5)
 # A probe holds one chain in this many beyond those that a partner may lack.
 _CHAINS_PER_WITNESS = 16
