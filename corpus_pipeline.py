@@ -36,7 +36,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and the documents that held nothing else; update `n_chars`.
 
-    Copies of a text of `COPY_CHARS` or more are no boilerplate. They stay whole, and the next stage keeps one of them.
+    A text of `COPY_CHARS` or more that ten sources hold in full is no boilerplate. Its exact copies stay whole, and the
+    next stage keeps one of them.
     """
     cleaned = remove_boilerplate(_wrapped(docs), copy_chars=COPY_CHARS)
     kept = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))

@@ -17,15 +17,15 @@ def brute_force(rows, min_sites, copy_chars=math.inf):
     def trimmed(line):
         return line.strip(" \t\r\f\v")
 
-    sites = defaultdict(set)
+    sites, copying_sites = defaultdict(set), defaultdict(set)
     for _, text, site in rows:
+        copying_sites[text] |= {site} - {None}
         for line in (text or "").split("\n"):
             sites[trimmed(line)] |= {site} - {None}
     for doc_id, text, _ in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if not trimmed(line) or len(sites[trimmed(line)]) < min_sites]
-        lost = len(text or "") - len("\n".join(kept))
-        kept = lines if lost >= copy_chars and 2 * lost > len(text) else kept
+        kept = lines if len(text or "") >= copy_chars and len(copying_sites[text]) >= min_sites else kept
         yield {"doc_id": doc_id, "text": text and "\n".join(kept), "n_lines_removed": len(lines) - len(kept)}
 
 
@@ -75,6 +75,25 @@ def test_widely_copied_texts_can_be_left_whole(spark):
     assert_same_rows(cleaned, [{"text": text} for text in (*[article] * 3, "0", "1", "2")])
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_only_texts_that_enough_sites_hold_in_full_are_left_whole(spark, settings):
+    passage, article = "p" * 500, "a" * 200 + "\n" + "b" * 199
+    own = [f"page {site} ".ljust(300, "o") for site in range(10)]
+    cases = [
+        *((f"{own[site]}\n{passage}", str(site), own[site], 1) for site in range(10)),
+        *((f"on nine sites\n{passage}", site, "on nine sites", 1) for site in (*"012345678", "0", None)),
+        (passage, "0", "", 1),
+        *((article, str(site), article, 0) for site in range(10)),
+        (article, None, article, 0),
+        (f"{article}\na comment", "0", "a comment", 2),
+        *(("s" * 399, str(site), "", 1) for site in range(10)),
+    ]
+    docs = documents(spark, [(number, *case[:2]) for number, case in enumerate(cases)], "source")
+    expected = [{"doc_id": number, "text": case[2], "n_lines_removed": case[3]} for number, case in enumerate(cases)]
+    with overridden(spark, settings):
+        assert_same_rows(remove_boilerplate(docs, copy_chars=400), expected)
+
+
 def test_texts_are_not_shuffled_while_the_boilerplate_can_be_broadcast(spark, small_dir):
     plan = plan_of(documents_without_boilerplate(spark, small_dir))
     assert "Exchange" not in plan

@@ -24,13 +24,22 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
-def _lines(docs: DataFrame, site: str) -> DataFrame:
+def _split(text: Column, copy_chars: int | None) -> Column:
+    """The lines of `text`. One of `copy_chars` or more gets an extra line, unlike any real one, that stands for it."""
+    lines = F.split(text, "\n")
+    if copy_chars is None:
+        return lines
+    stand_in = F.concat(F.lit("\n"), F.hex(F.xxhash64(text)))
+    return F.when(F.length(text) >= copy_chars, F.array_append(lines, stand_in)).otherwise(lines)
+
+
+def _lines(docs: DataFrame, site: str, copy_chars: int | None) -> DataFrame:
     """Hashes for each line that is not blank: of its document, its site, and itself without outer white space."""
     hashed = docs.select(
         F.xxhash64("doc_id").alias("id_hash"),
         F.xxhash64("text").alias("text_hash"),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("position", "line"),
+        F.posexplode(_split(F.col("text"), copy_chars)).alias("position", "line"),
     )
     line = _trimmed(F.col("line"))
     return hashed.where(line != "").withColumn("line", F.xxhash64(line))
@@ -59,7 +68,7 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     return checkpointed(possible.where(is_certain).unionByName(exact.where(F.col("sites") >= min_sites)))
 
 
-def _marked_in_place(rows: DataFrame, boilerplate: DataFrame) -> DataFrame:
+def _marked_in_place(rows: DataFrame, boilerplate: DataFrame, copy_chars: int | None) -> DataFrame:
     """`rows` with the `positions` of their boilerplate, which must be small enough to broadcast. No text moves."""
     keep_batches_small(rows.sparkSession)
     known = rows.sparkSession.sparkContext.broadcast(np.sort(boilerplate.select("line").toArrow()["line"].to_numpy()))
@@ -69,7 +78,7 @@ def _marked_in_place(rows: DataFrame, boilerplate: DataFrame) -> DataFrame:
         is_known = np.searchsorted(known.value, hashes, "right") > np.searchsorted(known.value, hashes)
         return lists_of(ranges(np.zeros_like(counts), counts)[is_known], sums_between(is_known, bounds_of(counts)))
 
-    line_hashes = F.transform(F.split("row.text", "\n"), lambda line: F.xxhash64(_trimmed(line)))
+    line_hashes = F.transform(_split(F.col("row.text"), copy_chars), lambda line: F.xxhash64(_trimmed(line)))
     return rows.withColumn("positions", F.arrow_udf(positions, "array<long>")(line_hashes).cast("array<int>"))
 
 
@@ -99,8 +108,8 @@ def remove_boilerplate(
     lines to broadcast; then the texts are shuffled once, with the same result.
 
     A text that many sites have copied is widespread in every line, and would vanish from all of them. If `copy_chars`
-    is given, a document that would lose that many characters and most of its text is left whole instead, so that a
-    later removal of near duplicates can keep one of it.
+    is given, a text of at least that length is left whole if `min_sites` sites hold exactly the same text, so that a
+    later removal of duplicates can keep one of it. Any other text loses its boilerplate, however much that is.
 
     Lines end at a line feed and are compared by 64-bit hashes, ignoring white space at either end. Exactly
     `min_sites` sites are enough. Every occurrence goes; blank lines and all others stay as they are, in texts of any
@@ -109,11 +118,11 @@ def remove_boilerplate(
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
-    lines = checkpointed(_lines(docs, site))
+    lines = checkpointed(_lines(docs, site, copy_chars))
     boilerplate = _widespread(lines, min_sites, sketch_bits)
     rows = docs.drop("n_lines_removed").select(F.struct("*").alias("row"))
     if is_small(boilerplate):
-        marked = _marked_in_place(rows, boilerplate)
+        marked = _marked_in_place(rows, boilerplate, copy_chars)
     else:
         marked = _marked_by_join(rows, _occurrences(lines, boilerplate))
 
@@ -124,8 +133,8 @@ def remove_boilerplate(
         row = F.col("row").withField("text", rest).withField("n_lines_removed", F.size(positions).cast("long"))
         if copy_chars is None:
             return row
-        lost = F.length(text) - F.length(rest)
-        return F.when((lost >= copy_chars) & (lost > F.length(rest)), whole).otherwise(row)
+        stand_in_position = F.size(F.split(text, "\n"))
+        return F.when(F.array_contains(positions, stand_in_position), whole).otherwise(row)
 
     rewritten = F.when(F.size(positions) == 0, whole).otherwise(bind(_without_lines(text, positions), shortened))
     return marked.select(F.inline(F.array(rewritten)))
