@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.support import documents, keeps_clashes, plan_of, runs_python, stored, with_clashes
 from tests.support import rows_of
-from txnrisk.llm.license_rules import LicenseRule
+from txnrisk.llm.license_rules import SENTENCES, LicenseRule
 from txnrisk.llm.license_scan import scan_licenses
 from txnrisk.llm.queries import license_report
 
@@ -59,6 +59,36 @@ def test_notices_and_odd_rows(spark):
     assert keeps_clashes(found)
 
 
+def test_the_cues_hide_no_known_sentence(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0"]
+    names += [f"{name}-only" for name in ("LGPL-2.1", "LGPL-3.0", "GPL-2.0", "AGPL-3.0")]
+    names += [f"CC-BY{terms}-4.0" for terms in ("", "-ND", "-NC-SA", "-NC-ND")]
+    grants = ("Published under", "Subject to", "GOVERNED BY")
+    notices = {
+        **{f"{grant} {name}.": name for grant in grants for name in names},
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Distributed under the terms of the GNU GPL v3.": "GPL-3.0-only",
+        "Text is available under Creative Commons Attribution-ShareAlike 4.0.": "CC-BY-SA-4.0",
+        "Released under Apache 2.0.": "Apache-2.0",
+        "License: released under GPLv3 (see COPYING) or later.": "GPL-3.0-or-later",
+        "Licensed under the GPL v2. Or, at your option, any later version.": "GPL-2.0-or-later",
+        "Licensed under the GPL v2. (Or later.)": "GPL-2.0-or-later",
+        "Licensed under the GPL v2. It runs under Python 3.8 or later.": "GPL-2.0-only",
+        "Released under GPL v2 " + "and so on " * 20_000: "GPL-2.0-only",
+        BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAME: "BSD-3-Clause",
+        MIT_GRANT + MIT_CONDITION: "MIT",
+        MIT_GRANT + 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.': "MIT-0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+        " is hereby granted, provided that this notice appears.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    docs = documents(spark, enumerate(notices))
+    found = rows_of(scan_licenses(docs))
+    assert [row["licenses"] for row in found] == [[name] for name in notices.values()]
+    assert {name for row in found for name in row["license_sentences"]} == set(SENTENCES)
+    assert found == rows_of(scan_licenses(docs, cues=""))
+
+
 def test_the_stored_documents_without_python_or_a_shuffle(spark, medium_dir):
     result = license_report(spark, medium_dir)
     expected = {

@@ -16,7 +16,7 @@ class LicenseRule:
 
 
 # Every known sentence holds one of these, in any case. Other sentences need not be normalised.
-CUES = "licen[cs]|rights|permission|redistribut|endorse|warrant|domain"
+CUES = "licen[cs]|rights|permission|redistribut|endorse|warrant|domain|under|subject|governed|later"
 
 _GRANT = (
     r"(?<!not |never |no longer )(?:(?:licensed|released|distributed|available|published|modify it|this file to you)"
@@ -24,6 +24,9 @@ _GRANT = (
 )
 _TAG = "spdx license identifier "
 _PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
+# "Or later" is everyday wording too. It is about a licence if it opens its sentence or follows the mention of one.
+_MENTION = r"\b(?:licens|[al]?gpl)"
+_ABOUT_A_LICENCE = rf"(?:(?<!\S )|{_MENTION}(?:(?!{_MENTION}).)*? )"
 
 
 def _granted(name: str) -> str:
@@ -68,7 +71,7 @@ SENTENCES = {
     "gpl2_notice": _gnu("", "gpl", "2"),
     "gpl3_notice": _gnu("", "gpl", "3"),
     "agpl3_notice": _gnu("affero ", "agpl", "3"),
-    "or_later": "or(?: at your option)?(?: any)? later",
+    "or_later": f"{_ABOUT_A_LICENCE}or(?: at your option)?(?: any)? later|or(?: at your option)? any later version",
     "cc0_notice": _granted("cc0|creative commons zero"),
     "cc_by_notice": _creative_commons(""),
     "cc_by_sa_notice": _creative_commons(_SHARE_ALIKE),
