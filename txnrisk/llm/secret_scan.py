@@ -24,12 +24,16 @@ class PatternRule:
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """Runs of an ASCII `character_class` in which some `window` characters in a row reach `min_bits` each."""
+    """Runs of an ASCII `character_class` in which some `window` characters in a row reach `min_bits` each.
+
+    A `max_length` leaves longer runs to a rule with a wider window.
+    """
 
     kind: str
     character_class: str
     window: int
     min_bits: float
+    max_length: int | None = None
 
     def __post_init__(self) -> None:
         if not 2 <= self.window <= 127:
@@ -43,10 +47,13 @@ PATTERN_RULES = (
     PatternRule("access", "AKIA[A-Z0-9]{14,}"),
     PatternRule("hex", "[0-9a-f]{16,}"),
 )
-# Random windows average about 3.4 and 4.2 bits.
+# Random windows average about 3.4, 4.2, 4.0, 3.8 and 3.8 bits.
 ENTROPY_RULES = (
     EntropyRule("entropy_hex", "[0-9A-Fa-f]", 20, 3.0),
     EntropyRule("entropy_base64", "[A-Za-z0-9+/_-]", 24, 4.0),
+    EntropyRule("entropy_base64", "[A-Za-z0-9+/_-]", 20, 3.7, max_length=23),
+    EntropyRule("entropy_lower", "[a-z0-9]", 20, 3.4),
+    EntropyRule("entropy_upper", "[A-Z0-9]", 20, 3.4),
 )
 # Candidates that look random but are harmless.
 ALLOW_LIST = (
@@ -127,7 +134,8 @@ def _pattern_spans(text: Column, rule: PatternRule, order: int) -> Column:
 
 
 def _entropy_spans(text: Column, rule: EntropyRule, order: int, allow_list: Sequence[str]) -> Column:
-    candidates = _matches(text, f"(?<!{rule.character_class}){rule.character_class}{{{rule.window},}}")
+    member, longest = rule.character_class, rule.max_length or ""
+    candidates = _matches(text, f"(?<!{member}){member}{{{rule.window},{longest}}}(?!{member})")
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda run: ~run.value.rlike(allowed))
