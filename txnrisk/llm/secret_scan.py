@@ -14,12 +14,16 @@ SPANS = "array<struct<kind: string, start: int, end: int, entropy: double>>"
 
 @dataclass(frozen=True)
 class PatternRule:
-    """Matches of `pattern` whose `group`, which must end the match, has `min_length` characters or more."""
+    """Matches of `pattern` whose `group`, which must end the match, has `min_length` characters or more.
+
+    The span is that group or, with `whole_match`, all that the pattern matched.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -109,28 +113,28 @@ def peak_entropy(candidate: Column, window: int) -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The `value` of `group` and the `end` of each leftmost match, from the lengths of the matches and their gaps."""
+    """Each leftmost match's `whole` text, the `value` of `group`, and its `end` by the lengths of matches and gaps."""
 
-    def located(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
+    def located(matches: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        found = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
-        return F.when(F.size(values) > 0, found).otherwise(F.array())
+        found = F.arrays_zip(matches.alias("whole"), values.alias("value"), ends.alias("end"))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), group), located)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _span(match: Column, order: int, kind: str, entropy: Column) -> Column:
+def _span(match: Column, order: int, kind: str, entropy: Column, whole_match: bool = False) -> Column:
     """A span whose fields are in sorting order."""
-    start = match.end - F.length(match.value)
+    start = match.end - F.length(match.whole if whole_match else match.value)
     fields = {"start": start, "order": F.lit(order), "kind": F.lit(kind), "end": match.end, "entropy": entropy}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _pattern_spans(text: Column, rule: PatternRule, order: int) -> Column:
     kept = F.filter(_matches(text, rule.pattern, rule.group), lambda match: F.length(match.value) >= rule.min_length)
-    return F.transform(kept, lambda match: _span(match, order, rule.kind, F.lit(None).cast("double")))
+    return F.transform(kept, lambda match: _span(match, order, rule.kind, F.lit(None).cast("double"), rule.whole_match))
 
 
 def _entropy_spans(text: Column, rule: EntropyRule, order: int, allow_list: Sequence[str]) -> Column:
@@ -152,9 +156,10 @@ def scan_secrets(
     """`docs` with `secrets`, an array of `kind`, `start`, `end` and, for entropy rules, the peak `entropy`.
 
     Positions count code points from 0, and ends are exclusive. A span covers the secret alone, not a name that it is
-    assigned to. An entropy candidate is suppressed if a regular expression of `allow_list` is found in it; pattern
-    matches always stay. Rules work independently, so their spans may overlap. They are ordered by start, and on a
-    tie as the rules are given, patterns first. The work is linear in a text's length, and nothing is shuffled.
+    assigned to, unless its rule asks for the `whole_match`. An entropy candidate is suppressed if a regular expression
+    of `allow_list` is found in it; pattern matches always stay. Rules work independently, so their spans may overlap.
+    They are ordered by start, and on a tie as the rules are given, patterns first. The work is linear in a text's
+    length, and nothing is shuffled.
 
     A null or empty text has no secrets. Every row is kept, also a repeated one or one without an id.
     """
