@@ -111,22 +111,24 @@ def _clip_in_place(amounts: DataFrame, is_outlier: Callable[[Column, Column], Co
 def _clip_spread_out(amounts: DataFrame, is_outlier: Callable[[Column, Column], Column], max_passes: int) -> DataFrame:
     """Hot accounts: their rows stay where they are, and every pass is a map-side aggregate.
 
-    `passes` lists the moments that each pass so far has judged by. Only that is broadcast, for the few accounts
-    that `Segments` has split.
+    A pass drops amounts only at the two ends, so those still kept are all from the `least` to the `greatest`. Only
+    such summaries are broadcast, for the few accounts that `Segments` has split.
+
+    The conditions hold no lambda: in a session's first query, Spark can take a column inside one for its argument
+    and push the condition to the wrong side of the join.
     """
-    amount, kept = F.col("amount"), F.col("kept")
-    summary = [moments.of_group(amount).alias("kept"), F.array(F.min(amount), F.max(amount)).alias("extremes")]
-    drops_any = F.exists("extremes", lambda extreme: is_outlier(extreme, kept))
+    amount, kept, least, greatest = map(F.col, ("amount", "kept", "least", "greatest"))
+    summary = [moments.of_group(amount).alias("kept"), F.min(amount).alias("least"), F.max(amount).alias("greatest")]
+    drops_any = is_outlier(least, kept) | is_outlier(greatest, kept)
+    stays = amount.between(least, greatest) & ~is_outlier(amount, kept)
     with cached(amounts):
         first_look = amounts.groupBy("account_id").agg(*summary)
-        accounts = checkpointed(first_look.withColumn("passes", F.array_repeat(kept, 0)))
+        accounts = checkpointed(first_look.withColumns({"txn_count": kept["count"], "clip_rounds": F.lit(0)}))
         for _ in range(max_passes):
-            unsettled = accounts.where(drops_any).select("account_id", F.array_append("passes", kept).alias("passes"))
+            unsettled = accounts.where(drops_any).withColumn("clip_rounds", F.col("clip_rounds") + 1)
             if unsettled.isEmpty():
                 break
-            remaining = amounts.join(F.broadcast(unsettled), "account_id")
-            remaining = remaining.where(~F.exists("passes", lambda judged_by: is_outlier(amount, judged_by)))
-            clipped = remaining.groupBy("account_id").agg(*summary).join(F.broadcast(unsettled), "account_id")
+            remaining = amounts.join(F.broadcast(unsettled), "account_id").where(stays)
+            clipped = remaining.groupBy("account_id", "txn_count", "clip_rounds").agg(*summary)
             accounts = checkpointed(accounts.where(~drops_any).unionByName(clipped))
-    txn_count = F.coalesce(F.get("passes", 0), kept)["count"]
-    return accounts.select("account_id", txn_count.alias("txn_count"), F.size("passes").alias("clip_rounds"), "kept")
+    return accounts.select("account_id", "txn_count", "clip_rounds", "kept")

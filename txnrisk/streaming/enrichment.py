@@ -1,6 +1,7 @@
 """Attaching payment details to live alerts, by joining the alert stream with the transaction stream."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from txnrisk.schemas import DOUBLE, LONG, STRING, record
 from txnrisk.session import cached, shuffle_partitions
 from txnrisk.sources.outputs import Journal
 from txnrisk.streaming.batches import commit_state, for_each_batch, keep_state_off_heap
+from txnrisk.streaming.pruning import KEY, pruned
 
 MATCH_MINUTES = 60
 DISORDER_MINUTES = 1
@@ -50,27 +52,62 @@ def salt_count(deployment: Deployment) -> int:
     return deployment.first_value("enricher.salts", min(partitions, math.ceil(2 * math.sqrt(partitions))))
 
 
-def _shifted_time() -> Column:
-    return F.timestamp_millis(F.unix_millis("record_ts") + CLOCK_SHIFT_MS)
+def _keyed(alerts: DataFrame, transactions: DataFrame, salts: int, match_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their `time_ms`, `period` and `salt`. A payment has one salt; an alert's is null, for any."""
+    period_ms = SPANS_PER_PERIOD * max(match_minutes, 1) * MINUTE_MS
+    time_ms = F.unix_millis("record_ts") + CLOCK_SHIFT_MS
+    period, last_period = (
+        period_start_ms(F.timestamp_millis(time_ms + ahead), period_ms) for ahead in (0, match_minutes * MINUTE_MS)
+    )
+    raised = alerts.select(
+        F.col("seq").alias("alert_seq"),
+        "alert_id",
+        "transaction_id",
+        "reason",
+        time_ms.alias("time_ms"),
+        period.alias("period"),
+        F.lit(None).cast("int").alias("salt"),
+    )
+    payments = valid_transactions(transactions).select(
+        F.col("seq").alias("txn_seq"),
+        "transaction_id",
+        "amount",
+        "merchant",
+        "country",
+        time_ms.alias("time_ms"),
+        F.explode(F.array_distinct(F.array(period, last_period))).alias("period"),
+        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
+    )
+    return raised, payments
+
 
+def _worth_keeping(
+    raised: DataFrame, payments: DataFrame, match_minutes: int, disorder_minutes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both streams without the payments and salts that their own micro-batch shows to match nothing.
 
-def _joined(alerts: DataFrame, transactions: DataFrame, salts: int, match_minutes: int, delay: str) -> DataFrame:
-    """Each alert once per salt, with its matches there. A payment is kept under just one of the salts."""
+    Spark's join writes every row to its state before a watermark can evict it, and most payments draw no alert.
+    """
+    sides = raised.withColumn("is_alert", F.lit(True)), payments.withColumn("is_alert", F.lit(False))
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition(*KEY)
+    prune = partial(pruned, span_ms=match_minutes * MINUTE_MS, disorder_ms=disorder_minutes * MINUTE_MS)
+    kept = both.mapInArrow(prune, both.schema)
+    return kept.where("is_alert").select(raised.columns), kept.where("NOT is_alert").select(payments.columns)
+
+
+def _joined(raised: DataFrame, payments: DataFrame, salts: int, match_minutes: int, delay: str) -> DataFrame:
+    """Each alert with its matches under its salt or, if that is null, once per salt with its matches there."""
     span = F.expr(f"INTERVAL {match_minutes} MINUTES")
-    period_ms = SPANS_PER_PERIOD * max(match_minutes, 1) * MINUTE_MS
-    paid_at = F.col("paid_at")
-    periods = F.array_distinct(F.array(period_start_ms(paid_at, period_ms), period_start_ms(paid_at + span, period_ms)))
+    paid_at, time, salt = F.col("paid_at"), F.timestamp_millis("time_ms"), F.col("salt")
     payments = (
-        valid_transactions(transactions)
-        .withColumnsRenamed({"seq": "txn_seq", "transaction_id": "paid_id"})
-        .select("txn_seq", "paid_id", "amount", "merchant", "country", _shifted_time().alias("paid_at"))
-        .withColumns({"paid_period": F.explode(periods), "paid_salt": F.pmod(F.hash("txn_seq"), F.lit(salts))})
+        payments.withColumnsRenamed({"transaction_id": "paid_id", "period": "paid_period", "salt": "paid_salt"})
+        .withColumn("paid_at", time)
+        .select("txn_seq", "paid_id", "amount", "merchant", "country", "paid_at", "paid_period", "paid_salt")
         .withWatermark("paid_at", delay)
     )
     raised = (
-        alerts.withColumnRenamed("seq", "alert_seq")
-        .select("alert_seq", "alert_id", "transaction_id", "reason", _shifted_time().alias("alerted_at"))
-        .withColumns({"period": period_start_ms("alerted_at", period_ms), "salt": F.explode(F.lit(list(range(salts))))})
+        raised.select("alert_seq", "alert_id", "transaction_id", "reason", time.alias("alerted_at"), "period", "salt")
+        .withColumn("salt", F.explode(F.when(salt.isNull(), F.lit(list(range(salts)))).otherwise(F.array(salt))))
         .withWatermark("alerted_at", delay)
     )
     is_match = (
@@ -109,7 +146,8 @@ def enricher(
             commit_state(joined)
             enriched_log(deployment).append(outcomes(joined, salts), label)
 
-    stream = _joined(alerts, transactions, salts, match_minutes, f"{disorder_minutes} minutes")
+    sides = _worth_keeping(*_keyed(alerts, transactions, salts, match_minutes), match_minutes, disorder_minutes)
+    stream = _joined(*sides, salts, match_minutes, f"{disorder_minutes} minutes")
     return for_each_batch(stream, deployment.progress("enricher"), step)
 
 
@@ -120,5 +158,9 @@ def close_log(deployment: Deployment, alert_log: DataFrame, log: DataFrame, matc
     """
     enriched, salts = enriched_log(deployment), salt_count(deployment)
     waiting = alert_log.join(enriched.read().select(F.col("alert_seq").alias("seq")).distinct(), "seq", "left_anti")
-    with cached(_joined(waiting, log, salts, match_minutes, "0 minutes")) as joined:
-        enriched.append(outcomes(joined, salts), "end")
+    time_ms = F.unix_millis("record_ts")
+    with cached(waiting):
+        first, last = waiting.agg(F.min(time_ms) - match_minutes * MINUTE_MS, F.max(time_ms)).first()
+        sides = _keyed(waiting, log.where(time_ms.between(first, last)), salts, match_minutes)
+        with cached(_joined(*sides, salts, match_minutes, "0 minutes")) as joined:
+            enriched.append(outcomes(joined, salts), "end")
