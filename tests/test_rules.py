@@ -2,17 +2,21 @@
 
 import math
 import random
+import subprocess
+import sys
 from dataclasses import asdict
+from pathlib import Path
 
 import pytest
 
 from tests import sequential
 from tests.samples import at, payment, profile
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import FINE_GRAINED, assert_same_rows, frame, land, rows_of, table_rows
 from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY, RuleSettings
 from txnrisk.operators import baselines, profiles, supplied, tuning
 from txnrisk.operators.detection import detect, geo_transitions
 from txnrisk.schemas import PROFILE_LOG, TABLES, TXN_LOG
+from txnrisk.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS
 from txnrisk.sources.tables import read_table
 
 SETTINGS = RuleSettings(velocity_threshold=3, window_minutes=1)
@@ -119,6 +123,20 @@ def test_clipping_stops_after_ten_passes_and_keeps_exactly_three_deviations(spar
     assert counts == {"a": (32, 22, 10), "edge": (10, 10, 0)}
 
 
+def test_clipping_a_hot_account_as_the_first_query_of_an_application(tmp_path):
+    """Spark numbers columns per JVM, and only the very first ones can be confused with a lambda's arguments."""
+    land(tmp_path / "txn_log.parquet", spent(*[5] * 40, 1000, 1_000_000), TXN_LOG)
+    settings = FINE_GRAINED | {CHECKPOINT_DIR: str(tmp_path / "shared"), SHUFFLE_PARTITIONS: "2"}
+    script = f"""
+from txnrisk.plans.profiles import clipped_baselines
+from txnrisk.session import build_session
+spark = build_session(master="local[2]", settings={settings!r})
+print([tuple(row) for row in clipped_baselines(spark, {str(tmp_path)!r}).collect()])
+"""
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=300)
+    assert printed.decode().splitlines()[-1] == str([("a", 42, 40, 2, 5.0, 0.0)])
+
+
 def test_scoring_against_a_supplied_profile(spark):
     log = [
         payment(1, 1, 1000.0),
