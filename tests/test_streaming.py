@@ -284,6 +284,18 @@ def test_the_join_matches_across_batches_and_forgets_what_can_no_longer_match(sp
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1 + enrichment.salt_count(deployment)
 
 
+def test_a_long_join_batch_stores_only_rows_near_its_ends(spark, deployment, tmp_path):
+    alerted = range(0, 4000, 4)
+    land(tmp_path / "alerts", [alert(seq, 600 * seq + 5) for seq in alerted], ALERT_LOG)
+    land(tmp_path / "payments", [payment(seq, 600 * seq) for seq in range(4000)], TXN_LOG)
+    streams = stream_files(spark, f"{tmp_path}/alerts", ALERT_LOG), stream_files(spark, f"{tmp_path}/payments", TXN_LOG)
+    query = enrichment.enricher(*streams, deployment).trigger(availableNow=True).start()
+    query.awaitTermination()
+    expected = [{"alert_seq": seq, "txn_seq": seq} for seq in alerted]
+    assert_same_rows(enrichment.enriched_log(deployment).read(), expected)
+    assert sum(progress["stateOperators"][0]["numRowsUpdated"] for progress in query.recentProgress) < 400
+
+
 def test_the_chain_from_records_to_the_dashboard(spark, data_dir):
     by_reason = defaultdict(list)
     for row in sequential.alerts(sequential.decoded_log(table_rows(data_dir, "topic_records"), "transactions-prod")):

@@ -14,7 +14,7 @@ from txnrisk.schemas import DOUBLE, LONG, STRING, record
 from txnrisk.session import cached, shuffle_partitions
 from txnrisk.sources.outputs import Journal
 from txnrisk.streaming.batches import commit_state, for_each_batch, keep_state_off_heap
-from txnrisk.streaming.pruning import KEY, pruned
+from txnrisk.streaming.pruning import ALERT, KEY, PAYMENT, SETTLED, of_role, pruned
 
 MATCH_MINUTES = 60
 DISORDER_MINUTES = 1
@@ -52,8 +52,8 @@ def salt_count(deployment: Deployment) -> int:
     return deployment.first_value("enricher.salts", min(partitions, math.ceil(2 * math.sqrt(partitions))))
 
 
-def _keyed(alerts: DataFrame, transactions: DataFrame, salts: int, match_minutes: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with their `time_ms`, `period` and `salt`. A payment has one salt; an alert's is null, for any."""
+def _keyed(alerts: DataFrame, transactions: DataFrame, match_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their `time_ms` and `period`. A payment is in each period that its alerts may fall into."""
     period_ms = SPANS_PER_PERIOD * max(match_minutes, 1) * MINUTE_MS
     time_ms = F.unix_millis("record_ts") + CLOCK_SHIFT_MS
     period, last_period = (
@@ -66,7 +66,6 @@ def _keyed(alerts: DataFrame, transactions: DataFrame, salts: int, match_minutes
         "reason",
         time_ms.alias("time_ms"),
         period.alias("period"),
-        F.lit(None).cast("int").alias("salt"),
     )
     payments = valid_transactions(transactions).select(
         F.col("seq").alias("txn_seq"),
@@ -76,38 +75,37 @@ def _keyed(alerts: DataFrame, transactions: DataFrame, salts: int, match_minutes
         "country",
         time_ms.alias("time_ms"),
         F.explode(F.array_distinct(F.array(period, last_period))).alias("period"),
-        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
     )
     return raised, payments
 
 
-def _worth_keeping(
-    raised: DataFrame, payments: DataFrame, match_minutes: int, disorder_minutes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both streams without the payments and salts that their own micro-batch shows to match nothing.
+def _sorted_out(raised: DataFrame, payments: DataFrame, match_minutes: int, disorder_minutes: int) -> list[DataFrame]:
+    """The alerts and the payments that need the join's state, and the alerts that their own micro-batch settles.
 
-    Spark's join writes every row to its state before a watermark can evict it, and most payments draw no alert.
+    Spark's join writes every row to its state before a watermark can evict it, though in a long micro-batch only
+    those near the two ends can match a row of another.
     """
-    sides = raised.withColumn("is_alert", F.lit(True)), payments.withColumn("is_alert", F.lit(False))
-    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition(*KEY)
+    sides = raised.withColumn("role", F.lit(ALERT)), payments.withColumn("role", F.lit(PAYMENT))
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).repartition(*KEY)
     prune = partial(pruned, span_ms=match_minutes * MINUTE_MS, disorder_ms=disorder_minutes * MINUTE_MS)
-    kept = both.mapInArrow(prune, both.schema)
-    return kept.where("is_alert").select(raised.columns), kept.where("NOT is_alert").select(payments.columns)
+    kept = both.mapInArrow(prune, both.schema).repartition("alert_seq", "txn_seq")
+    # The three share this shuffle. A `where` would be pushed below it, and each of them would prune all rows anew.
+    return [kept.mapInArrow(partial(of_role, role=role), kept.schema) for role in (ALERT, PAYMENT, SETTLED)]
 
 
 def _joined(raised: DataFrame, payments: DataFrame, salts: int, match_minutes: int, delay: str) -> DataFrame:
-    """Each alert with its matches under its salt or, if that is null, once per salt with its matches there."""
+    """Each alert once per salt, with its matches there. A payment is kept under just one of the salts."""
     span = F.expr(f"INTERVAL {match_minutes} MINUTES")
-    paid_at, time, salt = F.col("paid_at"), F.timestamp_millis("time_ms"), F.col("salt")
+    paid_at, time = F.col("paid_at"), F.timestamp_millis("time_ms")
     payments = (
-        payments.withColumnsRenamed({"transaction_id": "paid_id", "period": "paid_period", "salt": "paid_salt"})
-        .withColumn("paid_at", time)
-        .select("txn_seq", "paid_id", "amount", "merchant", "country", "paid_at", "paid_period", "paid_salt")
+        payments.withColumnsRenamed({"transaction_id": "paid_id", "period": "paid_period"})
+        .select("txn_seq", "paid_id", "amount", "merchant", "country", time.alias("paid_at"), "paid_period")
+        .withColumn("paid_salt", F.pmod(F.hash("txn_seq"), F.lit(salts)))
         .withWatermark("paid_at", delay)
     )
     raised = (
-        raised.select("alert_seq", "alert_id", "transaction_id", "reason", time.alias("alerted_at"), "period", "salt")
-        .withColumn("salt", F.explode(F.when(salt.isNull(), F.lit(list(range(salts)))).otherwise(F.array(salt))))
+        raised.select("alert_seq", "alert_id", "transaction_id", "reason", time.alias("alerted_at"), "period")
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .withWatermark("alerted_at", delay)
     )
     is_match = (
@@ -135,19 +133,22 @@ def enricher(
 ) -> DataStreamWriter:
     """Append each alert with every valid record of its transaction from the `match_minutes` before it.
 
-    Both streams must follow `record_ts` to within `disorder_minutes`. Watermarks drop what can no longer match
-    from the state, and release all copies of an alert without a match in the same batch, with null details.
+    Both streams must follow `record_ts` to within `disorder_minutes`. What a micro-batch settles by itself never
+    enters the state. Watermarks drop the rest once it can no longer match, and release all copies of an alert
+    without a match in the same batch, with null details.
     """
     keep_state_off_heap(deployment.spark)
     salts = salt_count(deployment)
 
-    def step(joined: DataFrame, label: str) -> None:
-        with cached(joined):
-            commit_state(joined)
-            enriched_log(deployment).append(outcomes(joined, salts), label)
+    def step(rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            commit_state(rows)
+            settled, joined = (rows.where(part).drop("is_settled") for part in ("is_settled", "NOT is_settled"))
+            enriched_log(deployment).append(outcomes(joined, salts).unionByName(settled), label)
 
-    sides = _worth_keeping(*_keyed(alerts, transactions, salts, match_minutes), match_minutes, disorder_minutes)
-    stream = _joined(*sides, salts, match_minutes, f"{disorder_minutes} minutes")
+    *sides, settled = _sorted_out(*_keyed(alerts, transactions, match_minutes), match_minutes, disorder_minutes)
+    joined = _joined(*sides, salts, match_minutes, f"{disorder_minutes} minutes").withColumn("is_settled", F.lit(False))
+    stream = joined.unionByName(settled.select(*ENRICHED_ALERT.names, F.lit(True).alias("is_settled")))
     return for_each_batch(stream, deployment.progress("enricher"), step)
 
 
@@ -161,6 +162,6 @@ def close_log(deployment: Deployment, alert_log: DataFrame, log: DataFrame, matc
     time_ms = F.unix_millis("record_ts")
     with cached(waiting):
         first, last = waiting.agg(F.min(time_ms) - match_minutes * MINUTE_MS, F.max(time_ms)).first()
-        sides = _keyed(waiting, log.where(time_ms.between(first, last)), salts, match_minutes)
+        sides = _keyed(waiting, log.where(time_ms.between(first, last)), match_minutes)
         with cached(_joined(*sides, salts, match_minutes, "0 minutes")) as joined:
             enriched.append(outcomes(joined, salts), "end")

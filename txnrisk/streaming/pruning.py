@@ -1,4 +1,4 @@
-"""Sparing the state of the alert join the rows that one micro-batch alone shows to match nothing."""
+"""Sparing the state of the alert join the rows whose matches all lie in their own micro-batch."""
 
 from collections.abc import Iterator
 from itertools import chain
@@ -7,23 +7,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 KEY = ["transaction_id", "period"]
+DETAILS = ["txn_seq", "amount", "merchant", "country"]
+
+# A row's `role`: either side of the join, or an alert that needs no state because its outcome is known.
+ALERT, PAYMENT, SETTLED = range(3)
 
 # A task holds no more than this. A larger partition goes to the join as it is, with the same result.
 MAX_HELD_BYTES = 256 << 20
+_FIXED_ROW_BYTES = 64
 
 
 def pruned(batches: Iterator[pa.RecordBatch], span_ms: int, disorder_ms: int) -> Iterator[pa.RecordBatch]:
-    """A partition, which holds all of the micro-batch's alerts and payments of each `KEY`, less what is needless.
+    """A partition, which holds all of the micro-batch's alerts and payments of each `KEY`, with most alerts settled.
 
     Both streams are in order to within `disorder_ms`, so the partition's first and last times enclose a stretch of
     which no other micro-batch has any record. A row is judged only if all its possible matches lie in that stretch.
-    Such a payment is dropped if its key has no alert. Such an alert gets a `salt` if all payments of its key have
-    that one and the last of them matches.
+    Such an alert is settled unless its payment is repeated; the join spreads those pairs over its salts. Such a
+    payment is dropped unless an alert that is not settled has its id.
     """
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes
+        size += _size(batch)
         if size > MAX_HELD_BYTES:
             yield from chain(held, batches)
             return
@@ -31,23 +36,43 @@ def pruned(batches: Iterator[pa.RecordBatch], span_ms: int, disorder_ms: int) ->
         yield from _prune(pa.Table.from_batches(held), span_ms, disorder_ms).to_batches()
 
 
+def of_role(batches: Iterator[pa.RecordBatch], role: int) -> Iterator[pa.RecordBatch]:
+    """The rows that have one role."""
+    return (batch.filter(pc.equal(batch["role"], role)) for batch in batches)
+
+
+def _size(batch: pa.RecordBatch) -> int:
+    """Unlike `nbytes`, this adds up the same however the rows are batched, so a retried task decides the same."""
+    lengths = (pc.binary_length(column) for column in batch.columns if not pa.types.is_primitive(column.type))
+    return _FIXED_ROW_BYTES * len(batch) + sum(pc.sum(length, min_count=0).as_py() for length in lengths)
+
+
 def _prune(rows: pa.Table, span_ms: int, disorder_ms: int) -> pa.Table:
-    time, is_alert = pc.field("time_ms"), pc.field("is_alert")
-    times = rows.select(["is_alert", "time_ms"])
+    time, transaction, is_alert = pc.field("time_ms"), pc.field("transaction_id"), pc.field("role") == ALERT
+    times = rows.select(["role", "time_ms"])
     ranges = [pc.min_max(times.filter(side)["time_ms"]).as_py() for side in (is_alert, ~is_alert)]
     if any(seen["min"] is None for seen in ranges):
         return rows
     start, end = max(seen["min"] for seen in ranges) + disorder_ms, min(seen["max"] for seen in ranges) - disorder_ms
 
     alerts = rows.filter(is_alert)
-    is_alerted = pc.field("transaction_id").isin(alerts["transaction_id"].unique())
-    payments = rows.filter(~is_alert & (is_alerted | (time <= start) | (time >= end - span_ms)))
-
-    paid = payments.group_by(KEY, use_threads=False).aggregate([("salt", "min"), ("salt", "max"), ("time_ms", "max")])
-    alerts = alerts.join(paid, KEY, use_threads=False)
-    wait = time - pc.field("time_ms_max")
-    is_matched = wait.is_valid() & (wait >= 0) & (wait <= span_ms)
-    has_salt = is_matched & (time > start + span_ms) & (time < end) & (pc.field("salt_min") == pc.field("salt_max"))
-    salted = alerts.filter(has_salt).drop_columns("salt").rename_columns({"salt_min": "salt"})
-    parts = payments, salted, alerts.filter(~has_salt)
-    return pa.concat_tables(part.select(rows.column_names).cast(rows.schema) for part in parts)
+    alerted = rows.filter(~is_alert & transaction.isin(alerts["transaction_id"].unique()))
+    counts = alerted.group_by(KEY, use_threads=False).aggregate([([], "count_all")])
+    is_repeated = transaction.isin(counts.filter(pc.field("count_all") > 1)["transaction_id"].unique())
+    is_settled = time.is_valid() & (time > start + span_ms) & (time < end) & ~is_repeated
+    settled = _settled(alerts.filter(is_settled), alerted, span_ms)
+
+    waiting = alerts.filter(~is_settled)
+    is_needed = transaction.isin(waiting["transaction_id"].unique()) | (time <= start) | (time >= end - span_ms)
+    return pa.concat_tables([waiting, rows.filter(~is_alert & is_needed), settled])
+
+
+def _settled(alerts: pa.Table, payments: pa.Table, span_ms: int) -> pa.Table:
+    """Alerts whose key has one payment at most, with its details if it lies within the span before them."""
+    paid = payments.select([*KEY, *DETAILS, "time_ms"]).rename_columns({"time_ms": "paid_ms"})
+    pairs = alerts.drop_columns(DETAILS).join(paid, KEY, join_type="left outer", use_threads=False)
+    wait = pc.subtract(pairs["time_ms"], pairs["paid_ms"])
+    is_match = pc.and_(pc.greater_equal(wait, 0), pc.less_equal(wait, span_ms))
+    columns = {name: pairs[name] for name in alerts.column_names}
+    columns |= {name: pc.if_else(is_match, pairs[name], None) for name in DETAILS}
+    return pa.table(columns | {"role": pa.repeat(SETTLED, len(pairs))}).cast(alerts.schema)
