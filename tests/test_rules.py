@@ -16,7 +16,7 @@ from txnrisk.config import AMOUNT_ANOMALY, IMPOSSIBLE_GEO, VELOCITY, RuleSetting
 from txnrisk.operators import baselines, profiles, supplied, tuning
 from txnrisk.operators.detection import detect, geo_transitions
 from txnrisk.schemas import PROFILE_LOG, TABLES, TXN_LOG
-from txnrisk.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS
+from txnrisk.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS, overridden
 from txnrisk.sources.tables import read_table
 
 SETTINGS = RuleSettings(velocity_threshold=3, window_minutes=1)
@@ -137,6 +137,20 @@ print([tuple(row) for row in clipped_baselines(spark, {str(tmp_path)!r}).collect
     assert printed.decode().splitlines()[-1] == str([("a", 42, 40, 2, 5.0, 0.0)])
 
 
+def test_clipping_a_hot_account_does_not_add_partitions_with_every_pass(spark, fine_grained):
+    log = frame(spark, spent(*[0] * 20, *(10**power for power in range(1, 13))), TXN_LOG)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        once, thrice = (baselines.clipped_baselines(log, max_passes=passes) for passes in (1, 3))
+        assert [(row["kept_count"], row["clip_rounds"]) for row in rows_of(thrice)] == [(29, 3)]
+        assert thrice.rdd.getNumPartitions() == once.rdd.getNumPartitions()
+
+
+def test_clipping_leaves_out_a_hot_account_without_any_valid_amount(spark, fine_grained):
+    log = [*spent(*[math.nan] * 40), payment(41, 0, 7.0) | {"account_id": "quiet"}]
+    clipped = baselines.clipped_baselines(frame(spark, log, TXN_LOG))
+    assert [tuple(row) for row in clipped.collect()] == [("quiet", 1, 1, 0, 7.0, 0.0)]
+
+
 def test_scoring_against_a_supplied_profile(spark):
     log = [
         payment(1, 1, 1000.0),

@@ -123,12 +123,20 @@ def _clip_spread_out(amounts: DataFrame, is_outlier: Callable[[Column, Column],
     stays = amount.between(least, greatest) & ~is_outlier(amount, kept)
     with cached(amounts):
         first_look = amounts.groupBy("account_id").agg(*summary)
-        accounts = checkpointed(first_look.withColumns({"txn_count": kept["count"], "clip_rounds": F.lit(0)}))
+        accounts = _gathered(first_look.withColumns({"txn_count": kept["count"], "clip_rounds": F.lit(0)}))
         for _ in range(max_passes):
             unsettled = accounts.where(drops_any).withColumn("clip_rounds", F.col("clip_rounds") + 1)
             if unsettled.isEmpty():
                 break
             remaining = amounts.join(F.broadcast(unsettled), "account_id").where(stays)
             clipped = remaining.groupBy("account_id", "txn_count", "clip_rounds").agg(*summary)
-            accounts = checkpointed(accounts.where(~drops_any).unionByName(clipped))
+            accounts = _gathered(accounts.where(~drops_any).unionByName(clipped))
     return accounts.select("account_id", "txn_count", "clip_rounds", "kept")
+
+
+def _gathered(summaries: DataFrame) -> DataFrame:
+    """Compute the hot accounts' summaries, one row each and about `MAX_SHARES` at most, into a local table.
+
+    A checkpoint would keep the mostly empty partitions of every pass so far, and spend a task and a file on each.
+    """
+    return summaries.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema)
