@@ -14,6 +14,7 @@ from tests.samples import DAY, START, alert, payment, profile
 from tests.support import assert_matches_sql, assert_same_rows, fail_once, frame, land, rows_of, table_rows
 from txnrisk.config import RULE_NAMES, RuleSettings
 from txnrisk.jobs.detection import account_state, detect_load
+from txnrisk.operators.folds import Moments
 from txnrisk.operators.profiles import profile_history
 from txnrisk.operators.validation import rejected_transactions
 from txnrisk.plans import live, live_sql
@@ -144,6 +145,33 @@ def test_a_batch_gets_only_its_own_and_the_last_saved_states(spark, tmp_path):
     assert seen[1:] == [{1: 1, 2: 0}, {1: 1, 2: 2}, {-1: 1, 1: 2, 2: 2}]
 
 
+def test_a_history_is_computed_before_its_other_writers_start(spark, deployment, tmp_path):
+    found_cached = []
+
+    def write(history, _):
+        cache = history.select("*")._jdf.queryExecution().withCachedData().collectLeaves().head()
+        found_cached.append(cache.cacheBuilder().isCachedColumnBuffersLoaded())
+        history.count()
+
+    land(tmp_path / "inbox", [payment(seq, seq) for seq in range(3)], TXN_LOG)
+    stream = stream_files(spark, f"{tmp_path}/inbox", TXN_LOG)
+    step = detector.account_step("job", deployment, {"spending": Moments("amount")}, [], write, write, write)
+    drain(with_keyed_state(stream, ["account_id"], detector.SPENDING_STATE, deployment.progress("job"), step))
+    assert found_cached == [False, True, True]
+
+
+def test_restarts_carry_an_account_over_resent_invalid_and_empty_deliveries(spark, deployment, tmp_path):
+    resent = [payment(seq, transaction_id="t0") for seq in range(3)]
+    invalid = [payment(3, account_id=None), payment(4, country=None), payment(5, amount=None)]
+    for rows in (resent, invalid, [], [payment(6), payment(7, country="FR")]):
+        land(tmp_path / "inbox", rows, TXN_LOG)
+        drain(detector.detector(stream_files(spark, f"{tmp_path}/inbox", TXN_LOG), deployment))
+    figures = {"account_id": "a", "profile_updates": 5, "txn_count": 5, "stddev": 0.0, "last_country": "FR"}
+    raised = {"velocity_alerts": 1, "amount_alerts": 0, "geo_alerts": 1}
+    assert_same_rows(monitor.account_status(deployment), [figures | raised])
+    assert_same_rows(spark.read.parquet(deployment.path("quarantine/detector")), invalid)
+
+
 def test_rows_that_a_load_has_counted_are_set_aside_after_the_handover(spark, deployment, tmp_path):
     loaded = [payment(seq, seq) for seq in range(3)]
     detect_load(frame(spark, loaded, TXN_LOG), "history", deployment)

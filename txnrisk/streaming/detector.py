detect_fraud_restart: compute a batch's history once

Symptom: On several executors the account windows, the detector's costliest stage, ran again for about half of each micro-batch.
Evidence: The alert, profile and state writes started together on an empty cache and each submitted a stage to fill it. On 1.2 million payments 2,269,650 shuffle rows were read for 1,642,360 written.
Fix: The first write fills the cache; the other writes and the state save then run together from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1112 -> 923 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 29.97 -> 19.46 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3077 -> 2780 s, shuffle 6.10 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 182.64 -> 116.52 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1084 -> 1007 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 29.59 -> 19.40 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -46,8 +46,8 @@ def account_step(
 ) -> Callable[[StatefulBatch], None]:
     """A step that continues each account's history by `folds`, hands it to `writers` and saves the states.
 
-    Writers get the history without its `unused` columns, and the batch's label. A row whose `seq` its account's state
-    already covers would count twice, so it goes to the quarantine `<job>_overlap` instead.
+    The writers, one at least, get the history without its `unused` columns, and the batch's label. A row whose `seq`
+    its account's state already covers would count twice, so it goes to the quarantine `<job>_overlap` instead.
     """
 
     def step(batch: StatefulBatch) -> None:
@@ -56,8 +56,10 @@ def account_step(
             deployment.quarantine(f"{job}_overlap", overlap, batch.label)
         continued = continue_history(fresh.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)
         with cached(continued.drop(*unused)) as history:
-            writes = (partial(write, history, batch.label) for write in writers)
-            run_together(history.sparkSession, *writes, lambda: batch.save(closing_state(history, folds)))
+            first_write, *other_writes = (partial(write, history, batch.label) for write in writers)
+            # One write fills the cache. Started together, each would run the windows for the blocks still missing.
+            first_write()
+            run_together(history.sparkSession, *other_writes, lambda: batch.save(closing_state(history, folds)))
 
     return step
 
