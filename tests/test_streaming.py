@@ -36,6 +36,23 @@ def data_files(deployment) -> set[Path]:
     return set(Path(deployment.root).rglob("*.parquet"))
 
 
+@pytest.fixture
+def fetched_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every table that is counted or collected from now on."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return plans
+
+
 @pytest.mark.parametrize("trigger", [{"availableNow": True}, {"processingTime": "0 seconds"}])
 def test_one_run_over_many_micro_batches_equals_a_sequential_run(spark, odd_dir, deployment, tmp_path, trigger):
     log = table_rows(odd_dir, "txn_log")
@@ -160,6 +177,33 @@ def test_a_history_is_computed_before_its_other_writers_start(spark, deployment,
     assert found_cached == [False, True, True]
 
 
+def test_the_detector_sizes_up_a_batch_in_the_pass_that_caches_it(spark, deployment, tmp_path, fetched_plans):
+    for seq in range(2):
+        land(tmp_path / "inbox", [payment(seq)], TXN_LOG)
+        drain(detector.detector(stream_files(spark, f"{tmp_path}/inbox", TXN_LOG), deployment))
+    assert [plan.count("InMemoryTableScan") for plan in fetched_plans] == [1, 1]
+    assert not any("AdaptiveSparkPlan" in plan for plan in fetched_plans)
+
+
+def test_a_batch_without_states_is_not_searched_for_them(spark, tmp_path, fetched_plans):
+    layout, seen = record(key=LONG, total=LONG), []
+    land(tmp_path / "inbox", [{"key": 1, "total": 1}], layout)
+    stream, progress = stream_files(spark, f"{tmp_path}/inbox", layout), f"{tmp_path}/progress"
+    drain(with_keyed_state(stream, ["key"], layout, progress, lambda batch: seen.append(batch.state.collect())))
+    assert seen == [[]]
+    assert "InMemoryTableScan" not in fetched_plans[-1]
+
+
+def test_rows_that_land_again_within_one_run_are_set_aside(spark, deployment, tmp_path):
+    first, again = [payment(0), payment(1), payment(2, account_id=None)], [payment(1), payment(2, account_id=None)]
+    for rows in (first, [*again, payment(3)]):
+        land(tmp_path / "inbox", rows, TXN_LOG)
+    drain(detector.profiler(stream_files(spark, f"{tmp_path}/inbox", TXN_LOG, maxFilesPerTrigger="1"), deployment))
+    counted = [{"seq": seq, "txn_count": count} for seq, count in [(0, 1), (1, 2), (3, 3)]]
+    assert_same_rows(deployment.profile_changelog.read(), counted)
+    assert_same_rows(spark.read.parquet(deployment.path("quarantine/profiler_overlap")), [{"seq": 1, "saved_seq": 1}])
+
+
 def test_restarts_carry_an_account_over_resent_invalid_and_empty_deliveries(spark, deployment, tmp_path):
     resent = [payment(seq, transaction_id="t0") for seq in range(3)]
     invalid = [payment(3, account_id=None), payment(4, country=None), payment(5, amount=None)]

detect_fraud_stream: size up each batch in one pass

Symptom: Every micro-batch was read again and again for a few figures, each time with a task per input split and state partition.
Evidence: One stage cached the batch, a second counted it, and the overlap test scanned it twice more; a batch known to hold no state was still searched for it. That made 34 cache scans for two batches of 0.6 million payments.
Fix: The stage that caches a batch also takes its count and its ends in seq. The overlap test and the state lookup use these figures, and the test still scans when states come from commits that the store has not read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1042 -> 1013 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 19.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3073 -> 2710 s, shuffle 5.90 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 181.07 -> 115.72 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1154 -> 1016 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 19.46 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -52,14 +52,16 @@ def with_history(log: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     return with_preceding(valid_transactions(log), arrival_order(log), folds)
 
 
-def split_overlap(log: DataFrame, state: DataFrame, row_count: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+def split_overlap(
+    log: DataFrame, state: DataFrame, row_count: int | None = None, seq_ends: Sequence[int | None] = ()
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows that follow their account's `state`, and those that it already covers, with a reason and its `seq`.
 
     As a rule the whole log follows all states. That is checked first, and then nothing is joined and None is returned
-    for the overlap.
+    for the overlap. The check reads nothing if `seq_ends` gives the lowest `seq` of `log` and the highest of `state`.
     """
     ends = log.select("seq").unionByName(state.select(F.col("seq").alias("saved_seq")), allowMissingColumns=True)
-    first_seq, last_saved = ends.agg(F.min("seq"), F.max("saved_seq")).first()
+    first_seq, last_saved = seq_ends or ends.agg(F.min("seq"), F.max("saved_seq")).first()
     if first_seq is None or last_saved is None or last_saved < first_seq:
         return log, None
     saved = state.where(F.col("seq") >= first_seq).select("account_id", F.col("seq").alias("saved_seq"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.session import overridden
@@ -39,6 +39,12 @@ def commit_state(rows: DataFrame) -> None:
     rows.count()
 
 
+def aggregate_while_caching(rows: DataFrame, *aggregates: Column) -> Row:
+    """Aggregate a micro-batch in the stage that fills its cache. Adaptive execution would make that two passes."""
+    with overridden(rows.sparkSession, {_ADAPTIVE: "false"}):
+        return rows.agg(*aggregates).first()
+
+
 def for_each_batch(stream: DataFrame, progress: str, step: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call `step` with the rows of each micro-batch and a label for its outputs. Progress is kept in a folder.
 

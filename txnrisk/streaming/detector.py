@@ -51,7 +51,7 @@ def account_step(
     """
 
     def step(batch: StatefulBatch) -> None:
-        fresh, overlap = split_overlap(batch.rows, batch.state, batch.row_count)
+        fresh, overlap = split_overlap(batch.rows, batch.state, batch.row_count, batch.seq_ends)
         if overlap is not None:
             deployment.quarantine(f"{job}_overlap", overlap, batch.label)
         continued = continue_history(fresh.select(SEQUENCED_TRANSACTION.names), folds, batch.state, batch.row_count)

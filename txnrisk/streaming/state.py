@@ -20,7 +20,7 @@ from txnrisk.schemas import record
 from txnrisk.session import cached
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.outputs import COMMIT_NUMBER, Journal
-from txnrisk.streaming.batches import for_each_batch, keep_state_off_heap
+from txnrisk.streaming.batches import aggregate_while_caching, for_each_batch, keep_state_off_heap
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class StatefulBatch:
         rows: the new rows.
         row_count: how many they are.
         state: one row for each key of `rows` that has a state, and for some keys that were saved just before.
+        seq_ends: the lowest `seq` of `rows` and the highest of `state`; empty if they are not known.
         label: to write outputs under, so that a retry adds nothing.
         save: to call at most once with the new states, one per key.
     """
@@ -38,6 +39,7 @@ class StatefulBatch:
     rows: DataFrame
     row_count: int
     state: DataFrame
+    seq_ends: Sequence[int | None]
     label: str
     save: Callable[[DataFrame], None]
 
@@ -82,17 +84,21 @@ def with_keyed_state(
 
     def process(batch: DataFrame, label: str) -> None:
         is_row = F.isnull("_stored")
+        figures = [F.count_if(is_row), F.max(f"_stored.{COMMIT_NUMBER}")]
+        if "seq" in stream.columns and "seq" in values.names:
+            figures += [F.min("seq"), F.max("_stored._value.seq")]
         with cached(batch):
-            row_count, read_up_to = batch.agg(F.count_if(is_row), F.max(f"_stored.{COMMIT_NUMBER}")).first()
+            row_count, read_up_to, *seq_ends = aggregate_while_caching(batch, *figures)
             if not row_count:
                 return
-            known = batch.where(~is_row).select("_stored.*")
+            known = (batch.where(~is_row) if read_up_to else batch.limit(0)).select("_stored.*")
             # An available-now run does not see the files that appear during it, so its later batches fetch them here.
             unread = Journal(batch.sparkSession, changelog.path, layout).after(read_up_to or 0, except_label=label)
             if unread is not None:
                 known = latest_by_key(known.unionByName(unread), ["_key"], COMMIT_NUMBER)
+                seq_ends = []
             state = known.where(F.isnotnull("_key")).select("_key.*", "_value.*")
             rows = batch.where(is_row).select(stream.columns)
-            step(StatefulBatch(rows, row_count, state, label, lambda states: save(states, label)))
+            step(StatefulBatch(rows, row_count, state, seq_ends, label, lambda states: save(states, label)))
 
     return for_each_batch(combined, progress, process).outputMode("update")
