@@ -256,6 +256,63 @@ def test_the_snapshot_scorer_reads_its_profiles_only_once(spark, deployment, tmp
     assert_same_rows(deployment.alert_log.read(), [{"seq": 1}, {"seq": 2}])
 
 
+def history_scorer_of(spark, deployment, folder, **options):
+    payments = stream_files(spark, f"{folder}/payments", TXN_LOG)
+    changelog = stream_files(spark, f"{folder}/profiles", PROFILE_LOG)
+    return supplied.history_scorer(payments, changelog, deployment, **options)
+
+
+def test_the_history_scorer_looks_up_only_accounts_that_pay(spark, deployment, tmp_path):
+    land(tmp_path / "profiles", [profile(seq, account_id=str(seq)) for seq in range(500)], PROFILE_LOG)
+    land(tmp_path / "payments", [payment(500, amount=900.0, account_id="7")], TXN_LOG)
+    query = history_scorer_of(spark, deployment, tmp_path).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] <= 2
+    assert_same_rows(supplied.traced_alert_log(deployment).read(), [{"seq": 500, "profile_seq": 7}])
+
+
+def test_the_history_scorer_finds_hot_accounts_in_one_scan(spark, fine_grained, deployment, tmp_path, fetched_plans):
+    land(tmp_path / "profiles", [profile(seq) for seq in range(0, 100, 10)], PROFILE_LOG)
+    land(tmp_path / "payments", [payment(seq, amount=900.0) for seq in range(100)], TXN_LOG)
+    drain(history_scorer_of(spark, deployment, tmp_path))
+    assert [plan.count("InMemoryTableScan") for plan in fetched_plans] == [1, 1]
+    expected = [{"seq": seq, "profile_seq": (seq - 1) // 10 * 10} for seq in range(1, 100)]
+    assert_same_rows(supplied.traced_alert_log(deployment).read(), expected)
+
+
+@pytest.mark.parametrize("by_record_time", [False, True])
+def test_supplied_profiles_outlast_one_sided_invalid_and_empty_deliveries(spark, deployment, tmp_path, by_record_time):
+    def large(seq, **changes):
+        return payment(seq, seq, 900.0, transaction_id="resent", **changes)
+
+    deliveries = [
+        ([], [profile(0), profile(1, account_id="b"), profile(2, account_id=None)]),
+        ([], []),
+        ([], [profile(3, account_id="b", is_deleted=True), profile(4, is_deleted=None)]),
+        ([large(5), large(6), large(7, account_id="b"), large(8, account_id=None), large(9, city=None)], []),
+    ]
+    for payments, profiles in deliveries:
+        land(tmp_path / "payments", payments, TXN_LOG)
+        land(tmp_path / "profiles", profiles, PROFILE_LOG)
+        drain(history_scorer_of(spark, deployment, tmp_path, by_record_time=by_record_time))
+    assert_same_rows(supplied.traced_alert_log(deployment).read(), [{"seq": seq, "profile_seq": 0} for seq in (5, 6)])
+
+
+def test_a_batch_without_lookups_does_not_read_the_changelog_again(spark, tmp_path):
+    layout, seen = record(key=LONG, total=LONG), []
+
+    def replace(batch):
+        seen.append({row["key"] for row in rows_of(batch.state)})
+        batch.save(batch.rows)
+
+    for keys, total in [([1], 0), ([], 0), ([2], 0), ([], 0), ([1], 1)]:
+        land(tmp_path / "inbox", [{"key": key, "total": total} for key in keys], layout)
+        stream = stream_files(spark, f"{tmp_path}/inbox", layout)
+        lookups = stream.where("total > 0")
+        drain(with_keyed_state(stream, ["key"], layout, f"{tmp_path}/progress", replace, lookups=lookups))
+    assert seen == [set(), set(), {1}]
+
+
 def test_a_retried_join_batch_counts_once(spark, odd_dir, deployment, monkeypatch):
     logs = [read_table(spark, odd_dir, table) for table in ("alert_log", "txn_log")]
     replay = Replay(*logs, order=F.unix_millis("record_ts"))

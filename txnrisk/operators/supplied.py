score_with_history_stream: stop rereading each batch

Symptom: Before scoring, each micro-batch read the profile changelog twice and went over its cached rows four more times.
Evidence: Profile records looked up a state that they only replace, and the search for hot accounts split the batch in two to count it again and to sample it: 17 cache scans for 1.2 million payments and 120,000 records.
Fix: Only payments look up state, and hot accounts are sampled from the merged batch with its known count. A batch that looks nothing up fetches no saved states.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 758 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 29.02 -> 17.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1980 -> 2160 s, shuffle 6.26 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 174.32 -> 106.32 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 783 -> 683 s, shuffle 1.05 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 28.84 -> 17.62 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -44,12 +44,17 @@ def current_profiles(changelog: DataFrame) -> DataFrame:
     return latest_by_key(changelog, ["account_id"]).where(~F.col("is_deleted")).select(SEQUENCED_PROFILE.names)
 
 
-def on_clock(log: DataFrame, is_record: bool, by_record_time: bool = False) -> DataFrame:
+def on_clock(log: DataFrame, is_record: bool | Column, by_record_time: bool = False) -> DataFrame:
     """A log with the columns of `MERGED_ORDER`. The clock that two logs share is `seq`, or else their record time."""
     clock = F.unix_millis("record_ts") if by_record_time else F.col("seq")
     return log.withColumns({"clock": clock, "is_record": F.lit(is_record)})
 
 
+def merged_order(both: DataFrame, row_count: int | None = None) -> Segments:
+    """Each account's transactions and changelog records, given as one table `on_clock`, in `MERGED_ORDER`."""
+    return Segments.plan(both, ["account_id"], MERGED_ORDER, row_count)
+
+
 def baselines(changelog: DataFrame, by_record_time: bool = False) -> DataFrame:
     """Changelog records as `account_id`, the columns of `MERGED_ORDER` and a `BASELINE` struct named `profile`."""
     records = on_clock(changelog, True, by_record_time)
@@ -85,15 +90,17 @@ def score_with_history(
     state: DataFrame | None = None,
     by_record_time: bool = False,
     keep: Sequence[str] = (),
+    segments: Segments | None = None,
 ) -> DataFrame:
     """Amount and travel alerts against the record, `profile_seq`, that was current when each transaction arrived.
 
     This as-of join merges both logs into one sequence per account and carries the last profile forward. `state`
     may hold the `last_baselines` from before both logs began. Set `by_record_time` if the two logs number their
-    records independently, as broker offsets do. The log's columns in `keep` are passed on.
+    records independently, as broker offsets do. The log's columns in `keep` are passed on. Both logs are counted and
+    sampled for hot accounts, unless `segments` already holds their `merged_order`.
     """
     payments, records = on_clock(log, False, by_record_time), baselines(changelog, by_record_time)
-    segments = Segments.plan(payments.unionByName(records, allowMissingColumns=True), ["account_id"], MERGED_ORDER)
+    segments = segments or merged_order(payments.unionByName(records, allowMissingColumns=True))
     merged = valid_transactions(payments).unionByName(records, allowMissingColumns=True)
     carried = with_preceding(merged, segments, {"profile": Latest("profile")}, start=state)
     transactions = carried.where(~F.col("is_record")).withColumn("profile_seq", F.col("profile.seq"))

@@ -30,7 +30,7 @@ class StatefulBatch:
     Attributes:
         rows: the new rows.
         row_count: how many they are.
-        state: one row for each key of `rows` that has a state, and for some keys that were saved just before.
+        state: one row for each looked-up key that has a state, and for some keys that were saved just before.
         seq_ends: the lowest `seq` of `rows` and the highest of `state`; empty if they are not known.
         label: to write outputs under, so that a retry adds nothing.
         save: to call at most once with the new states, one per key.
@@ -62,7 +62,7 @@ def with_keyed_state(
         progress: the folder for the query's checkpoint and the changelog.
         step: the work on one micro-batch.
         initial_state: states to start from. They only count before the query's first rows.
-        lookups: the `keys` to look up, derived from `stream`, if they are not simply its columns.
+        lookups: the `keys` to look up, derived from `stream`, if they are not simply the columns of all its rows.
     """
     spark = stream.sparkSession
     keep_state_off_heap(spark)
@@ -79,7 +79,8 @@ def with_keyed_state(
         save(initial_state, "initial")
     wanted = (lookups or stream).select(F.explode(F.array(F.struct(*keys), F.lit(None))).alias("_key"))
     entries = changelog.stream(numbered=True).unionByName(wanted, allowMissingColumns=True)
-    stored = latest_by_key(entries, ["_key"], COMMIT_NUMBER).where(F.isnotnull(COMMIT_NUMBER))
+    latest = latest_by_key(entries, ["_key"], COMMIT_NUMBER)
+    stored = latest.where(F.isnotnull(COMMIT_NUMBER) | F.isnull("_key")).fillna(0, COMMIT_NUMBER)
     combined = stream.unionByName(stored.select(F.struct("*").alias("_stored")), allowMissingColumns=True)
 
     def process(batch: DataFrame, label: str) -> None:
@@ -93,7 +94,9 @@ def with_keyed_state(
                 return
             known = (batch.where(~is_row) if read_up_to else batch.limit(0)).select("_stored.*")
             # An available-now run does not see the files that appear during it, so its later batches fetch them here.
-            unread = Journal(batch.sparkSession, changelog.path, layout).after(read_up_to or 0, except_label=label)
+            # A batch without the null key has looked nothing up, and needs none of them.
+            commits = Journal(batch.sparkSession, changelog.path, layout)
+            unread = None if read_up_to is None else commits.after(read_up_to, except_label=label)
             if unread is not None:
                 known = latest_by_key(known.unionByName(unread), ["_key"], COMMIT_NUMBER)
                 seq_ends = []

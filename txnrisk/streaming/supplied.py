@@ -61,18 +61,24 @@ def history_scorer(
     settings: RuleSettings = DEFAULT_RULES,
     by_record_time: bool = False,
 ) -> DataStreamWriter:
-    """Score live transactions against a live changelog. The two must advance together, by `seq` or by record time."""
+    """Score live transactions against a live changelog. The two must advance together, by `seq` or by record time.
+
+    Only transactions look up their account's state, because a changelog record replaces it as a whole.
+    """
     both = transactions.select(*SEQUENCED_TRANSACTION.names, "record_ts").unionByName(
         changelog.drop("txn_count", "total_amount", "last_updated", "sum_squared_diff"), allowMissingColumns=True
     )
+    is_record = F.isnotnull("is_deleted")
 
     def step(batch: StatefulBatch) -> None:
-        payments, records = batch.rows.where(F.isnull("is_deleted")), batch.rows.where(F.isnotnull("is_deleted"))
-        alerts = supplied.score_with_history(payments, records, settings, batch.state, by_record_time)
+        payments, records = batch.rows.where(~is_record), batch.rows.where(is_record)
+        order = supplied.merged_order(supplied.on_clock(batch.rows, is_record, by_record_time), batch.row_count)
+        alerts = supplied.score_with_history(payments, records, settings, batch.state, by_record_time, segments=order)
         run_together(
             alerts.sparkSession,
             lambda: deployment.log_alerts(alerts, batch.label),
             lambda: batch.save(supplied.last_baselines(records, by_record_time)),
         )
 
-    return with_keyed_state(both, ["account_id"], BASELINE_STATE, deployment.progress("history_scorer"), step)
+    progress = deployment.progress("history_scorer")
+    return with_keyed_state(both, ["account_id"], BASELINE_STATE, progress, step, lookups=both.where(~is_record))
